@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.windows import DAILY
 from candlemill.operators.averages import with_decayed_sums, with_exponential_means
-from candlemill.operators.revisions import DAY_KEY
+from candlemill.schemas import DAY_KEY
 
 
 def macd(days: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:

@@ -13,9 +13,10 @@ from candlemill.operators.averages import memory_rows, span_decay, with_moving_a
 from candlemill.operators.cleaning import valid_bars
 from candlemill.operators.lookups import lookup_join
 from candlemill.operators.ordering import SEGMENT_ROWS, overlapping_segments
-from candlemill.operators.revisions import BAR_KEY, DAY_KEY, minute_series
+from candlemill.operators.revisions import minute_series
 from candlemill.operators.rollup import binned_ohlcv
 from candlemill.operators.universe import without_index
+from candlemill.schemas import BAR_KEY, DAY_KEY
 
 SLOT_MINUTES = 30
 SLOTS = range(1, (LAST_SESSION_MINUTE - FIRST_SESSION_MINUTE) // SLOT_MINUTES + 2)

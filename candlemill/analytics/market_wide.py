@@ -10,8 +10,8 @@ from candlemill.market import INDEX_CODE
 from candlemill.operators.averages import sma
 from candlemill.operators.cleaning import valid_bars
 from candlemill.operators.returns import clipped_returns, with_returns
-from candlemill.operators.revisions import DAY_KEY
 from candlemill.operators.universe import listings, without_index
+from candlemill.schemas import DAY_KEY
 
 
 def market_breadth(days: DataFrame) -> DataFrame:
@@ -42,7 +42,9 @@ def top_movers(days: DataFrame, places: int = 10) -> DataFrame:
     )
     by_volume = F.col("board") == "most_traded"
     best_first = Window.partitionBy("trade_date", "board").orderBy(
-        F.when(by_volume, volume).desc(), F.when(~by_volume, F.abs(F.round(change, 10))).desc(), "code"
+        F.when(by_volume, volume).desc(),
+        F.when(~by_volume, F.abs(F.round(change, 10))).desc(),
+        "code",
     )
     return (
         with_returns(without_index(days))
@@ -56,8 +58,10 @@ def top_movers(days: DataFrame, places: int = 10) -> DataFrame:
 def rolling_beta(days: DataFrame, length: int = 60) -> DataFrame:
     """Each stock's beta and correlation against the index over their last `length` shared days."""
     # The index has one close per date, which bounds the broadcast.
-    index = days.where(F.col("code") == INDEX_CODE).select("trade_date", F.col("close").alias("level"))
-    returns = without_index(days).join(F.broadcast(index), "trade_date").select(
+    index = days.where(F.col("code") == INDEX_CODE)
+    levels = F.broadcast(index.select("trade_date", F.col("close").alias("level")))
+    shared_days = without_index(days).join(levels, "trade_date")
+    returns = shared_days.select(
         *DAY_KEY,
         relative_change(F.col("close"), DAILY.previous("close")).alias("stock"),
         relative_change(F.col("level"), DAILY.previous("level")).alias("index"),

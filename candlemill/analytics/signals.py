@@ -107,7 +107,10 @@ def trend_screen(
 
 
 def best_average_pair(
-    days: DataFrame, held_out_from: date, lengths: Sequence[int] = AVERAGE_LENGTHS, min_days: int = 10
+    days: DataFrame,
+    held_out_from: date,
+    lengths: Sequence[int] = AVERAGE_LENGTHS,
+    min_days: int = 10,
 ) -> DataFrame:
     """Per code, the pair of averages that best signalled the next day's move before a cut-off.
 

@@ -39,12 +39,9 @@ def period_bars(
     days: DataFrame, kinds: Sequence[str] = ("week", "month"), average_length: int = 5
 ) -> DataFrame:
     """Daily bars merged by `week`, `month`, `quarter` or `year`, with a moving average."""
-    periods = [
-        F.struct(F.lit(kind).alias("period_kind"), F.trunc("trade_date", kind).alias("period_start"))
-        for kind in kinds
-    ]
+    periods = F.array(*(F.struct(F.lit(kind), F.trunc("trade_date", kind)) for kind in kinds))
     merged = (
-        days.select("*", F.inline(F.array(*periods)))
+        days.select("*", F.inline(periods).alias("period_kind", "period_start"))
         .groupBy("code", "period_kind", "period_start")
         .agg(*ohlcv(F.col("trade_date")), F.count("*").cast("int").alias("day_count"))
     )

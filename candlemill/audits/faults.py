@@ -1,17 +1,17 @@
 """Bad data in the store: what cleaning removes, and what slips past it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.prices import exceeds, relative_change, total
+from candlemill.functions.prices import array_median, exceeds, relative_change, total
 from candlemill.functions.times import trade_date
 from candlemill.functions.validity import any_of, has_zero, is_rejected
 from candlemill.functions.windows import DAILY, INTRADAY, SEGMENTED
 from candlemill.market import DAILY_PRICE_LIMIT
 from candlemill.operators.cleaning import nan_to_null, timed_bars, valid_bars
 from candlemill.operators.ordering import SEGMENT_ROWS, overlapping_segments
-from candlemill.operators.revisions import BAR_KEY, minute_series
-from candlemill.schemas import OHLCV
+from candlemill.operators.revisions import minute_series
+from candlemill.schemas import BAR_KEY, OHLCV
 
 
 def cleaning_funnel(bars: DataFrame) -> DataFrame:
@@ -91,20 +91,20 @@ def price_spikes(
     closes = minute_series(bars).select(*BAR_KEY, "close")
     segments = overlapping_segments(closes, reach, reach, segment_rows)
     around = [SEGMENTED.previous("close", rows) for rows in range(-reach, reach + 1) if rows]
-    # Sorting downwards leaves the nulls that stand for absent neighbours at the end.
-    neighbours = segments.withColumns(
-        {
-            "sorted": F.sort_array(F.array(*around), asc=False),
-            "known": sum(close.isNotNull().cast("int") for close in around),
-        }
-    )
-    known = F.col("known")
-    middle = [F.get("sorted", F.shiftright(at, 1)) for at in (known - 1, known)]
-    deviation = F.try_divide(F.col("close") - F.col("median_close"), F.abs("median_close"))
+    neighbours = segments.withColumns({f"near{at}": close for at, close in enumerate(around)})
+    around = [F.col(name) for name in neighbours.columns if name.startswith("near")]
+
+    def deviation(level: Column) -> Column:
+        return F.try_divide(F.col("close") - level, F.abs(level))
+
+    # A close that is near both its extreme neighbours is near their median; few need the sort.
+    is_suspect = any_of(exceeds(deviation(pick(*around)), limit) for pick in (F.least, F.greatest))
+    present = F.array_compact(F.array(*around))
+    median_close = F.when(F.size(present) >= min_neighbours, array_median(present))
     return (
-        neighbours.where(~F.col("is_context") & (known >= min_neighbours))
-        .select(*BAR_KEY, "close", ((middle[0] + middle[1]) / 2).alias("median_close"))
-        .withColumn("deviation", deviation)
+        neighbours.where(~F.col("is_context") & is_suspect)
+        .select(*BAR_KEY, "close", median_close.alias("median_close"))
+        .withColumn("deviation", deviation(F.col("median_close")))
         .where(exceeds(F.col("deviation"), limit))
     )
 

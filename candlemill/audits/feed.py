@@ -7,8 +7,8 @@ from candlemill.functions.prices import total
 from candlemill.functions.times import epoch_micros, floor_div, trade_date
 from candlemill.functions.windows import rows_before
 from candlemill.operators.cleaning import nan_to_null, timed_bars
-from candlemill.operators.revisions import BAR_KEY, last_arrivals, on_days, symbol_days
-from candlemill.schemas import BAR_VALUES
+from candlemill.operators.revisions import last_arrivals, on_days, symbol_days
+from candlemill.schemas import BAR_KEY, BAR_VALUES
 
 
 def late_arrivals(feed: DataFrame, block_size: int = 2**22) -> DataFrame:

@@ -1,21 +1,12 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
-from __future__ import annotations
-
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
-class Entry(NamedTuple):
-    name: str
-    is_folder: bool
-    size: int
-
-
 class FileSystem:
     """The file system that holds `location`: local, HDFS or an object store."""
 
@@ -26,14 +17,12 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def entries(self, folder: str) -> list[Entry]:
-        """What lies directly in `folder`, by name. A missing folder holds nothing."""
-        if not self.exists(folder):
+    def names(self, folder: str) -> list[str]:
+        """The sorted names of what lies directly in `folder`. A missing folder holds nothing."""
+        path = self._path(folder)
+        if not self._fs.exists(path):
             return []
-        return sorted(
-            Entry(status.getPath().getName(), status.isDirectory(), status.getLen())
-            for status in self._fs.listStatus(self._path(folder))
-        )
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(path))
 
     def size(self, path: str) -> int:
         """Bytes stored at and below `path`."""
@@ -43,17 +32,16 @@ class FileSystem:
         """The absolute, percent-encoded form of `path`, without scheme and host."""
         return self._fs.makeQualified(self._path(path)).toUri().getRawPath()
 
-    def make_folder(self, path: str) -> None:
-        self._fs.mkdirs(self._path(path))
-
     def touch(self, path: str) -> None:
         self._fs.createNewFile(self._path(path))
 
     def move(self, source: str, target: str) -> None:
         """Rename `source` to `target`, never onto something that is already there."""
-        if self.exists(target):
+        destination = self._path(target)
+        if self._fs.exists(destination):
             raise FileExistsError(target)
-        if not self._fs.rename(self._path(source), self._path(target)):
+        self._fs.mkdirs(destination.getParent())
+        if not self._fs.rename(self._path(source), destination):
             raise OSError(f"could not move {source} to {target}")
 
     @contextmanager
@@ -63,7 +51,6 @@ class FileSystem:
         Whatever has not been moved out of it by the end of the block is discarded with it.
         """
         folder = f"{parent}/_staging-{uuid4().hex}"
-        self.make_folder(folder)
         try:
             yield folder
         finally:

@@ -34,3 +34,10 @@ def or_zero(value: Column | str) -> Column:
 def total(value: Column | str) -> Column:
     """A sum that is 0, not null, when there is nothing to add."""
     return or_zero(F.sum(value))
+
+
+def array_median(values: Column) -> Column:
+    """The median of an array without nulls: the mean of the middle two if their number is even."""
+    count = F.size(values)
+    lower, upper = (F.get(F.sort_array(values), F.shiftright(at, 1)) for at in (count - 1, count))
+    return (lower + upper) / 2

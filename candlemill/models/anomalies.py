@@ -7,12 +7,12 @@ sign or a wrong volume passes them, but stands out against what the symbol norma
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.prices import relative_change
+from candlemill.functions.prices import array_median, clip, relative_change
 from candlemill.functions.times import trade_date
 from candlemill.functions.windows import DAILY
-from candlemill.operators.cleaning import valid_bars
+from candlemill.operators.cleaning import nan_to_null, valid_bars
 from candlemill.operators.lookups import lookup_join
-from candlemill.operators.revisions import DAY_KEY
+from candlemill.schemas import DAY_KEY
 from candlemill.scratch import checkpoint
 
 # The traits of a bar, each with the least spread assumed for it. Without such a floor, a single
@@ -29,25 +29,25 @@ MIN_SPREADS = {
 _QUANTILES = (0.02, 0.5, 0.98)
 _QUANTILE_SPAN = 4.107
 
+# Quantiles are read from histograms: this many bins per least spread, and this many either way.
+_BINS_PER_SPREAD = 4
+_OUTER_BIN = 1000.0
+
 
 def bar_traits(bars: DataFrame) -> DataFrame:
     """The valid bars' traits, which do not depend on the level of the price.
 
-    `price` sets the close against its day's median, and `day_level` that median against those of
-    the days around it. `range` is the bar's height, `volume` its logarithm, and `amount` sets the
-    traded value against volume times close.
+    `price` sets the close against the typical close of its day, and `day_level` that against the
+    days around it. `range` is the bar's height, `volume` a logarithm, and `amount` sets the traded
+    value against volume times close.
     """
     valid = valid_bars(bars).withColumn("trade_date", trade_date())
-    medians = valid.groupBy(*DAY_KEY).agg(F.percentile_approx("close", 0.5, 200).alias("median"))
-    nearby = F.sort_array(F.collect_list("median").over(DAILY.window.rowsBetween(-2, 2)))
-    usual = F.get(nearby, F.shiftright(F.size(nearby), 1))
-    levels = medians.withColumn("day_level", relative_change(F.col("median"), usual))
     close = F.col("close")
-    return lookup_join(valid, levels, DAY_KEY).select(
+    return lookup_join(valid, _day_levels(valid), DAY_KEY, "left").select(
         "seq",
         "code",
         "ts",
-        relative_change(close, F.col("median")).alias("price"),
+        relative_change(close, F.col("typical")).alias("price"),
         "day_level",
         ((F.col("high") - F.col("low")) / F.abs(close)).alias("range"),
         F.ln("volume").alias("volume"),
@@ -55,22 +55,53 @@ def bar_traits(bars: DataFrame) -> DataFrame:
     )
 
 
+def _day_levels(bars: DataFrame) -> DataFrame:
+    """Each day's `typical` close, and its `day_level` against the two days on either side.
+
+    Typical is the middle one of the first close, the last close and the mean without the two
+    extremes. One bad tick cannot move that, and unlike a true median it needs no sort.
+    """
+    inner_sum = F.sum("close") - F.min("close") - F.max("close")
+    trimmed = F.when(F.count("*") > 2, inner_sum / (F.count("*") - 2)).otherwise(F.min("close"))
+    guesses = [F.min_by("close", "seq"), F.max_by("close", "seq"), trimmed]
+    days = bars.where(F.col("close") > 0).groupBy(*DAY_KEY)
+    typical = days.agg(array_median(F.array(*guesses)).alias("typical"))
+    nearby = F.collect_list("typical").over(DAILY.window.rowsBetween(-2, 2))
+    return typical.withColumn("day_level", relative_change(F.col("typical"), array_median(nearby)))
+
+
 def learn_profiles(traits: DataFrame, min_bars: int = 100) -> DataFrame:
     """The centre and spread of each trait per code, and for the market under a null code.
 
     Both come from quantiles, so the faults in the history do not widen them. A code has its own
     values for a trait only if it has `min_bars` bars with that trait.
     """
-    columns = []
-    for trait, min_spread in MIN_SPREADS.items():
-        is_known = (F.count(trait) >= min_bars) | (F.grouping("code") == 1)
-        quantiles = F.when(is_known, F.percentile_approx(trait, _QUANTILES, 500))
-        spread = F.greatest((quantiles[2] - quantiles[0]) / _QUANTILE_SPAN, F.lit(min_spread))
-        columns += [
-            quantiles[1].alias(f"{trait}_centre"),
-            F.when(is_known, spread).alias(f"{trait}_spread"),
-        ]
-    return checkpoint(traits.rollup("code").agg(*columns))
+    bins = [
+        F.rint(clip(F.col(trait) * (_BINS_PER_SPREAD / spread), _OUTER_BIN)).cast("int")
+        for trait, spread in MIN_SPREADS.items()
+    ]
+    histograms = (
+        nan_to_null(traits)
+        .select("code", F.posexplode(F.array(*bins)).alias("trait_no", "bin"))
+        .groupBy("code", "trait_no", "bin")
+        .count()
+        .dropna(subset="bin")
+    )
+    quantiles = (
+        histograms.groupingSets([["trait_no", "code"], ["trait_no"]], "trait_no", "code")
+        .agg(
+            F.percentile("bin", _QUANTILES, F.col("count")).alias("at"),
+            F.sum("count").alias("bars"),
+        )
+        .where(F.col("code").isNull() | (F.col("bars") >= min_bars))
+    )
+    learned = []
+    for trait_no, (trait, min_spread) in enumerate(MIN_SPREADS.items()):
+        low, centre, high = (F.col("at")[n] * (min_spread / _BINS_PER_SPREAD) for n in range(3))
+        spread = F.greatest((high - low) / _QUANTILE_SPAN, F.lit(min_spread))
+        for name, value in {f"{trait}_centre": centre, f"{trait}_spread": spread}.items():
+            learned.append(F.max(F.when(F.col("trait_no") == trait_no, value)).alias(name))
+    return checkpoint(quantiles.groupBy("code").agg(*learned))
 
 
 def score_bars(traits: DataFrame, profiles: DataFrame, threshold: float = 8.0) -> DataFrame:

@@ -48,7 +48,8 @@ def market_factor_loadings(
 
     loadings = checkpoint(series.mapInPandas(project, "code string, loading double"))
     sign = math.copysign(1.0, loadings.agg(F.sum("loading")).first()[0])
-    return loadings.withColumns({"loading": sign * F.col("loading"), "eigenvalue": F.lit(eigenvalue)})
+    signed = loadings.withColumn("loading", sign * F.col("loading"))
+    return signed.withColumn("eigenvalue", F.lit(eigenvalue))
 
 
 def _standardised(

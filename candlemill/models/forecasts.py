@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.prices import clip, or_zero
 from candlemill.functions.windows import DAILY
-from candlemill.operators.revisions import DAY_KEY
+from candlemill.schemas import DAY_KEY
 from candlemill.scratch import materialize
 
 WARM_UP_DAYS = 20

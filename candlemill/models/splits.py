@@ -9,10 +9,10 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.functions.prices import array_median
 from candlemill.functions.windows import DAILY, Series
 from candlemill.operators.averages import with_moving_averages
-from candlemill.operators.revisions import DAY_KEY
-from candlemill.schemas import PRICES
+from candlemill.schemas import DAY_KEY, PRICES
 
 # A lasting jump by the first factor is an event if the volume moves the other way, as it does
 # when the number of shares changes. One by the second factor is an event in any case.
@@ -68,19 +68,19 @@ def with_share_ratios(days: DataFrame) -> DataFrame:
 
 
 def _median(name: str, first: int, last: int) -> Column:
-    """The upper median of a column over the given offsets from the current day."""
-    values = F.collect_list(name).over(DAILY.window.rowsBetween(first, last))
-    return F.get(F.sort_array(values), F.shiftright(F.size(values), 1))
+    """The median of a column over the given offsets from the current day."""
+    return array_median(F.collect_list(name).over(DAILY.window.rowsBetween(first, last)))
 
 
 def _ratio_of(jump: Column) -> Column:
     """The share ratio behind a jump in log price: the nearest usual one, or the jump itself."""
+    size = F.abs(jump)
     options = [
-        F.struct(F.abs(F.abs(jump) - math.log(ratio)).alias("miss"), F.lit(float(ratio)).alias("of"))
+        F.struct(F.abs(size - math.log(ratio)).alias("miss"), F.lit(float(ratio)).alias("of"))
         for ratio in USUAL_RATIOS
     ]
     nearest = F.least(*options)
-    ratio = F.when(nearest["miss"] <= RATIO_TOLERANCE, nearest["of"]).otherwise(F.exp(F.abs(jump)))
+    ratio = F.when(nearest["miss"] <= RATIO_TOLERANCE, nearest["of"]).otherwise(F.exp(size))
     return F.when(jump < 0, ratio).otherwise(1 / ratio)
 
 

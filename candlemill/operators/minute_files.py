@@ -214,7 +214,7 @@ def parse_daily_lines(lines: DataFrame) -> DataFrame:
     types = {"trade_date": "date", "volume": "long"}
     fields = lines.where(F.col("line_no") > 1).withColumn("fields", F.split("line_text", ","))
     values = [
-        F.nullif(F.col("fields")[at], F.lit("")).cast(types.get(name, "double")).alias(name)
+        F.nullif(F.get("fields", at), F.lit("")).cast(types.get(name, "double")).alias(name)
         for at, name in enumerate(("trade_date", *OHLCV, *AVERAGES))
     ]
     return fields.select(code_from_path(F.col("file_name"), DAILY_SUFFIX).alias("code"), *values)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.prices import clip, relative_change
 from candlemill.functions.windows import DAILY
 from candlemill.market import DAILY_PRICE_LIMIT
+from candlemill.schemas import DAY_KEY
 
 # Task code travels with the job, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -24,7 +25,7 @@ def with_returns(days: DataFrame) -> DataFrame:
 def clipped_returns(days: DataFrame, limit: float = DAILY_PRICE_LIMIT) -> DataFrame:
     """Daily returns confined to the price limit, so that splits and bad ticks cannot dominate."""
     returns = with_returns(days).dropna(subset="day_return")
-    return returns.select("code", "trade_date", clip(F.col("day_return"), limit).alias("day_return"))
+    return returns.select(*DAY_KEY, clip(F.col("day_return"), limit).alias("day_return"))
 
 
 def pack_returns(returns: DataFrame) -> DataFrame:

@@ -13,10 +13,7 @@ from candlemill.functions.times import trade_date
 from candlemill.operators.cleaning import nan_to_null, timed_bars, valid_bars
 from candlemill.operators.fetching import watermarks
 from candlemill.operators.lookups import lookup_join
-from candlemill.schemas import BAR_VALUES
-
-BAR_KEY = ["code", "ts"]
-DAY_KEY = ["code", "trade_date"]
+from candlemill.schemas import BAR_KEY, BAR_VALUES, DAY_KEY
 
 
 def last_arrivals(bars: DataFrame) -> DataFrame:
@@ -90,20 +87,25 @@ def missed_bars(feed: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def merge_outcomes(offered: DataFrame, merged: DataFrame) -> DataFrame:
-    """The rows to write to bring the keyed table `merged` in line with the `offered` bars.
+def merged_days(offered: DataFrame, merged: DataFrame) -> DataFrame:
+    """The days of the `offered` bars in full, once those have been merged into `merged`.
 
-    `outcome` is `inserted`, `updated` or `unchanged`. A bar that an earlier merge has already
-    brought to the offered values is left out, so repeating a merge writes nothing.
+    `outcome` is `inserted`, `updated` or `unchanged` for an offered bar and stays as it was for
+    any other. So it does for a bar that an earlier merge has already brought to the offered
+    values, which makes a repeated merge give the same rows.
     """
     values = F.struct(*BAR_VALUES)
-    held = on_days(merged, symbol_days(offered)).select(
-        *BAR_KEY, values.alias("held"), F.col("outcome").alias("held_outcome")
-    )
+    new, held = F.col("new"), F.col("held")
+    nearby = on_days(merged, symbol_days(offered)).select(*BAR_KEY, values.alias("held"), "outcome")
     outcome = (
-        F.when(F.col("held").isNull(), "inserted")
-        .when(F.col("held") != values, "updated")
-        .when(F.col("held_outcome") == "kept", "unchanged")
+        F.when(held.isNull(), "inserted")
+        .when(held != new, "updated")
+        .when((held == new) & (F.col("outcome") == "kept"), "unchanged")
+        .otherwise(F.col("outcome"))
+    )
+    return (
+        offered.select(*BAR_KEY, values.alias("new"))
+        .join(nearby, BAR_KEY, "full")
+        .withColumns({"bar": F.coalesce(new, held), "outcome": outcome})
+        .select(*BAR_KEY, "bar.*", "outcome", trade_date())
     )
-    compared = offered.join(held, BAR_KEY, "left")
-    return compared.select(*BAR_KEY, *BAR_VALUES, outcome.alias("outcome")).dropna(subset="outcome")

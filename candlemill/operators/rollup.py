@@ -10,8 +10,8 @@ from candlemill.functions.times import minute_of_day, trade_date
 from candlemill.operators.cleaning import valid_bars
 from candlemill.schemas import PRICES
 
-# A long holds the second of the day (17 bits) followed by this many low bits of `seq`.
-_SEQ_BITS = 46
+# A long holds the minute of the day (11 bits) followed by this many low bits of `seq`.
+_SEQ_BITS = 52
 
 
 def earliest(name: str, order: Column) -> Column:
@@ -40,20 +40,19 @@ def _roll_up(bars: DataFrame, keys: Sequence[str], partition: Sequence[str]) ->
 
     Ordering by a struct would make Spark sort every minute bar. Packing the order into one long
     keeps the first, large aggregation in a hash table and at twice the speed. What does not fit,
-    the fraction of a second and the high bits of `seq`, is almost always constant. It joins the
-    grouping key instead, and a second aggregation merges the few pieces that this leaves.
+    the seconds and the high bits of `seq`, is almost always zero. It joins the grouping key
+    instead, and a second aggregation merges the few pieces that this leaves.
     """
-    seconds = F.extract(F.lit("SECOND"), "ts")
-    second_of_day = minute_of_day() * 60 + seconds.cast("long")
+    minute = minute_of_day().cast("long")
     ranked = bars.withColumns(
         {
-            "_rank": F.shiftleft(second_of_day, _SEQ_BITS) + F.pmod("seq", F.lit(2**_SEQ_BITS)),
-            "_fraction": F.when(seconds != seconds.cast("int"), seconds % 1),
+            "_rank": F.shiftleft(minute, _SEQ_BITS) + F.col("seq").bitwiseAND(2**_SEQ_BITS - 1),
+            "_seconds": F.extract(F.lit("SECOND"), "ts"),
             "_era": F.shiftright("seq", _SEQ_BITS),
         }
     )
     rank = F.col("_rank")
-    pieces = ranked.groupBy(*keys, "_fraction", "_era").agg(
+    pieces = ranked.groupBy(*keys, "_seconds", "_era").agg(
         *ohlcv(rank),
         F.min(F.when(F.col("open").isNotNull(), rank)).alias("_open_rank"),
         F.max(F.when(F.col("close").isNotNull(), rank)).alias("_close_rank"),
@@ -61,7 +60,7 @@ def _roll_up(bars: DataFrame, keys: Sequence[str], partition: Sequence[str]) ->
     )
 
     def full_order(packed: str) -> Column:
-        return F.struct(F.shiftright(packed, _SEQ_BITS), "_fraction", "_era", packed)
+        return F.struct(F.shiftright(packed, _SEQ_BITS), "_seconds", "_era", packed)
 
     return (
         pieces.repartition(*partition)

@@ -15,8 +15,8 @@ from candlemill.filesystem import FileSystem
 from candlemill.functions.prices import or_zero
 from candlemill.operators.cleaning import timed_bars
 from candlemill.operators.fetching import due_symbols, plan_fetch, select_increment, watermarks
-from candlemill.operators.revisions import BAR_KEY
 from candlemill.plans.ingest import with_stored_totals
+from candlemill.schemas import BAR_KEY
 from candlemill.scratch import checkpoint
 from candlemill.session import run_together
 from candlemill.sources.minute_store import MinuteStore

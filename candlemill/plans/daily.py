@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from candlemill.operators.averages import with_moving_averages
 from candlemill.operators.cleaning import quality_report, rejected_bars
-from candlemill.operators.revisions import DAY_KEY, on_days, symbol_days
+from candlemill.operators.revisions import on_days, symbol_days
 from candlemill.operators.rollup import trading_days
-from candlemill.schemas import AVERAGES, OHLCV
+from candlemill.schemas import AVERAGES, DAY_KEY, OHLCV
 from candlemill.scratch import materialize
 from candlemill.session import run_together
 from candlemill.sources.table import Table

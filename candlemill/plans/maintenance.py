@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.functions.times import trade_date
 from candlemill.operators.cleaning import nan_to_null, split_invalid_bars
-from candlemill.operators.revisions import compact_bars, last_arrivals, merge_outcomes, missed_bars
+from candlemill.operators.revisions import compact_bars, last_arrivals, merged_days, missed_bars
 from candlemill.scratch import materialize
 from candlemill.session import run_together
 from candlemill.sources.minute_store import MinuteStore
@@ -36,12 +37,13 @@ def compact_minutes(bars: DataFrame, warehouse: Warehouse) -> None:
 
 def start_merged_bars(bars: DataFrame, merged: Table) -> None:
     """Fill the table that corrections are merged into with the last arrival of each bar."""
-    merged.replace(nan_to_null(last_arrivals(bars)).withColumn("outcome", F.lit("kept")))
+    kept = nan_to_null(last_arrivals(bars))
+    merged.replace(kept.withColumns({"outcome": F.lit("kept"), "trade_date": trade_date()}))
 
 
 def merge_corrections(feed: DataFrame, merged: Table) -> None:
-    """Upsert the feed's last version of each bar. The write is the size of the feed."""
-    merged.upsert(merge_outcomes(nan_to_null(last_arrivals(feed)), merged.read()))
+    """Upsert the feed's last version of each bar, rewriting only the days that it touches."""
+    merged.upsert(merged_days(nan_to_null(last_arrivals(feed)), merged.read()))
 
 
 def backfill_missed_bars(feed: DataFrame, store: MinuteStore) -> DataFrame:

@@ -90,7 +90,8 @@ def ingest_with_restarts(spark: SparkSession, folder: str) -> DataFrame:
 INGEST_WITH_RESTARTS_SQL = f"""
 WITH RECURSIVE {_UPDATED_STORE},
 queue AS (
-    SELECT *, row_number() OVER (ORDER BY code) AS place, ceil(sum(rows_added) OVER () / 4) AS budget
+    SELECT *, row_number() OVER (ORDER BY code) AS place,
+        ceil(sum(rows_added) OVER () / 4) AS budget
     FROM added),
 runs AS (
     SELECT place, 1 AS run_no, rows_added AS taken FROM queue WHERE place = 1

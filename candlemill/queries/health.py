@@ -135,7 +135,8 @@ times AS (
         sum(coalesce(volume, 0)) AS added, arg_max(coalesce(volume, 0), seq) AS once
     FROM valid GROUP BY ALL)
 SELECT code, ts::DATE AS trade_date, count(*) FILTER (copies > 1) AS repeated_times,
-    count(*) FILTER (forms > 1) AS conflicting_times, (sum(copies) - count(*))::BIGINT AS extra_rows,
+    count(*) FILTER (forms > 1) AS conflicting_times,
+    (sum(copies) - count(*))::BIGINT AS extra_rows,
     sum(added)::BIGINT AS volume_all, sum(once)::BIGINT AS volume_once
 FROM times GROUP BY ALL HAVING max(copies) > 1
 """
@@ -182,7 +183,8 @@ def overnight_jumps(spark: SparkSession, folder: str) -> DataFrame:
 OVERNIGHT_JUMPS_SQL = f"""
 WITH {sql.DAYS}
 SELECT code, trade_date, lag(trade_date) OVER w AS prev_date, lag(close) OVER w AS prev_close, open,
-    open / prev_close - 1 AS jump, round(abs(lead(close) OVER w / prev_close - 1), 8) > 0.1 AS lasting
+    open / prev_close - 1 AS jump,
+    round(abs(lead(close) OVER w / prev_close - 1), 8) > 0.1 AS lasting
 FROM days {sql.BY_DATE} QUALIFY round(abs(jump), 8) > 0.1
 """
 

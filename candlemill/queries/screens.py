@@ -90,7 +90,8 @@ def best_average_pair(spark: SparkSession, folder: str) -> DataFrame:
 BEST_AVERAGE_PAIR_SQL = f"""
 WITH {_AVERAGED},
 means AS (
-    SELECT code, day_no, close, unnest([5, 10, 20, 60]) AS n, unnest([sma5, sma10, sma20, sma60]) AS m
+    SELECT code, day_no, close,
+        unnest([5, 10, 20, 60]) AS n, unnest([sma5, sma10, sma20, sma60]) AS m
     FROM averaged WHERE day_no >= 60),
 scores AS (
     SELECT f.code, f.n AS fast_n, s.n AS slow_n, d.trade_date < '2026-06-01' AS is_training,
@@ -153,7 +154,8 @@ ROLLING_BETA_SQL = f"""
 WITH {sql.DAYS},
 moves AS (
     SELECT code, trade_date, close / lag(close) OVER w - 1 AS y, mark / lag(mark) OVER w - 1 AS x
-    FROM days JOIN (SELECT trade_date, close AS mark FROM days WHERE code = '001') USING (trade_date)
+    FROM days
+    JOIN (SELECT trade_date, close AS mark FROM days WHERE code = '001') USING (trade_date)
     WHERE code <> '001' {sql.BY_DATE})
 SELECT code, trade_date,
     if(min(x) OVER v < max(x) OVER v, regr_slope(y, x) OVER v, NULL) AS beta,

@@ -76,7 +76,8 @@ def running_vwap(spark: SparkSession, folder: str) -> DataFrame:
 
 RUNNING_VWAP_SQL = f"""
 WITH {sql.VALID}
-SELECT code, ts, (sum(volume) OVER w)::BIGINT AS cum_volume, sum(amount) OVER w / cum_volume AS vwap,
+SELECT code, ts, (sum(volume) OVER w)::BIGINT AS cum_volume,
+    sum(amount) OVER w / cum_volume AS vwap,
     cum_volume / sum(volume) OVER (PARTITION BY code, ts::DATE) AS day_share
 FROM {sql.last_arrivals("valid", "volume IS NOT NULL AND amount IS NOT NULL")}
 WINDOW w AS (PARTITION BY code, ts::DATE ORDER BY ts)

@@ -40,7 +40,7 @@ def upsert_feed_corrections(spark: SparkSession, folder: str) -> DataFrame:
     inputs, merged = Inputs(spark, folder), Warehouse.temporary(spark).merged_bars
     maintenance.start_merged_bars(inputs.minute_bars, merged)
     maintenance.merge_corrections(inputs.feed, merged)
-    return merged.read()
+    return merged.read().drop("trade_date")
 
 
 UPSERT_FEED_CORRECTIONS_SQL = f"""
@@ -65,7 +65,8 @@ BACKFILL_MISSED_BARS_SQL = f"""
 WITH {sql.RESUME_POINTS}
 SELECT code, ts, {sql.VALUES},
     CASE WHEN ts > last_ts THEN 'cut_session'
-         WHEN EXISTS (SELECT 1 FROM minute_bars AS m WHERE m.code = f.code AND m.ts::DATE = f.ts::DATE)
+         WHEN EXISTS (SELECT 1 FROM minute_bars AS m
+                      WHERE m.code = f.code AND m.ts::DATE = f.ts::DATE)
          THEN 'missing_minute' ELSE 'missing_day' END AS cause
 FROM {sql.last_arrivals("feed_bars")} AS f
 JOIN resume_points USING (code) ANTI JOIN minute_bars USING (code, ts)

@@ -6,6 +6,9 @@ exchange wall-clock times without a zone.
 
 from candlemill.market import AVERAGE_LENGTHS
 
+BAR_KEY = ["code", "ts"]
+DAY_KEY = ["code", "trade_date"]
+
 PRICES = ("open", "high", "low", "close")
 OHLCV = (*PRICES, "volume")
 BAR_VALUES = (*OHLCV, "amount")
@@ -18,14 +21,14 @@ MINUTE_BARS = f"seq bigint, {BARS}"
 FILE_BARS = f"code string, line_no bigint, ts timestamp_ntz, {_OHLCV}, amount double"
 REPLY_BARS = f"response_id bigint, bar_no int, {BARS}"
 DROPPED_BARS = f"{MINUTE_BARS}, reason string"
-MERGED_BARS = f"{BARS}, outcome string"
+MERGED_BARS = f"{BARS}, outcome string, trade_date date"
 COMPACTED_BARS = (
     f"code string, ts timestamp_ntz, seq bigint, {_OHLCV}, amount double, "
     "copies bigint, versions bigint"
 )
 
-DAYS = f"code string, trade_date date, {_OHLCV}"
-DAILY_BARS = ", ".join([DAYS, *(f"{name} double" for name in AVERAGES)])
+_AVERAGES = ", ".join(f"{name} double" for name in AVERAGES)
+DAILY_BARS = f"code string, trade_date date, {_OHLCV}, {_AVERAGES}"
 QUALITY_REPORT = "code string, bad_count bigint, samples string, truncated boolean"
 
 CONTRACTS = "seq bigint, exchange string, kind string, code string, name string, category string"

@@ -18,7 +18,8 @@ class MinuteStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, f"{MINUTE_BARS}, trade_date date", key=["code"])
+        schema = f"{MINUTE_BARS}, trade_date date"
+        self.table = Table(spark, path, schema, key=["code"], key_is_unique=False)
         self._measured: set[Batch] = set()
         self._lowest_seq = self._highest_seq = 0
 

@@ -42,7 +42,7 @@ class BatchFolder:
         self._filesystem = FileSystem(spark, path)
 
     def _attempts(self) -> list[Batch]:
-        names = (_BATCH_NAME.fullmatch(entry.name) for entry in self._filesystem.entries(self.path))
+        names = map(_BATCH_NAME.fullmatch, self._filesystem.names(self.path))
         return [Batch(f"{self.path}/{m[0]}", int(m[1]), m[2], m[3]) for m in names if m]
 
     def _is_complete(self, batch: Batch) -> bool:
@@ -57,9 +57,10 @@ class BatchFolder:
                 break
         return live
 
-    def has_batch(self, label: str) -> bool:
-        """Whether a write with this label has completed; lets a replay skip it."""
-        return any(batch.label == label and self._is_complete(batch) for batch in self._attempts())
+    def labelled(self, label: str) -> list[Batch]:
+        """The complete batches that were written with `label`, even if replaced since."""
+        attempts = (batch for batch in self._attempts() if batch.label == label)
+        return list(filter(self._is_complete, attempts))
 
     def unused_paths(self) -> list[str]:
         """Replaced and abandoned batches, which a retention policy may remove."""
@@ -76,7 +77,11 @@ class BatchFolder:
 
 
 class Table(BatchFolder):
-    """A table with a declared schema. `key` names the columns that upserts match on."""
+    """A table with a declared schema.
+
+    `key` names the columns that upserts match on. It identifies a single row unless
+    `key_is_unique` is false, in which case an upsert replaces whole groups of rows.
+    """
 
     def __init__(
         self,
@@ -84,11 +89,13 @@ class Table(BatchFolder):
         path: str,
         schema: str,
         key: Sequence[str] = (),
+        key_is_unique: bool = True,
         file_format: str = "parquet",
     ):
         super().__init__(spark, path)
         self.schema = schema
         self.key = list(key)
+        self.key_is_unique = key_is_unique
         self.file_format = file_format
 
     def read(self) -> DataFrame:
@@ -98,8 +105,11 @@ class Table(BatchFolder):
         upserts = [batch for batch in batches[1:] if batch.kind == "upsert"]
         if upserts:
             rewritten = self.scan(upserts).groupBy(*self.key).agg(F.max("batch").alias("since"))
+            if self.key_is_unique:
+                placed = rows.join(rewritten, self.key, "left")
+            else:
+                placed = lookup_join(rows, rewritten, self.key, "left")
             is_current = F.col("since").isNull() | (F.col("batch") >= F.col("since"))
-            placed = lookup_join(rows, rewritten, self.key, "left")
             rows = placed.where(is_current).select(*rows.columns)
         return rows.drop("batch")
 

@@ -4,12 +4,14 @@ A file too long for one task is kept as a folder of that name holding `part-0000
 and so on, whose concatenation is the file. Reading treats both forms alike.
 """
 
-import posixpath
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlemill.filesystem import FileSystem
@@ -19,12 +21,12 @@ from candlemill.functions.windows import rows_before
 from candlemill.operators.lookups import lookup_join
 from candlemill.operators.minute_files import MinuteFiles, check_minute_files
 from candlemill.schemas import TEXT_LINES
-from candlemill.scratch import materialize
+from candlemill.scratch import checkpoint, materialize
 from candlemill.sources.table import BatchFolder, no_rows
 
 SINGLE_FILE_LINES = 1_000_000
 
-_PART = r"part-(\d+)"
+_PART = r"part-\d+"
 
 
 def read_text_files(spark: SparkSession, folder: str, name_pattern: str = ".+") -> DataFrame:
@@ -37,53 +39,46 @@ def read_text_files(spark: SparkSession, folder: str, name_pattern: str = ".+")
         return no_rows(spark, TEXT_LINES)
 
     prefix = rf"^[^/]*(?://[^/]*)?{re.escape(filesystem.uri_path(folder))}/"
-    path = F.col("_metadata.file_path")
+    wanted = f"{prefix}(?:{name_pattern})(?:/{_PART})?$"
+    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
     # The ids follow line order within a split. They are stored because splits can differ per scan.
     lines = materialize(
-        spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-        .where(path.rlike(f"{prefix}(?:{name_pattern})(?:/{_PART})?$"))
-        .select(
-            path.alias("path"),
+        text.select(
+            F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("id"),
             F.col("value").alias("line_text"),
         )
+        .where(F.col("path").rlike(wanted))
+        .withColumn("id", F.monotonically_increasing_id())
     )
-    numbered = lookup_join(lines, _split_offsets(lines, prefix), ["path", "split"]).select(
+    offsets = checkpoint(_split_offsets(lines, prefix))
+    numbered = lookup_join(lines, offsets, ["path", "split"]).select(
         "file_name", (F.col("id") + F.col("offset")).alias("line_no"), "line_text"
     )
 
-    empty = [name for name in _empty_files(filesystem, folder) if re.fullmatch(name_pattern, name)]
-    if not empty:
-        return numbered
-    return numbered.union(spark.range(1).select(F.explode(F.lit(empty)), F.lit(1), F.lit("")))
+    # A file without a byte is listed but yields no row.
+    paths = pa.table({"path": pa.array(text.inputFiles(), pa.string())})
+    listed = spark.createDataFrame(paths).where(F.col("path").rlike(wanted))
+    empty = listed.select(_file_name(prefix)).join(offsets, "file_name", "anti")
+    return numbered.union(checkpoint(empty).select("file_name", F.lit(1), F.lit("")))
+
+
+def _file_name(prefix: str) -> Column:
+    """From the URI in `path` to the name of the file that it is, or is a part of."""
+    relative = F.regexp_replace("path", f"{prefix}|/{_PART}$", "")
+    return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
 def _split_offsets(lines: DataFrame, prefix: str) -> DataFrame:
     """Per split: the file it belongs to, and what to add to an id to get the line number."""
-    relative = F.url_decode(F.regexp_replace(F.regexp_replace("path", prefix, ""), r"\+", "%2B"))
-    splits = (
-        lines.groupBy("path", "split")
-        .agg(F.min("id").alias("first_id"), F.count("*").alias("line_count"))
-        .withColumn("file_name", F.regexp_replace(relative, f"/{_PART}$", ""))
+    splits = lines.groupBy("path", "split").agg(
+        _file_name(prefix), F.min("id").alias("first_id"), F.count("*").alias("line_count")
     )
     in_file = Window.partitionBy("file_name").orderBy(F.length("path"), "path", "split")
     offset = or_zero(F.sum("line_count").over(rows_before(in_file))) - F.col("first_id") + 1
     return splits.select("path", "split", "file_name", offset.alias("offset"))
 
 
-def _empty_files(filesystem: FileSystem, folder: str) -> Iterator[str]:
-    """The files without a byte, which a scan does not show, by their path within `folder`."""
-    for entry in filesystem.entries(folder):
-        if entry.name.startswith(("_", ".")):
-            continue
-        if entry.is_folder:
-            for name in _empty_files(filesystem, f"{folder}/{entry.name}"):
-                yield f"{entry.name}/{name}"
-        elif entry.size == 0:
-            yield entry.name
-
-
 def read_minute_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the `CODE_min.csv` files in `folder` itself, not in its subfolders."""
     return read_text_files(spark, folder, file_name_pattern())
@@ -119,20 +114,24 @@ def write_text_files(
     with filesystem.staging_folder(folder) as staging:
         written = f"{staging}/files"
         arranged.select("file_name", "line_text").write.partitionBy("file_name").text(written)
-        for entry in filesystem.entries(written):
-            if entry.is_folder:
-                name = unquote(entry.name.removeprefix("file_name="))
-                _publish(filesystem, f"{written}/{entry.name}", folder, name)
+        outputs = {
+            f"{written}/{entry}": _within(folder, unquote(entry.removeprefix("file_name=")))
+            for entry in filesystem.names(written)
+            if entry.startswith("file_name=")
+        }
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(partial(_publish, filesystem), outputs, outputs.values()))
 
 
-def _publish(filesystem: FileSystem, written: str, folder: str, name: str) -> None:
-    """Turn the part files that Spark left in `written` into the output `name`."""
+def _within(folder: str, name: str) -> str:
     if {"", ".", ".."} & set(name.split("/")):
         raise ValueError(f"file name {name!r} does not lie within the folder")
-    target = f"{folder}/{name}"
-    if "/" in name:
-        filesystem.make_folder(posixpath.dirname(target))
-    parts = [part for entry in filesystem.entries(written) if (part := re.match(_PART, entry.name))]
+    return f"{folder}/{name}"
+
+
+def _publish(filesystem: FileSystem, written: str, target: str) -> None:
+    """Turn the part files that Spark left in `written` into the output `target`."""
+    parts = [part for name in filesystem.names(written) if (part := re.match(_PART, name))]
     if len(parts) == 1:
         filesystem.move(f"{written}/{parts[0].string}", target)
         return

@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import SparkSession
 
 from candlemill import schemas
+from candlemill.schemas import DAY_KEY
 from candlemill.scratch import scratch_path
 from candlemill.sources.minute_store import MinuteStore
 from candlemill.sources.table import Table
@@ -30,11 +31,11 @@ class Warehouse:
         return cls(spark, scratch_path(spark, "warehouse"))
 
     # Bars and names.
-    daily = _table("daily_bars", schemas.DAILY_BARS, key=["code", "trade_date"])
+    daily = _table("daily_bars", schemas.DAILY_BARS, key=DAY_KEY)
     names = _table("symbol_names", schemas.SYMBOL_NAMES, file_format="json")
     clean_bars = _table("clean_bars", schemas.MINUTE_BARS)
     compacted_bars = _table("compacted_bars", schemas.COMPACTED_BARS)
-    merged_bars = _table("merged_bars", schemas.MERGED_BARS, key=["code", "ts"])
+    merged_bars = _table("merged_bars", schemas.MERGED_BARS, key=DAY_KEY, key_is_unique=False)
     file_bars = _table("file_bars", schemas.FILE_BARS)
     reply_bars = _table("reply_bars", schemas.REPLY_BARS)
 

@@ -1,24 +1,22 @@
 """Alerts raised as the feed lands: on its quality, and on sudden price moves."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from candlemill.functions.prices import exceeds, relative_change
 from candlemill.functions.validity import has_zero, is_rejected
 from candlemill.functions.windows import rows_before
-from candlemill.operators.cleaning import nan_to_null, rejected_bars, timed_bars, valid_bars
+from candlemill.operators.cleaning import nan_to_null, timed_bars, valid_bars
 from candlemill.operators.lookups import lookup_join
 from candlemill.operators.revisions import first_arrivals
 from candlemill.schemas import MINUTE_BARS
 from candlemill.scratch import checkpoint
 from candlemill.sources.table import Table
-from candlemill.streaming.feed import FeedJob, keep_current, on_updates, window_start
+from candlemill.streaming.feed import FeedJob, append_once, keep_compact
+from candlemill.streaming.summaries import RunningSummary
 
 
-class QualityAlerts(FeedJob):
+class QualityAlerts(RunningSummary):
     """Counts of zero and inconsistent bars per clock hour, and a quarantine of the rejects.
 
     An hour raises an `alert` if it has `min_messages` and more than one in `one_bad_in` is bad.
@@ -26,44 +24,43 @@ class QualityAlerts(FeedJob):
 
     min_messages = 10
     one_bad_in = 20
-
-    @property
-    def hours(self) -> Table:
-        schema = (
-            "hour_start timestamp_ntz, messages bigint, zero_rows bigint, rejected_rows bigint, "
-            "first_rejected_seq bigint, alert boolean"
-        )
-        return self._table("hours", schema, ["hour_start"])
+    summary_schema = (
+        "hour_start timestamp_ntz, messages bigint, zero_rows bigint, rejected_rows bigint, "
+        "first_rejected_seq bigint"
+    )
 
     @property
     def quarantine(self) -> Table:
         return self._table("quarantine", MINUTE_BARS)
 
-    def sinks(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        messages, bad = F.col("messages"), F.col("zero_rows") + F.col("rejected_rows")
-        alert = (messages >= self.min_messages) & (self.one_bad_in * bad > messages)
-        hours = (
-            self._messages(nan_to_null(timed_bars(feed)))
-            .groupBy(F.window("event_time", "1 hour"))
-            .agg(
-                F.count("*").alias("messages"),
-                F.count_if(has_zero()).alias("zero_rows"),
-                F.count_if(is_rejected()).alias("rejected_rows"),
-                F.min(F.when(is_rejected(), F.col("seq"))).alias("first_rejected_seq"),
-            )
-            .withColumns({"hour_start": window_start(), "alert": alert})
+    def counted(self, feed: DataFrame) -> DataFrame:
+        return nan_to_null(timed_bars(feed))
+
+    def summarise(self, messages: DataFrame) -> DataFrame:
+        tallies = messages.select(
+            F.window("ts", "1 hour")["start"].alias("hour_start"),
+            F.lit(1).alias("messages"),
+            has_zero().cast("int").alias("zero_rows"),
+            is_rejected().cast("int").alias("rejected_rows"),
+            F.when(is_rejected(), F.col("seq")).alias("first_rejected_seq"),
+        )
+        return self.merge(tallies)
+
+    def merge(self, summaries: DataFrame) -> DataFrame:
+        return summaries.groupBy("hour_start").agg(
+            *(F.sum(name).alias(name) for name in ("messages", "zero_rows", "rejected_rows")),
+            F.min("first_rejected_seq").alias("first_rejected_seq"),
         )
-        return {
-            "hours": on_updates(hours, partial(keep_current, self.hours)),
-            "quarantine": on_updates(rejected_bars(feed), self.set_aside),
-        }
 
-    def set_aside(self, rejected: DataFrame) -> None:
-        unseen = rejected.distinct().join(self.quarantine.read(), "seq", "anti")
-        self.quarantine.append(unseen)
+    def add(self, messages: DataFrame, batch_id: int) -> None:
+        super().add(messages, batch_id)
+        append_once(self.quarantine, messages.where(is_rejected()), batch_id)
+        keep_compact(self.quarantine)
 
     def read(self) -> DataFrame:
-        return self.hours.read()
+        messages, bad = F.col("messages"), F.col("zero_rows") + F.col("rejected_rows")
+        alert = (messages >= self.min_messages) & (self.one_bad_in * bad > messages)
+        return self.merged().withColumn("alert", alert)
 
 
 class PriceAlerts(FeedJob):
@@ -88,17 +85,16 @@ class PriceAlerts(FeedJob):
         """Each symbol's last accepted bar."""
         return self._table("newest", "code string, ts timestamp_ntz, close double", ["code"])
 
-    def sinks(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        closes = valid_bars(feed).dropna(subset="close")
-        return {"alerts": closes.writeStream.foreachBatch(self.check)}
+    def select(self, feed: DataFrame) -> DataFrame:
+        return valid_bars(feed).dropna(subset="close")
 
-    def check(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: DataFrame, batch_id: int) -> None:
         is_alert, is_newest = exceeds(F.col("price_move"), self.limit), F.col("is_newest")
         notable = checkpoint(self._accepted(batch).where(is_alert | is_newest))
         # Alerts go first: until `newest` has moved on, a replay finds the same ones again.
-        if not self.alerts.has_batch(str(batch_id)):
-            self.alerts.append(notable.where(is_alert), str(batch_id))
-        keep_current(self.newest, notable.where(is_newest))
+        append_once(self.alerts, notable.where(is_alert), batch_id)
+        self.newest.upsert(notable.where(is_newest))
+        keep_compact(self.alerts, self.newest)
 
     def _accepted(self, batch: DataFrame) -> DataFrame:
         """The bars that arrived before every bar with a later time, each with its predecessor.

@@ -1,134 +1,153 @@
 """Bars that are kept current from the feed and revised when a late minute comes."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from candlemill import schemas
 from candlemill.functions.prices import relative_change, total
+from candlemill.functions.times import trade_date
 from candlemill.market import INDEX_CODE
 from candlemill.operators.averages import with_moving_averages
 from candlemill.operators.cleaning import valid_bars
 from candlemill.operators.lookups import lookup_join
-from candlemill.operators.revisions import DAY_KEY
-from candlemill.operators.rollup import drop_incomplete_days, earliest, latest, ohlcv
+from candlemill.operators.rollup import drop_incomplete_days
 from candlemill.operators.universe import without_index
-from candlemill.scratch import checkpoint
+from candlemill.schemas import DAILY_BARS, DAY_KEY
 from candlemill.sources.table import Table
-from candlemill.streaming.feed import FeedJob, keep_current, on_updates, window_start
+from candlemill.streaming.feed import keep_compact
+from candlemill.streaming.summaries import RunningSummary
+
+_TICK = "struct<ts: timestamp_ntz, seq: bigint, price: double>"
+
+
+def _with_ticks(bars: DataFrame) -> DataFrame:
+    """Tie the open and close to their place in time, so that `min` and `max` pick them."""
+
+    def tick(name: str) -> Column:
+        return F.when(F.col(name).isNotNull(), F.struct("ts", "seq", F.col(name).alias("price")))
 
+    return bars.withColumns({"open": tick("open"), "close": tick("close")})
 
-class DailyBars(FeedJob):
+
+def _window_start(*durations: str) -> Column:
+    return F.window("ts", *durations)["start"]
+
+
+class DailyBars(RunningSummary):
     """The daily table with its moving averages.
 
     A day is published once any symbol has a bar on a later date. A late bar revises its day and
     the averages of all days after it.
     """
 
-    @property
-    def days(self) -> Table:
-        """Every day as rolled up so far, unfinished and incomplete ones included."""
-        return self._table("days", schemas.DAYS, DAY_KEY)
+    summary_schema = (
+        f"code string, trade_date date, open {_TICK}, high double, low double, close {_TICK}, "
+        "volume bigint"
+    )
 
     @property
     def daily(self) -> Table:
-        return self._table("daily_bars", schemas.DAILY_BARS, DAY_KEY)
-
-    def sinks(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        days = (
-            self._messages(valid_bars(feed))
-            .groupBy("code", F.window("event_time", "1 day"))
-            .agg(*ohlcv(F.struct("ts", "seq")))
-            .withColumn("trade_date", window_start().cast("date"))
+        return self._table("daily_bars", DAILY_BARS, DAY_KEY)
+
+    def summarise(self, messages: DataFrame) -> DataFrame:
+        return self.merge(_with_ticks(messages).withColumn("trade_date", trade_date()))
+
+    def merge(self, summaries: DataFrame) -> DataFrame:
+        return summaries.groupBy(*DAY_KEY).agg(
+            F.min("open").alias("open"),
+            F.max("high").alias("high"),
+            F.min("low").alias("low"),
+            F.max("close").alias("close"),
+            total("volume").alias("volume"),
         )
-        return {"days": on_updates(days.drop("window"), self.publish)}
-
-    def publish(self, changed: DataFrame) -> None:
-        changed = checkpoint(changed)
-        keep_current(self.days, changed)
-        days = self.days.read()
-        unfinished = days.agg(F.max("trade_date")).first()[0]
-        published = self.daily.scan(self.daily.batches()).agg(F.max("trade_date")).first()[0]
 
-        waiting = days.where(F.col("trade_date") > published) if published else days
-        stale = changed.unionByName(waiting).groupBy("code").agg(F.min("trade_date").alias("since"))
-        finished = drop_incomplete_days(days).where(F.col("trade_date") < F.lit(unfinished))
-        refreshed = with_moving_averages(finished.join(stale, "code"))
-        keep_current(self.daily, refreshed.where(F.col("trade_date") >= F.col("since")))
+    def add(self, messages: DataFrame, batch_id: int) -> None:
+        super().add(messages, batch_id)
+        self._publish(changed=self.summaries.scan(self.summaries.labelled(str(batch_id))))
+        keep_compact(self.daily)
+
+    def _publish(self, changed: DataFrame) -> None:
+        """Upsert each code's finished days from its first changed or unpublished one on."""
+        day = F.col("trade_date")
+        summaries = self.summaries.read()
+        unfinished = summaries.agg(F.max(day)).first()[0]
+        published = self.daily.scan(self.daily.batches()).agg(F.max(day)).first()[0]
+        waiting = summaries.where(day > published) if published else summaries
+        stale = changed.select(*DAY_KEY).union(waiting.select(*DAY_KEY))
+        stale_since = stale.groupBy("code").agg(F.min(day).alias("since"))
+
+        finished = summaries.where(day < F.lit(unfinished)).join(stale_since, "code", "semi")
+        days = self.merge(finished.repartition("code")).withColumns(
+            {"open": F.col("open.price"), "close": F.col("close.price")}
+        )
+        refreshed = with_moving_averages(drop_incomplete_days(days)).join(stale_since, "code")
+        self.daily.upsert(refreshed.where(day >= F.col("since")))
 
     def read(self) -> DataFrame:
         return self.daily.read()
 
 
-class SlidingBars(FeedJob):
+class SlidingBars(RunningSummary):
     """Each symbol's range, volume and average price over overlapping windows."""
 
     length = "15 minutes"
     step = "5 minutes"
-
-    @property
-    def windows(self) -> Table:
-        schema = (
-            "code string, window_start timestamp_ntz, bar_count bigint, high double, low double, "
-            "volume bigint, vwap double"
+    summary_schema = (
+        "code string, window_start timestamp_ntz, bar_count bigint, high double, low double, "
+        "volume bigint, priced_amount double, priced_volume bigint"
+    )
+
+    def summarise(self, messages: DataFrame) -> DataFrame:
+        is_priced = F.col("volume").isNotNull() & F.col("amount").isNotNull()
+        columns = {
+            "window_start": _window_start(self.length, self.step),
+            "bar_count": F.lit(1),
+            "priced_amount": F.when(is_priced, F.col("amount")),
+            "priced_volume": F.when(is_priced, F.col("volume")),
+        }
+        return self.merge(messages.withColumns(columns))
+
+    def merge(self, summaries: DataFrame) -> DataFrame:
+        return summaries.groupBy("code", "window_start").agg(
+            F.sum("bar_count").alias("bar_count"),
+            F.max("high").alias("high"),
+            F.min("low").alias("low"),
+            total("volume").alias("volume"),
+            F.sum("priced_amount").alias("priced_amount"),
+            F.sum("priced_volume").alias("priced_volume"),
         )
-        return self._table("sliding_bars", schema, ["code", "window_start"])
-
-    def sinks(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        volume, amount = F.col("volume"), F.col("amount")
-        has_both = volume.isNotNull() & amount.isNotNull()
-        windows = (
-            self._messages(valid_bars(feed))
-            .groupBy("code", F.window("event_time", self.length, self.step))
-            .agg(
-                F.count("*").alias("bar_count"),
-                F.max("high").alias("high"),
-                F.min("low").alias("low"),
-                total(volume).alias("volume"),
-                (F.sum(F.when(has_both, amount)) / F.sum(F.when(has_both, volume))).alias("vwap"),
-            )
-            .withColumn("window_start", window_start())
-        )
-        return {"windows": on_updates(windows, partial(keep_current, self.windows))}
 
     def read(self) -> DataFrame:
-        return self.windows.read()
+        vwap = F.col("priced_amount") / F.col("priced_volume")
+        return self.merged().withColumn("vwap", vwap).drop("priced_amount", "priced_volume")
 
 
-class IndexComparison(FeedJob):
+class IndexComparison(RunningSummary):
     """Each stock's move per half hour beside the market index's move in the same half hour.
 
-    Both kinds of move are kept current and are paired on reading. A late index bar therefore
-    revises one row, not one per stock, and it does not matter which side comes first.
+    Stock and index bars are both followed in the stream, and their moves are paired on reading.
+    So a late index bar revises one row, not one per stock, and either side may come first.
     """
 
     length = "30 minutes"
+    summary_schema = f"code string, window_start timestamp_ntz, open {_TICK}, close {_TICK}"
 
-    @property
-    def moves(self) -> Table:
-        schema = "code string, window_start timestamp_ntz, move double"
-        return self._table("moves", schema, ["code", "window_start"])
-
-    def sinks(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        order = F.struct("ts", "seq")
-        moves = (
-            self._messages(valid_bars(feed).dropna(subset=["open", "close"]))
-            .groupBy("code", F.window("event_time", self.length))
-            .agg(relative_change(latest("close", order), earliest("open", order)).alias("move"))
-            .withColumn("window_start", window_start())
-        )
-        return {"moves": on_updates(moves, partial(keep_current, self.moves))}
+    def counted(self, feed: DataFrame) -> DataFrame:
+        return valid_bars(feed).dropna(subset=["open", "close"])
+
+    def summarise(self, messages: DataFrame) -> DataFrame:
+        windowed = messages.withColumn("window_start", _window_start(self.length))
+        return self.merge(_with_ticks(windowed))
+
+    def merge(self, summaries: DataFrame) -> DataFrame:
+        windows = summaries.groupBy("code", "window_start")
+        return windows.agg(F.min("open").alias("open"), F.max("close").alias("close"))
 
     def read(self) -> DataFrame:
-        moves = self.moves.read()
-        index = moves.where(F.col("code") == INDEX_CODE).drop("code")
-        paired = lookup_join(
-            without_index(moves).withColumnRenamed("move", "stock_move"),
-            index.withColumnRenamed("move", "index_move"),
-            ["window_start"],
-            "left",
-        )
+        move = relative_change(F.col("close.price"), F.col("open.price"))
+        windows = self.merged()
+        stocks = without_index(windows).select("code", "window_start", move.alias("stock_move"))
+        index = windows.where(F.col("code") == INDEX_CODE)
+        index_moves = index.select("window_start", move.alias("index_move"))
         excess = (F.col("stock_move") - F.col("index_move")).alias("excess_move")
-        return paired.select("code", "window_start", "stock_move", "index_move", excess)
+        paired = lookup_join(stocks, index_moves, ["window_start"], "left")
+        return paired.select(*stocks.columns, "index_move", excess)

@@ -1,19 +1,23 @@
-"""The feed as a stream, and what all jobs on it have in common."""
+"""The feed as a stream, and what all jobs on it have in common.
+
+Bars come up to weeks late and none may be lost, so no watermark could ever release Spark's
+streaming state. The jobs therefore keep what they must remember in Parquet tables, where it costs
+the executors no memory and is read a column at a time.
+"""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.filesystem import FileSystem
-from candlemill.functions.times import epoch_micros, from_epoch_micros
 from candlemill.schemas import MINUTE_BARS
 from candlemill.sources.table import Table
 
-# A table that a stream upserts into is rewritten as one batch when it has this many.
-MAX_BATCHES = 64
+# A table that a stream writes to is rewritten as one batch when it has this many.
+MAX_BATCHES = 32
 
 
 def read_feed(spark: SparkSession, landing: str, max_batch_bytes: int | None = None) -> DataFrame:
@@ -27,67 +31,49 @@ def read_feed(spark: SparkSession, landing: str, max_batch_bytes: int | None = N
 class FeedJob(ABC):
     """A job that follows the feed. Its progress and its tables live together in `folder`.
 
-    A job can be stopped at any point and started again; it loses nothing and counts nothing
-    twice. By default no bar is too late, so Spark's state is never released. A job that runs
-    indefinitely should set `max_lateness`, such as "30 days", to bound it.
+    It can be stopped at any point and started again, and loses nothing and counts nothing twice.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_lateness: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.max_lateness = max_lateness
 
     @abstractmethod
-    def sinks(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        """The job's streaming queries by name, ready to be started."""
+    def select(self, feed: DataFrame) -> DataFrame:
+        """The part of the stream that the job needs."""
+
+    @abstractmethod
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Take in one micro-batch. After a failure, Spark offers the same one again."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The job's result so far."""
 
-    def start(self, feed: DataFrame, **trigger) -> list[StreamingQuery]:
+    def start(self, feed: DataFrame, **trigger) -> StreamingQuery:
         """Resume from the saved progress, with a trigger such as `processingTime="1 minute"`."""
-        return [
-            sink.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress/{name}")
-            for name, sink in self.sinks(feed).items()
-        ]
+        sink = self.select(feed).writeStream.foreachBatch(self.process).trigger(**trigger)
+        return sink.start(checkpointLocation=f"{self.folder}/progress")
 
     def catch_up(self, feed: DataFrame) -> None:
         """Process everything that has landed, then stop."""
-        queries = self.start(feed, availableNow=True)
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+        self.start(feed, availableNow=True).awaitTermination()
 
     def _table(self, name: str, schema: str, key: Sequence[str] = ()) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", schema, key)
 
-    def _messages(self, bars: DataFrame) -> DataFrame:
-        """Each message once, with its wall-clock time as the instant `event_time`."""
-        timed = bars.withColumn("event_time", F.timestamp_micros(epoch_micros()))
-        if self.max_lateness:
-            timed = timed.withWatermark("event_time", self.max_lateness)
-        return timed.dropDuplicates(["seq", "event_time"])
-
-
-def window_start() -> Column:
-    """The wall-clock start of a `window` over `event_time`."""
-    return from_epoch_micros(F.unix_micros("window.start"))
-
 
-def on_updates(rows: DataFrame, handle: Callable[[DataFrame], None]) -> DataStreamWriter:
-    """A sink that hands each batch of changed rows to `handle`, which must bear a replay."""
-    return rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: handle(batch))
+def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
+    """Append a micro-batch's rows, unless an earlier attempt at that batch already has."""
+    if not table.labelled(str(batch_id)):
+        table.append(rows, str(batch_id))
 
 
-def keep_current(table: Table, rows: DataFrame, label: str | None = None) -> None:
-    """Upsert `rows`, and consolidate now and then so that reading the table stays cheap."""
-    table.upsert(rows, label)
-    if len(table.batches()) >= MAX_BATCHES:
-        table.consolidate()
+def keep_compact(*tables: Table) -> None:
+    """Consolidate tables that have grown to many batches, so that reading them stays cheap."""
+    for table in tables:
+        if len(table.batches()) >= MAX_BATCHES:
+            table.consolidate()
 
 
 def replay(job: FeedJob, feed: DataFrame, landing: str, deliveries: int = 3) -> DataFrame:
@@ -99,9 +85,10 @@ def replay(job: FeedJob, feed: DataFrame, landing: str, deliveries: int = 3) ->
     spark = feed.sparkSession
     cuts = feed.approxQuantile("seq", [step / deliveries for step in range(1, deliveries)], 0.01)
     delivery = sum(((F.col("seq") > int(cut)).cast("int") for cut in cuts), F.lit(0))
+    numbered = feed.withColumn("delivery", delivery)
     filesystem = FileSystem(spark, landing)
     with filesystem.staging_folder(landing) as staging:
-        feed.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{staging}/feed")
+        numbered.write.partitionBy("delivery").parquet(f"{staging}/feed")
         for number in range(deliveries):
             prepared = f"{staging}/feed/delivery={number}"
             if filesystem.exists(prepared):

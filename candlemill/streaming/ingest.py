@@ -4,16 +4,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from candlemill.functions.times import trade_date
 from candlemill.market import HISTORY_START
 from candlemill.operators.lookups import lookup_join
-from candlemill.operators.revisions import BAR_KEY, first_arrivals, unseen_bars
-from candlemill.schemas import BAR_VALUES
+from candlemill.operators.revisions import first_arrivals, unseen_bars
+from candlemill.schemas import BAR_KEY, BAR_VALUES
 from candlemill.scratch import checkpoint
 from candlemill.sources.minute_store import MinuteStore
-from candlemill.streaming.feed import FeedJob, on_updates
+from candlemill.streaming.feed import FeedJob
 
 _LABEL = "stream"
 
@@ -38,11 +37,10 @@ class StreamIngest(FeedJob):
         self.codes = checkpoint(codes)
         self.history_start = history_start
 
-    def sinks(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        in_history = feed.where(trade_date() >= F.lit(self.history_start))
-        return {"ingest": on_updates(in_history, self.append_unseen)}
+    def select(self, feed: DataFrame) -> DataFrame:
+        return feed.where(trade_date() >= F.lit(self.history_start))
 
-    def append_unseen(self, batch: DataFrame) -> None:
+    def process(self, batch: DataFrame, batch_id: int) -> None:
         offered = checkpoint(first_arrivals(lookup_join(batch, self.codes, ["code"], "semi")))
         first, last = offered.agg(F.min(trade_date()), F.max(trade_date())).first()
         if first is not None:
@@ -52,5 +50,4 @@ class StreamIngest(FeedJob):
     def read(self) -> DataFrame:
         """The bars that streaming has added to the store."""
         table = self.store.table
-        streamed = [batch for batch in table.batches() if batch.label == _LABEL]
-        return table.scan(streamed).select(*BAR_KEY, *BAR_VALUES)
+        return table.scan(table.labelled(_LABEL)).select(*BAR_KEY, *BAR_VALUES)

@@ -1,19 +1,19 @@
 """The live state of each symbol: its latest quote, and its spells of trading."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from candlemill.functions.prices import total
 from candlemill.functions.times import trade_date
 from candlemill.functions.windows import Series
 from candlemill.operators.cleaning import valid_bars
-from candlemill.operators.revisions import DAY_KEY, last_arrivals
+from candlemill.operators.lookups import lookup_join
+from candlemill.operators.revisions import last_arrivals
 from candlemill.operators.rollup import earliest, latest
 from candlemill.schemas import MINUTE_BARS
-from candlemill.scratch import checkpoint
 from candlemill.sources.table import Table
-from candlemill.streaming.feed import FeedJob, keep_current, on_updates
+from candlemill.streaming.feed import FeedJob, keep_compact
+from candlemill.streaming.summaries import RunningSummary
 
 
 class QuoteBoard(FeedJob):
@@ -32,17 +32,23 @@ class QuoteBoard(FeedJob):
         )
         return self._table("quotes", schema, ["code"])
 
-    def sinks(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"quotes": on_updates(valid_bars(feed).dropna(subset="close"), self.update)}
-
-    def update(self, batch: DataFrame) -> None:
-        touched = self.board.read().join(batch.select("code").distinct(), "code", "semi")
-        held = touched.select(F.inline("day_bars"))
+    def select(self, feed: DataFrame) -> DataFrame:
+        return valid_bars(feed).dropna(subset="close")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        board = self.board.read()
+        held = board.select(F.inline("day_bars"))
+        current_days = (
+            batch.groupBy("code")
+            .agg(F.max("ts").alias("ts"))
+            .join(board.select("code", "last_ts"), "code", "left")
+            .select("code", F.greatest(trade_date(), trade_date("last_ts")).alias("today"))
+        )
+        placed = lookup_join(held.unionByName(batch), current_days, ["code"])
         ts = F.col("ts")
-        days = (
-            last_arrivals(held.unionByName(batch))
-            .withColumn("trade_date", trade_date())
-            .groupBy(*DAY_KEY)
+        quotes = (
+            last_arrivals(placed.where(trade_date() == F.col("today")))
+            .groupBy("code")
             .agg(
                 F.max(ts).alias("last_ts"),
                 latest("close", ts).alias("last_close"),
@@ -53,14 +59,14 @@ class QuoteBoard(FeedJob):
                 F.collect_list(F.struct(*held.columns)).alias("day_bars"),
             )
         )
-        recency = F.row_number().over(Window.partitionBy("code").orderBy(F.desc("trade_date")))
-        keep_current(self.board, days.withColumn("recency", recency).where(F.col("recency") == 1))
+        self.board.upsert(quotes)
+        keep_compact(self.board)
 
     def read(self) -> DataFrame:
         return self.board.read().drop("day_bars")
 
 
-class ActivitySpells(FeedJob):
+class ActivitySpells(RunningSummary):
     """Each symbol's spells of trading, separated by silences of more than `gap`.
 
     Spark's session windows emit a spell only once a watermark has closed it. These are current
@@ -68,58 +74,33 @@ class ActivitySpells(FeedJob):
     """
 
     gap = "30 minutes"
-
-    @property
-    def spells(self) -> Table:
-        """A spell that has been absorbed by another stays behind with no `bar_count`."""
-        schema = (
-            "code string, first_ts timestamp_ntz, last_ts timestamp_ntz, bar_count bigint, "
-            "volume bigint"
+    summary_schema = (
+        "code string, first_ts timestamp_ntz, last_ts timestamp_ntz, bar_count bigint, "
+        "volume bigint"
+    )
+
+    def summarise(self, messages: DataFrame) -> DataFrame:
+        """Bars in one window of the gap's length share a spell, so they need not be ordered."""
+        bars = messages.withColumns(
+            {"first_ts": F.col("ts"), "last_ts": F.col("ts"), "bar_count": F.lit(1)}
         )
-        return self._table("spells", schema, ["code", "first_ts"])
-
-    def sinks(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        bars = self._messages(valid_bars(feed)).select("code", "ts", "volume")
-        return {"spells": bars.writeStream.foreachBatch(self.extend)}
-
-    def extend(self, batch: DataFrame, batch_id: int) -> None:
-        # Bars in one window of the gap's length belong to one spell, so they are merged up front.
-        pieces = batch.groupBy("code", F.window("ts", self.gap)).agg(
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-            F.count("*").alias("bar_count"),
-            total("volume").alias("volume"),
-        )
-        # Even a replayed batch must be read to its end, for Spark to save which messages it held.
-        pieces = checkpoint(pieces.drop("window"))
-        if not self.spells.has_batch(str(batch_id)):
-            keep_current(self.spells, self._merged(pieces), str(batch_id))
-
-    def _merged(self, pieces: DataFrame) -> DataFrame:
-        """The spells that `pieces` can have changed, and the remains of those absorbed."""
-        gap = F.expr(f"INTERVAL {self.gap}")
-        reach = pieces.groupBy("code").agg((F.min("first_ts") - gap).alias("since"))
-        held = self.read().join(reach, "code").where(F.col("last_ts") >= F.col("since"))
-        held = held.select(*pieces.columns, F.col("first_ts").alias("held_key"))
+        return self.merge(self._combine(bars, F.window("ts", self.gap)["start"]))
 
+    def merge(self, summaries: DataFrame) -> DataFrame:
         by_start = Series(("code",), "first_ts")
-        continues = F.col("first_ts") <= F.max("last_ts").over(by_start.before) + gap
-        merged = (
-            held.unionByName(pieces, allowMissingColumns=True)
-            .withColumn("opens", F.when(~continues.eqNullSafe(True), F.col("first_ts")))
-            .withColumn("first_ts", F.max("opens").over(by_start.window))
-            .groupBy("code", "first_ts")
-            .agg(
-                F.max("last_ts").alias("last_ts"),
-                F.sum("bar_count").alias("bar_count"),
-                F.sum("volume").alias("volume"),
-                F.collect_list("held_key").alias("held_keys"),
-            )
-        )
-        keyed = merged.withColumn("key", F.explode(F.array_union("held_keys", F.array("first_ts"))))
-        survives = F.col("key") == F.col("first_ts")
-        values = [F.when(survives, F.col(n)).alias(n) for n in ("last_ts", "bar_count", "volume")]
-        return keyed.select("code", F.col("key").alias("first_ts"), *values)
+        reach = F.max("last_ts").over(by_start.before) + F.expr(f"INTERVAL {self.gap}")
+        marked = summaries.withColumn("follows_silence", F.col("first_ts") > reach)
+        return self._combine(marked, F.count_if("follows_silence").over(by_start.window))
+
+    @staticmethod
+    def _combine(pieces: DataFrame, spell: Column) -> DataFrame:
+        spells = pieces.withColumn("spell", spell).groupBy("code", "spell")
+        return spells.agg(
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+            F.sum("bar_count").alias("bar_count"),
+            total("volume").alias("volume"),
+        ).drop("spell")
 
     def read(self) -> DataFrame:
-        return self.spells.read().dropna(subset="bar_count")
+        return self.merged()
