@@ -33,6 +33,11 @@ from candlemill.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
+def write_minute_files(bars: DataFrame, folder: str) -> None:
+    """Write raw bars as one new `CODE_min.csv` per symbol, in order of time and arrival."""
+    write_text_files(minute_file_lines(bars), folder, order=["ts", "seq"])
+
+
 def write_daily(daily: DataFrame, export: FileExport) -> None:
     """Replace the export with one `CODE_day.csv` per symbol, in date order."""
     export.replace(daily_file_lines(materialize(daily)), order=["trade_date"])
@@ -111,6 +116,6 @@ def first_load_to_files(inputs: Inputs, folder: str, warehouse: Warehouse, as_of
     history = select_increment(inputs.feed, plan)
     run_together(
         warehouse.spark,
-        lambda: write_text_files(minute_file_lines(history), folder, order=["ts", "seq"]),
+        lambda: write_minute_files(history, folder),
         lambda: warehouse.empty_fetches.replace(symbols_without_data(plan, history)),
     )

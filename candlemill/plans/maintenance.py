@@ -24,15 +24,14 @@ def clean_minutes(bars: DataFrame, warehouse: Warehouse) -> None:
 
 
 def compact_minutes(bars: DataFrame, warehouse: Warehouse) -> None:
-    """Write the last arrival per code and time to `compacted_bars`.
+    """Make the last arrival per code and time in `bars` the content of the minute store.
 
-    Bars without a time cannot be told apart and go to `untimed_bars`.
+    Bars without a time cannot be told apart. They are moved to `untimed_bars` first, and the old
+    store stays readable until the new one is complete.
     """
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.compacted_bars.replace(compact_bars(bars)),
-        lambda: warehouse.untimed_bars.replace(bars.where(F.col("ts").isNull())),
-    )
+    untimed = bars.where(F.col("ts").isNull())
+    warehouse.untimed_bars.append(untimed.subtract(warehouse.untimed_bars.read()))
+    warehouse.minutes.load_compacted(compact_bars(bars))
 
 
 def start_merged_bars(bars: DataFrame, merged: Table) -> None:

@@ -23,7 +23,7 @@ def compact_minute_store(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the store with the last arrival per symbol and time, and return it."""
     warehouse = Warehouse.temporary(spark)
     maintenance.compact_minutes(Inputs(spark, folder).minute_bars, warehouse)
-    return warehouse.compacted_bars.read()
+    return warehouse.minutes.read_compacted()
 
 
 COMPACT_MINUTE_STORE_SQL = f"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.times import trade_date
-from candlemill.schemas import MINUTE_BARS
+from candlemill.schemas import COMPACTED_BARS, MINUTE_BARS
 from candlemill.sources.table import Batch, Table
 
 
@@ -18,8 +18,11 @@ class MinuteStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = f"{MINUTE_BARS}, trade_date date"
-        self.table = Table(spark, path, schema, key=["code"], key_is_unique=False)
+        # Two views of the same files: compaction writes two columns more than other loads do.
+        self.table, self._with_counts = (
+            Table(spark, path, f"{schema}, trade_date date", key=["code"], key_is_unique=False)
+            for schema in (MINUTE_BARS, COMPACTED_BARS)
+        )
         self._measured: set[Batch] = set()
         self._lowest_seq = self._highest_seq = 0
 
@@ -34,6 +37,14 @@ class MinuteStore:
         """Make `history`, with the `seq` it has, the whole content of the store."""
         self.table.replace(_dated(history))
 
+    def load_compacted(self, compacted: DataFrame) -> None:
+        """Like `load`, keeping each bar's counts of `copies` and `versions`."""
+        self._with_counts.replace(_dated(compacted).sortWithinPartitions("trade_date"))
+
+    def read_compacted(self) -> DataFrame:
+        """The bars with their counts, which are null for bars stored since the last compaction."""
+        return self._with_counts.read().drop("trade_date")
+
     def append_minutes(self, bars: DataFrame, label: str | None = None) -> None:
         """Add bars after all stored ones, in order of `ts` and then of their own `seq`."""
         self.table.append(self._as_newest(bars), label)

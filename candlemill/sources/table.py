@@ -13,6 +13,7 @@ Nothing is ever deleted or rewritten in place. A table takes one writer at a tim
 
 import re
 from collections.abc import Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +40,10 @@ class BatchFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._filesystem = FileSystem(spark, path)
+
+    @cached_property
+    def _filesystem(self) -> FileSystem:
+        return FileSystem(self.spark, self.path)
 
     def _attempts(self) -> list[Batch]:
         names = map(_BATCH_NAME.fullmatch, self._filesystem.names(self.path))

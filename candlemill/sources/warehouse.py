@@ -1,8 +1,6 @@
 """Everything that the batch jobs write, laid out below one folder."""
 
-from functools import cached_property
-
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from candlemill import schemas
 from candlemill.schemas import DAY_KEY
@@ -12,42 +10,53 @@ from candlemill.sources.table import Table
 from candlemill.sources.text_files import FileExport
 
 
-def _table(name: str, schema: str, **options) -> cached_property:
-    return cached_property(lambda self: Table(self.spark, f"{self.root}/{name}", schema, **options))
-
-
 class Warehouse:
     """The tables below `root`. One that has never been written reads as empty."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._tables: dict[str, Table] = {}
+
+        # Bars and names.
         self.minutes = MinuteStore(spark, f"{root}/minute_bars")
+        self.daily = self._table("daily_bars", schemas.DAILY_BARS, key=DAY_KEY)
         self.daily_files = FileExport(spark, f"{root}/daily_files")
+        self.names = self._table("symbol_names", schemas.SYMBOL_NAMES, file_format="json")
+        self.clean_bars = self._table("clean_bars", schemas.MINUTE_BARS)
+        self.merged_bars = self._table(
+            "merged_bars", schemas.MERGED_BARS, key=DAY_KEY, key_is_unique=False
+        )
+        self.file_bars = self._table("file_bars", schemas.FILE_BARS)
+        self.reply_bars = self._table("reply_bars", schemas.REPLY_BARS)
+
+        # Input that was set aside.
+        self.dropped_bars = self._table("dropped_bars", schemas.DROPPED_BARS)
+        self.untimed_bars = self._table("untimed_bars", schemas.MINUTE_BARS)
+        self.quarantined_lines = self._table("quarantined_lines", schemas.TEXT_LINES)
+        self.refused_replies = self._table("refused_replies", schemas.REFUSED_REPLIES)
+
+        # Reports.
+        self.quality_report = self._table("quality_report", schemas.QUALITY_REPORT)
+        self.damaged_files = self._table("damaged_files", schemas.DAMAGED_FILES)
+        self.empty_fetches = self._table("empty_fetches", schemas.EMPTY_FETCHES)
+        self.run_summary = self._table("run_summary", schemas.RUN_SUMMARY)
+        self.run_failures = self._table("run_failures", schemas.RUN_FAILURES)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in the session's checkpoint folder, for a trial run."""
         return cls(spark, scratch_path(spark, "warehouse"))
 
-    # Bars and names.
-    daily = _table("daily_bars", schemas.DAILY_BARS, key=DAY_KEY)
-    names = _table("symbol_names", schemas.SYMBOL_NAMES, file_format="json")
-    clean_bars = _table("clean_bars", schemas.MINUTE_BARS)
-    compacted_bars = _table("compacted_bars", schemas.COMPACTED_BARS)
-    merged_bars = _table("merged_bars", schemas.MERGED_BARS, key=DAY_KEY, key_is_unique=False)
-    file_bars = _table("file_bars", schemas.FILE_BARS)
-    reply_bars = _table("reply_bars", schemas.REPLY_BARS)
-
-    # Input that was set aside.
-    dropped_bars = _table("dropped_bars", schemas.DROPPED_BARS)
-    untimed_bars = _table("untimed_bars", schemas.MINUTE_BARS)
-    quarantined_lines = _table("quarantined_lines", schemas.TEXT_LINES)
-    refused_replies = _table("refused_replies", schemas.REFUSED_REPLIES)
-
-    # Reports.
-    quality_report = _table("quality_report", schemas.QUALITY_REPORT)
-    damaged_files = _table("damaged_files", schemas.DAMAGED_FILES)
-    empty_fetches = _table("empty_fetches", schemas.EMPTY_FETCHES)
-    run_summary = _table("run_summary", schemas.RUN_SUMMARY)
-    run_failures = _table("run_failures", schemas.RUN_FAILURES)
+    def contents(self) -> dict[str, DataFrame]:
+        """The rows of everything that has been written, by name; files count as their lines."""
+        written = {name: table.read() for name, table in self._tables.items() if table.batches()}
+        if self.minutes.table.batches():
+            written["minute_bars"] = self.minutes.read()
+        if self.daily_files.batches():
+            written["daily_files"] = self.daily_files.read()
+        return written
+
+    def _table(self, name: str, schema: str, **options) -> Table:
+        self._tables[name] = Table(self.spark, f"{self.root}/{name}", schema, **options)
+        return self._tables[name]

@@ -1,0 +1,14 @@
+"""Every query that SQL can state returns what its SQL returns in DuckDB."""
+
+import pytest
+
+from candlemill.queries.registry import QUERIES, sql_of
+from tests.compare import assert_same_rows, run_sql
+
+
+@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if sql_of(query)])
+def test_query_matches_its_sql(spark, data_folder, name):
+    query = QUERIES[name]
+    expected = run_sql(sql_of(query), data_folder)
+    assert expected.num_rows > 0
+    assert_same_rows(query(spark, data_folder), expected)
