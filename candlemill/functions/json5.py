@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 _ESCAPE = r"\\(?:x\p{XDigit}{2}|u\p{XDigit}{4}|0(?!\d)|\r\n|[^xu\d])"
 _STRING = rf"""(?:"(?:[^"\\\r\n]++|{_ESCAPE})*+"|'(?:[^'\\\r\n]++|{_ESCAPE})*+')"""
+_QUOTED = r"""(?s:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')"""
 _KEY = rf"(?:{_STRING}|[\p{{L}}$_][\p{{L}}\p{{Nd}}$_]*+)"
 _FILLER = r"(?:[\s\p{Z}\uFEFF]|//[^\r\n\u2028\u2029]*+|/\*[\s\S]*?\*/)++"
 
@@ -39,8 +40,8 @@ def parse_nested_map(text: Column) -> Column:
 
     Repeated keys are all kept, in the order written.
     """
-    bare = F.regexp_replace(text, f"({_STRING})|{_FILLER}", "$1 ")
-    json = F.regexp_replace(bare, rf"({_STRING})|,(?= *+\}})", "$1")
+    bare = F.regexp_replace(text, f"({_QUOTED})|{_FILLER}", "$1 ")
+    json = F.regexp_replace(bare, rf"({_QUOTED})|,(?= *+\}})", "$1")
     for escape, replacement in _ESCAPE_REWRITES:
         json = F.regexp_replace(json, escape, replacement)
     shape = _object_of(_object_of(f"{_STRING}|null"))

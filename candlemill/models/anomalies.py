@@ -59,12 +59,12 @@ def _day_levels(bars: DataFrame) -> DataFrame:
     """Each day's `typical` close, and its `day_level` against the two days on either side.
 
     Typical is the middle one of the first close, the last close and the mean without the two
-    extremes. One bad tick cannot move that, and unlike a true median it needs no sort.
+    extremes, all unsigned. One bad tick cannot move that, and unlike a median it needs no sort.
     """
     inner_sum = F.sum("close") - F.min("close") - F.max("close")
     trimmed = F.when(F.count("*") > 2, inner_sum / (F.count("*") - 2)).otherwise(F.min("close"))
     guesses = [F.min_by("close", "seq"), F.max_by("close", "seq"), trimmed]
-    days = bars.where(F.col("close") > 0).groupBy(*DAY_KEY)
+    days = bars.dropna(subset="close").withColumn("close", F.abs("close")).groupBy(*DAY_KEY)
     typical = days.agg(array_median(F.array(*guesses)).alias("typical"))
     nearby = F.collect_list("typical").over(DAILY.window.rowsBetween(-2, 2))
     return typical.withColumn("day_level", relative_change(F.col("typical"), array_median(nearby)))

@@ -73,7 +73,7 @@ def scan_contracts(spark: SparkSession, path: str, file_format: str = "parquet")
     """The broker's contract catalog, as Parquet, ORC, JSON Lines or CSV with a header."""
     reader = spark.read.schema(schemas.CONTRACTS).format(file_format)
     if file_format == "csv":
-        reader = reader.options(header=True, enforceSchema=False, multiLine=True)
+        reader = reader.options(header=True, enforceSchema=False, multiLine=True, escape='"')
     return reader.load(path, mode="FAILFAST")
 
 

@@ -1,5 +1,7 @@
 """Alerts raised as the feed lands: on its quality, and on sudden price moves."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ class QualityAlerts(RunningSummary):
         "first_rejected_seq bigint"
     )
 
-    @property
+    @cached_property
     def quarantine(self) -> Table:
         return self._table("quarantine", MINUTE_BARS)
 
@@ -72,7 +74,7 @@ class PriceAlerts(FeedJob):
 
     limit = 0.05
 
-    @property
+    @cached_property
     def alerts(self) -> Table:
         schema = (
             "seq bigint, code string, ts timestamp_ntz, close double, prev_ts timestamp_ntz, "
@@ -80,7 +82,7 @@ class PriceAlerts(FeedJob):
         )
         return self._table("alerts", schema)
 
-    @property
+    @cached_property
     def newest(self) -> Table:
         """Each symbol's last accepted bar."""
         return self._table("newest", "code string, ts timestamp_ntz, close double", ["code"])

@@ -1,5 +1,7 @@
 """Bars that are kept current from the feed and revised when a late minute comes."""
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +46,7 @@ class DailyBars(RunningSummary):
         "volume bigint"
     )
 
-    @property
+    @cached_property
     def daily(self) -> Table:
         return self._table("daily_bars", DAILY_BARS, DAY_KEY)
 

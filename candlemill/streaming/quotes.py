@@ -1,5 +1,7 @@
 """The live state of each symbol: its latest quote, and its spells of trading."""
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ class QuoteBoard(FeedJob):
     The last arrival per time wins, which makes redeliveries and replays harmless.
     """
 
-    @property
+    @cached_property
     def board(self) -> Table:
         schema = (
             "code string, last_ts timestamp_ntz, last_close double, day_open double, "

@@ -77,6 +77,6 @@ def failing_on(rows: DataFrame, condition: str) -> DataFrame:
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
-    """The given columns, or all, of every row in sorted order."""
-    columns = columns or rows.columns
-    return [tuple(row) for row in rows.select(*columns).orderBy(*columns).collect()]
+    """The given columns, or all, of every row in sorted order, nulls first."""
+    collected = (rows.select(*columns) if columns else rows).collect()
+    return sorted(map(tuple, collected), key=lambda row: [(x is not None, x) for x in row])

@@ -12,6 +12,9 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # On tiny data no code runs long enough to repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.ui.explainMode": "simple",
         # A zone with daylight saving exposes any code that lets the session zone touch a bar.
         "spark.sql.session.timeZone": "America/New_York",
     }
