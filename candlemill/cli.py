@@ -12,6 +12,7 @@ from candlemill.operators.fetching import Quota, run_summary
 from candlemill.operators.universe import universe_codes
 from candlemill.plans import backup, daily, files, ingest, maintenance
 from candlemill.queries.registry import QUERIES
+from candlemill.scratch import discarding_scratch
 from candlemill.session import start_session
 from candlemill.sources.inputs import Inputs
 from candlemill.sources.text_files import read_minute_lines
@@ -203,5 +204,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     run, master = COMMANDS[arguments.pop("command")], arguments.pop("master")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("candlemill").setLevel(logging.INFO)
-    spark = start_session(master) if arguments else None
-    run(**{name: _resolve(spark, name, value) for name, value in arguments.items()})
+    if not arguments:
+        run()
+        return
+    spark = start_session(master)
+    with discarding_scratch(spark):
+        run(**{name: _resolve(spark, name, value) for name, value in arguments.items()})

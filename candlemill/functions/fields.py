@@ -5,7 +5,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from candlemill.functions.times import from_epoch_nanos
+from candlemill.functions.times import from_epoch_micros
 
 # A symbol's files are named by its code and one of these endings.
 MINUTE_SUFFIX = "_min.csv"
@@ -38,11 +38,12 @@ def normalize_timestamps(text: Column, time_format: str | None = None) -> Column
     """
     if time_format:
         spelled = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{time_format} X"))
-        written_out = from_epoch_nanos(F.try_multiply(F.unix_micros(spelled), F.lit(1000)))
+        written_out = from_epoch_micros(F.unix_micros(spelled))
     else:
         written_out = F.when(text.rlike(rf"^{_DATE_TIME}\z"), text.try_cast("timestamp_ntz"))
-    nanos = F.floor(text.try_cast("decimal(38,9)")).try_cast("long")
-    return F.when(text.rlike(rf"^{_NUMBER}\z"), from_epoch_nanos(nanos)).otherwise(written_out)
+    nanos = F.floor(text.try_cast("decimal(38,9)"), -3).try_cast("long")
+    counted = from_epoch_micros(F.call_function("div", nanos, F.lit(1000)))
+    return F.when(text.rlike(rf"^{_NUMBER}\z"), counted).otherwise(written_out)
 
 
 def all_numbers(fields: Column) -> Column:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.validity import drop_reason, has_zero, is_inconsistent, reject_label
 from candlemill.schemas import BAR_VALUES
-from candlemill.scratch import checkpoint
 
 REPORT_SAMPLES = 2
 
@@ -55,8 +54,10 @@ def first_rejects(rejected: DataFrame, count: int = REPORT_SAMPLES) -> DataFrame
 
 
 def quality_report(rejected: DataFrame, samples: int = REPORT_SAMPLES) -> DataFrame:
-    """Per code, how many bars were rejected, with the first few as searchable labels."""
-    rejected = checkpoint(rejected.select("code", "ts", "seq"))
+    """Per code, how many bars were rejected, with the first few as searchable labels.
+
+    Reads the `code`, `ts` and `seq` of `rejected` twice.
+    """
     labelled = F.struct("place", reject_label().alias("label"))
     labels = (
         first_rejects(rejected, samples)

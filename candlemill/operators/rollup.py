@@ -1,14 +1,13 @@
 """Rolling minute bars up to longer bars."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.prices import total
 from candlemill.functions.times import minute_of_day, trade_date
-from candlemill.operators.cleaning import valid_bars
-from candlemill.schemas import PRICES
+from candlemill.operators.cleaning import flag_invalid_bars, valid_bars
+from candlemill.schemas import DAY_KEY, PRICES
+from candlemill.scratch import materialize
 
 # A long holds the minute of the day (11 bits) followed by this many low bits of `seq`.
 _SEQ_BITS = 52
@@ -35,13 +34,13 @@ def ohlcv(order: Column, close_order: Column | None = None) -> list[Column]:
     ]
 
 
-def _roll_up(bars: DataFrame, keys: Sequence[str], partition: Sequence[str]) -> DataFrame:
-    """Merge the bars of each group, which must lie within one day, in order of `ts` and `seq`.
+def _pieces(bars: DataFrame, *keys: Column | str) -> DataFrame:
+    """Nearly merge the bars of each group, which must lie within one day, by `ts` and `seq`.
 
     Ordering by a struct would make Spark sort every minute bar. Packing the order into one long
-    keeps the first, large aggregation in a hash table and at twice the speed. What does not fit,
-    the seconds and the high bits of `seq`, is almost always zero. It joins the grouping key
-    instead, and a second aggregation merges the few pieces that this leaves.
+    keeps this large aggregation in a hash table, at about twice the speed. What does not fit, the
+    seconds and the high bits of `seq`, is almost always zero. It joins the grouping key instead,
+    which leaves the odd group in a few pieces for `_merge_pieces`.
     """
     minute = minute_of_day().cast("long")
     ranked = bars.withColumns(
@@ -52,37 +51,41 @@ def _roll_up(bars: DataFrame, keys: Sequence[str], partition: Sequence[str]) ->
         }
     )
     rank = F.col("_rank")
-    pieces = ranked.groupBy(*keys, "_seconds", "_era").agg(
+    return ranked.groupBy(*keys, "_seconds", "_era").agg(
         *ohlcv(rank),
         F.min(F.when(F.col("open").isNotNull(), rank)).alias("_open_rank"),
         F.max(F.when(F.col("close").isNotNull(), rank)).alias("_close_rank"),
         F.count("*").alias("bar_count"),
     )
 
-    def full_order(packed: str) -> Column:
-        return F.struct(F.shiftright(packed, _SEQ_BITS), "_seconds", "_era", packed)
 
-    return (
-        pieces.repartition(*partition)
-        .groupBy(*keys)
-        .agg(
-            *ohlcv(full_order("_open_rank"), full_order("_close_rank")),
-            F.sum("bar_count").alias("bar_count"),
-        )
+def _merge_pieces(pieces: DataFrame, *keys: str) -> DataFrame:
+    def order(rank: str) -> Column:
+        return F.struct(F.shiftright(rank, _SEQ_BITS), "_seconds", "_era", rank)
+
+    return pieces.groupBy(*keys).agg(
+        *ohlcv(order("_open_rank"), order("_close_rank")), F.sum("bar_count").alias("bar_count")
     )
 
 
+def _merge_days(pieces: DataFrame) -> DataFrame:
+    """Partitions by code, so that the per-symbol windows that follow need no shuffle."""
+    return _merge_pieces(pieces.repartition("code"), *DAY_KEY).drop("bar_count")
+
+
 def daily_ohlcv(bars: DataFrame) -> DataFrame:
-    """One bar per code and day, partitioned by code so that per-symbol windows need no shuffle."""
-    dated = bars.withColumn("trade_date", trade_date())
-    return _roll_up(dated, ["code", "trade_date"], partition=["code"]).drop("bar_count")
+    """One bar per code and day: first open, highest high, lowest low, last close, total volume."""
+    return _merge_days(_pieces(bars, "code", trade_date()))
 
 
 def binned_ohlcv(bars: DataFrame, width: int) -> DataFrame:
-    """One bar per code, day and bin of `width` minutes; `minute` is the bin's start in the day."""
+    """One bar per code, day and bin of `width` minutes, partitioned by code and day.
+
+    `minute` is the bin's start within the day, and `bar_count` the number of bars in it.
+    """
     minute = minute_of_day()
-    binned = bars.withColumns({"trade_date": trade_date(), "minute": minute - minute % width})
-    return _roll_up(binned, ["code", "trade_date", "minute"], partition=["code", "trade_date"])
+    pieces = _pieces(bars, "code", trade_date(), (minute - minute % width).alias("minute"))
+    return _merge_pieces(pieces.repartition(*DAY_KEY), *DAY_KEY, "minute")
 
 
 def drop_incomplete_days(days: DataFrame) -> DataFrame:
@@ -93,3 +96,17 @@ def drop_incomplete_days(days: DataFrame) -> DataFrame:
 def trading_days(bars: DataFrame) -> DataFrame:
     """From raw minute bars to complete daily bars, the basis of every daily analysis."""
     return drop_incomplete_days(daily_ohlcv(valid_bars(bars)))
+
+
+def days_and_rejects(bars: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`trading_days`, and the code, time and `seq` of the rejected bars, from a single scan.
+
+    Each reject passes through the roll-up as a group of its own.
+    """
+    identity = {name: F.when(F.col("is_invalid"), F.col(name)) for name in ("ts", "seq")}
+    keys = [value.alias(f"rejected_{name}") for name, value in identity.items()]
+    pieces = materialize(_pieces(flag_invalid_bars(bars), "code", trade_date(), *keys))
+    is_reject = F.col("rejected_seq").isNotNull()
+    rejected = pieces.where(is_reject).select("code", "rejected_ts", "rejected_seq")
+    days = drop_incomplete_days(_merge_days(pieces.where(~is_reject)))
+    return days, rejected.toDF("code", "ts", "seq")

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.operators.averages import with_moving_averages
-from candlemill.operators.cleaning import quality_report, rejected_bars
+from candlemill.operators.cleaning import quality_report
 from candlemill.operators.revisions import on_days, symbol_days
-from candlemill.operators.rollup import trading_days
+from candlemill.operators.rollup import days_and_rejects, trading_days
 from candlemill.schemas import AVERAGES, DAY_KEY, OHLCV
 from candlemill.scratch import materialize
 from candlemill.session import run_together
@@ -21,10 +21,11 @@ def daily_bars(bars: DataFrame) -> DataFrame:
 
 def build_daily(bars: DataFrame, warehouse: Warehouse) -> None:
     """Replace the daily table and the report of rejected bars from the whole minute history."""
+    days, rejected = days_and_rejects(bars)
     run_together(
         warehouse.spark,
-        lambda: warehouse.daily.replace(daily_bars(bars)),
-        lambda: warehouse.quality_report.replace(quality_report(rejected_bars(bars))),
+        lambda: warehouse.daily.replace(with_moving_averages(days)),
+        lambda: warehouse.quality_report.replace(quality_report(rejected)),
     )
 
 

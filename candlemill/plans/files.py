@@ -6,7 +6,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.operators.cleaning import quality_report, rejected_bars
+from candlemill.operators.averages import with_moving_averages
+from candlemill.operators.cleaning import quality_report
 from candlemill.operators.fetching import plan_full_load, select_increment, symbols_without_data
 from candlemill.operators.lookups import lookup_join
 from candlemill.operators.minute_files import (
@@ -16,8 +17,8 @@ from candlemill.operators.minute_files import (
     minute_file_lines,
     quarantine_symbols,
 )
+from candlemill.operators.rollup import days_and_rejects
 from candlemill.operators.universe import universe_codes
-from candlemill.plans.daily import daily_bars
 from candlemill.plans.ingest import with_stored_totals
 from candlemill.scratch import materialize
 from candlemill.session import run_together
@@ -54,10 +55,11 @@ def convert_minute_files(folder: str, warehouse: Warehouse, time_format: str | N
     log.info("found %d minute files in %s", found, folder)
     if found:
         bars = files.bars.where(~F.col("has_zero")).withColumnRenamed("line_no", "seq")
+        days, rejected = days_and_rejects(bars)
         run_together(
             warehouse.spark,
-            lambda: write_daily(daily_bars(bars), warehouse.daily_files),
-            lambda: warehouse.quality_report.replace(quality_report(rejected_bars(bars))),
+            lambda: write_daily(with_moving_averages(days), warehouse.daily_files),
+            lambda: warehouse.quality_report.replace(quality_report(rejected)),
             lambda: warehouse.damaged_files.replace(files.damaged),
         )
     return found

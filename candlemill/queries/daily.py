@@ -6,7 +6,7 @@ from candlemill.functions.validity import reject_label
 from candlemill.operators import averages, cleaning, revisions, rollup
 from candlemill.plans import daily, maintenance
 from candlemill.queries import shared_sql as sql
-from candlemill.scratch import materialize
+from candlemill.scratch import checkpoint, materialize
 from candlemill.sources.inputs import Inputs
 from candlemill.sources.warehouse import Warehouse
 
@@ -45,7 +45,8 @@ LEFT JOIN earlier USING (code, trade_date)
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Count each symbol's inconsistent bars and label the first two."""
-    return cleaning.quality_report(cleaning.rejected_bars(Inputs(spark, folder).minute_bars))
+    rejected = cleaning.rejected_bars(Inputs(spark, folder).minute_bars)
+    return cleaning.quality_report(checkpoint(rejected.select("code", "ts", "seq")))
 
 
 _REJECTED = f"""{sql.without_nan("minute_bars")},

@@ -7,12 +7,13 @@ from candlemill.functions.fields import MINUTE_SUFFIX
 from candlemill.functions.times import epoch_nanos
 from candlemill.operators import minute_files
 from candlemill.plans import files
+from candlemill.plans.daily import daily_bars
 from candlemill.queries import RUN_TIME
 from candlemill.queries import shared_sql as sql
 from candlemill.schemas import BAR_VALUES
 from candlemill.scratch import scratch_path
+from candlemill.sources import text_files
 from candlemill.sources.inputs import Inputs
-from candlemill.sources.text_files import read_minute_lines, write_text_files
 from candlemill.sources.warehouse import Warehouse
 
 _NUMBER = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
@@ -34,13 +35,22 @@ timed AS (
              THEN make_timestamp(try_cast(time_text AS BIGINT) // 1000)
              WHEN length(time_text) = 19 THEN try_strptime(time_text, '%Y-%m-%d %H:%M:%S') END AS ts
     FROM fields),
-damaged AS (
-    SELECT code FROM headers
+faults AS (
+    SELECT code, header_no AS line_no, 'missing_column' AS fault FROM headers
     WHERE NOT list_has_all(names, ['ts', 'Open', 'High', 'Low', 'Close', 'Volume'])
-    UNION
-    SELECT code FROM timed
-    WHERE NOT fits OR (time_text IS NOT NULL AND ts IS NULL)
-       OR len(list_filter(numbers, lambda x: NOT regexp_full_match(x, '{_NUMBER}'))) > 0),
+    UNION ALL
+    SELECT code, line_no,
+        CASE WHEN NOT fits THEN 'field_count'
+             WHEN time_text IS NOT NULL AND ts IS NULL THEN 'unreadable_time'
+             WHEN len(list_filter(numbers, lambda x: NOT regexp_full_match(x, '{_NUMBER}'))) > 0
+             THEN 'unreadable_number' END
+    FROM timed),
+damaged AS (SELECT DISTINCT ON (code) * FROM faults WHERE fault IS NOT NULL ORDER BY line_no),
+states AS (
+    SELECT code, count(*) FILTER (text <> '') AS line_count,
+        CASE WHEN code IN (SELECT code FROM damaged) THEN 'damaged'
+             WHEN line_count > 1 THEN 'sound' ELSE 'empty' END AS state
+    FROM lines GROUP BY code),
 file_bars AS (
     SELECT code, line_no, ts,
         try_cast(f[list_position(names, 'Open')] AS DOUBLE) AS open,
@@ -56,7 +66,7 @@ file_bars AS (
 def _unpacked_folder(inputs: Inputs) -> str:
     """Turn the archived lines back into the folder of files they were taken from."""
     folder = scratch_path(inputs.spark, "files")
-    write_text_files(inputs.file_lines, folder)
+    text_files.write_text_files(inputs.file_lines, folder)
     return folder
 
 
@@ -99,6 +109,18 @@ FROM (SELECT DISTINCT code FROM lines) LEFT JOIN timed USING (code) GROUP BY cod
 """
 
 
+def scan_minute_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate a folder of minute files: each one's state, and its first fault by line number."""
+    return text_files.scan_minute_csv(spark, _unpacked_folder(Inputs(spark, folder))).states
+
+
+SCAN_MINUTE_CSV_SQL = f"""
+WITH {_PARSED}
+SELECT code, code || '_min.csv' AS file_name, state, line_count, fault, line_no
+FROM states LEFT JOIN damaged USING (code)
+"""
+
+
 def quarantine_symbols(spark: SparkSession, folder: str) -> DataFrame:
     """The unchanged lines of the damaged minute files."""
     lines = Inputs(spark, folder).file_lines
@@ -119,11 +141,6 @@ def quarantine_and_reload(spark: SparkSession, folder: str) -> DataFrame:
 
 QUARANTINE_AND_RELOAD_SQL = f"""
 WITH {_PARSED},
-states AS (
-    SELECT code, count(*) FILTER (text <> '') AS line_count,
-        CASE WHEN code IN (SELECT code FROM damaged) THEN 'damaged'
-             WHEN count(*) FILTER (text <> '') > 1 THEN 'sound' ELSE 'empty' END AS state
-    FROM lines GROUP BY code),
 store AS (
     SELECT code, ts FROM file_bars
     UNION ALL
@@ -139,7 +156,7 @@ def first_load_to_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write each universe symbol's whole history to its own minute file, and return the lines."""
     output = scratch_path(spark, "files")
     files.first_load_to_files(Inputs(spark, folder), output, Warehouse.temporary(spark), RUN_TIME)
-    parsed = minute_files.parse_minute_lines(read_minute_lines(spark, output))
+    parsed = minute_files.parse_minute_lines(text_files.read_minute_lines(spark, output))
     return parsed.where("is_data").select(
         F.concat("code", F.lit(MINUTE_SUFFIX)).alias("file_name"),
         "line_no",
@@ -155,3 +172,13 @@ SELECT code || '_min.csv' AS file_name,
     epoch_ns(ts) AS ts_ns, {sql.VALUES}
 FROM bars JOIN universe USING (code) WHERE ts::DATE BETWEEN '2018-12-07' AND '2026-06-30'
 """
+
+
+def write_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the stored bars' daily table as one CSV file per symbol, and return their rows."""
+    export = Warehouse.temporary(spark).daily_files
+    files.write_daily(daily_bars(Inputs(spark, folder).minute_bars), export)
+    return minute_files.parse_daily_lines(export.read())
+
+
+WRITE_DAILY_SQL = sql.daily_bars("minute_bars")

@@ -3,12 +3,17 @@
 import atexit
 import shutil
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlemill.filesystem import FileSystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RUN_FOLDER_SETTING = "spark.candlemill.runFolder"
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
@@ -32,7 +37,20 @@ def _checkpoint_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path on shared storage that nothing has used yet."""
-    return f"{_checkpoint_folder(spark)}/{purpose}-{uuid4().hex}"
+    folder = spark.conf.get(_RUN_FOLDER_SETTING, None) or _checkpoint_folder(spark)
+    return f"{folder}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def discarding_scratch(spark: SparkSession) -> Iterator[None]:
+    """Gather the block's scratch paths in a new folder, and discard that folder at its end."""
+    shared = _checkpoint_folder(spark)
+    with FileSystem(spark, shared).staging_folder(shared) as folder:
+        spark.conf.set(_RUN_FOLDER_SETTING, folder)
+        try:
+            yield
+        finally:
+            spark.conf.unset(_RUN_FOLDER_SETTING)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

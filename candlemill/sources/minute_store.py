@@ -86,7 +86,9 @@ def _dated(bars: DataFrame) -> DataFrame:
 def _in_time_order(bars: DataFrame) -> DataFrame:
     """Sort across all executors, so that rising ids number the bars in order.
 
-    Rows that tie are copies, so a retried task hands out the same ids.
+    Rows that tie are copies. So a retried task hands out the same ids, and a flood of copies can
+    be split over tasks by the partition that they come from.
     """
     order = ["code", "ts", "seq"]
-    return _dated(bars.repartitionByRange(*order).sortWithinPartitions(*order))
+    ranges = bars.repartitionByRange(*order, F.spark_partition_id())
+    return _dated(ranges.sortWithinPartitions(*order))

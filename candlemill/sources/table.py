@@ -62,9 +62,8 @@ class BatchFolder:
         return live
 
     def labelled(self, label: str) -> list[Batch]:
-        """The complete batches that were written with `label`, even if replaced since."""
-        attempts = (batch for batch in self._attempts() if batch.label == label)
-        return list(filter(self._is_complete, attempts))
+        """Those of the current batches that were appended with `label`."""
+        return [batch for batch in self.batches() if batch.label == label]
 
     def unused_paths(self) -> list[str]:
         """Replaced and abandoned batches, which a retention policy may remove."""
@@ -131,11 +130,11 @@ class Table(BatchFolder):
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         self._write(rows, "append", label)
 
-    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
+    def upsert(self, rows: DataFrame) -> None:
         """Replace all rows that share a key with one of `rows`, writing only the new rows."""
         if not self.key:
             raise ValueError(f"{self.path} has no key to upsert on")
-        self._write(rows, "upsert", label)
+        self._write(rows, "upsert")
 
     def consolidate(self) -> None:
         """Rewrite the table as a single batch, which is cheaper to read than many."""

@@ -104,7 +104,9 @@ def write_text_files(
     """
     sizes = lines.groupBy("file_name").count().where(F.col("count") > single_file_lines)
     # Only a long file's range key varies, so only a long file is spread over several tasks.
-    spread = [F.when(F.col("count").isNotNull(), F.col(name)) for name in order]
+    # Lines that tie may stand in any order, so the partition they come from can divide them too.
+    position = [*map(F.col, order), F.spark_partition_id()]
+    spread = [F.when(F.col("count").isNotNull(), part) for part in position]
     arranged = (
         lookup_join(lines, sizes, ["file_name"], "left")
         .repartitionByRange("file_name", *spread)

@@ -14,7 +14,7 @@ from candlemill.operators.revisions import first_arrivals
 from candlemill.schemas import MINUTE_BARS
 from candlemill.scratch import checkpoint
 from candlemill.sources.table import Table
-from candlemill.streaming.feed import FeedJob, append_once, keep_compact
+from candlemill.streaming.feed import FeedJob, append_once, keep_current
 from candlemill.streaming.summaries import RunningSummary
 
 
@@ -57,7 +57,6 @@ class QualityAlerts(RunningSummary):
     def add(self, messages: DataFrame, batch_id: int) -> None:
         super().add(messages, batch_id)
         append_once(self.quarantine, messages.where(is_rejected()), batch_id)
-        keep_compact(self.quarantine)
 
     def read(self) -> DataFrame:
         messages, bad = F.col("messages"), F.col("zero_rows") + F.col("rejected_rows")
@@ -95,8 +94,7 @@ class PriceAlerts(FeedJob):
         notable = checkpoint(self._accepted(batch).where(is_alert | is_newest))
         # Alerts go first: until `newest` has moved on, a replay finds the same ones again.
         append_once(self.alerts, notable.where(is_alert), batch_id)
-        self.newest.upsert(notable.where(is_newest))
-        keep_compact(self.alerts, self.newest)
+        keep_current(self.newest, notable.where(is_newest))
 
     def _accepted(self, batch: DataFrame) -> DataFrame:
         """The bars that arrived before every bar with a later time, each with its predecessor.

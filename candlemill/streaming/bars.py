@@ -14,8 +14,9 @@ from candlemill.operators.lookups import lookup_join
 from candlemill.operators.rollup import drop_incomplete_days
 from candlemill.operators.universe import without_index
 from candlemill.schemas import DAILY_BARS, DAY_KEY
+from candlemill.scratch import checkpoint
 from candlemill.sources.table import Table
-from candlemill.streaming.feed import keep_compact
+from candlemill.streaming.feed import keep_current
 from candlemill.streaming.summaries import RunningSummary
 
 _TICK = "struct<ts: timestamp_ntz, seq: bigint, price: double>"
@@ -65,24 +66,28 @@ class DailyBars(RunningSummary):
     def add(self, messages: DataFrame, batch_id: int) -> None:
         super().add(messages, batch_id)
         self._publish(changed=self.summaries.scan(self.summaries.labelled(str(batch_id))))
-        keep_compact(self.daily)
 
     def _publish(self, changed: DataFrame) -> None:
-        """Upsert each code's finished days from its first changed or unpublished one on."""
+        """Upsert each code's finished days from its first changed or unpublished one on.
+
+        During a session most batches touch only the unfinished day, and so end early.
+        """
         day = F.col("trade_date")
         summaries = self.summaries.read()
-        unfinished = summaries.agg(F.max(day)).first()[0]
+        is_finished = day < F.lit(summaries.agg(F.max(day)).first()[0])
         published = self.daily.scan(self.daily.batches()).agg(F.max(day)).first()[0]
         waiting = summaries.where(day > published) if published else summaries
-        stale = changed.select(*DAY_KEY).union(waiting.select(*DAY_KEY))
-        stale_since = stale.groupBy("code").agg(F.min(day).alias("since"))
+        stale = changed.select(*DAY_KEY).union(waiting.select(*DAY_KEY)).where(is_finished)
+        stale_since = checkpoint(stale.groupBy("code").agg(F.min(day).alias("since")))
+        if stale_since.isEmpty():
+            return
 
-        finished = summaries.where(day < F.lit(unfinished)).join(stale_since, "code", "semi")
-        days = self.merge(finished.repartition("code")).withColumns(
+        histories = summaries.where(is_finished).join(stale_since, "code", "semi")
+        days = self.merge(histories.repartition("code")).withColumns(
             {"open": F.col("open.price"), "close": F.col("close.price")}
         )
         refreshed = with_moving_averages(drop_incomplete_days(days)).join(stale_since, "code")
-        self.daily.upsert(refreshed.where(day >= F.col("since")))
+        keep_current(self.daily, refreshed.where(day >= F.col("since")))
 
     def read(self) -> DataFrame:
         return self.daily.read()

@@ -6,7 +6,7 @@ the executors no memory and is read a column at a time.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,17 +63,29 @@ class FeedJob(ABC):
         return Table(self.spark, f"{self.folder}/{name}", schema, key)
 
 
-def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
-    """Append a micro-batch's rows, unless an earlier attempt at that batch already has."""
-    if not table.labelled(str(batch_id)):
-        table.append(rows, str(batch_id))
+def append_once(
+    table: Table,
+    rows: DataFrame,
+    batch_id: int,
+    merge: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
+    """Append a micro-batch's rows, unless an earlier attempt at that batch already has.
 
-
-def keep_compact(*tables: Table) -> None:
-    """Consolidate tables that have grown to many batches, so that reading them stays cheap."""
-    for table in tables:
-        if len(table.batches()) >= MAX_BATCHES:
-            table.consolidate()
+    A table of many batches is consolidated, through `merge` if given. That comes first, so that
+    the one batch that Spark may still replay stays recognisable.
+    """
+    if table.labelled(str(batch_id)):
+        return
+    if len(table.batches()) >= MAX_BATCHES:
+        table.replace(merge(table.read()) if merge else table.read())
+    table.append(rows, str(batch_id))
+
+
+def keep_current(table: Table, rows: DataFrame) -> None:
+    """Upsert a micro-batch's rows, consolidating now and then so that reading stays cheap."""
+    table.upsert(rows)
+    if len(table.batches()) > MAX_BATCHES:
+        table.consolidate()
 
 
 def replay(job: FeedJob, feed: DataFrame, landing: str, deliveries: int = 3) -> DataFrame:

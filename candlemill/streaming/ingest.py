@@ -22,6 +22,9 @@ class StreamIngest(FeedJob):
 
     The first arrival wins, however late it is. The store itself tells what has been seen, so the
     job keeps no state and a replayed batch adds nothing.
+
+    Use this instead of the batch download, not beside it: a late bar moves its symbol's resume
+    point back, and that download would then fetch stored days again.
     """
 
     def __init__(
@@ -48,6 +51,6 @@ class StreamIngest(FeedJob):
             self.store.append_minutes(unseen, _LABEL)
 
     def read(self) -> DataFrame:
-        """The bars that streaming has added to the store."""
+        """The bars that streaming has added to the store since its last compaction."""
         table = self.store.table
         return table.scan(table.labelled(_LABEL)).select(*BAR_KEY, *BAR_VALUES)

@@ -14,7 +14,7 @@ from candlemill.operators.revisions import last_arrivals
 from candlemill.operators.rollup import earliest, latest
 from candlemill.schemas import MINUTE_BARS
 from candlemill.sources.table import Table
-from candlemill.streaming.feed import FeedJob, keep_compact
+from candlemill.streaming.feed import FeedJob, keep_current
 from candlemill.streaming.summaries import RunningSummary
 
 
@@ -61,8 +61,7 @@ class QuoteBoard(FeedJob):
                 F.collect_list(F.struct(*held.columns)).alias("day_bars"),
             )
         )
-        self.board.upsert(quotes)
-        keep_compact(self.board)
+        keep_current(self.board, quotes)
 
     def read(self) -> DataFrame:
         return self.board.read().drop("day_bars")

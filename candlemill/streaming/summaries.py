@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.times import epoch_micros
 from candlemill.operators.cleaning import valid_bars
 from candlemill.scratch import checkpoint
-from candlemill.streaming.feed import MAX_BATCHES, FeedJob, append_once, keep_compact
+from candlemill.streaming.feed import FeedJob, append_once
 
 
 class RunningSummary(FeedJob):
@@ -61,7 +61,6 @@ class RunningSummary(FeedJob):
         self.add(self._unseen(batch), batch_id)
         # Messages count as seen only now, so a replay after any earlier failure finds them again.
         append_once(self.seen, batch.select("seq").distinct(), batch_id)
-        keep_compact(self.seen)
 
     def _unseen(self, batch: DataFrame) -> DataFrame:
         """Message numbers rise, so the batch's own range skips nearly all of the table."""
@@ -71,6 +70,4 @@ class RunningSummary(FeedJob):
 
     def add(self, messages: DataFrame, batch_id: int) -> None:
         """Take in a micro-batch's new messages."""
-        append_once(self.summaries, self.summarise(messages), batch_id)
-        if len(self.summaries.batches()) >= MAX_BATCHES:
-            self.summaries.replace(self.merged())
+        append_once(self.summaries, self.summarise(messages), batch_id, self.merge)

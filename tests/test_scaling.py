@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from candlemill.analytics import intraday, similarity
 from candlemill.audits import faults, feed
+from candlemill.filesystem import FileSystem
 from candlemill.operators import lookups
 from candlemill.operators.components import connected_components
 from candlemill.operators.ordering import overlapping_segments, with_position, with_total_before
@@ -17,7 +18,7 @@ from candlemill.operators.revisions import minute_series
 from candlemill.operators.rollup import trading_days
 from candlemill.plans.daily import daily_bars
 from candlemill.queries import daily, downloads, health, screens, series
-from candlemill.scratch import scratch_path
+from candlemill.scratch import discarding_scratch, materialize, scratch_path
 from candlemill.sources.inputs import Inputs
 from tests.builders import frame, tuples
 from tests.compare import assert_same_rows, run_sql
@@ -135,3 +136,11 @@ def test_a_cluster_must_name_a_shared_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch_path(SimpleNamespace(sparkContext=context, conf={}), "rows")
+
+
+def test_discarding_scratch_removes_only_what_the_block_wrote(spark):
+    earlier = materialize(spark.range(3))
+    with discarding_scratch(spark):
+        written = materialize(spark.range(3)).inputFiles()[0]
+    assert not FileSystem(spark, written).exists(written)
+    assert earlier.count() == 3

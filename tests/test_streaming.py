@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from candlemill.streaming import feed, summaries
+from candlemill.streaming import feed
 from candlemill.streaming.alerts import PriceAlerts, QualityAlerts
 from candlemill.streaming.bars import DailyBars, IndexComparison, SlidingBars
 from candlemill.streaming.ingest import StreamIngest
@@ -93,14 +93,14 @@ def test_a_reject_is_counted_and_quarantined_once(spark, folder, deliver):
 
 
 def test_consolidating_a_jobs_tables_changes_no_result(spark, folder, deliver, monkeypatch):
-    monkeypatch.setattr(feed, "MAX_BATCHES", 2)
-    monkeypatch.setattr(summaries, "MAX_BATCHES", 2)
+    monkeypatch.setattr(feed, "MAX_BATCHES", 1)
     job = SlidingBars(spark, folder)
     first, second = bar("2024-01-02 09:04", 10.0, seq=1), bar("2024-01-02 09:05", 20.0, seq=2)
 
     deliver(job, [first])
     deliver(job, [first, second], crash_after=(job, "add"))
-    assert len(job.summaries.batches()) == len(job.seen.batches()) == 1
+    for table in (job.summaries, job.seen):
+        assert [batch.kind for batch in table.batches()] == ["full", "append"]
 
     assert tuples(deliver(job, [second]), "window_start", "bar_count", "vwap") == [
         (at("2024-01-02 08:50"), 1, 10.0),
