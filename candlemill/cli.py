@@ -53,6 +53,8 @@ def _build_daily(warehouse: Warehouse) -> None:
 
 def _load_history(inputs: Inputs, warehouse: Warehouse) -> None:
     """Start the minute store from an existing table of minute bars."""
+    if warehouse.minutes.exists():
+        raise SystemExit(f"{warehouse.root} already has a minute store")
     warehouse.minutes.load(inputs.minute_bars)
 
 

@@ -4,7 +4,7 @@ Every function reduces to one row per code and time with a map-side aggregation
 so a minute that was stored a million times costs the shuffle one row per input split.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +16,9 @@ from candlemill.operators.lookups import lookup_join
 from candlemill.schemas import BAR_KEY, BAR_VALUES, DAY_KEY
 
 
-def last_arrivals(bars: DataFrame) -> DataFrame:
+def last_arrivals(bars: DataFrame, columns: Sequence[str] = BAR_VALUES) -> DataFrame:
     """Per code and time, the row with the highest `seq`: a correction wins."""
-    values = [F.max_by(name, "seq").alias(name) for name in BAR_VALUES]
+    values = [F.max_by(name, "seq").alias(name) for name in columns]
     return timed_bars(bars).groupBy(*BAR_KEY).agg(F.max("seq").alias("seq"), *values)
 
 
@@ -60,10 +60,16 @@ def on_days(bars: DataFrame, days: DataFrame) -> DataFrame:
     return lookup_join(dated, days, DAY_KEY, "semi").select(*bars.columns)
 
 
-def unseen_bars(offered: DataFrame, stored: DataFrame) -> DataFrame:
-    """The `offered` bars, one per code and time, whose code and time are not `stored`."""
-    nearby = on_days(stored.select(*BAR_KEY), symbol_days(offered))
-    return offered.join(nearby.distinct(), BAR_KEY, "anti")
+def _stored_times(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct codes and times that are `stored` on the days of the `offered` bars."""
+    return on_days(stored.select(*BAR_KEY), symbol_days(offered)).distinct()
+
+
+def unseen_bars(
+    offered: DataFrame, stored: DataFrame, pick: Callable[[DataFrame], DataFrame] = last_arrivals
+) -> DataFrame:
+    """For each `offered` code and time that is not `stored`, the arrival that `pick` chooses."""
+    return pick(offered).join(_stored_times(offered, stored), BAR_KEY, "anti")
 
 
 def missed_bars(feed: DataFrame, stored: DataFrame) -> DataFrame:
@@ -73,18 +79,18 @@ def missed_bars(feed: DataFrame, stored: DataFrame) -> DataFrame:
     rest of the last day, `missing_day` for a day without any stored bar, else `missing_minute`.
     """
     resume_points = watermarks(stored).select("code", "last_ts")
-    placed = lookup_join(last_arrivals(feed), resume_points, ["code"])
-    passed_over = placed.where(trade_date() <= trade_date("last_ts"))
-    unseen = unseen_bars(passed_over, stored).withColumn("trade_date", trade_date())
-    stored_days = symbol_days(stored).withColumn("day_is_stored", F.lit(True))
+    placed = lookup_join(feed, resume_points, ["code"])
+    offered = placed.where(trade_date() <= trade_date("last_ts"))
+    held = _stored_times(offered, stored)
+    unseen = last_arrivals(offered, [*BAR_VALUES, "last_ts"]).join(held, BAR_KEY, "anti")
+    stored_days = symbol_days(held).withColumn("day_is_stored", F.lit(True))
     cause = (
         F.when(F.col("ts") > F.col("last_ts"), "cut_session")
         .when(F.col("day_is_stored").isNull(), "missing_day")
         .otherwise("missing_minute")
     )
-    return unseen.join(stored_days, DAY_KEY, "left").select(
-        "seq", *BAR_KEY, *BAR_VALUES, cause.alias("cause")
-    )
+    dated = unseen.withColumn("trade_date", trade_date()).join(stored_days, DAY_KEY, "left")
+    return dated.select("seq", *BAR_KEY, *BAR_VALUES, cause.alias("cause"))
 
 
 def merged_days(offered: DataFrame, merged: DataFrame) -> DataFrame:

@@ -39,8 +39,8 @@ def _pieces(bars: DataFrame, *keys: Column | str) -> DataFrame:
 
     Ordering by a struct would make Spark sort every minute bar. Packing the order into one long
     keeps this large aggregation in a hash table, at about twice the speed. What does not fit, the
-    seconds and the high bits of `seq`, is almost always zero. It joins the grouping key instead,
-    which leaves the odd group in a few pieces for `_merge_pieces`.
+    seconds and the high bits or "era" of `seq`, is almost always zero. It joins the grouping key
+    instead, which leaves the odd group in a few pieces for `_merge_pieces`.
     """
     minute = minute_of_day().cast("long")
     ranked = bars.withColumns(
@@ -60,8 +60,12 @@ def _pieces(bars: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def _merge_pieces(pieces: DataFrame, *keys: str) -> DataFrame:
+    """Pieces differ in seconds or era, so the low bits of `seq` make way for those two."""
+
     def order(rank: str) -> Column:
-        return F.struct(F.shiftright(rank, _SEQ_BITS), "_seconds", "_era", rank)
+        micros = (F.col("_seconds") * 1_000_000).cast("long")
+        time_of_day = F.shiftright(rank, _SEQ_BITS) * 60_000_000 + micros
+        return F.shiftleft(time_of_day, 64 - _SEQ_BITS) + F.col("_era")
 
     return pieces.groupBy(*keys).agg(
         *ohlcv(order("_open_rank"), order("_close_rank")), F.sum("bar_count").alias("bar_count")

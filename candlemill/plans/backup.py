@@ -105,7 +105,7 @@ def recover_minutes(
 
     Returns per code how many rows came from each source, and its greatest time.
     """
-    if store.table.batches():
+    if store.exists():
         raise FileExistsError(f"{store.table.path} already holds bars")
     store.load(read_snapshot_table(feed.sparkSession, snapshot, "minute_bars"))
 

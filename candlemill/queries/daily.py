@@ -26,7 +26,7 @@ def refresh_daily_incremental(spark: SparkSession, folder: str) -> DataFrame:
     inputs, table = Inputs(spark, folder), Warehouse.temporary(spark).daily
     stored = inputs.minute_bars
     table.replace(daily.daily_bars(stored))
-    arrived = materialize(revisions.unseen_bars(revisions.last_arrivals(inputs.feed), stored))
+    arrived = materialize(revisions.unseen_bars(inputs.feed, stored))
     return daily.refresh_daily(stored.unionByName(arrived), arrived, table)
 
 

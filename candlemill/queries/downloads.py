@@ -1,4 +1,4 @@
-"""Planning, running and reviewing downloads."""
+"""Planning and running downloads, and reports on past ones."""
 
 import math
 from functools import reduce
@@ -18,12 +18,6 @@ from candlemill.sources.inputs import Inputs
 from candlemill.sources.warehouse import Warehouse
 
 
-def _stocked_warehouse(inputs: Inputs) -> Warehouse:
-    warehouse = Warehouse.temporary(inputs.spark)
-    warehouse.minutes.load(inputs.minute_bars)
-    return warehouse
-
-
 def _due_plan(inputs: Inputs) -> DataFrame:
     codes = universe_codes(inputs.contracts, inputs.categories)
     stored = fetching.watermarks(inputs.minute_bars)
@@ -33,7 +27,7 @@ def _due_plan(inputs: Inputs) -> DataFrame:
 def ingest_increment(spark: SparkSession, folder: str) -> DataFrame:
     """Bring the stored bars up to date from the feed, and tell what happened to each symbol."""
     inputs = Inputs(spark, folder)
-    warehouse = _stocked_warehouse(inputs)
+    warehouse = Warehouse.temporary(spark, inputs.minute_bars)
     outcomes = ingest.ingest_increment(inputs, warehouse, RUN_TIME)
     report = outcomes.select("code", "status", "start_date", "rows_added")
     return ingest.with_stored_totals(report, warehouse.minutes)
@@ -66,7 +60,7 @@ FROM plan LEFT JOIN added USING (code) LEFT JOIN totals USING (code)
 def daily_update(spark: SparkSession, folder: str) -> DataFrame:
     """The scheduled run: download the new bars, then rebuild and return the daily table."""
     inputs = Inputs(spark, folder)
-    warehouse = _stocked_warehouse(inputs)
+    warehouse = Warehouse.temporary(spark, inputs.minute_bars)
     failed = ingest.daily_update(inputs, warehouse, RUN_TIME)
     if "convert" in failed:
         raise RuntimeError(f"no daily table was built; see {warehouse.run_failures.path}")
@@ -79,7 +73,7 @@ DAILY_UPDATE_SQL = f"WITH {_UPDATED_STORE} SELECT * FROM ({sql.daily_bars('store
 def ingest_with_restarts(spark: SparkSession, folder: str) -> DataFrame:
     """Work off the backlog in runs that may each take a quarter of it."""
     inputs = Inputs(spark, folder)
-    store = _stocked_warehouse(inputs).minutes
+    store = Warehouse.temporary(spark, inputs.minute_bars).minutes
     backlog = select_increment(spark, folder).count()
     quota = fetching.Quota(limit_bytes=math.ceil(backlog / 4), row_bytes=1)
     codes = checkpoint(universe_codes(inputs.contracts, inputs.categories))

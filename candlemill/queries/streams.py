@@ -24,8 +24,8 @@ def _replayed(job_type: type[FeedJob], inputs: Inputs, *arguments) -> DataFrame:
 
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The unseen bars of universe symbols that following the feed adds to the store."""
-    inputs, store = Inputs(spark, folder), Warehouse.temporary(spark).minutes
-    store.load(inputs.minute_bars)
+    inputs = Inputs(spark, folder)
+    store = Warehouse.temporary(spark, inputs.minute_bars).minutes
     codes = universe_codes(inputs.contracts, inputs.categories)
     return _replayed(StreamIngest, inputs, store, codes)
 

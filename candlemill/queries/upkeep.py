@@ -56,8 +56,8 @@ FROM both_sides
 
 def backfill_missed_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return the feed bars that resuming on the next day has passed over."""
-    inputs, store = Inputs(spark, folder), Warehouse.temporary(spark).minutes
-    store.load(inputs.minute_bars)
+    inputs = Inputs(spark, folder)
+    store = Warehouse.temporary(spark, inputs.minute_bars).minutes
     return maintenance.backfill_missed_bars(inputs.feed, store)
 
 

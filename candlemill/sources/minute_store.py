@@ -1,6 +1,7 @@
 """The store of raw minute bars: an append-only log in which `seq` is the order of arrival."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,17 +16,22 @@ class MinuteStore:
 
     Each write is all or nothing. Bars are stored with their date, because Spark can skip Parquet
     row groups by a date but not by a time without a zone.
+
+    Given a `history`, the store starts as those bars without copying or ever changing them.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        # Two views of the same files: compaction writes two columns more than other loads do.
-        self.table, self._with_counts = (
-            Table(spark, path, f"{schema}, trade_date date", key=["code"], key_is_unique=False)
-            for schema in (MINUTE_BARS, COMPACTED_BARS)
-        )
-        self._measured: set[Batch] = set()
+    def __init__(self, spark: SparkSession, path: str, history: DataFrame | None = None):
+        table = partial(Table, spark, path, key=["code"], key_is_unique=False)
+        base = None if history is None else _dated(history)
+        self.table = table(f"{MINUTE_BARS}, trade_date date", base=base)
+        # Compaction writes two more columns into the same table.
+        self._with_counts = table(f"{COMPACTED_BARS}, trade_date date")
+        self._measured: set[Batch] | None = None
         self._lowest_seq = self._highest_seq = 0
 
+    def exists(self) -> bool:
+        return self.table.base is not None or bool(self.table.batches())
+
     def read(self) -> DataFrame:
         return self.table.read().drop("trade_date")
 
@@ -34,7 +40,7 @@ class MinuteStore:
         return self.table.read().where(F.col("trade_date").between(first, last)).drop("trade_date")
 
     def load(self, history: DataFrame) -> None:
-        """Make `history`, with the `seq` it has, the whole content of the store."""
+        """Make a copy of `history`, with the `seq` it has, the whole content of the store."""
         self.table.replace(_dated(history))
 
     def load_compacted(self, compacted: DataFrame) -> None:
@@ -66,17 +72,16 @@ class MinuteStore:
 
     def _measure_seq_range(self) -> None:
         """Batches never change, so each is measured once however often a stream appends."""
-        new = [batch for batch in self.table.batches() if batch not in self._measured]
-        if new:
-            self._lowest_seq, self._highest_seq = (
-                self.table.scan(new)
-                .agg(
-                    F.least(F.min("seq"), F.lit(self._lowest_seq)),
-                    F.greatest(F.max("seq"), F.lit(self._highest_seq)),
-                )
-                .first()
-            )
-            self._measured.update(new)
+        batches = set(self.table.batches())
+        if self._measured is None:
+            unmeasured = self.table.read()
+        else:
+            unmeasured = self.table.scan(list(batches - self._measured))
+        self._lowest_seq, self._highest_seq = unmeasured.agg(
+            F.least(F.min("seq"), F.lit(self._lowest_seq)),
+            F.greatest(F.max("seq"), F.lit(self._highest_seq)),
+        ).first()
+        self._measured = batches
 
 
 def _dated(bars: DataFrame) -> DataFrame:

@@ -83,7 +83,8 @@ class Table(BatchFolder):
     """A table with a declared schema.
 
     `key` names the columns that upserts match on. It identifies a single row unless
-    `key_is_unique` is false, in which case an upsert replaces whole groups of rows.
+    `key_is_unique` is false, in which case an upsert replaces whole groups of rows. `base` is
+    what the table holds before its first batch; those rows are read where they lie, not copied.
     """
 
     def __init__(
@@ -94,18 +95,23 @@ class Table(BatchFolder):
         key: Sequence[str] = (),
         key_is_unique: bool = True,
         file_format: str = "parquet",
+        base: DataFrame | None = None,
     ):
         super().__init__(spark, path)
         self.schema = schema
         self.key = list(key)
         self.key_is_unique = key_is_unique
         self.file_format = file_format
+        self.base = base
 
     def read(self) -> DataFrame:
         """The rows as they are now; later writes do not change the returned DataFrame."""
         batches = self.batches()
         rows = self.scan(batches)
-        upserts = [batch for batch in batches[1:] if batch.kind == "upsert"]
+        has_base = self.base is not None and all(batch.kind != "full" for batch in batches)
+        if has_base:
+            rows = rows.union(align_columns(self.base, self.schema).withColumn("batch", F.lit("")))
+        upserts = [batch for batch in batches[0 if has_base else 1 :] if batch.kind == "upsert"]
         if upserts:
             rewritten = self.scan(upserts).groupBy(*self.key).agg(F.max("batch").alias("since"))
             if self.key_is_unique:

@@ -11,15 +11,18 @@ from candlemill.sources.text_files import FileExport
 
 
 class Warehouse:
-    """The tables below `root`. One that has never been written reads as empty."""
+    """The tables below `root`. One that has never been written reads as empty.
 
-    def __init__(self, spark: SparkSession, root: str):
+    The minute store builds on `history`, if that is given, as `MinuteStore` describes.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, history: DataFrame | None = None):
         self.spark = spark
         self.root = root
         self._tables: dict[str, Table] = {}
 
         # Bars and names.
-        self.minutes = MinuteStore(spark, f"{root}/minute_bars")
+        self.minutes = MinuteStore(spark, f"{root}/minute_bars", history)
         self.daily = self._table("daily_bars", schemas.DAILY_BARS, key=DAY_KEY)
         self.daily_files = FileExport(spark, f"{root}/daily_files")
         self.names = self._table("symbol_names", schemas.SYMBOL_NAMES, file_format="json")
@@ -44,14 +47,14 @@ class Warehouse:
         self.run_failures = self._table("run_failures", schemas.RUN_FAILURES)
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in the session's checkpoint folder, for a trial run."""
-        return cls(spark, scratch_path(spark, "warehouse"))
+    def temporary(cls, spark: SparkSession, history: DataFrame | None = None) -> "Warehouse":
+        """A new warehouse in the session's checkpoint folder, for a trial run."""
+        return cls(spark, scratch_path(spark, "warehouse"), history)
 
     def contents(self) -> dict[str, DataFrame]:
         """The rows of everything that has been written, by name; files count as their lines."""
         written = {name: table.read() for name, table in self._tables.items() if table.batches()}
-        if self.minutes.table.batches():
+        if self.minutes.exists():
             written["minute_bars"] = self.minutes.read()
         if self.daily_files.batches():
             written["daily_files"] = self.daily_files.read()

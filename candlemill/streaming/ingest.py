@@ -44,10 +44,10 @@ class StreamIngest(FeedJob):
         return feed.where(trade_date() >= F.lit(self.history_start))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        offered = checkpoint(first_arrivals(lookup_join(batch, self.codes, ["code"], "semi")))
+        offered = lookup_join(batch, self.codes, ["code"], "semi")
         first, last = offered.agg(F.min(trade_date()), F.max(trade_date())).first()
         if first is not None:
-            unseen = unseen_bars(offered, self.store.read_between(first, last))
+            unseen = unseen_bars(offered, self.store.read_between(first, last), first_arrivals)
             self.store.append_minutes(unseen, _LABEL)
 
     def read(self) -> DataFrame:

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from candlemill.operators.fetching import watermarks
+from candlemill.sources.minute_store import MinuteStore
 from candlemill.sources.table import Table
 from tests.builders import at, bar, bars_frame, failing_on, frame, tuples
 
@@ -89,3 +90,16 @@ def test_replacing_and_backfilling_touch_only_what_they_should(spark, warehouse)
         ("0050", at("2024-01-05"), 3),
         ("50", at("2024-01-09"), 2),
     ]
+
+
+def test_a_store_builds_on_a_history_without_copying_it(spark, tmp_path):
+    history = [bar("2024-01-09", 1.0, seq=2**40), bar("2024-01-09", 2.0, "50", seq=7)]
+    store = MinuteStore(spark, str(tmp_path), bars_frame(spark, history))
+    store.replace_minutes(bars_frame(spark, [bar("2024-01-02", 3.0, "50")]))
+    store.append_minutes(bars_frame(spark, [bar("2024-01-02", 4.0)]))
+
+    assert [close for _, close in tuples(store.read(), "seq", "close")] == [1.0, 3.0, 4.0]
+    assert spark.read.parquet(str(tmp_path)).count() == 2
+
+    store.load(bars_frame(spark, [bar("2024-01-02", 5.0)]))
+    assert tuples(store.read(), "close") == [(5.0,)]
