@@ -74,13 +74,14 @@ def _median(name: str, first: int, last: int) -> Column:
 
 def _ratio_of(jump: Column) -> Column:
     """The share ratio behind a jump in log price: the nearest usual one, or the jump itself."""
-    size = F.abs(jump)
-    options = [
-        F.struct(F.abs(size - math.log(ratio)).alias("miss"), F.lit(float(ratio)).alias("of"))
-        for ratio in USUAL_RATIOS
-    ]
-    nearest = F.least(*options)
-    ratio = F.when(nearest["miss"] <= RATIO_TOLERANCE, nearest["of"]).otherwise(F.exp(size))
+    observed = F.exp(F.abs(jump))
+    nearest = F.array_min(
+        F.transform(
+            F.lit(list(map(float, USUAL_RATIOS))),
+            lambda usual: F.struct(F.abs(F.ln(observed / usual)).alias("miss"), usual.alias("of")),
+        )
+    )
+    ratio = F.when(nearest["miss"] <= RATIO_TOLERANCE, nearest["of"]).otherwise(observed)
     return F.when(jump < 0, ratio).otherwise(1 / ratio)
 
 

@@ -53,11 +53,21 @@ def _trimmed(lines: DataFrame) -> DataFrame:
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    """Per minute file: its code, and the line number, width and column positions of its header."""
-    header_no = F.when(F.col("text").isNotNull(), F.col("line_no"))
-    first_lines = lines.groupBy("file_name").agg(
-        F.min(header_no).alias("header_no"),
-        F.split(F.min_by("text", header_no), ",").alias("names"),
+    """Per minute file: its code, and the line number, width and column positions of its header.
+
+    A header without `ts` is of no use whatever else it says. So only lines with those letters
+    keep their text, and all the others collapse to one row per file before the shuffle.
+    """
+    line_no = F.when(F.col("text").isNotNull(), F.col("line_no"))
+    candidate = F.when(F.col("text").contains("ts"), F.col("text")).alias("text")
+    first_lines = (
+        lines.groupBy("file_name", candidate)
+        .agg(F.min(line_no).alias("line_no"))
+        .groupBy("file_name")
+        .agg(
+            F.min("line_no").alias("header_no"),
+            F.split(F.min_by("text", "line_no"), ",").alias("names"),
+        )
     )
     positions = [
         F.nullif(F.array_position("names", title), F.lit(0)).cast("int").alias(f"{name}_at")

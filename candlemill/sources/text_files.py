@@ -116,19 +116,23 @@ def write_text_files(
     with filesystem.staging_folder(folder) as staging:
         written = f"{staging}/files"
         arranged.select("file_name", "line_text").write.partitionBy("file_name").text(written)
-        outputs = {
-            f"{written}/{entry}": _within(folder, unquote(entry.removeprefix("file_name=")))
+        names = {
+            f"{written}/{entry}": unquote(entry.removeprefix("file_name="))
             for entry in filesystem.names(written)
             if entry.startswith("file_name=")
         }
+        _check_names(set(names.values()), taken=set(filesystem.names(folder)))
+        targets = [f"{folder}/{name}" for name in names.values()]
         with ThreadPoolExecutor() as pool:
-            list(pool.map(partial(_publish, filesystem), outputs, outputs.values()))
+            list(pool.map(partial(_publish, filesystem), names, targets))
 
 
-def _within(folder: str, name: str) -> str:
-    if {"", ".", ".."} & set(name.split("/")):
-        raise ValueError(f"file name {name!r} does not lie within the folder")
-    return f"{folder}/{name}"
+def _check_names(names: set[str], taken: set[str]) -> None:
+    for name in names:
+        if {"", ".", ".."} & set(name.split("/")):
+            raise ValueError(f"file name {name!r} does not lie within the folder")
+        if name in taken:
+            raise FileExistsError(name)
 
 
 def _publish(filesystem: FileSystem, written: str, target: str) -> None:

@@ -93,8 +93,9 @@ def test_a_failed_write_leaves_no_file(spark, tmp_path):
 @pytest.mark.parametrize("name, error", [("kept", FileExistsError), ("../kept", ValueError)])
 def test_writing_never_overwrites_or_leaves_the_folder(spark, tmp_path, name, error):
     folder = write_files(tmp_path / "folder", {"kept": "old\n"})
+    lines = frame(spark, [("another", 1, "new"), (name, 1, "new")], TEXT_LINES)
     with pytest.raises(error):
-        write_text_files(frame(spark, [(name, 1, "new")], TEXT_LINES), folder)
+        write_text_files(lines, folder)
     assert visible_files(tmp_path) == {"folder/kept": "old\n"}
 
 

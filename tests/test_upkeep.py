@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from candlemill.operators.fetching import watermarks
 from candlemill.operators.revisions import compact_bars
@@ -108,6 +109,11 @@ def test_the_manifest_agrees_with_the_source_tables(spark, data_folder):
         assert listed["size_bytes"] > 0
 
 
+def test_no_snapshot_is_begun_without_its_source(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        upkeep.snapshot_tables(spark, str(tmp_path))
+
+
 def test_a_snapshot_is_compressed_and_reads_back_equal(spark, bars, tmp_path):
     snapshot = backup.snapshot_tables({"minute_bars": bars}, str(tmp_path), TAKEN_AT)
 
