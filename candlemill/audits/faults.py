@@ -90,9 +90,9 @@ def price_spikes(
     """Closes further than `limit` from the median of the `reach` closes on either side."""
     closes = minute_series(bars).select(*BAR_KEY, "close")
     segments = overlapping_segments(closes, reach, reach, segment_rows)
-    around = [SEGMENTED.previous("close", rows) for rows in range(-reach, reach + 1) if rows]
-    neighbours = segments.withColumns({f"near{at}": close for at, close in enumerate(around)})
-    around = [F.col(name) for name in neighbours.columns if name.startswith("near")]
+    steps = range(1, reach + 1)
+    around = {f"before{rows}": SEGMENTED.previous("close", rows) for rows in steps}
+    around |= {f"after{rows}": SEGMENTED.following("close", rows) for rows in steps}
 
     def deviation(level: Column) -> Column:
         return F.try_divide(F.col("close") - level, F.abs(level))
@@ -102,7 +102,8 @@ def price_spikes(
     present = F.array_compact(F.array(*around))
     median_close = F.when(F.size(present) >= min_neighbours, array_median(present))
     return (
-        neighbours.where(~F.col("is_context") & is_suspect)
+        segments.withColumns(around)
+        .where(~F.col("is_context") & is_suspect)
         .select(*BAR_KEY, "close", median_close.alias("median_close"))
         .withColumn("deviation", deviation(F.col("median_close")))
         .where(exceeds(F.col("deviation"), limit))

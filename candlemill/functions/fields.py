@@ -18,6 +18,8 @@ _NUMBER = rf"[+-]?+(?:\d++\.?+\d*+|\.\d++){_EXPONENT}"
 _ZERO = rf"[+-]?+(?:0++\.?+0*+|\.0++){_EXPONENT}"
 _DATE_TIME = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
 
+_WHITE_SPACE = " \t\n\v\f\r"
+
 
 def file_name_pattern(suffix: str = MINUTE_SUFFIX) -> str:
     """Matches a symbol's file directly in a folder; the group is the code."""
@@ -30,6 +32,10 @@ def code_from_path(file_name: Column, suffix: str = MINUTE_SUFFIX) -> Column:
     return F.nullif(code, F.lit(""))
 
 
+def trim_line(line: Column) -> Column:
+    return F.btrim(line, F.lit(_WHITE_SPACE))
+
+
 def normalize_timestamps(text: Column, time_format: str | None = None) -> Column:
     """Read a number as epoch nanoseconds and other text as a date and time; null if neither.
 
@@ -41,9 +47,10 @@ def normalize_timestamps(text: Column, time_format: str | None = None) -> Column
         written_out = from_epoch_micros(F.unix_micros(spelled))
     else:
         written_out = F.when(text.rlike(rf"^{_DATE_TIME}\z"), text.try_cast("timestamp_ntz"))
-    nanos = F.floor(text.try_cast("decimal(38,9)"), -3).try_cast("long")
-    counted = from_epoch_micros(F.call_function("div", nanos, F.lit(1000)))
-    return F.when(text.rlike(rf"^{_NUMBER}\z"), counted).otherwise(written_out)
+    nanos = F.when(text.rlike(r"^\d++\z"), text.try_cast("long")).when(
+        text.rlike(rf"^{_NUMBER}\z"), F.floor(text.try_cast("decimal(38,9)"), -3).try_cast("long")
+    )
+    return F.coalesce(from_epoch_micros(F.call_function("div", nanos, F.lit(1000))), written_out)
 
 
 def all_numbers(fields: Column) -> Column:

@@ -55,10 +55,10 @@ def volume_profile_clusters(
 def _equal_groups(profiles: DataFrame, groups: int) -> DataFrame:
     """Number the `cluster`s along the opening share; earlier ones take any remainder."""
     size, remainder = divmod(profiles.count(), groups)
-    ends = [size * group + min(group, remainder) for group in range(groups)]
+    cuts = [size * group + min(group, remainder) for group in range(groups)]
     opening = profiles.withColumn("opening", F.col("shares")[0])
     ranked = with_position(opening, "position", ["opening", "code"])
-    return ranked.withColumn("cluster", sum((F.col("position") > end).cast("int") for end in ends))
+    return ranked.withColumn("cluster", sum((F.col("position") > cut).cast("int") for cut in cuts))
 
 
 def _cluster_means(members: DataFrame) -> tuple[np.ndarray, list[str]]:

@@ -17,9 +17,10 @@ from candlemill.functions.fields import (
     code_from_path,
     csv_line,
     normalize_timestamps,
+    trim_line,
 )
 from candlemill.functions.times import epoch_nanos, trade_date
-from candlemill.functions.validity import any_of
+from candlemill.functions.validity import any_of, has_zero
 from candlemill.operators.cleaning import nan_to_null
 from candlemill.operators.fetching import resume_date
 from candlemill.operators.lookups import lookup_join
@@ -31,7 +32,6 @@ MINUTE_HEADER = "ts,Open,High,Low,Close,Volume,Amount"
 DAILY_HEADER = "ts,Open,High,Low,Close,Volume,SMA5,SMA10,SMA20,SMA60,EMA5,EMA10,EMA20,EMA60"
 
 _HEADER_NAMES = dict(zip(("ts", *BAR_VALUES), MINUTE_HEADER.split(",")))
-_WHITE_SPACE = " \t\n\v\f\r"
 _FAULTS = ("missing_column", "field_count", "unreadable_time", "unreadable_number")
 
 
@@ -48,8 +48,7 @@ class MinuteFiles(NamedTuple):
 
 def _trimmed(lines: DataFrame) -> DataFrame:
     """The lines with their trimmed `text`, which is null on a blank line."""
-    text = F.btrim("line_text", F.lit(_WHITE_SPACE))
-    return lines.withColumn("text", F.nullif(text, F.lit("")))
+    return lines.withColumn("text", F.nullif(trim_line(F.col("line_text")), F.lit("")))
 
 
 def _headers(lines: DataFrame) -> DataFrame:
@@ -118,6 +117,8 @@ def parse_minute_lines(lines: DataFrame, time_format: str | None = None) -> Data
             "volume": F.col("volume_text").try_cast("decimal(38,18)").try_cast("long"),
         }
     )
+    # Only extra columns, which are not typed, need the slower search of the text.
+    has_extras = width > sum(F.col(f"{name}_at").isNotNull().cast("int") for name in _HEADER_NAMES)
     return typed.select(
         "code",
         "line_no",
@@ -126,7 +127,7 @@ def parse_minute_lines(lines: DataFrame, time_format: str | None = None) -> Data
         "fits",
         "ts",
         *BAR_VALUES,
-        any_zero(F.col("numbers")).alias("has_zero"),
+        (has_zero() | (has_extras & any_zero(F.col("numbers")))).alias("has_zero"),
         _fault_no().alias("fault_no"),
     )
 

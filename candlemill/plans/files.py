@@ -59,7 +59,7 @@ def convert_minute_files(folder: str, warehouse: Warehouse, time_format: str | N
         run_together(
             warehouse.spark,
             lambda: write_daily(with_moving_averages(days), warehouse.daily_files),
-            lambda: warehouse.quality_report.replace(quality_report(rejected)),
+            lambda: warehouse.file_quality.replace(quality_report(rejected)),
             lambda: warehouse.damaged_files.replace(files.damaged),
         )
     return found
@@ -93,7 +93,8 @@ def quarantine_and_reload(
     """Take minute files into the store, fetching the damaged and empty ones anew from the feed.
 
     Damaged files reach the quarantine before their symbols are replaced. A sound file is stored
-    only if the store lacks its symbol. Returns each symbol's state and what is stored afterwards.
+    only if the store lacks its symbol, and as in any download, an empty fetch discards nothing.
+    Returns each symbol's state and what is stored afterwards.
     """
     store = warehouse.minutes
     files = check_minute_files(lines)

@@ -41,6 +41,7 @@ class Warehouse:
 
         # Reports.
         self.quality_report = self._table("quality_report", schemas.QUALITY_REPORT)
+        self.file_quality = self._table("file_quality", schemas.QUALITY_REPORT)
         self.damaged_files = self._table("damaged_files", schemas.DAMAGED_FILES)
         self.empty_fetches = self._table("empty_fetches", schemas.EMPTY_FETCHES)
         self.run_summary = self._table("run_summary", schemas.RUN_SUMMARY)

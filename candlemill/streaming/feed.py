@@ -21,7 +21,10 @@ MAX_BATCHES = 32
 
 
 def read_feed(spark: SparkSession, landing: str, max_batch_bytes: int | None = None) -> DataFrame:
-    """The messages in the Parquet files that appear below `landing`, as a stream."""
+    """The messages in the Parquet files that appear below `landing`, as a stream.
+
+    Files are taken oldest first, so they should land whole and in the order of their messages.
+    """
     reader = spark.readStream.schema(MINUTE_BARS).option("recursiveFileLookup", True)
     if max_batch_bytes:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)

@@ -123,7 +123,7 @@ def test_conversion_writes_daily_files_and_reports_and_replaces_them(warehouse,
         "50_day.csv": f"{DAILY_HEADER}\n2024-01-02,4.0,4.0,4.0,4.0,2,,,,,4.0,4.0,4.0,4.0\n"
         "2024-01-03,5.0,6.0,4.0,5.0,7,,,,,4.6,4.55,4.52,4.51\n",
     }
-    assert tuples(warehouse.quality_report.read(), "code", "bad_count") == [("0050", 1)]
+    assert tuples(warehouse.file_quality.read(), "code", "bad_count") == [("0050", 1)]
     assert warehouse.damaged_files.read().count() == 4
 
     other = write_files(tmp_path / "other", {"7_min.csv": HEADER + LINE})

@@ -7,7 +7,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from candlemill.functions.fields import all_numbers, any_zero, code_from_path, normalize_timestamps
+from candlemill.functions.fields import (
+    all_numbers,
+    any_zero,
+    code_from_path,
+    normalize_timestamps,
+    trim_line,
+)
 from candlemill.functions.prices import array_median, clip, exceeds, round_price
 from candlemill.functions.times import epoch_nanos, from_epoch_nanos
 from candlemill.functions.validity import reject_label
@@ -99,3 +105,8 @@ def test_numbers_are_plain_decimals(spark):
 def test_zero_is_found_in_any_spelling(spark):
     zero, other = ("0", "1,0.0,2", "1,-0", ".0,1", "0e5"), ("10,0.01,100.0", "", "1e0")
     assert_maps(spark, any_zero, {**dict.fromkeys(zero, True), **dict.fromkeys(other, False)})
+
+
+def test_lines_are_trimmed_of_any_white_space(spark):
+    cases = {"a b": "a b", "a\r": "a", "\t a\v\f": "a", " \r": "", "": "", "\0期": "\0期"}
+    assert_maps(spark, trim_line, cases)
