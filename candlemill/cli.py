@@ -89,7 +89,7 @@ def _backfill(inputs: Inputs, warehouse: Warehouse) -> None:
 
 def _compact(warehouse: Warehouse) -> None:
     """Rewrite the minute store with only the last arrival of each bar."""
-    maintenance.compact_minutes(warehouse.minutes.read(), warehouse)
+    maintenance.compact_minutes(warehouse)
 
 
 def _backup(warehouse: Warehouse, folder: str, as_of: datetime) -> None:

@@ -23,12 +23,13 @@ def clean_minutes(bars: DataFrame, warehouse: Warehouse) -> None:
     )
 
 
-def compact_minutes(bars: DataFrame, warehouse: Warehouse) -> None:
-    """Make the last arrival per code and time in `bars` the content of the minute store.
+def compact_minutes(warehouse: Warehouse) -> None:
+    """Rewrite the minute store with only the last arrival per code and time.
 
     Bars without a time cannot be told apart. They are moved to `untimed_bars` first, and the old
     store stays readable until the new one is complete.
     """
+    bars = warehouse.minutes.read()
     untimed = bars.where(F.col("ts").isNull())
     warehouse.untimed_bars.append(untimed.subtract(warehouse.untimed_bars.read()))
     warehouse.minutes.load_compacted(compact_bars(bars))

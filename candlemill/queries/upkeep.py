@@ -21,8 +21,8 @@ STORED_TABLES = (
 
 def compact_minute_store(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the store with the last arrival per symbol and time, and return it."""
-    warehouse = Warehouse.temporary(spark)
-    maintenance.compact_minutes(Inputs(spark, folder).minute_bars, warehouse)
+    warehouse = Warehouse.temporary(spark, Inputs(spark, folder).minute_bars)
+    maintenance.compact_minutes(warehouse)
     return warehouse.minutes.read_compacted()
 
 

@@ -38,10 +38,10 @@ def test_cleaning_writes_each_bar_to_one_table(bars, warehouse):
 def test_compaction_keeps_the_last_arrival_and_then_removes_nothing(bars, warehouse):
     store = warehouse.minutes
     store.load(bars)
-    maintenance.compact_minutes(store.read(), warehouse)
+    maintenance.compact_minutes(warehouse)
     assert tuples(store.read_compacted(), "seq", "copies", "versions") == [(3, 3, 2), (4, 1, 1)]
 
-    maintenance.compact_minutes(store.read(), warehouse)
+    maintenance.compact_minutes(warehouse)
     assert tuples(store.read(), "seq", "close") == [(3, 0.0), (4, 10.0)]
     assert tuples(warehouse.untimed_bars.read(), "seq") == [(5,)]
 
@@ -54,10 +54,10 @@ def test_an_interrupted_compaction_leaves_the_old_store(bars, warehouse, monkeyp
     store.load(bars)
     with monkeypatch.context() as broken, pytest.raises(Exception, match="planned failure"):
         broken.setattr(maintenance, "compact_bars", interrupted)
-        maintenance.compact_minutes(store.read(), warehouse)
+        maintenance.compact_minutes(warehouse)
     assert_same_rows(store.read(), bars)
 
-    maintenance.compact_minutes(store.read(), warehouse)
+    maintenance.compact_minutes(warehouse)
     assert warehouse.untimed_bars.read().count() == 1
 
 
