@@ -11,12 +11,12 @@ from candlemill.functions.windows import INTRADAY, SEGMENTED, Series
 from candlemill.market import AVERAGE_LENGTHS, FIRST_SESSION_MINUTE, INDEX_CODE, LAST_SESSION_MINUTE
 from candlemill.operators.averages import memory_rows, span_decay, with_moving_averages
 from candlemill.operators.cleaning import valid_bars
-from candlemill.operators.lookups import lookup_join
 from candlemill.operators.ordering import SEGMENT_ROWS, overlapping_segments
 from candlemill.operators.revisions import minute_series
 from candlemill.operators.rollup import binned_ohlcv
 from candlemill.operators.universe import without_index
 from candlemill.schemas import BAR_KEY, DAY_KEY
+from candlemill.scratch import materialize
 
 SLOT_MINUTES = 30
 SLOTS = range(1, (LAST_SESSION_MINUTE - FIRST_SESSION_MINUTE) // SLOT_MINUTES + 2)
@@ -103,7 +103,8 @@ def index_level_asof(bars: DataFrame) -> DataFrame:
     """Each stock's minute close with the market index as last known on the same day.
 
     The as-of step runs on one row per distinct time, however many stocks trade at that time. The
-    stock bars then find their level by an equi-join.
+    stock bars then find their level by an equi-join, in which no time has more than a row per
+    stock. The levels are written out first, so that Spark knows whether they fit a broadcast.
     """
     index_seq = F.when(F.col("code") == INDEX_CODE, F.col("seq"))
     times = (
@@ -119,7 +120,7 @@ def index_level_asof(bars: DataFrame) -> DataFrame:
     today = Series(("trade_date",), "ts").so_far
     carried = [F.last(name, True).over(today).alias(name) for name in ("index_ts", "index_close")]
     stocks = minute_series(without_index(bars))
-    return lookup_join(stocks, times.select("ts", *carried), ["ts"]).select(
+    return stocks.join(materialize(times.select("ts", *carried)), "ts").select(
         *BAR_KEY,
         "close",
         "index_ts",
