@@ -34,16 +34,21 @@ LIVE_TABLES = {
 }
 
 
-def _daily(inputs: Inputs, warehouse: Warehouse, as_of: datetime, quota: Quota | None) -> None:
+def _daily(
+    inputs: Inputs, warehouse: Warehouse, as_of: datetime, quota: Quota | None, same_day: bool
+) -> None:
     """The scheduled run: download the new bars, then rebuild the daily table."""
-    failed = ingest.daily_update(inputs, warehouse, as_of, quota)
+    failed = ingest.daily_update(inputs, warehouse, as_of, quota, same_day=same_day)
     if failed:
         raise SystemExit(f"failed stages: {', '.join(failed)}; see {warehouse.run_failures.path}")
 
 
-def _download(inputs: Inputs, warehouse: Warehouse, as_of: datetime, quota: Quota | None) -> None:
+def _download(
+    inputs: Inputs, warehouse: Warehouse, as_of: datetime, quota: Quota | None, same_day: bool
+) -> None:
     """Refresh the symbol names and bring the minute store up to date from the feed."""
-    run_summary(ingest.ingest_increment(inputs, warehouse, as_of, quota), as_of).show()
+    outcomes = ingest.ingest_increment(inputs, warehouse, as_of, quota, same_day=same_day)
+    run_summary(outcomes, as_of).show()
 
 
 def _build_daily(warehouse: Warehouse) -> None:
@@ -170,6 +175,7 @@ ARGUMENTS = {
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of those that `queries` lists"},
     "--as-of": {"type": datetime.fromisoformat, "help": "exchange time of the run; default: now"},
     "--quota": {"type": int, "help": "bytes of traffic after which the remaining symbols wait"},
+    "--same-day": {"action": "store_true", "help": "resume after the last bar, not the next day"},
     "--time-format": {"help": "Spark datetime pattern of times that are written out"},
     "--every": {"help": "keep running at an interval such as '1 minute'; default: catch up once"},
     "--output": {"help": "new Parquet folder for the result; default: show its first rows"},

@@ -33,19 +33,28 @@ def resume_date(last_ts: str = "last_ts", history_start: date = HISTORY_START) -
 
 def choose_write_mode(plan: DataFrame, history_start: date = HISTORY_START) -> DataFrame:
     """Add `write_mode`: a fetch of the whole history overwrites, any other appends."""
-    from_scratch = F.col("start_date") == F.lit(history_start)
+    from_scratch = resume_date("last_ts", history_start) == F.lit(history_start)
     return plan.withColumn("write_mode", F.when(from_scratch, "overwrite").otherwise("append"))
 
 
 def plan_fetch(
-    codes: DataFrame, stored: DataFrame, as_of: datetime, history_start: date = HISTORY_START
+    codes: DataFrame,
+    stored: DataFrame,
+    as_of: datetime,
+    history_start: date = HISTORY_START,
+    same_day: bool = False,
 ) -> DataFrame:
     """For each of the distinct `codes`, the dates to ask for at `as_of` and whether it `is_due`.
 
     `stored` holds the `last_ts` of the codes that have bars; its other columns are passed on.
+    A code resumes on the next day, so a run in mid-session forfeits the rest of that session.
+    With `same_day` it resumes right after its last bar instead.
     """
+    start_date = resume_date("last_ts", history_start)
+    if same_day:
+        start_date = F.greatest(trade_date("last_ts"), F.lit(history_start))
     plan = codes.join(stored, "code", "left").withColumns(
-        {"start_date": resume_date("last_ts", history_start), "end_date": F.lit(as_of.date())}
+        {"start_date": start_date, "end_date": F.lit(as_of.date())}
     )
     first_minute = F.when(F.col("last_ts").isNull(), 0).otherwise(RESUME_HOUR * 60)
     is_due = at_minute(F.col("start_date"), first_minute) < wall_clock(as_of)
@@ -57,7 +66,10 @@ def plan_full_load(
 ) -> DataFrame:
     """A plan that asks for the whole history of each of the distinct `codes`."""
     return codes.select(
-        "code", F.lit(history_start).alias("start_date"), F.lit(as_of.date()).alias("end_date")
+        "code",
+        F.lit(None).cast("timestamp_ntz").alias("last_ts"),
+        F.lit(history_start).alias("start_date"),
+        F.lit(as_of.date()).alias("end_date"),
     )
 
 
@@ -66,10 +78,11 @@ def due_symbols(plan: DataFrame) -> DataFrame:
 
 
 def select_increment(feed: DataFrame, plan: DataFrame) -> DataFrame:
-    """The feed's rows from each planned code's start date through its end date, uncleaned."""
-    ranges = plan.select("code", "start_date", "end_date")
+    """The feed's rows on each code's planned dates and after its `last_ts`, uncleaned."""
+    ranges = plan.select("code", "last_ts", "start_date", "end_date")
+    is_new = F.col("last_ts").isNull() | (F.col("ts") > F.col("last_ts"))
     in_range = trade_date().between(F.col("start_date"), F.col("end_date"))
-    return lookup_join(feed, ranges, ["code"]).where(in_range).select(*feed.columns)
+    return lookup_join(feed, ranges, ["code"]).where(is_new & in_range).select(*feed.columns)
 
 
 def symbols_without_data(plan: DataFrame, increment: DataFrame) -> DataFrame:

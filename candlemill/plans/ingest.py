@@ -1,4 +1,7 @@
-"""Downloading: bringing the minute store up to date from the broker's feed."""
+"""Downloading: bringing the minute store up to date from the broker's feed.
+
+The jobs hand their `planning` options, `history_start` and `same_day`, on to `plan_fetch`.
+"""
 
 import logging
 from datetime import datetime
@@ -40,7 +43,12 @@ def write_symbol_names(contracts: DataFrame, names: Table) -> None:
 
 
 def decide_download(
-    feed: DataFrame, codes: DataFrame, bars: DataFrame, as_of: datetime, quota: Quota | None = None
+    feed: DataFrame,
+    codes: DataFrame,
+    bars: DataFrame,
+    as_of: datetime,
+    quota: Quota | None = None,
+    **planning,
 ) -> DataFrame:
     """What a run at `as_of` would do with each of the `codes`, given the stored `bars`.
 
@@ -48,7 +56,7 @@ def decide_download(
     quota), `replaced` (loaded from the start of history) or `appended`. `rows_added` counts the
     rows to be written, and `discards_rows` tells whether stored rows go in exchange.
     """
-    plan = checkpoint(plan_fetch(codes, watermarks(bars), as_of))
+    plan = checkpoint(plan_fetch(codes, watermarks(bars), as_of, **planning))
     pending = select_increment(feed, due_symbols(plan))
     if quota:
         sizes = cap_by_volume(pending, quota)
@@ -66,6 +74,7 @@ def decide_download(
     return plan.join(sizes, "code", "left").select(
         "code",
         status.alias("status"),
+        "last_ts",
         "start_date",
         "end_date",
         or_zero(F.when(F.col("admitted"), F.col("symbol_rows"))).alias("rows_added"),
@@ -79,13 +88,14 @@ def download(
     store: MinuteStore,
     as_of: datetime,
     quota: Quota | None = None,
+    **planning,
 ) -> DataFrame:
     """Carry out `decide_download` and return its decisions.
 
     The store is the only state. Each code is written whole or not at all, so after any failure
     the next run finds exactly what is still missing.
     """
-    outcomes = checkpoint(decide_download(feed, codes, store.read(), as_of, quota))
+    outcomes = checkpoint(decide_download(feed, codes, store.read(), as_of, quota, **planning))
     loads = outcomes.where(F.col("status").isin(*_LOADED))
     additions, replacements = loads.where(~F.col("discards_rows")), loads.where("discards_rows")
     if not additions.isEmpty():
@@ -96,7 +106,7 @@ def download(
 
 
 def ingest_increment(
-    inputs: Inputs, warehouse: Warehouse, as_of: datetime, quota: Quota | None = None
+    inputs: Inputs, warehouse: Warehouse, as_of: datetime, quota: Quota | None = None, **planning
 ) -> DataFrame:
     """Refresh the symbol names, download what the universe lacks and log the run.
 
@@ -105,7 +115,7 @@ def ingest_increment(
     codes = universe_codes(inputs.contracts, inputs.categories)
     outcomes, _ = run_together(
         warehouse.spark,
-        lambda: download(inputs.feed, codes, warehouse.minutes, as_of, quota),
+        lambda: download(inputs.feed, codes, warehouse.minutes, as_of, quota, **planning),
         lambda: write_symbol_names(inputs.contracts, warehouse.names),
     )
     run_together(
@@ -136,7 +146,7 @@ def catch_up(
 
 
 def daily_update(
-    inputs: Inputs, warehouse: Warehouse, as_of: datetime, quota: Quota | None = None
+    inputs: Inputs, warehouse: Warehouse, as_of: datetime, quota: Quota | None = None, **planning
 ) -> list[str]:
     """The scheduled run: ingest, then rebuild the daily table from the store.
 
@@ -144,7 +154,7 @@ def daily_update(
     Failures are logged and added to `run_failures`. Returns the names of the stages that failed.
     """
     stages = {
-        "ingest": lambda: ingest_increment(inputs, warehouse, as_of, quota),
+        "ingest": lambda: ingest_increment(inputs, warehouse, as_of, quota, **planning),
         "convert": lambda: build_daily(warehouse.minutes.read(), warehouse),
     }
     errors = {}

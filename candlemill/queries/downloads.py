@@ -162,8 +162,9 @@ SELECT_INCREMENT_SQL = f"WITH {sql.FETCHED} SELECT * FROM fetched"
 def symbols_without_data(spark: SparkSession, folder: str) -> DataFrame:
     """The due symbols for which the feed has nothing, with the dates that were asked for."""
     inputs = Inputs(spark, folder)
-    plan = checkpoint(_due_plan(inputs).select("code", "start_date", "end_date"))
-    return fetching.symbols_without_data(plan, fetching.select_increment(inputs.feed, plan))
+    plan = checkpoint(_due_plan(inputs))
+    unserved = fetching.symbols_without_data(plan, fetching.select_increment(inputs.feed, plan))
+    return unserved.select("code", "start_date", "end_date")
 
 
 SYMBOLS_WITHOUT_DATA_SQL = f"""

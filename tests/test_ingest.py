@@ -91,6 +91,14 @@ def test_two_downloads_on_different_days_equal_one(inputs, warehouse):
     assert rows_stored(warehouse) == ROWS_AFTERWARDS
 
 
+def test_resuming_on_the_same_day_completes_a_cut_session_once(inputs, warehouse):
+    for _ in range(2):
+        ingest.ingest_increment(
+            inputs, warehouse, AS_OF, same_day=True, history_start=date(2024, 1, 5)
+        )
+        assert rows_stored(warehouse)[:4] == [("1", 4), ("2", 2), ("3", 4), ("4", 3)]
+
+
 def test_runs_under_a_quota_end_where_one_unlimited_run_does(spark, inputs, warehouse):
     codes = frame(spark, [(code,) for code in "12345"], "code string")
     runs = ingest.catch_up(inputs.feed, codes, warehouse.minutes, AS_OF, Quota(3, row_bytes=1))
