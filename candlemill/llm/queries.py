@@ -8,9 +8,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.llm import secret_scan
+from candlemill.llm import secret_scan, toxicity
+from candlemill.llm.class_lm import score_documents
+from candlemill.llm.decontamination import find_contamination
+from candlemill.llm.embedding_dedup import embedding_components
 from candlemill.llm.html_text import main_text
 from candlemill.llm.importance import importance_resample
+from candlemill.llm.line_dedup import find_repeated_lines, remove_lines
 from candlemill.llm.packing import pack_documents
 from candlemill.llm.simhash import simhash_components
 from candlemill.llm.tables import labelled_texts, read_table
@@ -41,6 +45,19 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without its repeated lines, and where each of those came from."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    shortened = remove_lines(docs, find_repeated_lines(docs), report="removed")
+    return shortened.withColumn("n_removed", F.size("removed").cast("long"))
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's number of near duplicates, its group, and whether it is the one to keep."""
+    components = embedding_components(read_table(spark, folder, "embeddings"))
+    return components.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
 def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's importance weight against those labelled good, and whether it is drawn.
 
@@ -66,6 +83,25 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability under a class-based model; a tenth are held out."""
+    return score_documents(read_table(spark, folder, "documents"), held_out=_fold(10) == 0)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity; the labels of a third are held out."""
+    docs = read_table(spark, folder, "documents")
+    score = toxicity_model(docs, read_table(spark, folder, "labels")).score("text")
+    scored = docs.select("doc_id", _label_is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every pair of a document and a benchmark item that it contains."""
+    docs = read_table(spark, folder, "documents")
+    return find_contamination(docs, read_table(spark, folder, "benchmark"))
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of every document is packed, with a checksum in place of its ids."""
     return training_pieces(read_table(spark, folder, "documents")).drop("token_ids")
@@ -78,3 +114,18 @@ def training_pieces(docs: DataFrame) -> DataFrame:
         *("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens"),
         *("sequence_id", "offset", "cost", "token_ids"),
     )
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """A model of the `toxic` column of `labels`, learned without the held-out third."""
+    learned = labels.where(~_label_is_held_out()).select("doc_id", F.col("toxic").alias("label"))
+    return toxicity.train_toxicity_model(docs, learned)
+
+
+def _label_is_held_out() -> Column:
+    return _fold(3) == 1
+
+
+def _fold(count: int) -> Column:
+    """A split of the ids that any other system can reproduce."""
+    return F.crc32(F.col("doc_id").cast("string")) % count
