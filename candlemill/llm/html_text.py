@@ -6,7 +6,7 @@ have the greatest sum, and the least density on its path to the body is the thre
 further content must reach.
 
 Reader comments and notices are as dense as articles, so whatever declares itself to be such, by
-its tag, role, class or id, is removed before densities are measured.
+its tag, role, class or id or by the shape of a thread, is removed before densities are measured.
 """
 
 import math
@@ -89,7 +89,8 @@ def extract_main_text(html: str) -> str:
     _add_densities(measures, body)
     core = _densest_text(body, measures)
     threshold = min(measures[element].density for element in core.path())
-    parts = _content(body, core, threshold, measures)
+    parts = list(_content(body, core, threshold, measures))
+    parts = _headline_before(parts[0], measures) + parts
     blocks = (block for part in parts for block in _blocks(part, threshold, measures))
     return "\n".join(filter(None, (" ".join(block.split()) for block in blocks)))
 
@@ -153,15 +154,49 @@ def _remove_furniture(body: Element) -> None:
         wraps_page = own.has_headline and 2 * own.chars > measures[body].chars
         if element.tag in _UNREAD or _is_hidden(element):
             element.children = []
-        elif (marks := _furniture_marks(element)) == {"header"} and in_article:
-            element.children = [below for below in element.subtree()[1:] if below.tag in HEADINGS]
+        elif (marks := _furniture_marks(element)) == {"header"} and _heads_text(element, in_article):
+            element.children = list(_headings(element))
         elif marks and not wraps_page:
             element.children = []
-        in_article |= element.tag in ("article", "main")
-        for child in element.children:
-            if not isinstance(child, str):
-                child.parent = element
-                pending.append((child, in_article))
+        elif measures[body].has_headline and not in_article and _is_thread(element, measures):
+            element.children = []
+        in_article |= element.tag == "article"
+        for child in element.elements():
+            child.parent = element
+            pending.append((child, in_article))
+
+
+def _headings(root: Element) -> Iterator[Element]:
+    pending = [root]
+    while pending:
+        element = pending.pop()
+        if element.tag in HEADINGS:
+            yield element
+        else:
+            pending += reversed(element.elements())
+
+
+def _heads_text(header: Element, in_article: bool) -> bool:
+    """Whether a header belongs to the text, not to the site."""
+    siblings = header.parent.elements()
+    return in_article or header.parent.tag == "main" or (
+        header.parent.tag != "body" and any(one.tag == "p" for one in siblings)
+    )
+
+
+def _is_thread(element: Element, measures: _Measures) -> bool:
+    """Whether nearly all the text lies in several entries, each a short byline and then a block."""
+
+    def is_entry(entry: Element) -> bool:
+        parts = [part for part in entry.elements() if measures[part].chars]
+        has_byline = len(parts) > 1 and parts[0].tag in INLINE and measures[parts[0]].chars < 60
+        return has_byline and parts[-1].tag in ("p", "div") and entry.tag not in INLINE
+
+    own = measures[element]
+    if own.has_headline or own.tags < 6:
+        return False
+    sizes = [measures[child].chars for child in element.elements() if is_entry(child)]
+    return len(sizes) > 1 and sum(sizes) >= 0.8 * own.chars
 
 
 def _is_hidden(element: Element) -> bool:
@@ -199,13 +234,13 @@ def _densest_text(body: Element, measures: _Measures) -> Element:
 def _content(
     body: Element, core: Element, threshold: float, measures: _Measures
 ) -> Iterator[Element]:
-    """The core and, in page order, its headline and the other parts of an interrupted text."""
+    """The core and the other parts of an interrupted text, in page order."""
     best = measures[core]
     likeness = core.tag, core.attributes.get("class")
 
     def continues_core(element: Element) -> bool:
         is_twin = (element.tag, element.attributes.get("class")) == likeness != ("div", None)
-        return element.parent is core.parent and (is_twin or element.tag == "h1")
+        return element.parent is core.parent and is_twin
 
     def rivals_core(element: Element) -> bool:
         own = measures[element]
@@ -222,7 +257,18 @@ def _content(
         elif reaches and element not in above_core and rivals_core(element):
             yield element
         elif reaches:
-            pending += [child for child in reversed(element.children) if not isinstance(child, str)]
+            pending += reversed(element.elements())
+
+
+def _headline_before(first: Element, measures: _Measures) -> list[Element]:
+    """The nearest `h1` before a text that has none, unless it is a link, as a site's name is."""
+    if not measures[first].has_headline:
+        for element in first.path()[:-1]:
+            siblings = element.parent.elements()
+            for earlier in reversed(siblings[: siblings.index(element)]):
+                if found := [one for one in earlier.subtree() if one.tag == "h1"]:
+                    return [] if measures[found[-1]].link_chars else found[-1:]
+    return []
 
 
 def _blocks(root: Element, threshold: float, measures: _Measures) -> Iterator[str]:

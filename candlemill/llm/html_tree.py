@@ -32,6 +32,10 @@ class Element:
     parent: "Element | None" = field(repr=False)
     children: "list[Element | str]" = field(default_factory=list, repr=False)
 
+    def elements(self) -> "list[Element]":
+        """The children that are not text."""
+        return [child for child in self.children if not isinstance(child, str)]
+
     def path(self) -> "list[Element]":
         """This element and its ancestors, up to the body."""
         path = [self]
@@ -43,7 +47,7 @@ class Element:
         """This element and all below it, parents before their children."""
         elements = [self]
         for element in elements:
-            elements += [child for child in element.children if not isinstance(child, str)]
+            elements += element.elements()
         return elements
 
 
