@@ -1,7 +1,7 @@
 """Working through Arrow batches inside a task in bounded memory."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,16 @@ def by_text_size(batches: Batches, slice_bytes: int = SLICE_BYTES) -> Iterator[p
             yield batch[rows]
 
 
+def each_group(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
+    """Regroup batches that are sorted by an integer `key` into one batch for each key."""
+    runs = (
+        batch[start:end]
+        for batch in batches
+        for start, end in pairwise([*run_starts(batch[key].to_numpy()).tolist(), len(batch)])
+    )
+    return (pa.concat_batches(group) for _, group in groupby(runs, lambda run: run[key][0].as_py()))
+
+
 def whole_groups(batches: Batches, key: str, min_rows: int) -> Iterator[pa.RecordBatch]:
     """Regroup batches that are sorted by `key` into larger ones that never split a key."""
     held, count = [], 0

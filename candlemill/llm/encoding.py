@@ -1,11 +1,13 @@
 """Turning texts into token ids with a tokenizer of the `tokenizers` library."""
 
 import json
+import os
 import re
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from candlemill.llm.batches import objects, text_slices
@@ -14,16 +16,19 @@ from candlemill.llm.tokens import TextBytes
 # The tokenizer keeps about a hundred bytes for each token of a call, so calls are kept small.
 _CALL_BYTES = 1 << 16
 _WORDS_PER_STRING = 256
+_REMEMBERED_WORDS = 500_000
 
 
 class Encoder:
     """Gives each text the ids of `Tokenizer.encode(text, add_special_tokens=False)`, untruncated.
 
-    A byte-level BPE never merges across the start of white space. For such a tokenizer, each
-    distinct word of a batch is encoded only once, which is several times faster.
+    A byte-level BPE never merges across the start of white space. For such a tokenizer, the ids
+    of words are remembered, which is several times faster than encoding every occurrence.
     """
 
     def __init__(self, tokenizer_json: str):
+        # Spark gives a task one core, so the tokenizer's own threads would only compete for it.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -31,14 +36,27 @@ class Encoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self._words = pa.array([], pa.large_string())
+        self._word_ids = self._encode_each(self._words)
 
     def encode(self, texts: pa.Array) -> pa.LargeListArray:
         if not self._by_word:
             return self._encode_each(texts)
         text = TextBytes(texts)
         tokens = text.cut(_safe_cuts(text.data))
-        encoded = self._encode_words(tokens.words).take(tokens.ids)
-        return pa.LargeListArray.from_arrays(encoded.offsets.take(tokens.bounds), encoded.values)
+        places = self._remember(tokens.words)
+        offsets, ids = _take_lists(self._word_ids, places[tokens.ids])
+        return pa.LargeListArray.from_arrays(offsets[tokens.bounds], ids)
+
+    def _remember(self, words: pa.Array) -> np.ndarray:
+        """The places of distinct `words` in the memory, which keeps those it met first."""
+        known = self._words[:_REMEMBERED_WORDS]
+        places = pc.index_in(words, known).fill_null(-1).to_numpy().copy()
+        new = words.filter(places < 0)
+        places[places < 0] = len(known) + np.arange(len(new))
+        self._words = pa.concat_arrays([known, new])
+        self._word_ids = pa.concat_arrays([self._word_ids[: len(known)], self._encode_words(new)])
+        return places
 
     def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
         """Encode many words per string, and tell their ids apart by the bytes that they cover."""
@@ -62,6 +80,14 @@ class Encoder:
         return pa.LargeListArray.from_arrays(np.cumsum(sizes), np.concatenate(ids))
 
 
+def _take_lists(lists: pa.LargeListArray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets and ids of `lists.take(places)`; Arrow copies bytes much faster than lists."""
+    buffers = [None, pa.py_buffer(4 * lists.offsets.to_numpy()), pa.py_buffer(lists.values.to_numpy())]
+    _, offsets, data = pa.Array.from_buffers(pa.large_binary(), len(lists), buffers).take(places).buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(places) + 1) // 4
+    return offsets, np.frombuffer(data, np.uint32, offsets[-1])
+
+
 def _encodes_words_alone(spec: dict) -> bool:
     splitter = spec.get("pre_tokenizer") or {}
     return (

@@ -15,10 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.llm.batches import Batches, each_group
 from candlemill.llm.encoding import Encoder
 from candlemill.llm.tables import readable
 
-POOL_BYTES = 16 << 20
+POOL_BYTES = 4 << 20
+# A task packs several pools, so that loading the tokenizer and remembering words pay off.
+POOLS_PER_TASK = 12
 PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
     "cost double, token_ids binary"
@@ -70,31 +73,19 @@ def pack_documents(
     """
     tokenizer_json = Path(tokenizer_path).read_text(encoding="utf-8")
 
-    def pack_pool(pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        encoded = Encoder(tokenizer_json).encode(pool["text"].combine_chunks())
-        bounds = encoded.offsets.to_numpy()
-        ids = np.insert(encoded.values.to_numpy(), bounds[1:], end_id).astype("<u4", copy=False)
-        sizes = np.diff(bounds) + 1
-        placed = Placement(*np.array(balance(sizes.tolist(), capacity, cost)).T)
-        firsts = (np.cumsum(sizes) - sizes)[placed.document] + placed.start
-        return pa.table(
-            {
-                "doc_id": pool["doc_id"].take(placed.document),
-                "start": placed.start,
-                "length": placed.length,
-                "doc_tokens": sizes[placed.document],
-                "sequence_id": (pool["pool"][0].as_py() << 32) + placed.sequence,
-                "offset": placed.offset,
-                "cost": cost(placed.length.astype(float)),
-                "token_ids": [ids[at : at + n].tobytes() for at, n in zip(firsts, placed.length)],
-            }
-        )
+    def pack(batches: Batches) -> Iterator[pa.RecordBatch]:
+        encoder = None
+        for pool in each_group(batches, "pool"):
+            encoder = encoder or Encoder(tokenizer_json)
+            yield _pieces(pool, encoder.encode(pool["text"]), end_id, capacity, cost)
 
     texts = docs.select(F.col("doc_id").cast("long"), readable())
     total_bytes = texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
-    pool = F.pmod(F.xxhash64("doc_id", "text"), F.lit(total_bytes // pool_bytes + 1))
-    return texts.withColumn("pool", pool).groupBy("pool").applyInArrow(pack_pool, PIECES)
+    n_pools = total_bytes // pool_bytes + 1
+    n_tasks = max(n_pools // POOLS_PER_TASK, docs.sparkSession.sparkContext.defaultParallelism)
+    pool = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_pools))
+    pools = texts.withColumn("pool", pool).repartition(n_tasks, "pool")
+    return pools.sortWithinPartitions("pool", "doc_id", "text").mapInArrow(pack, PIECES)
 
 
 def balance(sizes: Sequence[int], capacity: int, cost: CostModel = CostModel()) -> list[Placement]:
@@ -130,3 +121,25 @@ def balance(sizes: Sequence[int], capacity: int, cost: CostModel = CostModel())
         if length < room:
             heapq.heappush(by_room, (length - room, spent + cost(length), sequence))
     return placements
+
+
+def _pieces(
+    pool: pa.RecordBatch, encoded: pa.LargeListArray, end_id: int, capacity: int, cost: CostModel
+) -> pa.RecordBatch:
+    bounds = encoded.offsets.to_numpy()
+    ids = np.insert(encoded.values.to_numpy(), bounds[1:], end_id).astype("<u4", copy=False)
+    sizes = np.diff(bounds) + 1
+    placed = Placement(*np.array(balance(sizes.tolist(), capacity, cost)).T)
+    firsts = (np.cumsum(sizes) - sizes)[placed.document] + placed.start
+    return pa.record_batch(
+        {
+            "doc_id": pool["doc_id"].take(placed.document),
+            "start": placed.start,
+            "length": placed.length,
+            "doc_tokens": sizes[placed.document],
+            "sequence_id": (pool["pool"][0].as_py() << 32) + placed.sequence,
+            "offset": placed.offset,
+            "cost": cost(placed.length.astype(float)),
+            "token_ids": [ids[at : at + n].tobytes() for at, n in zip(firsts, placed.length)],
+        }
+    )
