@@ -10,21 +10,22 @@ The join shuffles only hashes and positions. Text is fetched for the lines that
 
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from hashlib import md5
 from itertools import groupby
 from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.llm.batches import Batches, objects
+from candlemill.llm.batches import Batches, by_text_size, objects
 from candlemill.llm.buckets import drop_lone_entries
 from candlemill.llm.edit_distance import bounded_edit_distance
 from candlemill.llm.tables import readable, stage
-from candlemill.llm.tokens import code_points
+from candlemill.llm.tokens import TextBytes, code_points, substring_hasher
 
 PART_LINES = 2048
 # Beyond this length, a line takes the room of several in a part of a crowded bucket.
@@ -44,6 +45,10 @@ class _Candidate(NamedTuple):
     digest: bytes
     line: str
 
+    @property
+    def position(self) -> tuple[int, int]:
+        return self.doc_id, self.line_no
+
 
 def find_repeated_lines(
     docs: DataFrame, max_edits: int = 3, min_length: int = 24, part_lines: int = PART_LINES
@@ -63,16 +68,7 @@ def find_repeated_lines(
     if not 0 <= max_edits < min_length:
         raise ValueError("max_edits must lie between 0 and min_length")
     texts = docs.select(F.col("doc_id").cast("long"), readable()).dropna(subset="doc_id")
-    numbered = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = stage(
-        numbered.where(F.col("line").rlike(r"\S")).select(
-            "doc_id",
-            "line_no",
-            _digest(F.col("line")).alias("digest"),
-            F.length("line").alias("length"),
-            _segment_keys(F.col("line"), max_edits, min_length).alias("keys"),
-        )
-    )
+    lines = stage(_hashed_lines(texts, max_edits, min_length))
     distinct = lines.groupBy("digest").agg(
         F.min(F.struct("doc_id", "line_no")).alias("first"),
         F.count("*").alias("copies"),
@@ -141,21 +137,41 @@ def _digest(line: Column) -> Column:
     return F.unhex(F.md5(line))
 
 
-def _segment_keys(line: Column, max_edits: int, min_length: int) -> Column:
-    """The distinct hashes of the substrings of `probe_plan`, in its order."""
-
-    @F.arrow_udf("array<long>")
-    def segment_keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        plan = lru_cache(4096)(lambda length: probe_plan(length, max_edits, min_length))
-        hashed = xxhash.xxh3_64_intdigest
-        for lines in batches:
-            keys, bounds = [], [0]
-            for text in objects(lines):
-                keys += {hashed(text[a:b].encode(), index): None for a, b, index in plan(len(text))}
-                bounds.append(len(keys))
-            yield pa.ListArray.from_arrays(bounds, np.array(keys, np.uint64).view(np.int64))
-
-    return segment_keys(line)
+def _hashed_lines(texts: DataFrame, max_edits: int, min_length: int) -> DataFrame:
+    """For each line that is not blank: its digest, and the hashes of its `probe_plan`."""
+
+    def hash_lines(batches: Batches) -> Iterator[pa.RecordBatch]:
+        hash_substrings = substring_hasher()
+
+        @lru_cache(1 << 14)
+        def plan(length: int) -> np.ndarray:
+            return np.array(probe_plan(length, max_edits, min_length), np.int64).reshape(-1, 3)
+
+        for batch in by_text_size(batches, 1 << 20):
+            split = pc.split_pattern(batch["text"], "\n")
+            kept = pc.indices_nonzero(pc.match_substring_regex(split.values, r"[^ \t-\r]"))
+            if not len(kept):
+                continue
+            lines, owners = split.values.take(kept), pc.list_parent_indices(split).take(kept)
+            lengths = pc.utf8_length(lines).to_numpy()
+            plans = list(map(plan, lengths.tolist()))
+            counts = np.fromiter(map(len, plans), np.int32)
+            starts, ends, indexes = np.concatenate(plans).T
+            shifts = np.repeat(np.cumsum(lengths) - lengths, counts)
+            text = TextBytes(lines).data.tobytes().decode()
+            keys = hash_substrings(text, starts + shifts, ends + shifts) + (indexes << 32)
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"].take(owners),
+                    "line_no": pc.subtract(kept.cast(pa.int32()), split.offsets.take(owners)),
+                    "digest": [md5(line).digest() for line in objects(lines.cast(pa.binary()))],
+                    "length": lengths,
+                    "keys": pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)), keys),
+                }
+            )
+
+    schema = "doc_id long, line_no int, digest binary, length int, keys array<long>"
+    return texts.mapInArrow(hash_lines, schema)
 
 
 def _exact_repeats(lines: DataFrame, distinct: DataFrame) -> DataFrame:
@@ -175,7 +191,8 @@ def _meetings(distinct: DataFrame, max_edits: int, part_lines: int) -> DataFrame
     Close lines meet at several entries. Entries with the same members get the same `group`, so
     that they are verified once. A crowded group is to be split into several `parts`.
     """
-    entries = distinct.select("first.*", "length", F.posexplode("keys").alias("probe", "bucket"))
+    keys = F.posexplode(F.array_distinct("keys")).alias("probe", "bucket")
+    entries = distinct.select("first.*", "length", keys)
     indexed_length = F.when(F.col("probe") <= max_edits, F.col("length")).alias("indexed_length")
     entries = entries.select("bucket", "doc_id", "line_no", indexed_length)
     entries = drop_lone_entries(entries, "doc_id")
@@ -197,7 +214,9 @@ def _tiles(texts: DataFrame, meetings: DataFrame) -> DataFrame:
     """The lines of each group with their text, in one tile for each pair of its parts."""
     wanted = F.collect_set(F.struct("line_no", "group", "parts")).alias("wanted")
     asked = texts.join(meetings.groupBy("doc_id").agg(wanted), "doc_id")
-    with_text = F.transform("wanted", lambda one: one.withField("line", F.get("lines", one.line_no)))
+    with_text = F.transform(
+        "wanted", lambda one: one.withField("line", F.get("lines", one.line_no))
+    )
     members = (
         asked.withColumn("lines", F.split("text", "\n"))
         .select("doc_id", F.inline(with_text))
@@ -245,10 +264,10 @@ def _earliest_matches(tile: Sequence[_Candidate], max_edits: int) -> Iterator[tu
         is_near = np.abs(counts[:place] - counts[place]).sum(axis=1) <= 2 * max_edits
         for found in np.flatnonzero(is_near & (sides[:place] == -later.side)):
             earlier = tile[found]
-            if (earlier.doc_id, earlier.line_no) == (later.doc_id, later.line_no):
+            if earlier.position == later.position:
                 break
             if edits := bounded_edit_distance(earlier.line, later.line, max_edits):
-                yield later.doc_id, later.line_no, later.digest, earlier.doc_id, earlier.line_no, edits
+                yield *later.position, later.digest, *earlier.position, edits
                 break
 
 

@@ -1,6 +1,8 @@
 """Splitting a batch of texts into tokens without making a Python object for each token."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -92,6 +94,27 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
+def substring_hasher() -> Callable[[str, np.ndarray, np.ndarray], np.ndarray]:
+    """A function that gives `text[start:end]` a signed 64-bit hash, for many starts and ends.
+
+    The hash is a polynomial in the code points, so each costs the same whatever its length.
+    """
+
+    @lru_cache(2)
+    def powers(bits: int) -> np.ndarray:
+        bases = np.array([[HASH_STEP], [pow(int(HASH_STEP), -1, 2**64)]], np.uint64)
+        return np.cumprod(bases.repeat(1 << bits, axis=1), axis=1)
+
+    def hash_substrings(text: str, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        forward, inverse = powers(max(len(text).bit_length(), 20))
+        sums = np.zeros(len(text) + 1, np.uint64)
+        np.multiply(code_points(text), forward[: len(text)], out=sums[1:])
+        np.cumsum(sums, out=sums)
+        return ((sums[ends] - sums[starts]) * inverse[starts]).view(np.int64)
+
+    return hash_substrings
+
+
 def _kinds_of(points: np.ndarray) -> np.ndarray:
     characters = points.view("<U1")
     tests = [np.strings.isspace(characters), np.strings.isalnum(characters)]
