@@ -1,13 +1,11 @@
 """The strongest common factor in the daily returns of all stocks."""
 
 import math
-import sys
 from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +13,6 @@ from candlemill.operators.returns import clipped_returns, pack_returns, return_m
 from candlemill.operators.universe import without_index
 from candlemill.scratch import checkpoint
 
-# Task code travels with the job, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _VECTORS_PER_PASS = 32
 _SYMBOLS_AT_ONCE = 1024
 

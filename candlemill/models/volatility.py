@@ -1,11 +1,9 @@
 """How much each symbol normally moves, from day to day and from bar to bar."""
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +15,6 @@ from candlemill.operators.returns import clipped_returns, pack_returns
 from candlemill.operators.revisions import minute_series
 from candlemill.scratch import checkpoint, materialize
 
-# Task code travels with the job, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # The first step spans all admissible parameters; each later one zooms in on the best so far.
 _GRID_STEPS = (0.05, 0.01, 0.002)
 _GARCH_COLUMNS = ["alpha", "beta", "loss", "next_volatility"]

@@ -1,10 +1,7 @@
 """Daily returns, as rows and packed into one row per symbol for numerical work."""
 
-import sys
-
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +10,6 @@ from candlemill.functions.windows import DAILY
 from candlemill.market import DAILY_PRICE_LIMIT
 from candlemill.schemas import DAY_KEY
 
-# Task code travels with the job, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def with_returns(days: DataFrame) -> DataFrame:
     """Add `day_return`, the change since the code's previous close; null on its first day."""

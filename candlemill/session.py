@@ -1,7 +1,8 @@
 """Starting a Spark session, and running independent Spark jobs side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -24,6 +25,25 @@ def start_session(master: str | None = None, settings: Mapping | None = None) ->
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def with_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Give the session these settings for the length of a block; None unsets one."""
+
+    def apply(values: Mapping[str, object]) -> None:
+        for key, value in values.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+    before = {key: spark.conf.get(key, None) for key in settings}
+    apply(settings)
+    try:
+        yield
+    finally:
+        apply(before)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent actions at once, so that one fills the executors another leaves idle.
 
