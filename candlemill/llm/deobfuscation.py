@@ -30,28 +30,35 @@ SEPARATORS = " .,-_*/|~\u00ad\u200b\u200c\u200d"
 
 # The costs of the channel, as negative natural logarithms of probabilities.
 SUBSTITUTION_COST = 2.5
-SPACING_COST = 2.0
-DOUBLING_COST = 5.0
 STRETCHING_COST = 0.5
-# The cost of taking a digit, or a sign within a word, at face value.
-DIGIT_COST = 6.0
-INNER_SIGN_COST = 1.0
-
-# The language model has 4-grams of 32 symbols: a word's edge, a to z, and five for other letters.
-_ORDER, _SYMBOLS, _EDGE = 4, 32, 0
-_STATES = _SYMBOLS ** (_ORDER - 1)
+# A span's doubled characters share this cost, since one who doubles a letter doubles others too.
+DOUBLING_COST = 7.0
+# A separator usually parts words, but in a span that is spelled out it usually does not.
+USUAL_SEPARATOR_COST = 0.5
+UNUSUAL_SEPARATOR_COST = 5.0
+# The cost of taking at face value what has no place in a word: a digit, `@`, `$` or a leading `!`.
+INTRUDER_COST = 6.0
+
+# The language model has 32 symbols: a word's edge, a to z, and five for all other letters. Its
+# state is the last three symbols and one bit that tells whether the word is longer than that.
+_SYMBOLS, _EDGE, _CONTEXT = 32, 0, 3
+_LONGER = _SYMBOLS**_CONTEXT
+_GRAMS = 2 * _LONGER * _SYMBOLS
 _SHORTER_CONTEXT_WEIGHT = 0.1
 _SLICE_BYTES = 4 << 20
 
 _SUSPECT = re.compile(rf"(\w)\1|[{re.escape(''.join(LEETSPEAK))}]|[{re.escape(SEPARATORS)}]\w")
 _LETTER = re.compile(r"[^\W\d_]")
+_DOUBLED = re.compile(r"(\w)\1")
+_SPELLED_OUT = re.compile(rf"(?:[\w@$!][{re.escape(SEPARATORS)}]+){{2}}[\w@$!]")
 
-Arc = tuple[str, float]
+# What a character may have been meant as, that reading's symbol if it is not empty, and its cost.
+Arc = tuple[str, int | None, float]
 
 
 @dataclass(frozen=True)
 class CharacterModel:
-    """The cost of each symbol after each three, in nats, at `state * 32 + symbol`."""
+    """The cost of each symbol in each state, in nats, at `state * 32 + symbol`."""
 
     costs: np.ndarray
 
@@ -61,14 +68,15 @@ class CharacterModel:
         best = {_EDGE: (0.0, None)}
         for arcs in lattice(span):
             reached = {}
-            for text, channel_cost in arcs:
-                symbol = _symbol(text) if text else None
+            for text, symbol, channel_cost in arcs:
                 for state, (total, path) in best.items():
                     total += channel_cost
-                    if symbol is not None and (symbol or state):
-                        gram = state * _SYMBOLS + symbol
-                        total += costs[gram]
-                        state = gram % _STATES if symbol else _EDGE
+                    if symbol:
+                        total += costs[state * _SYMBOLS + symbol]
+                        state = state % _LONGER * _SYMBOLS + symbol
+                        state = state if state < _LONGER else _LONGER + state % _LONGER
+                    elif text and state != _EDGE:
+                        total, state = total + costs[state * _SYMBOLS], _EDGE
                     if state not in reached or total < reached[state][0]:
                         reached[state] = total, (path, text)
             best = reached
@@ -101,7 +109,8 @@ class CharacterModel:
     def restored(self, text_column: str) -> Column:
         """The texts of a column in lower case and without disguises; a null text is empty.
 
-        A span whose lattice has only one path, or that has no letter, is left as it is.
+        A span whose lattice has only one path, or that has no letter, is left as it is. Spaces
+        are in doubt only where three or more characters stand alone, one space apart.
         """
 
         @F.arrow_udf("string")
@@ -114,38 +123,38 @@ class CharacterModel:
 
 
 def train_character_model(docs: DataFrame) -> CharacterModel:
-    """Count the 4-grams of all purely alphabetic words in `docs`, and interpolate the orders."""
+    """Count the n-grams of all purely alphabetic words in `docs`, and interpolate the orders."""
 
     def counts(batches: Batches) -> Iterator[np.ndarray]:
         for batch in by_text_size(batches, _SLICE_BYTES):
             yield gram_counts(batch["text"])
 
-    return character_model(sum_vectors(docs.select(readable()), counts, _SYMBOLS**_ORDER))
+    return character_model(sum_vectors(docs.select(readable()), counts, _GRAMS))
 
 
 def gram_counts(texts: pa.Array) -> np.ndarray:
     tokens = split_words(texts)
     is_plain = pc.utf8_is_alpha(tokens.words)
-    words, padding = pc.utf8_lower(tokens.words.filter(is_plain)), " " * (_ORDER - 1)
+    words, padding = pc.utf8_lower(tokens.words.filter(is_plain)), " " * (_CONTEXT + 1)
     points = code_points(padding + padding.join(objects(words)) + padding).astype(np.int32)
     symbols = np.select([points == 0x20, points < 0x80], [_EDGE, points - 0x60], 27 + points % 5)
     repeats = pc.utf8_length(words).to_numpy() + len(padding)
     weights = np.repeat(np.bincount(tokens.ids)[objects(is_plain)], repeats)
-    grams = np.zeros(len(weights), np.int32)
-    for place in range(_ORDER):
+    grams = (symbols[: len(weights)] != _EDGE).astype(np.int32)
+    for place in range(1, len(padding) + 1):
         grams = grams * _SYMBOLS + symbols[place : place + len(weights)]
     weights[grams % _SYMBOLS**2 == 0] = 0
-    return np.bincount(grams, weights, _SYMBOLS**_ORDER)
+    return np.bincount(grams, weights, _GRAMS)
 
 
 def character_model(counts: np.ndarray) -> CharacterModel:
-    counts = counts.reshape((_SYMBOLS,) * _ORDER).astype(float)
+    counts = counts.reshape(2, *[_SYMBOLS] * (_CONTEXT + 1)).astype(float)
     # The corpus holds stretched words too, and must not teach the model to expect them.
     letters = np.arange(1, 27)
     counts[..., letters, letters, letters] = 0
     probabilities = np.full(_SYMBOLS, 1 / _SYMBOLS)
-    for order in range(1, _ORDER + 1):
-        seen = counts.sum(axis=tuple(range(_ORDER - order)))
+    for forgotten in reversed(range(counts.ndim)):
+        seen = counts.sum(axis=tuple(range(forgotten)))
         own = (seen + probabilities) / (seen.sum(axis=-1, keepdims=True) + 1)
         probabilities = own + _SHORTER_CONTEXT_WEIGHT * (probabilities - own)
     return CharacterModel(-np.log(probabilities).astype(np.float32).ravel())
@@ -153,26 +162,32 @@ def character_model(counts: np.ndarray) -> CharacterModel:
 
 def lattice(span: str) -> Iterator[Sequence[Arc]]:
     """For each character, what it may have been meant as and at what cost; the literal first."""
-    first_letter, last_letter = _LETTER.search(span), _LETTER.search(span[::-1])
-    inner = range(first_letter.start(), len(span) - last_letter.start()) if first_letter else ()
+    is_spelled_out = bool(_SPELLED_OUT.search(span))
+    doubling_cost = DOUBLING_COST / (len(_DOUBLED.findall(span)) or 1)
     for place, char in enumerate(span):
-        if char.isalpha():
-            arcs = [(char, 0.0)]
-        else:
-            arcs = [(char, DIGIT_COST if char.isdigit() else INNER_SIGN_COST * (place in inner))]
-            arcs += [(letter, SUBSTITUTION_COST) for letter in LEETSPEAK.get(char, "")]
-            if char in SEPARATORS:
-                arcs.append(("", SPACING_COST))
+        arcs = _readings(char, place == 0, is_spelled_out)
         if place and char == span[place - 1]:
             is_stretched = char * 3 in span[max(place - 2, 0) : place + 2]
-            arcs.append(("", STRETCHING_COST if is_stretched else DOUBLING_COST))
+            arcs = *arcs, ("", None, STRETCHING_COST if is_stretched else doubling_cost)
         yield arcs
 
 
+def _readings(char: str, is_first: bool, is_spelled_out: bool) -> Sequence[Arc]:
+    if char.isalpha():
+        return ((char, _symbol(char), 0.0),)
+    letters = [(letter, _symbol(letter), SUBSTITUTION_COST) for letter in LEETSPEAK.get(char, "")]
+    if char in SEPARATORS:
+        costs = USUAL_SEPARATOR_COST, UNUSUAL_SEPARATOR_COST
+        keeping, dropping = reversed(costs) if is_spelled_out else costs
+        return (char, _EDGE, keeping), *letters, ("", None, dropping)
+    intrudes = char.isdigit() or char in "@$" or (is_first and char == "!")
+    return (char, _EDGE, INTRUDER_COST * intrudes), *letters
+
+
 def _symbol(char: str) -> int:
     if "a" <= char <= "z":
         return ord(char) - 0x60
-    return 27 + ord(char) % 5 if char.isalpha() else _EDGE
+    return 27 + ord(char) % 5
 
 
 def _spans(texts: pa.Array) -> Tokens:

@@ -22,8 +22,12 @@ from candlemill.llm.tokens import split_words
 THRESHOLD = 0.7
 PREFIX_LENGTHS = range(3, 10)
 # Every term is taken to occur in this many more clean texts, so that thin evidence weighs little.
-PRIOR_CLEAN_TEXTS = 1.0
-_MAX_SWEEPS = 30
+PRIOR_CLEAN_TEXTS = 0.5
+# A term is learned only if it raises the log-likelihood by this much.
+MIN_GAIN = 3.0
+# Each toxic text is learned in this many copies, and each copy keeps a random share of its terms.
+_COPIES, _KEPT_SHARE = 8, 0.5
+_MAX_SWEEPS = 15
 _LEAST_WEIGHT = 1e-9
 
 
@@ -77,8 +81,7 @@ def train_toxicity_model(
     telling = _telling_terms(examples, n_toxic / (n_toxic + n_clean), max_terms).toArrow()
     terms = telling["term"].combine_chunks()
     holders = _holders(examples.where("is_toxic"), terms)
-    clean_counts = np.append(telling["clean"].to_numpy(), n_clean)
-    *weights, base = fit_noisy_or([*holders, np.arange(n_toxic)], clean_counts, n_toxic).tolist()
+    weights, base = fit_noisy_or(holders, telling["clean"].to_numpy(), n_toxic, n_clean)
     learned = {term: weight for term, weight in zip(terms.to_pylist(), weights) if weight}
     return ToxicityModel(characters, learned, base)
 
@@ -89,38 +92,52 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def fit_noisy_or(
-    holders: Sequence[np.ndarray], clean_counts: np.ndarray, n_toxic: int
-) -> np.ndarray:
-    """The most likely weights of terms, given which toxic and how many clean texts hold each.
+    holders: Sequence[np.ndarray], clean_counts: np.ndarray, n_toxic: int, n_clean: int
+) -> tuple[list[float], float]:
+    """The terms' weights and the base weight, from each term's toxic texts and clean count.
 
-    The log-likelihood is concave, and is climbed one term at a time. A term whose toxic texts are
-    explained by other terms gets no weight, so the ordinary words of toxic texts stay harmless.
-    Of terms that explain the same texts equally well, the first takes the weight.
+    The log-likelihood is climbed one term at a time. A term whose toxic texts are explained by
+    others gets no weight, so the ordinary words of toxic texts stay harmless. Hiding terms at
+    random makes each insult earn the weight that it needs alone, although insults come together.
     """
-    weights, evidence = np.zeros(len(holders)), np.zeros(n_toxic)
-    tallies = [tally(texts) for texts in holders]
+    dice, tallies = np.random.default_rng(0), []
+    for texts in holders:
+        copies = texts[:, None] * _COPIES + np.arange(_COPIES)
+        tallies.append(tally(copies[dice.random(copies.shape) < _KEPT_SHARE]))
+    # The base weight is that of a last term, which every text holds.
+    tallies.append(tally(np.arange(n_toxic * _COPIES)))
+    costs = (np.append(clean_counts, n_clean) + PRIOR_CLEAN_TEXTS) * _COPIES
+    weights = np.append(np.zeros(len(holders)), np.log1p(n_toxic / n_clean))
+    evidence = np.full(n_toxic * _COPIES, weights[-1])
     for _ in range(_MAX_SWEEPS):
         before = weights.copy()
         for term, (texts, times) in enumerate(tallies):
             from_others = np.maximum(evidence[texts] - times * weights[term], _LEAST_WEIGHT)
-            weights[term] = _best_weight(from_others, times, clean_counts[term] + PRIOR_CLEAN_TEXTS)
+            min_gain = MIN_GAIN * _COPIES * (term < len(holders))
+            weights[term] = _best_weight(from_others, times, costs[term], min_gain)
             evidence[texts] = from_others + times * weights[term]
         if np.abs(weights - before).max() < 1e-3:
             break
-    return weights
+    return weights[:-1].tolist(), float(weights[-1])
 
 
-def _best_weight(from_others: np.ndarray, times: np.ndarray, clean_count: float) -> float:
+def _best_weight(from_others: np.ndarray, times: np.ndarray, cost: float, min_gain: float) -> float:
+    """The weight at which the concave log-likelihood peaks, or 0 if that gains too little."""
+
+    def log_likelihood(weight: float) -> float:
+        return np.log(-np.expm1(-from_others - times * weight)).sum() - cost * weight
+
     def is_rising(weight: float) -> bool:
         total = from_others + times * weight
-        return times @ (np.exp(-total) / -np.expm1(-total)) > clean_count
+        return (times * np.exp(-total) / -np.expm1(-total)).sum() > cost
 
-    low, high = 0.0, np.log1p(times.sum() / clean_count)
-    if is_rising(low):
-        while high - low > 1e-5:
-            middle = (low + high) / 2
-            low, high = (middle, high) if is_rising(middle) else (low, middle)
-    return low
+    if not is_rising(0.0):
+        return 0.0
+    low, high = 0.0, np.log1p(times.sum() / cost)
+    while high - low > 1e-5:
+        middle = (low + high) / 2
+        low, high = (middle, high) if is_rising(middle) else (low, middle)
+    return low if log_likelihood(low) - log_likelihood(0.0) >= min_gain else 0.0
 
 
 def _terms_held(
@@ -135,7 +152,9 @@ def _terms_held(
     forms, lengths = [words], pc.utf8_length(words)
     for length in PREFIX_LENGTHS:
         longer = pc.if_else(pc.greater(lengths, length), words, None)
-        forms.append(pc.binary_join_element_wise(pc.utf8_slice_codeunits(longer, 0, length), "*", ""))
+        forms.append(
+            pc.binary_join_element_wise(pc.utf8_slice_codeunits(longer, 0, length), "*", "")
+        )
     if terms is None:
         terms = pa.concat_arrays(forms).unique().drop_null()
     distinct, _ = tally(tokens.owners() << 32 | tokens.ids)
@@ -154,7 +173,9 @@ def _telling_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> D
         for batch in by_text_size(batches):
             terms, owners, held = _terms_held(batch["text"])
             is_toxic = batch["is_toxic"].to_numpy(zero_copy_only=False)[owners]
-            toxic, clean = (np.bincount(held[of], minlength=len(terms)) for of in (is_toxic, ~is_toxic))
+            toxic, clean = (
+                np.bincount(held[of], minlength=len(terms)) for of in (is_toxic, ~is_toxic)
+            )
             yield pa.record_batch({"term": terms, "toxic": toxic, "clean": clean})
 
     partial = examples.mapInArrow(count, "term string, toxic long, clean long")
@@ -162,19 +183,23 @@ def _telling_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> D
     precision = F.col("toxic") / (F.col("toxic") + F.col("clean") + PRIOR_CLEAN_TEXTS)
     surprise = F.col("toxic") * F.log(precision / toxic_share)
     leaning = counts.where((F.col("toxic") > 1) & (precision > toxic_share))
-    return leaning.orderBy(surprise.desc(), "term").limit(max_terms).select("term", "clean")
+    most_specific = F.col("term").endswith("*"), F.length("term").desc(), "term"
+    return leaning.orderBy(surprise.desc(), *most_specific).limit(max_terms)["term", "clean"]
 
 
 def _holders(examples: DataFrame, terms: pa.Array) -> list[np.ndarray]:
-    """For each term, the numbers of the examples that hold it."""
+    """For each term, the numbers of the examples that hold it, numbered alike in every run."""
 
     def list_terms(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches):
             _, owners, held = _terms_held(batch["text"], terms)
             bounds = np.searchsorted(owners, np.arange(len(batch) + 1))
-            yield pa.record_batch({"held": pa.ListArray.from_arrays(bounds, held.astype(np.int32))})
+            lists = pa.ListArray.from_arrays(bounds, held.astype(np.int32))
+            yield pa.record_batch({"key": batch["key"], "held": lists})
 
-    lists = examples.mapInArrow(list_terms, "held array<int>").toArrow()["held"].combine_chunks()
+    keyed = examples.withColumn("key", F.xxhash64("text"))
+    listed = keyed.mapInArrow(list_terms, "key long, held array<int>").toArrow()
+    lists = listed.sort_by("key")["held"].combine_chunks()
     held, owners = lists.flatten().to_numpy(), pc.list_parent_indices(lists).to_numpy()
     ends = np.cumsum(np.bincount(held, minlength=len(terms)))
     return np.split(owners[np.argsort(held, kind="stable")], ends)[:-1]

@@ -19,8 +19,10 @@ DISGUISES = {
     "stuuuupiiid!!!": "stupid!!!",
     "s-t-u-p-1-d": "stupid",
     "l0000s3r": "loser",
-    "lo​ser": "loser",
+    "lo\N{ZERO WIDTH SPACE}ser": "loser",
     "tr*sh": "trash",
+    "!d!0t": "idiot",
+    "ttrraasshh": "trash",
     "7r4$$h.": "trash.",
 }
 
@@ -66,10 +68,10 @@ def test_a_text_is_restored_alike_whatever_its_neighbours(restore):
     assert restore("baker", "i d i o t", "baker", "i d", "i o t")[:2] == ["baker", "idiot"]
 
 
-def test_a_term_that_others_explain_gets_no_weight():
-    insult, bystander = np.arange(20), np.arange(8)
-    weights = fit_noisy_or([bystander, insult], np.array([3, 0]), n_toxic=20)
-    assert weights[0] == 0 and -np.expm1(-weights[1]) == pytest.approx(20 / 21, abs=1e-3)
+def test_insults_that_come_together_each_count_alone_and_a_bystander_not_at_all():
+    insults, bystander = [np.arange(200)] * 3, np.arange(0, 200, 4)
+    weights, base = fit_noisy_or([bystander, *insults], np.array([150, 0, 0, 0]), 200, n_clean=800)
+    assert weights[0] == 0 and base < 0.05 and (-np.expm1(np.negative(weights[1:])) > 0.9).all()
 
 
 def test_unseen_texts_are_judged_through_disguises_and_at_any_length(spark, model):
