@@ -9,10 +9,3 @@ All of them share these rules:
 
 Each operator's docstring says what becomes of null ids, ties and repeated rows.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the code that they run, so the executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -31,7 +31,9 @@ def component_roots(links: DataFrame, links_in_memory: int = LINKS_IN_MEMORY) ->
 
     links = links.toDF("node", "root").mapInArrow(_contract, _STARS).drop("home")
     while True:
-        stars = stage(links.repartition("node").sortWithinPartitions("node").mapInArrow(merge, _STARS))
+        stars = stage(
+            links.repartition("node").sortWithinPartitions("node").mapInArrow(merge, _STARS)
+        )
         parents = stars.where("home").select("node", "root").toDF("root", "above")
         if stars.where(~F.col("home")).isEmpty() and stars.join(parents, "root", "semi").isEmpty():
             return stars.drop("home")

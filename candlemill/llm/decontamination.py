@@ -82,7 +82,8 @@ class SizePartition:
         places = np.flatnonzero(self._may_hold[(values & self._low_bits).view(np.int64)])
         firsts = np.searchsorted(self._values, values[places])
         is_shared = self._values.take(firsts, mode="clip") == values[places]
-        texts, firsts = np.unique(np.stack([owners[places % max(len(owners), 1)], firsts])[:, is_shared], axis=1)
+        holders = owners.take(places % max(len(owners), 1))
+        texts, firsts = np.unique([holders[is_shared], firsts[is_shared]], axis=1)
         ends = np.searchsorted(self._values, self._values[firsts], "right")
         for hits in np.split(np.arange(len(texts)), run_starts(texts))[1:]:
             items = [self._items[firsts[hit] : ends[hit]] for hit in hits]
@@ -97,7 +98,7 @@ def find_contamination(
     miss_rate: float = 1e-9,
     shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
-    """The pairs of a document and an `item_id, text` row that has `threshold` of its shingles in it.
+    """The pairs of a document and an item that has `threshold` of its shingles in the document.
 
     Returns `doc_id, item_id, shared, item_size, containment`; the counts are of distinct shingles.
     Words are runs of letters and digits, whatever their case. A pair is missed with probability
@@ -160,7 +161,9 @@ def _search(
     lower_bounds = (1 << np.frexp(sizes)[1].astype(np.int64)) // 2
     partitions = [
         SizePartition(
-            items, np.flatnonzero(lower_bounds == size), size, hashes_needed(size, threshold, miss_rate)
+            items, np.flatnonzero(lower_bounds == size), size, hashes_needed(
+                size, threshold, miss_rate
+            )
         )
         for size in sorted(set(lower_bounds.tolist()) - {0})
     ]

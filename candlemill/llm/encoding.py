@@ -82,8 +82,9 @@ class Encoder:
 
 def _take_lists(lists: pa.LargeListArray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The offsets and ids of `lists.take(places)`; Arrow copies bytes much faster than lists."""
-    buffers = [None, pa.py_buffer(4 * lists.offsets.to_numpy()), pa.py_buffer(lists.values.to_numpy())]
-    _, offsets, data = pa.Array.from_buffers(pa.large_binary(), len(lists), buffers).take(places).buffers()
+    buffers = map(pa.py_buffer, (4 * lists.offsets.to_numpy(), lists.values.to_numpy()))
+    as_bytes = pa.Array.from_buffers(pa.large_binary(), len(lists), [None, *buffers])
+    _, offsets, data = as_bytes.take(places).buffers()
     offsets = np.frombuffer(offsets, np.int64, len(places) + 1) // 4
     return offsets, np.frombuffer(data, np.uint32, offsets[-1])
 

@@ -154,7 +154,9 @@ def _remove_furniture(body: Element) -> None:
         wraps_page = own.has_headline and 2 * own.chars > measures[body].chars
         if element.tag in _UNREAD or _is_hidden(element):
             element.children = []
-        elif (marks := _furniture_marks(element)) == {"header"} and _heads_text(element, in_article):
+        elif (marks := _furniture_marks(element)) == {"header"} and _heads_text(
+            element, in_article
+        ):
             element.children = list(_headings(element))
         elif marks and not wraps_page:
             element.children = []

@@ -19,6 +19,7 @@ from candlemill.llm.packing import pack_documents
 from candlemill.llm.simhash import simhash_components
 from candlemill.llm.tables import labelled_texts, read_table
 
+# The target model of the quality sample is fitted on at most this many good documents.
 MAX_TARGET_DOCS = 100_000
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT_ID = 1
@@ -34,7 +35,9 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("spans", lambda span: span.kind.isin(*wanted))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        return F.array_join(
+            F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ","
+        )
 
     return secret_scan.find_secrets(docs, model).select(
         "doc_id",

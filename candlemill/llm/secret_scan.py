@@ -159,7 +159,9 @@ def _matches(text: Column, rank: int) -> Column:
             F.length(stretch).alias("advance"),
         )
 
-    return F.when(text.rlike(rule.pattern), F.zip_with(values, stretches, match)).otherwise(F.array())
+    return F.when(
+        text.rlike(rule.pattern), F.zip_with(values, stretches, match)
+    ).otherwise(F.array())
 
 
 def _transitions(token: Column) -> Column:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.scratch import materialize
+from candlemill.session import with_settings
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -34,7 +35,8 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFra
     """
     known = labels.select("doc_id", "label").dropna().groupBy("doc_id")
     drawn = known.agg(F.max("label").alias("label")).orderBy(F.xxhash64("doc_id")).limit(max_rows)
-    return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select(readable(), "label")
+    texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    return texts.select(readable(), "label")
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -43,10 +45,5 @@ def stage(rows: DataFrame) -> DataFrame:
     A job of several stages then needs the local disk of its largest one, not of all together.
     Adaptive execution can split the hot keys of any join between two staged tables.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with with_settings(rows.sparkSession, {_SHUFFLE_CLEANUP: True}):
         return materialize(rows)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)

@@ -39,9 +39,13 @@ def brute_force(rows, learned, classes):
         for word in stream:
             now = classes.get(word, POOLED)
             score += math.log10((moves[before, now] + 0.1) / (sizes[before] + 0.1 * n_open))
-            score += math.log10((counts[word] or unknown) / (sizes[now] + unknown * (now == POOLED)))
+            score += math.log10(
+                (counts[word] or unknown) / (sizes[now] + unknown * (now == POOLED))
+            )
             before = now
-        base = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in stream)
+        base = sum(
+            math.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in stream
+        )
         yield doc_id, len(stream), sum(word in counts for word in stream), total, base, score
 
 
@@ -71,7 +75,9 @@ def test_scores_match_brute_force_on_odd_rows_and_small_blocks(spark):
     lexicon = word_classes(documents(spark, learned), **SETTINGS)
     expected = list(brute_force(rows, learned, {word: c for word, _, c in lexicon.collect()}))
     held_out = F.col("doc_id") % 10 == 0
-    scores = score_documents(documents(spark, rows), held_out, **SETTINGS, block_bytes=900).collect()
+    scores = score_documents(
+        documents(spark, rows), held_out, **SETTINGS, block_bytes=900
+    ).collect()
     by_id = {row.doc_id: row for row in scores}
     assert len(scores) == len(rows)
     for doc_id, *values in expected:

@@ -22,7 +22,9 @@ def shingles(text):
 def brute_force(docs, items):
     wanted = [(item_id, shingles(text)) for item_id, text in set(items)]
     held = [(doc_id, shingles(text)) for doc_id, text in docs]
-    pairs = ((d, i, len(has & wants), len(wants)) for d, has in held for i, wants in wanted if wants)
+    pairs = (
+        (d, i, len(has & wants), len(wants)) for d, has in held for i, wants in wanted if wants
+    )
     return ordered(pair for pair in pairs if pair[2] / pair[3] >= 0.8)
 
 
@@ -44,12 +46,14 @@ def leak(text, rng):
 @pytest.mark.parametrize("shard_bytes", [1 << 20, 3000])
 def test_leaks_of_every_size_match_brute_force(spark, shard_bytes):
     rng = random.Random(5)
-    items = [(i, prose(500 + i, n)) for i, n in enumerate([5, 6, 9, 14, 19, 20, 36, 60, 140, 700] * 2)]
-    docs = [
-        (i, f"{prose(i, rng.choice([0, 30, 4000]))} {leak(rng.choice(items)[1], rng)}. {prose(-i, 9)}")
-        for i in range(10, 160)
+    items = [
+        (i, prose(500 + i, n)) for i, n in enumerate([5, 6, 9, 14, 19, 20, 36, 60, 140, 700] * 2)
     ]
-    found = find_contamination(documents(spark, docs), benchmark(spark, items), shard_bytes=shard_bytes)
+    leaks = {i: leak(rng.choice(items)[1], rng) for i in range(10, 160)}
+    docs = [(i, f"{prose(i, rng.choice([0, 30, 4000]))} {leaks[i]}. {prose(-i, 9)}") for i in leaks]
+    found = find_contamination(
+        documents(spark, docs), benchmark(spark, items), shard_bytes=shard_bytes
+    )
     expected = brute_force(docs, items)
     assert 60 < len(expected) < len(docs)
     assert rows_of(found, *COLUMNS) == expected
@@ -57,7 +61,9 @@ def test_leaks_of_every_size_match_brute_force(spark, shard_bytes):
 
 def test_odd_documents_and_items(spark):
     tail = " ".join(prose(-1, 30_000).split()[-9:])
-    items = [(1, None), (2, ""), (3, "?!"), (4, "Yes, sir"), (5, tail), (5, tail), (None, prose(-2, 40))]
+    items = [
+        (1, None), (2, ""), (3, "?!"), (4, "Yes, sir"), (5, tail), (5, tail), (None, prose(-2, 40))
+    ]
     docs = [*odd_rows(), (1, "yes sir"), (2, "well yes sir it is so"), (None, tail)]
     found = rows_of(find_contamination(documents(spark, docs), benchmark(spark, items)), *COLUMNS)
     assert found == brute_force(docs, items)

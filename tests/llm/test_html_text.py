@@ -14,6 +14,8 @@ BLOCKS = ["A headline", prose(1, 60), "Short.", prose(2, 45), prose(3, 30)]
 HEADLINE = f"<h1>{BLOCKS[0]}</h1>"
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 2)}</a></li>' for n in range(9)) + "</ul>"
 REMARKS = "".join(f'<div><a href="/u">reader</a><p>{prose(n, 90)}</p></div>' for n in range(20, 26))
+SOUP = "< > </ <![ ]]> <!-- &# x <p> </p> <a> <li> <td> <svg/> <div> </div>".split()
+SOUP += "<header> <h1> </h1> <article>".split()
 
 
 def paragraphs(blocks):
@@ -26,7 +28,8 @@ LAYOUTS = {
     f"</article></main><aside>{paragraphs([prose(9, 300)])}</aside><footer>© Site</footer>",
     "no hints at all": f"<div>{LINKS}</div><div>{prose(8, 25)}</div><div><div>{TEXT}</div>"
     f'<div><h3>More</h3>{LINKS}</div></div><div>{prose(7, 12)} <a href="/">Home</a></div>',
-    "comments longer than the text": f'<div class="post">{TEXT}</div><div id="commentList">{REMARKS}</div>',
+    "comments longer than the text": f'<div class="post">{TEXT}</div>'
+    f'<div id="commentList">{REMARKS}</div>',
     "unmarked comments": f"<div>{LINKS}</div><div>{TEXT}</div><div><h3>Talk</h3>{REMARKS}</div>",
     "unmarked comments after an article": f"<article>{TEXT}</article><section>{REMARKS}</section>",
     "a layout table": f"<table><tr><td>{LINKS}<td>{TEXT}<td>{prose(6, 9)}{LINKS}</table>",
@@ -34,7 +37,8 @@ LAYOUTS = {
     "a wrapper named for its sidebar": f'<div class="has-sidebar"><div>{TEXT}</div></div>',
     "furniture within the article": f"<article><header>{HEADLINE}<span>By me</span></header>"
     f'{paragraphs(BLOCKS[1:3])}<div class="ad-slot">Buy now</div><p hidden>No</p><script>a="</p>"'
-    f"</script><form><label>Mail</label></form>{paragraphs(BLOCKS[3:])}<div>{LINKS}</div></article>",
+    f"</script><form><label>Mail</label></form>{paragraphs(BLOCKS[3:])}"
+    f"<div>{LINKS}</div></article>",
     "sections": f"<div>{LINKS}</div><div>{HEADLINE}<section>{paragraphs(BLOCKS[1:4])}</section>"
     f"<section>{paragraphs(BLOCKS[4:])}</section></div>",
     "an interrupted text": f'<div>{LINKS}</div><div class="one">{HEADLINE}{paragraphs(BLOCKS[1:3])}'
@@ -56,17 +60,21 @@ def test_the_same_article_comes_out_of_every_layout(layout):
 
 
 def test_references_are_decoded_and_white_space_collapsed():
-    html = '<p> R&amp;D&nbsp;&#8364;&#x35;\n\t<i>in</i>line &lt;b&gt; <!-- no --><a href="/">link</a></p>'
+    html = '<p> R&amp;D&nbsp;&#8364;&#x35;\n\t<i>in</i>line &lt;b&gt; <!--x--><a href>link</a></p>'
     assert extract_main_text(html) == "R&D €5 inline <b> link"
 
 
 def test_density_follows_its_formula_and_falls_with_links():
-    expected = 200 / 4 * math.log(200 / 20 * 4 / 2) / math.log(math.log(200 / 180 * 20 + 50 + math.e))
+    expected = 200 / 4 * math.log(200 / 20 * 4 / 2) / math.log(
+        math.log(200 / 180 * 20 + 50 + math.e)
+    )
     assert composite_density(200, 20, 4, 2, 0.25) == pytest.approx(expected)
-    assert composite_density(200, 200, 4, 4, 0.25) == 0 < expected < composite_density(200, 0, 4, 0, 0.25)
+    assert composite_density(200, 200, 4, 4, 0.25) == 0 < expected < composite_density(
+        200, 0, 4, 0, 0.25
+    )
 
 
-@given(st.lists(st.sampled_from("< > </ <![ ]]> <!-- &# x <p> </p> <a> <li> <td> <header> <h1> </h1> <article> <svg/> </div> <div>".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_a_text(pieces):
     assert isinstance(extract_main_text("".join(pieces)), str)
 

@@ -22,7 +22,9 @@ def test_features_are_caseless_unigrams_and_bigrams_within_one_text():
 
 def test_weights_match_brute_force_and_ranks_are_a_permutation(spark):
     rows = [(i, prose(i, 50)) for i in range(20)] + odd_rows()
-    target, raw = (Counter(f for _, text in some for f in features(text)) for some in (rows[:8], rows))
+    target, raw = (
+        Counter(f for _, text in some for f in features(text)) for some in (rows[:8], rows)
+    )
     scale = raw.total() / target.total()
     result = importance_resample(documents(spark, rows), documents(spark, rows[:8]), 5).collect()
     weights = {row.doc_id: row.log_weight for row in result}
@@ -50,4 +52,6 @@ def test_the_greatest_noisy_log_weight_is_a_draw_in_proportion_to_the_weights(sp
 def test_empty_tables(spark):
     some, none = documents(spark, odd_rows()), documents(spark, [])
     assert importance_resample(none, some, 3).isEmpty()
-    assert set(rows_of(importance_resample(some, none, 99), "log_weight", "selected")) == {(0, True)}
+    assert set(
+        rows_of(importance_resample(some, none, 99), "log_weight", "selected")
+    ) == {(0, True)}

@@ -35,7 +35,9 @@ def brute_force(rows, max_edits, min_length):
             repeats.append((doc_id, line_no, *firsts[line], 0))
             continue
         for other, source in firsts.items():
-            if min(len(line), len(other)) >= min_length and abs(len(line) - len(other)) <= max_edits:
+            if min(len(line), len(other)) >= min_length and abs(
+                len(line) - len(other)
+            ) <= max_edits:
                 if (edits := levenshtein(line, other)) <= max_edits:
                     repeats.append((doc_id, line_no, *source, edits))
                     break

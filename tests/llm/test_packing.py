@@ -50,7 +50,9 @@ def test_every_token_is_placed_once_in_the_fewest_sequences(sizes, capacity):
     placed = balance(sizes, capacity)
     assert filled(one[:3] for one in placed) == dict(enumerate(sizes))
     sequences = filled((one.sequence, one.offset, one.length) for one in placed)
-    assert len(sequences) == -(-sum(sizes) // capacity) and max(sequences.values(), default=0) <= capacity
+    assert len(sequences) == -(-sum(sizes) // capacity) and max(
+        sequences.values(), default=0
+    ) <= capacity
 
 
 def test_a_document_goes_to_the_cheapest_sequence_not_the_emptiest():
@@ -78,10 +80,14 @@ def test_pieces_give_back_every_document_however_it_is_partitioned(spark):
     docs, options = documents(spark, rows), {"end_id": 1, "capacity": 256, "pool_bytes": 60_000}
     packed = pack_documents(docs, tokenizer_path(), **options)
     pieces = packed.collect()
-    assert ordered(map(tuple, pieces)) == rows_of(pack_documents(docs.coalesce(1), tokenizer_path(), **options))
+    assert ordered(map(tuple, pieces)) == rows_of(
+        pack_documents(docs.coalesce(1), tokenizer_path(), **options)
+    )
 
     tokenizer = Tokenizer.from_file(tokenizer_path())
-    encoded = [(i, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]) for i, text in rows]
+    encoded = [
+        (i, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]) for i, text in rows
+    ]
     assert ordered(
         (piece.doc_id, piece.doc_tokens, *token)
         for piece in pieces

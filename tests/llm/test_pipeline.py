@@ -23,8 +23,12 @@ PLANTED = {
 def write_corpus(spark, folder, rows, labels, items):
     docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
     docs.write.parquet(f"{folder}/documents.parquet")
-    frame(spark, labels, doc_id=pa.int64(), toxic=pa.int32()).write.parquet(f"{folder}/labels.parquet")
-    frame(spark, items, item_id=pa.int64(), text=pa.string()).write.parquet(f"{folder}/benchmark.parquet")
+    frame(spark, labels, doc_id=pa.int64(), toxic=pa.int32()).write.parquet(
+        f"{folder}/labels.parquet"
+    )
+    frame(spark, items, item_id=pa.int64(), text=pa.string()).write.parquet(
+        f"{folder}/benchmark.parquet"
+    )
     return str(folder)
 
 
@@ -72,7 +76,9 @@ def test_a_shortened_text_gets_its_new_length(results):
 def test_each_remaining_document_is_packed_once(results):
     firsts = [piece for piece in results["packing"] if piece.start == 0]
     assert len(firsts) == len(results["decontamination"]) == len(ids(firsts))
-    assert sum(piece.doc_tokens for piece in firsts) == sum(one.length for one in results["packing"])
+    assert sum(piece.doc_tokens for piece in firsts) == sum(
+        one.length for one in results["packing"]
+    )
 
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):

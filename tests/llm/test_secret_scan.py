@@ -9,14 +9,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlemill.llm.secret_scan import bootstrap_samples, find_secrets, train_randomness_model
-from tests.llm.corpus import documents, frame, odd_rows, ordered, prose
+from tests.llm.corpus import documents, frame, odd_rows, ordered
 
-_ASSIGNMENT = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
-_PLAIN_RULES = [("assign", _ASSIGNMENT, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)]
+_ASSIGN = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
+_PLAIN_RULES = [
+    ("assign", _ASSIGN, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)
+]
 
-IDENTIFIERS = """getUserAccountBalance MAX_CONNECTION_RETRIES internationalization xxxxxxxxxxxxxxxxxxxx
+IDENTIFIERS = """
+    getUserAccountBalance MAX_CONNECTION_RETRIES internationalization xxxxxxxxxxxxxxxxxxxx
     src/main/resources/templates AbstractSingletonProxyFactoryBean quarterly_report_2024_final
-    content-security-policy ------------------------ 4111111111111111 Donaudampfschifffahrt""".split()
+    content-security-policy ------------------------ 4111111111111111 Donaudampfschifffahrt
+""".split()
 
 
 def fixed_spans(text):
@@ -42,23 +46,41 @@ def spans_of(spark, model, rows):
 
 def test_fixed_rules_match_brute_force(spark, model):
     rng = random.Random(6)
-    pieces = [*" :='\"\n𝒳é-", "token", "API_KEY", "Passwd", "ſecret", "AKIA", "Q7" * 4, "0123456789ab", "x"]
+    pieces = [
+        *" :='\"\n𝒳é-",
+        "token",
+        "API_KEY",
+        "Passwd",
+        "ſecret",
+        "AKIA",
+        "Q7" * 4,
+        "0123456789ab",
+        "x",
+    ]
     rows = [(i, "".join(rng.choices(pieces + pieces[-4:-1], k=300))) for i in range(200)]
     rows += [(200, "token:token:abcdef"), (201, "𝒳 secret = 'a.b.c.d' " * 20_000), *odd_rows()]
     expected = ordered((doc_id, fixed_spans(text)) for doc_id, text in rows)
     assert {kind for _, spans in expected for _, kind, _ in spans} == {"assign", "access", "hex"}
     found = spans_of(spark, model, rows)
-    assert ordered((i, [one for one in spans if one[1] != "random"]) for i, spans in found) == expected
+    assert ordered(
+        (i, [one for one in spans if one[1] != "random"]) for i, spans in found
+    ) == expected
 
 
 def test_the_models_tell_unseen_keys_from_unseen_identifiers(spark, model):
     rng = random.Random(7)
-    alphabets = [string.ascii_letters + "+/", string.ascii_letters, string.ascii_lowercase, "ABCDEF"]
-    keys = ["".join(rng.choices(one + string.digits, k=rng.randint(24, 60))) for one in alphabets * 50]
+    alphabets = [
+        string.ascii_letters + "+/", string.ascii_letters, string.ascii_lowercase, "ABCDEF"
+    ]
+    keys = [
+        "".join(rng.choices(one + string.digits, k=rng.randint(24, 60))) for one in alphabets * 50
+    ]
     rows = list(enumerate(f"né {token}, " for token in IDENTIFIERS + keys))
     found = dict(spans_of(spark, model, rows))
     assert [token for i, token in enumerate(IDENTIFIERS) if found[i]] == []
-    caught = [found[i] == [(3, "random", 3 + len(key))] for i, key in enumerate(keys, len(IDENTIFIERS))]
+    caught = [
+        found[i] == [(3, "random", 3 + len(key))] for i, key in enumerate(keys, len(IDENTIFIERS))
+    ]
     assert sum(caught) >= 0.97 * len(keys)
 
 
@@ -73,7 +95,9 @@ def test_a_key_that_a_fixed_rule_covers_is_not_reported_again(spark, model):
 def test_the_models_follow_the_samples_that_they_are_given(spark):
     rows = [("abababab", True), ("aabbaabb é", False), (None, True), ("zz", None), ("", False)]
     model = train_randomness_model(frame(spark, rows * 9, sample=pa.string(), is_random=pa.bool_()))
-    ratios = spark.range(1).select(*(model.log_ratio(F.lit(one)) for one in ("ababa", "aaaaa", "a")))
+    ratios = spark.range(1).select(
+        *(model.log_ratio(F.lit(one)) for one in ("ababa", "aaaaa", "a"))
+    )
     alternating, constant, single = ratios.first()
     assert constant < single == 0 < alternating
 

@@ -53,7 +53,9 @@ def test_components_match_brute_force(spark):
 def test_no_close_pair_is_lost_when_crowded_buckets_are_split(spark, max_distance, max_bucket):
     rng = random.Random(9)
     centre, weak_bits = rng.getrandbits(64), [0, 1, 2, 5, 10, 15, 20, 31, 32, 60, 62, 63]
-    prints = list({centre ^ sum(1 << bit for bit in rng.sample(weak_bits, n % 5)) for n in range(300)})
+    prints = list(
+        {centre ^ sum(1 << bit for bit in rng.sample(weak_bits, n % 5)) for n in range(300)}
+    )
     rows = [(node, value - (value >> 63 << 64)) for node, value in enumerate(prints)]
     table = frame(spark, rows, node=pa.int64(), fingerprint=pa.int64())
     pairs = combinations(range(len(prints)), 2)
