@@ -33,7 +33,9 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     report = "removed_" + max(docs.columns, key=len).encode().hex()
     shortened = remove_lines(docs, find_repeated_lines(docs), report)
     has_content = (F.size(report) == 0) | F.col("text").rlike(r"\S")
-    return shortened.where(has_content).drop(report).withColumn("n_chars", F.length("text").cast("long"))
+    return shortened.where(has_content).drop(report).withColumn(
+        "n_chars", F.length("text").cast("long")
+    )
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
