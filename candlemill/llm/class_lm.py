@@ -11,7 +11,8 @@ word has at most one row for each block, however frequent it is.
 """
 
 from collections.abc import Iterator
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.llm.batches import Batches, by_text_size, run_starts, sum_vectors, tally
+from candlemill.llm.batches import Batches, by_text_size, each_group, run_starts, sum_vectors, tally
 from candlemill.llm.exchange import class_bigrams, context_gains, exchange_classes
 from candlemill.llm.tables import readable, stage
 from candlemill.llm.tokens import split_on_spaces
@@ -39,9 +40,14 @@ _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
     "base_score double, score double"
 )
+# A class on one side of a word, numbered as the rows of `context_gains`, and how often it is there.
+_NEIGHBOUR = np.dtype([("cell", "<u2"), ("count", "<u4")])
+# A word's place in the dictionary of a block, and what the lexicon says about it.
+_ENTRY = np.dtype([("place", "<u4"), ("count", "<u8"), ("class", "<u2")])
 
 
-class _Block(NamedTuple):
+@dataclass
+class _Block:
     """One row of a table of blocks."""
 
     batch: pa.RecordBatch
@@ -50,16 +56,21 @@ class _Block(NamedTuple):
     def values(self, column: str) -> pa.Array:
         return self.batch[column][self.row].values
 
+    def unpacked(self, column: str, dtype: np.dtype) -> np.ndarray:
+        packed = self.batch[column][self.row].as_buffer()
+        return np.frombuffer(pa.input_stream(packed, "zstd").read() if packed else b"", dtype)
+
+    @cached_property
     def bounds(self) -> np.ndarray:
         return self.values("bounds").to_numpy()
 
+    @cached_property
     def token_ids(self) -> np.ndarray:
-        packed = self.batch["token_ids"][self.row].as_buffer()
-        return np.frombuffer(pa.decompress(packed, 4 * self.bounds()[-1], "zstd"), np.int32)
+        return self.unpacked("token_ids", np.int32)
 
-    def stream(self, of_word: np.ndarray, at_ends: int = END) -> np.ndarray:
+    def stream(self, of_word: np.ndarray, at_ends: float = END) -> np.ndarray:
         """A value for each token, with `at_ends` before, between and after the texts."""
-        return np.insert(of_word[self.token_ids()], self.bounds(), at_ends)
+        return np.insert(of_word[self.token_ids], self.bounds, at_ends)
 
 
 def score_documents(
@@ -97,7 +108,9 @@ def word_classes(
     docs: DataFrame, n_classes: int = 64, core_words: int = 1000, min_count: int = 5
 ) -> DataFrame:
     """`word, count, class` for the whole vocabulary of `docs`, as `score_documents` has them."""
-    texts = docs.select(F.lit(0).cast("long").alias("doc_id"), readable(), F.lit(True).alias("learn"))
+    texts = docs.select(
+        F.lit(0).cast("long").alias("doc_id"), readable(), F.lit(True).alias("learn")
+    )
     return _lexicon(_encode(texts, BLOCK_BYTES), n_classes, core_words, min_count)
 
 
@@ -105,6 +118,10 @@ def _each_block(batches: Batches) -> Iterator[_Block]:
     return (_Block(batch, row) for batch in batches for row in range(len(batch)))
 
 
+def _compress(data: bytes) -> bytes:
+    return pa.compress(data, "zstd", asbytes=True)
+
+
 def _encode(texts: DataFrame, block_bytes: int) -> DataFrame:
     """Blocks of texts that are all learned from or all held out, as places in a dictionary."""
 
@@ -121,7 +138,7 @@ def _encode(texts: DataFrame, block_bytes: int) -> DataFrame:
                         "learn": [learn.as_py()],
                         "doc_ids": as_list(some["doc_id"]),
                         "bounds": as_list(tokens.bounds),
-                        "token_ids": [pa.compress(tokens.ids.tobytes(), "zstd", asbytes=True)],
+                        "token_ids": [_compress(tokens.ids.tobytes())],
                         "words": as_list(tokens.words.cast(pa.string())),
                         "counts": as_list(np.bincount(tokens.ids)),
                     }
@@ -171,10 +188,6 @@ def _pair_counts(stream: np.ndarray, size: int) -> np.ndarray:
     return np.bincount(stream[:-1].astype(np.int64) * size + stream[1:], minlength=size * size)
 
 
-# A class on one side of a word, numbered as the rows of `context_gains`, and how often it is there.
-_NEIGHBOUR = np.dtype([("cell", "<u2"), ("count", "<u4")])
-
-
 def _contexts(block: _Block, classes: np.ndarray, n_classes: int) -> pa.RecordBatch:
     """For each word of a block, the classes before and after it, as packed `_NEIGHBOUR`s."""
     words = block.stream(np.arange(len(classes)), at_ends=-1)
@@ -207,20 +220,25 @@ def _merge_contexts(batches: Batches, width: int) -> Iterator[tuple[pa.Array, np
 
 
 def _look_up(blocks: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """The blocks with `known`: the place, count and class of each word that the lexicon has."""
+    """The blocks with `known`: a packed `_ENTRY` for each of their words that the lexicon has."""
+
+    def pack(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for found in each_group(batches, "block"):
+            columns = [column.to_numpy() for column in found.sort_by("place").columns[1:]]
+            known = np.rec.fromarrays(columns, _ENTRY).tobytes()
+            yield pa.record_batch({"block": found["block"][:1], "known": [_compress(known)]})
+
     words = blocks.select("block", F.posexplode("words").alias("place", "word"))
-    entries = F.collect_list(F.struct("place", "count", "class")).alias("known")
-    known = words.join(lexicon, "word").groupBy("block").agg(entries)
-    looked_up = blocks.drop("words", "counts").join(known, "block", "left")
-    return stage(looked_up.withColumn("known", F.coalesce("known", F.array())))
+    found = words.join(lexicon, "word").select("block", *_ENTRY.names).repartition("block")
+    known = stage(found.sortWithinPartitions("block").mapInArrow(pack, "block long, known binary"))
+    return stage(blocks.drop("words", "counts").join(known, "block", "left"))
 
 
 def _word_facts(block: _Block) -> tuple[np.ndarray, np.ndarray]:
     """The training count and the class of each word of a block that has been looked up."""
-    known, size = block.values("known"), block.token_ids().max(initial=-1) + 1
+    known, size = block.unpacked("known", _ENTRY), block.token_ids.max(initial=-1) + 1
     counts, classes = np.zeros(size), np.full(size, POOLED, np.int32)
-    counts[known.field("place").to_numpy()] = known.field("count").to_numpy()
-    classes[known.field("place").to_numpy()] = known.field("class").to_numpy()
+    counts[known["place"]], classes[known["place"]] = known["count"], known["class"]
     return counts, classes
 
 
@@ -245,7 +263,7 @@ def _score(blocks: DataFrame, lexicon: DataFrame, n_classes: int) -> DataFrame:
             counts, classes = _word_facts(block)
             emissions = np.log10(np.where(counts > 0, counts, unknown_count) / class_sizes[classes])
             unigrams = np.log10((np.append(counts, n_ends) + PSEUDO_COUNT) / unigram_total)
-            path, n_tokens = block.stream(classes), np.diff(block.bounds()) + 1
+            path, n_tokens = block.stream(classes), np.diff(block.bounds) + 1
             starts = np.cumsum(n_tokens) - n_tokens
             known = block.stream((counts > 0).astype(np.int64), n_ends > 0)[1:]
             steps = transitions[path[:-1], path[1:]] + block.stream(emissions, 0)[1:]
