@@ -22,8 +22,12 @@ def timed_bars(bars: DataFrame) -> DataFrame:
 
 
 def drop_zero_rows(bars: DataFrame, columns: Sequence[str] = BAR_VALUES) -> DataFrame:
-    """Drop the bars in which any one of `columns` is zero."""
-    return bars.where(~has_zero(columns))
+    """Drop the bars in which any one of `columns` is zero.
+
+    A bar from a file brings its own `has_zero`, found on all its fields as they were written.
+    """
+    own_verdict = F.col("has_zero") if "has_zero" in bars.columns else F.lit(None)
+    return bars.where(~F.coalesce(own_verdict, has_zero(columns))).drop("has_zero")
 
 
 def flag_invalid_bars(bars: DataFrame) -> DataFrame:

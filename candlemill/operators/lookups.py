@@ -1,6 +1,7 @@
 """Joining many rows to a lookup when a single key may hold a large share of the rows."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +14,21 @@ BROADCAST_BYTES = 64 * 1024 * 1024
 HOT_KEYS = 1000
 
 
+class Lookup(NamedTuple):
+    """A lookup that has been computed and measured, and so costs no further job to join."""
+
+    rows: DataFrame
+    size_bytes: int
+
+
+def measure_lookup(lookup: DataFrame) -> Lookup:
+    lookup = checkpoint(lookup)
+    return Lookup(lookup, lookup.agg(total(_row_bytes(lookup))).first()[0])
+
+
 def lookup_join(
     rows: DataFrame,
-    lookup: DataFrame,
+    lookup: DataFrame | Lookup,
     keys: Sequence[str],
     how: str = "inner",
     broadcast_bytes: int = BROADCAST_BYTES,
@@ -28,8 +41,8 @@ def lookup_join(
     `how` is `inner`, `left`, `semi` or `anti`.
     """
     keys = list(keys)
-    lookup = checkpoint(lookup)
-    if lookup.agg(total(_row_bytes(lookup))).first()[0] <= broadcast_bytes:
+    lookup, size_bytes = lookup if isinstance(lookup, Lookup) else measure_lookup(lookup)
+    if size_bytes <= broadcast_bytes:
         return rows.join(F.broadcast(lookup), keys, how)
 
     frequent = rows.groupBy(*keys).count().orderBy(F.desc("count")).limit(HOT_KEYS)

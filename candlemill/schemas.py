@@ -53,3 +53,12 @@ DAMAGED_FILES = "file_name string, fault string, line_no bigint"
 RUN_SUMMARY = "as_of timestamp_ntz, status string, symbols bigint"
 RUN_FAILURES = "as_of timestamp_ntz, stage string, error string"
 EMPTY_FETCHES = "code string, start_date date, end_date date"
+TRAFFIC = "as_of timestamp_ntz, bytes bigint"
+FILE_DOWNLOADS = (
+    "code string, status string, set_aside boolean, lines_kept bigint, rows_added bigint, "
+    "error string"
+)
+DAILY_FILE_CHECKS = (
+    "code string, trade_date date, status string, differing string, file_close double, "
+    "fresh_close double"
+)

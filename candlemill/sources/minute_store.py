@@ -1,91 +1,146 @@
 """The store of raw minute bars: an append-only log in which `seq` is the order of arrival."""
 
+from collections.abc import Iterable
 from datetime import date
-from functools import partial
+from functools import partial, reduce
+from itertools import groupby
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.times import trade_date
 from candlemill.schemas import COMPACTED_BARS, MINUTE_BARS
+from candlemill.scratch import checkpoint
 from candlemill.sources.table import Batch, Table
 
+_OWN_COLUMNS = "trade_date date, has_zero boolean"
+
 
 class MinuteStore:
     """Raw bars of all symbols, never cleaned or deduplicated on the way in.
 
-    Each write is all or nothing. Bars are stored with their date, because Spark can skip Parquet
-    row groups by a date but not by a time without a zone.
+    Each write is all or nothing. Bars are stored with their date and in its order, because Spark
+    can skip Parquet pages by a date but not by a time without a zone. Bars from files keep their
+    `has_zero`, which also speaks for the columns that the store lacks.
 
     Given a `history`, the store starts as those bars without copying or ever changing them.
     """
 
     def __init__(self, spark: SparkSession, path: str, history: DataFrame | None = None):
         table = partial(Table, spark, path, key=["code"], key_is_unique=False)
-        base = None if history is None else _dated(history)
-        self.table = table(f"{MINUTE_BARS}, trade_date date", base=base)
+        base = None if history is None else _as_stored(history)
+        self.table = table(f"{MINUTE_BARS}, {_OWN_COLUMNS}", base=base)
         # Compaction writes two more columns into the same table.
-        self._with_counts = table(f"{COMPACTED_BARS}, trade_date date")
-        self._measured: set[Batch] | None = None
-        self._lowest_seq = self._highest_seq = 0
+        self._with_counts = table(f"{COMPACTED_BARS}, {_OWN_COLUMNS}")
+        self._survey: DataFrame | None = None
+        self._surveyed: list[Batch] = []
 
     def exists(self) -> bool:
         return self.table.base is not None or bool(self.table.batches())
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("trade_date")
+        return self.read_flagged().drop("has_zero")
+
+    def read_flagged(self) -> DataFrame:
+        """The bars with `has_zero`, which is null unless they came from a file."""
+        return _bars(self.table.read())
+
+    def read_around(self, days: Iterable[date]) -> DataFrame:
+        """The bars from the first to the last of each month's `days`, without scanning the rest."""
+        months = [list(own) for _, own in groupby(sorted(days), lambda day: day.replace(day=1))]
+        ranges = (F.col("trade_date").between(own[0], own[-1]) for own in months)
+        return _bars(self.table.read().where(reduce(or_, ranges, F.lit(False)))).drop("has_zero")
+
+    def read_compacted(self) -> DataFrame:
+        """The bars with their counts, which are null for bars stored since the last compaction."""
+        return _bars(self._with_counts.read()).drop("has_zero")
 
-    def read_between(self, first: date, last: date) -> DataFrame:
-        """The bars dated `first` through `last`, without scanning the rest."""
-        return self.table.read().where(F.col("trade_date").between(first, last)).drop("trade_date")
+    def watermarks(self) -> DataFrame:
+        """Per code: the time `last_ts` of its last arrival, its `latest_ts` and `rows_stored`."""
+        return self._current_survey().select("code", "last_ts", "latest_ts", "rows_stored")
 
     def load(self, history: DataFrame) -> None:
         """Make a copy of `history`, with the `seq` it has, the whole content of the store."""
-        self.table.replace(_dated(history))
+        self.table.replace(_in_time_order(history))
 
     def load_compacted(self, compacted: DataFrame) -> None:
-        """Like `load`, keeping each bar's counts of `copies` and `versions`."""
-        self._with_counts.replace(_dated(compacted).sortWithinPartitions("trade_date"))
-
-    def read_compacted(self) -> DataFrame:
-        """The bars with their counts, which are null for bars stored since the last compaction."""
-        return self._with_counts.read().drop("trade_date")
+        """Like `load`, for a choice of the stored bars with their `copies` and `versions`."""
+        flags = self.read_flagged().select("seq", "has_zero").dropna()
+        flagged = _as_stored(compacted.join(flags, "seq", "left"))
+        self._with_counts.replace(flagged.sortWithinPartitions("trade_date"))
 
     def append_minutes(self, bars: DataFrame, label: str | None = None) -> None:
         """Add bars after all stored ones, in order of `ts` and then of their own `seq`."""
         self.table.append(self._as_newest(bars), label)
 
-    def replace_minutes(self, bars: DataFrame) -> None:
-        """Like `append_minutes`, but discard what was stored for the codes in `bars`."""
-        self.table.upsert(self._as_newest(bars))
+    def replace_minutes(self, bars: DataFrame, codes: DataFrame | None = None) -> None:
+        """Like `append_minutes`, but discard what was stored for `codes` and those in `bars`."""
+        rows = self._as_newest(bars)
+        # A row with nothing but a code replaces that code's bars, and is no bar itself.
+        self.table.upsert(rows if codes is None else rows.unionByName(codes, True))
 
     def backfill_minutes(self, bars: DataFrame) -> None:
         """Add bars as if they had arrived before all stored ones, so no resume point moves."""
-        self._measure_seq_range()
-        seq = self._lowest_seq - 1 - F.monotonically_increasing_id()
+        lowest = self._current_survey().agg(F.least(F.min("lowest_seq"), F.lit(0))).first()[0]
+        seq = lowest - 1 - F.monotonically_increasing_id()
         self.table.append(_in_time_order(bars).withColumn("seq", seq))
 
+    def merge_recent(self, count: int, label: str) -> None:
+        """Merge small batches as `Table.merge_recent` does, which changes no watermark."""
+        self._current_survey()
+        self.table.merge_recent(count, _in_time_order, label)
+        self._surveyed = self.table.batches()
+
     def _as_newest(self, bars: DataFrame) -> DataFrame:
-        self._measure_seq_range()
-        seq = self._highest_seq + 1 + F.monotonically_increasing_id()
-        return _in_time_order(bars).withColumn("seq", seq)
-
-    def _measure_seq_range(self) -> None:
-        """Batches never change, so each is measured once however often a stream appends."""
-        batches = set(self.table.batches())
-        if self._measured is None:
-            unmeasured = self.table.read()
+        highest = self._current_survey().agg(F.greatest(F.max("highest_seq"), F.lit(0))).first()[0]
+        return _in_time_order(bars).withColumn("seq", highest + 1 + F.monotonically_increasing_id())
+
+    def _current_survey(self) -> DataFrame:
+        """One row per code. The store is scanned once, and after that only its new batches."""
+        batches = self.table.batches()
+        known, new = batches[: len(self._surveyed)], batches[len(self._surveyed) :]
+        if self._survey is None or known != self._surveyed or (new and new[0].kind == "full"):
+            parts = _one_survey_each(self.read())
+        elif new:
+            parts = self._survey
+            for batch in new:
+                written = self.table.scan([batch])
+                if batch.kind == "upsert":
+                    parts = parts.join(written.select("code").distinct(), "code", "anti")
+                parts = parts.unionByName(_one_survey_each(_bars(written)))
         else:
-            unmeasured = self.table.scan(list(batches - self._measured))
-        self._lowest_seq, self._highest_seq = unmeasured.agg(
-            F.least(F.min("seq"), F.lit(self._lowest_seq)),
-            F.greatest(F.max("seq"), F.lit(self._highest_seq)),
-        ).first()
-        self._measured = batches
+            return self._survey
+        self._survey, self._surveyed = checkpoint(_merge_surveys(parts)), batches
+        return self._survey
+
+
+def _one_survey_each(bars: DataFrame) -> DataFrame:
+    return bars.select(
+        "code",
+        F.when(F.col("ts").isNotNull(), F.col("seq")).alias("last_seq"),
+        *(F.col("ts").alias(name) for name in ("last_ts", "latest_ts")),
+        *(F.col("seq").alias(name) for name in ("lowest_seq", "highest_seq")),
+        F.lit(1).alias("rows_stored"),
+    )
+
+
+def _merge_surveys(surveys: DataFrame) -> DataFrame:
+    return surveys.groupBy("code").agg(
+        F.max_by("last_ts", "last_seq").alias("last_ts"),
+        *(F.max(name).alias(name) for name in ("last_seq", "latest_ts", "highest_seq")),
+        F.min("lowest_seq").alias("lowest_seq"),
+        F.sum("rows_stored").alias("rows_stored"),
+    )
+
+
+def _bars(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("seq").isNotNull()).drop("trade_date")
 
 
-def _dated(bars: DataFrame) -> DataFrame:
-    return bars.withColumn("trade_date", trade_date())
+def _as_stored(bars: DataFrame) -> DataFrame:
+    has_zero = F.col("has_zero") if "has_zero" in bars.columns else F.lit(None).cast("boolean")
+    return bars.withColumns({"trade_date": trade_date(), "has_zero": has_zero})
 
 
 def _in_time_order(bars: DataFrame) -> DataFrame:
@@ -94,6 +149,6 @@ def _in_time_order(bars: DataFrame) -> DataFrame:
     Rows that tie are copies. So a retried task hands out the same ids, and a flood of copies can
     be split over tasks by the partition that they come from.
     """
-    order = ["code", "ts", "seq"]
+    order = ["ts", "code", "seq"]
     ranges = bars.repartitionByRange(*order, F.spark_partition_id())
-    return _dated(ranges.sortWithinPartitions(*order))
+    return _as_stored(ranges.sortWithinPartitions(*order))

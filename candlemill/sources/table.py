@@ -7,12 +7,14 @@ Spark has left its success marker there:
     daily_bars/batch=00000001-full/      replaces all earlier batches
     daily_bars/batch=00000002-append/    adds rows
     daily_bars/batch=00000003-upsert/    replaces the earlier rows that have one of its keys
+    daily_bars/batch=00000009.3-upsert/  stands for the batches from number 3 on
 
 Nothing is ever deleted or rewritten in place. A table takes one writer at a time.
 """
 
+import math
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 from typing import NamedTuple
 
@@ -24,22 +26,43 @@ from candlemill.filesystem import FileSystem
 from candlemill.operators.lookups import lookup_join
 
 _SUCCESS_MARKER = "_SUCCESS"
-_BATCH_NAME = re.compile(r"batch=(\d+)-(full|append|upsert)(?:-(.+))?")
+_BATCH_NAME = re.compile(r"batch=(\d+)(?:\.(\d+))?-(full|append|upsert)(?:-(.+))?")
 
 
 class Batch(NamedTuple):
     path: str
     number: int
+    first: int
     kind: str
     label: str | None
 
 
-class BatchFolder:
-    """The numbered batches below `path`, whatever their file format."""
+class Table:
+    """A table with a declared schema.
 
-    def __init__(self, spark: SparkSession, path: str):
+    `key` names the columns that upserts match on. It identifies a single row unless
+    `key_is_unique` is false, in which case an upsert replaces whole groups of rows. `base` is
+    what the table holds before its first batch; those rows are read where they lie, not copied.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str] = (),
+        key_is_unique: bool = True,
+        file_format: str = "parquet",
+        base: DataFrame | None = None,
+    ):
         self.spark = spark
         self.path = path
+        self.schema = schema
+        self.key = list(key)
+        self.key_is_unique = key_is_unique
+        self.file_format = file_format
+        self.base = base
+        self._complete: set[Batch] = set()
 
     @cached_property
     def _filesystem(self) -> FileSystem:
@@ -47,18 +70,24 @@ class BatchFolder:
 
     def _attempts(self) -> list[Batch]:
         names = map(_BATCH_NAME.fullmatch, self._filesystem.names(self.path))
-        return [Batch(f"{self.path}/{m[0]}", int(m[1]), m[2], m[3]) for m in names if m]
+        return [
+            Batch(
+                f"{self.path}/{m[0]}", int(m[1]), int(m[2] or m[1]), m[3], m[4]
+            ) for m in names if m
+        ]
 
     def _is_complete(self, batch: Batch) -> bool:
-        return self._filesystem.exists(f"{batch.path}/{_SUCCESS_MARKER}")
+        return batch in self._complete or self._filesystem.exists(f"{batch.path}/{_SUCCESS_MARKER}")
 
     def batches(self) -> list[Batch]:
-        """The complete batches from the last full one on, oldest first."""
-        live = []
-        for batch in filter(self._is_complete, reversed(self._attempts())):
-            live.insert(0, batch)
-            if batch.kind == "full":
-                break
+        """The complete batches that no later one stands for, oldest first."""
+        live, unreplaced_below = [], math.inf
+        for batch in reversed(self._attempts()):
+            if batch.number < unreplaced_below and self._is_complete(batch):
+                live.insert(0, batch)
+                unreplaced_below = 0 if batch.kind == "full" else batch.first
+        # Older batches never change, so their markers are not looked for again.
+        self._complete = set(live[:-1])
         return live
 
     def labelled(self, label: str) -> list[Batch]:
@@ -71,44 +100,14 @@ class BatchFolder:
         newest = live[-1].number if live else 0
         return [old.path for old in self._attempts() if old not in live and old.number < newest]
 
-    def _next_path(self, kind: str, label: str | None = None) -> str:
-        number = max((batch.number for batch in self._attempts()), default=0) + 1
-        return f"{self.path}/batch={number:08d}-{kind}" + (f"-{label}" if label else "")
-
-    def _mark_complete(self, path: str) -> None:
-        self._filesystem.touch(f"{path}/{_SUCCESS_MARKER}")
-
-
-class Table(BatchFolder):
-    """A table with a declared schema.
-
-    `key` names the columns that upserts match on. It identifies a single row unless
-    `key_is_unique` is false, in which case an upsert replaces whole groups of rows. `base` is
-    what the table holds before its first batch; those rows are read where they lie, not copied.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        key: Sequence[str] = (),
-        key_is_unique: bool = True,
-        file_format: str = "parquet",
-        base: DataFrame | None = None,
-    ):
-        super().__init__(spark, path)
-        self.schema = schema
-        self.key = list(key)
-        self.key_is_unique = key_is_unique
-        self.file_format = file_format
-        self.base = base
-
     def read(self) -> DataFrame:
         """The rows as they are now; later writes do not change the returned DataFrame."""
         batches = self.batches()
-        rows = self.scan(batches)
         has_base = self.base is not None and all(batch.kind != "full" for batch in batches)
+        return self._applied(batches, has_base)
+
+    def _applied(self, batches: Sequence[Batch], has_base: bool = False) -> DataFrame:
+        rows = self.scan(batches)
         if has_base:
             rows = rows.union(align_columns(self.base, self.schema).withColumn("batch", F.lit("")))
         upserts = [batch for batch in batches[0 if has_base else 1 :] if batch.kind == "upsert"]
@@ -146,10 +145,33 @@ class Table(BatchFolder):
         """Rewrite the table as a single batch, which is cheaper to read than many."""
         self.replace(self.read())
 
-    def _write(self, rows: DataFrame, kind: str, label: str | None = None) -> None:
+    def merge_recent(
+        self,
+        count: int,
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+        label: str | None = None,
+    ) -> None:
+        """Rewrite the newest `count` batches as one, through `merge`, if that is worth its cost.
+
+        It is when the oldest of them stands for no more writes than the others together. So a row
+        is rewritten a logarithmic number of times, and old, large batches are left alone. Only
+        batches of one kind are merged and, given a `label`, only batches that have it.
+        """
+        recent = self.batches()[-count:]
+        writes = [batch.number - batch.first + 1 for batch in recent]
+        are_alike = all(b.kind == recent[-1].kind and label in (None, b.label) for b in recent)
+        if len(recent) == count and are_alike and writes[0] <= sum(writes[1:]):
+            rows = self._applied(recent)
+            self._write(merge(rows) if merge else rows, recent[0].kind, label, recent[0].first)
+
+    def _write(
+        self, rows: DataFrame, kind: str, label: str | None = None, first: int | None = None
+    ) -> None:
+        number = max((batch.number for batch in self._attempts()), default=0) + 1
+        span = f"{number:08d}.{first}" if first else f"{number:08d}"
         writer = align_columns(rows, self.schema).write.format(self.file_format)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.save(self._next_path(kind, label))
+        writer.save(f"{self.path}/batch={'-'.join(filter(None, (span, kind, label)))}")
 
 
 def align_columns(rows: DataFrame, schema: str) -> DataFrame:

@@ -7,7 +7,6 @@ from candlemill.schemas import DAY_KEY
 from candlemill.scratch import scratch_path
 from candlemill.sources.minute_store import MinuteStore
 from candlemill.sources.table import Table
-from candlemill.sources.text_files import FileExport
 
 
 class Warehouse:
@@ -19,13 +18,13 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, history: DataFrame | None = None):
         self.spark = spark
         self.root = root
-        self._tables: dict[str, Table] = {}
+        self.tables: dict[str, Table] = {}
 
-        # Bars and names.
+        # Bars, names, and the category map that the last download went by.
         self.minutes = MinuteStore(spark, f"{root}/minute_bars", history)
         self.daily = self._table("daily_bars", schemas.DAILY_BARS, key=DAY_KEY)
-        self.daily_files = FileExport(spark, f"{root}/daily_files")
         self.names = self._table("symbol_names", schemas.SYMBOL_NAMES, file_format="json")
+        self.categories = self._table("categories", schemas.CATEGORIES)
         self.clean_bars = self._table("clean_bars", schemas.MINUTE_BARS)
         self.merged_bars = self._table(
             "merged_bars", schemas.MERGED_BARS, key=DAY_KEY, key_is_unique=False
@@ -46,6 +45,9 @@ class Warehouse:
         self.empty_fetches = self._table("empty_fetches", schemas.EMPTY_FETCHES)
         self.run_summary = self._table("run_summary", schemas.RUN_SUMMARY)
         self.run_failures = self._table("run_failures", schemas.RUN_FAILURES)
+        self.traffic = self._table("traffic", schemas.TRAFFIC)
+        self.file_downloads = self._table("file_downloads", schemas.FILE_DOWNLOADS)
+        self.daily_file_checks = self._table("daily_file_checks", schemas.DAILY_FILE_CHECKS)
 
     @classmethod
     def temporary(cls, spark: SparkSession, history: DataFrame | None = None) -> "Warehouse":
@@ -53,14 +55,12 @@ class Warehouse:
         return cls(spark, scratch_path(spark, "warehouse"), history)
 
     def contents(self) -> dict[str, DataFrame]:
-        """The rows of everything that has been written, by name; files count as their lines."""
-        written = {name: table.read() for name, table in self._tables.items() if table.batches()}
+        """The rows of everything that has been written, by name."""
+        written = {name: table.read() for name, table in self.tables.items() if table.batches()}
         if self.minutes.exists():
-            written["minute_bars"] = self.minutes.read()
-        if self.daily_files.batches():
-            written["daily_files"] = self.daily_files.read()
+            written["minute_bars"] = self.minutes.read_flagged()
         return written
 
     def _table(self, name: str, schema: str, **options) -> Table:
-        self._tables[name] = Table(self.spark, f"{self.root}/{name}", schema, **options)
-        return self._tables[name]
+        self.tables[name] = Table(self.spark, f"{self.root}/{name}", schema, **options)
+        return self.tables[name]

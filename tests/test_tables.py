@@ -40,6 +40,23 @@ def test_appends_upserts_and_replacements_apply_in_order(spark, table):
     assert tuples(table.read()) == expected and len(table.batches()) == 1
 
 
+@pytest.mark.parametrize("kind", ["append", "upsert"])
+def test_merging_recent_batches_keeps_the_rows_and_spares_old_batches(spark, table, kind):
+    table.replace(frame(spark, [("old", 0)], SCHEMA))
+    written = [(str(size % 3), size) for size in range(5)]
+    for row in written:
+        getattr(table, kind)(frame(spark, [row], SCHEMA))
+        table.merge_recent(3)
+
+    assert [(batch.first, batch.number) for batch in table.batches()] == [
+        (1, 1), (2, 5), (6, 6), (7, 7)
+    ]
+    assert tuples(table.read()) == [
+        *sorted(written if kind == "append" else written[2:]), ("old", 0)
+    ]
+    assert len(table.unused_paths()) == 3
+
+
 def test_failed_writes_change_nothing_and_block_nothing(spark, table):
     table.replace(frame(spark, [("1", 0)], SCHEMA))
     rows = frame(spark, [(str(size), size) for size in range(1, 40)], SCHEMA)
@@ -77,7 +94,7 @@ def test_new_bars_follow_stored_ones_in_time_order(spark, warehouse):
     stored = tuples(store.read(), "seq", "close")
     assert [close for _, close in stored] == [1.0, 2.0, 3.0, 3.0, 4.0, 5.0]
     assert len({seq for seq, _ in stored}) == 6
-    assert store.read_between(date(2024, 1, 3), date(2024, 1, 4)).count() == 4
+    assert store.read_around([date(2024, 1, 3), date(2024, 1, 4)]).count() == 4
 
 
 def test_replacing_and_backfilling_touch_only_what_they_should(spark, warehouse):
