@@ -1,17 +1,20 @@
 """Deciding what a download run asks for, and taking it from the landed feed."""
 
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, time
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.times import at_minute, trade_date, wall_clock
 from candlemill.market import BYTES_PER_BAR, DAILY_TRAFFIC_BYTES, HISTORY_START, RESUME_HOUR
-from candlemill.operators.lookups import lookup_join
+from candlemill.operators.lookups import lookup_join, measure_lookup
 from candlemill.operators.ordering import with_total_before
 from candlemill.operators.rollup import latest
 
+# This many of the codes that start earliest are named in the filter on the feed.
+_EARLY_CODES = 200
+
 
 def watermarks(bars: DataFrame) -> DataFrame:
     """Per code, what is stored: `last_ts`, `latest_ts` and `rows_stored`.
@@ -79,10 +82,24 @@ def due_symbols(plan: DataFrame) -> DataFrame:
 
 def select_increment(feed: DataFrame, plan: DataFrame) -> DataFrame:
     """The feed's rows on each code's planned dates and after its `last_ts`, uncleaned."""
-    ranges = plan.select("code", "last_ts", "start_date", "end_date")
+    ranges = measure_lookup(plan.select("code", "last_ts", "start_date", "end_date"))
     is_new = F.col("last_ts").isNull() | (F.col("ts") > F.col("last_ts"))
     in_range = trade_date().between(F.col("start_date"), F.col("end_date"))
-    return lookup_join(feed, ranges, ["code"]).where(is_new & in_range).select(*feed.columns)
+    placed = lookup_join(feed.where(_source_filter(ranges.rows)), ranges, ["code"])
+    return placed.where(is_new & in_range).select(*feed.columns)
+
+
+def _source_filter(plan: DataFrame) -> Column:
+    """A filter of literals, which unlike a join can be pushed down to the feed's source.
+
+    One new symbol would open the whole history, so the codes that start early are listed apart.
+    """
+    early = plan.select("code", "start_date").orderBy("start_date").head(_EARLY_CODES + 1)
+    if not early:
+        return F.lit(False)
+    since = early[-1]["start_date"]
+    is_recent = F.col("ts") >= wall_clock(datetime.combine(since, time.min))
+    return is_recent | F.col("code").isin([code for code, start in early if start < since])
 
 
 def symbols_without_data(plan: DataFrame, increment: DataFrame) -> DataFrame:
@@ -99,6 +116,9 @@ class Quota:
     row_bytes: int = BYTES_PER_BAR
 
 
+DAILY_QUOTA = Quota()
+
+
 def cap_by_volume(increment: DataFrame, *quotas: Quota) -> DataFrame:
     """Per quota and code, whether the code is `admitted` when codes are taken in order.
 

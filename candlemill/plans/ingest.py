@@ -1,9 +1,12 @@
 """Downloading: bringing the minute store up to date from the broker's feed.
 
-The jobs hand their `planning` options, `history_start` and `same_day`, on to `plan_fetch`.
+The jobs hand their `planning` options, `history_start` and `same_day`, on to `plan_fetch`. Those
+that take a warehouse keep to the broker's daily traffic limit, unless their `quota` is None.
 """
 
 import logging
+from collections.abc import Callable, Mapping
+from dataclasses import replace
 from datetime import datetime
 from functools import reduce
 from itertools import count
@@ -11,9 +14,10 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.prices import or_zero
-from candlemill.functions.times import wall_clock
+from candlemill.functions.prices import or_zero, total
+from candlemill.functions.times import trade_date, wall_clock
 from candlemill.operators.fetching import (
+    DAILY_QUOTA,
     Quota,
     cap_by_volume,
     due_symbols,
@@ -22,10 +26,11 @@ from candlemill.operators.fetching import (
     select_increment,
     watermarks,
 )
+from candlemill.operators.lookups import lookup_join
 from candlemill.operators.replies import reply_bars, with_reply_status
 from candlemill.operators.universe import full_catalog, symbol_names, universe_codes
 from candlemill.plans.daily import build_daily
-from candlemill.scratch import checkpoint
+from candlemill.scratch import checkpoint, materialize
 from candlemill.session import run_together
 from candlemill.sources.inputs import Inputs
 from candlemill.sources.minute_store import MinuteStore
@@ -54,10 +59,20 @@ def decide_download(
 
     `status` is `current` (not due), `no_data` (the feed has nothing new), `deferred` (over the
     quota), `replaced` (loaded from the start of history) or `appended`. `rows_added` counts the
-    rows to be written, and `discards_rows` tells whether stored rows go in exchange.
+    rows to be written.
     """
     plan = checkpoint(plan_fetch(codes, watermarks(bars), as_of, **planning))
-    pending = select_increment(feed, due_symbols(plan))
+    return _outcomes(plan, select_increment(feed, due_symbols(plan)), quota)
+
+
+def fetch(feed: DataFrame, plan: DataFrame, quota: Quota | None) -> tuple[DataFrame, DataFrame]:
+    """Read the feed once: the plan with its outcomes, and the bars that its codes lack."""
+    plan = checkpoint(plan)
+    pending = materialize(select_increment(feed, due_symbols(plan)))
+    return checkpoint(_outcomes(plan, pending, quota)), pending
+
+
+def _outcomes(plan: DataFrame, pending: DataFrame, quota: Quota | None) -> DataFrame:
     if quota:
         sizes = cap_by_volume(pending, quota)
     else:
@@ -71,14 +86,9 @@ def decide_download(
         .when(F.col("write_mode") == "overwrite", "replaced")
         .otherwise("appended")
     )
+    rows_added = or_zero(F.when(F.col("admitted"), F.col("symbol_rows"))).alias("rows_added")
     return plan.join(sizes, "code", "left").select(
-        "code",
-        status.alias("status"),
-        "last_ts",
-        "start_date",
-        "end_date",
-        or_zero(F.when(F.col("admitted"), F.col("symbol_rows"))).alias("rows_added"),
-        ((status == "replaced") & F.col("rows_stored").isNotNull()).alias("discards_rows"),
+        *plan.columns, status.alias("status"), rows_added
     )
 
 
@@ -95,31 +105,52 @@ def download(
     The store is the only state. Each code is written whole or not at all, so after any failure
     the next run finds exactly what is still missing.
     """
-    outcomes = checkpoint(decide_download(feed, codes, store.read(), as_of, quota, **planning))
+    outcomes, pending = fetch(feed, plan_fetch(codes, store.watermarks(), as_of, **planning), quota)
+    discards = (F.col("status") == "replaced") & F.col("rows_stored").isNotNull()
     loads = outcomes.where(F.col("status").isin(*_LOADED))
-    additions, replacements = loads.where(~F.col("discards_rows")), loads.where("discards_rows")
-    if not additions.isEmpty():
-        store.append_minutes(select_increment(feed, additions))
-    if not replacements.isEmpty():
-        store.replace_minutes(select_increment(feed, replacements))
+    for write, own in ((store.append_minutes, ~discards), (store.replace_minutes, discards)):
+        if not loads.where(own).isEmpty():
+            write(lookup_join(pending, loads.where(own).select("code"), ["code"], "semi"))
     return outcomes
 
 
+def quota_left(quota: Quota | None, warehouse: Warehouse, as_of: datetime) -> Quota | None:
+    """The `quota`, with the traffic of that day's earlier runs counted as used."""
+    if quota is None:
+        return None
+    today = warehouse.traffic.read().where(trade_date("as_of") == F.lit(as_of.date()))
+    return replace(quota, used_bytes=quota.used_bytes + today.agg(total("bytes")).first()[0])
+
+
+def record_traffic(
+    outcomes: DataFrame, quota: Quota | None, warehouse: Warehouse, as_of: datetime
+) -> None:
+    fetched_bytes = (total("rows_added") * (quota or DAILY_QUOTA).row_bytes).alias("bytes")
+    warehouse.traffic.append(outcomes.agg(wall_clock(as_of).alias("as_of"), fetched_bytes))
+
+
 def ingest_increment(
-    inputs: Inputs, warehouse: Warehouse, as_of: datetime, quota: Quota | None = None, **planning
+    inputs: Inputs,
+    warehouse: Warehouse,
+    as_of: datetime,
+    quota: Quota | None = DAILY_QUOTA,
+    **planning,
 ) -> DataFrame:
     """Refresh the symbol names, download what the universe lacks and log the run.
 
     Returns the outcome per symbol, as `decide_download` describes it.
     """
     codes = universe_codes(inputs.contracts, inputs.categories)
-    outcomes, _ = run_together(
+    quota = quota_left(quota, warehouse, as_of)
+    outcomes, *_ = run_together(
         warehouse.spark,
         lambda: download(inputs.feed, codes, warehouse.minutes, as_of, quota, **planning),
         lambda: write_symbol_names(inputs.contracts, warehouse.names),
+        lambda: warehouse.categories.replace(inputs.categories),
     )
     run_together(
         warehouse.spark,
+        lambda: record_traffic(outcomes, quota, warehouse, as_of),
         lambda: warehouse.run_summary.append(run_summary(outcomes, as_of)),
         lambda: warehouse.empty_fetches.replace(outcomes.where(F.col("status") == "no_data")),
     )
@@ -128,7 +159,7 @@ def ingest_increment(
 
 def with_stored_totals(symbols: DataFrame, store: MinuteStore) -> DataFrame:
     """Add `rows_stored` and `latest_ts`, as read back from the store."""
-    stored = watermarks(store.read()).select("code", "rows_stored", "latest_ts")
+    stored = store.watermarks().select("code", "rows_stored", "latest_ts")
     return symbols.join(stored, "code", "left").withColumn("rows_stored", or_zero("rows_stored"))
 
 
@@ -146,17 +177,28 @@ def catch_up(
 
 
 def daily_update(
-    inputs: Inputs, warehouse: Warehouse, as_of: datetime, quota: Quota | None = None, **planning
+    inputs: Inputs,
+    warehouse: Warehouse,
+    as_of: datetime,
+    quota: Quota | None = DAILY_QUOTA,
+    **planning,
 ) -> list[str]:
     """The scheduled run: ingest, then rebuild the daily table from the store.
 
     The rebuild follows even a failed ingest, since part of the download may have been stored.
-    Failures are logged and added to `run_failures`. Returns the names of the stages that failed.
+    Returns the names of the stages that failed.
     """
     stages = {
         "ingest": lambda: ingest_increment(inputs, warehouse, as_of, quota, **planning),
-        "convert": lambda: build_daily(warehouse.minutes.read(), warehouse),
+        "convert": lambda: build_daily(warehouse.minutes.read_flagged(), warehouse),
     }
+    return run_stages(stages, warehouse, as_of)
+
+
+def run_stages(
+    stages: Mapping[str, Callable[[], object]], warehouse: Warehouse, as_of: datetime
+) -> list[str]:
+    """Run all stages in turn. Failures are logged, added to `run_failures` and returned by name."""
     errors = {}
     for stage, run in stages.items():
         try:

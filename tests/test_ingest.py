@@ -107,6 +107,25 @@ def test_runs_under_a_quota_end_where_one_unlimited_run_does(spark, inputs, ware
     assert rows_stored(warehouse) == ROWS_AFTERWARDS
 
 
+def test_runs_on_one_day_share_its_quota(inputs, warehouse):
+    def loaded(as_of):
+        outcomes = ingest.ingest_increment(inputs, warehouse, as_of, Quota(3, row_bytes=1))
+        return [code for (code,) in tuples(outcomes.where("rows_added > 0"), "code")]
+
+    assert loaded(AS_OF) == ["1", "3"]
+    assert loaded(at("2024-01-10 18:00")) == []
+    assert loaded(at("2024-01-11 07:00")) == ["4"]
+
+
+def test_a_download_and_its_report_scan_the_store_once(inputs, warehouse, monkeypatch):
+    table, scans = warehouse.minutes.table, []
+    read = table.read
+    monkeypatch.setattr(table, "read", lambda: scans.append(1) or read())
+    outcomes = ingest.ingest_increment(inputs, warehouse, AS_OF)
+    report = ingest.with_stored_totals(outcomes.select("code"), warehouse.minutes)
+    assert tuples(report, "code", "rows_stored") == ROWS_AFTERWARDS[:-1] and len(scans) == 1
+
+
 def test_the_daily_run_converts_after_a_failed_ingest_and_recovers(inputs, warehouse, monkeypatch):
     with monkeypatch.context() as broken:
         broken.setattr(warehouse.minutes, "replace_minutes", fail)
