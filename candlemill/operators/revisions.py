@@ -4,7 +4,7 @@ Every function reduces to one row per code and time with a map-side aggregation
 so a minute that was stored a million times costs the shuffle one row per input split.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,18 +60,11 @@ def on_days(bars: DataFrame, days: DataFrame) -> DataFrame:
     return lookup_join(dated, days, DAY_KEY, "semi").select(*bars.columns)
 
 
-def _stored_times(offered: DataFrame, stored: DataFrame) -> DataFrame:
+def stored_times(offered: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct codes and times that are `stored` on the days of the `offered` bars."""
     return on_days(stored.select(*BAR_KEY), symbol_days(offered)).distinct()
 
 
-def unseen_bars(
-    offered: DataFrame, stored: DataFrame, pick: Callable[[DataFrame], DataFrame] = last_arrivals
-) -> DataFrame:
-    """For each `offered` code and time that is not `stored`, the arrival that `pick` chooses."""
-    return pick(offered).join(_stored_times(offered, stored), BAR_KEY, "anti")
-
-
 def missed_bars(feed: DataFrame, stored: DataFrame) -> DataFrame:
     """Feed bars that are not stored although their day is behind the code's resume point.
 
@@ -81,7 +74,7 @@ def missed_bars(feed: DataFrame, stored: DataFrame) -> DataFrame:
     resume_points = watermarks(stored).select("code", "last_ts")
     placed = lookup_join(feed, resume_points, ["code"])
     offered = placed.where(trade_date() <= trade_date("last_ts"))
-    held = _stored_times(offered, stored)
+    held = stored_times(offered, stored)
     unseen = last_arrivals(offered, [*BAR_VALUES, "last_ts"]).join(held, BAR_KEY, "anti")
     stored_days = symbol_days(held).withColumn("day_is_stored", F.lit(True))
     cause = (

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.prices import exceeds, relative_change
+from candlemill.functions.times import trade_date
 from candlemill.functions.validity import has_zero, is_rejected
-from candlemill.functions.windows import rows_before
+from candlemill.functions.windows import DAILY, INTRADAY, rows_before
 from candlemill.operators.cleaning import nan_to_null, timed_bars, valid_bars
 from candlemill.operators.lookups import lookup_join
 from candlemill.operators.revisions import first_arrivals
-from candlemill.schemas import MINUTE_BARS
+from candlemill.schemas import DAY_KEY, MINUTE_BARS
 from candlemill.scratch import checkpoint
 from candlemill.sources.table import Table
 from candlemill.streaming.feed import FeedJob, append_once, keep_current
@@ -22,6 +23,7 @@ class QualityAlerts(RunningSummary):
     """Counts of zero and inconsistent bars per clock hour, and a quarantine of the rejects.
 
     An hour raises an `alert` if it has `min_messages` and more than one in `one_bad_in` is bad.
+    Every micro-batch brings the hours that it touches up to date in the table `hours`.
     """
 
     min_messages = 10
@@ -35,6 +37,10 @@ class QualityAlerts(RunningSummary):
     def quarantine(self) -> Table:
         return self._table("quarantine", MINUTE_BARS)
 
+    @cached_property
+    def hours(self) -> Table:
+        return self._table("hours", f"{self.summary_schema}, alert boolean", ["hour_start"])
+
     def counted(self, feed: DataFrame) -> DataFrame:
         return nan_to_null(timed_bars(feed))
 
@@ -57,11 +63,18 @@ class QualityAlerts(RunningSummary):
     def add(self, messages: DataFrame, batch_id: int) -> None:
         super().add(messages, batch_id)
         append_once(self.quarantine, messages.where(is_rejected()), batch_id)
+        touched = self.summaries.scan(self.summaries.labelled(str(batch_id)))
+        since = touched.agg(F.min("hour_start").cast("string")).first()[0]
+        recent = self.summaries.read().where(
+            F.col("hour_start") >= F.lit(since).cast("timestamp_ntz")
+        )
+        count, bad = F.col("messages"), F.col("zero_rows") + F.col("rejected_rows")
+        alert = (count >= self.min_messages) & (self.one_bad_in * bad > count)
+        totals = self.merge(recent.join(touched, "hour_start", "semi"))
+        keep_current(self.hours, totals.withColumn("alert", alert))
 
     def read(self) -> DataFrame:
-        messages, bad = F.col("messages"), F.col("zero_rows") + F.col("rejected_rows")
-        alert = (messages >= self.min_messages) & (self.one_bad_in * bad > messages)
-        return self.merged().withColumn("alert", alert)
+        return self.hours.read()
 
 
 class PriceAlerts(FeedJob):
@@ -99,24 +112,35 @@ class PriceAlerts(FeedJob):
     def _accepted(self, batch: DataFrame) -> DataFrame:
         """The bars that arrived before every bar with a later time, each with its predecessor.
 
-        The windows hold one row per symbol and distinct time of a single micro-batch.
+        A window holds the times of one symbol's day, or one row for each of its days, so a long
+        backlog of one symbol is spread over many tasks.
         """
         held = self.newest.read().toDF("code", "held_ts", "held_close")
-        candidates = lookup_join(first_arrivals(batch), held, ["code"], "left").where(
-            F.col("held_ts").isNull() | (F.col("ts") > F.col("held_ts"))
+        candidates = checkpoint(
+            lookup_join(first_arrivals(batch), held, ["code"], "left")
+            .where(F.col("held_ts").isNull() | (F.col("ts") > F.col("held_ts")))
+            .select("seq", "code", "ts", "close", "held_ts", "held_close", trade_date())
         )
-        backwards = Window.partitionBy("code").orderBy(F.desc("ts"))
+        later_days = rows_before(Window.partitionBy("code").orderBy(F.desc("trade_date")))
+        later_times = rows_before(Window.partitionBy(*DAY_KEY).orderBy(F.desc("ts")))
+        days = candidates.groupBy(*DAY_KEY).agg(F.min("seq").alias("first_seq"))
+        days = days.select(*DAY_KEY, F.min("first_seq").over(later_days).alias("later_seq"))
         overtaken_at = F.col("overtaken_at")
-        return (
-            candidates.withColumn("overtaken_at", F.min("seq").over(rows_before(backwards)))
+        accepted = (
+            candidates.join(days, DAY_KEY)
+            .withColumn("overtaken_at", F.least(F.min("seq").over(later_times), "later_seq"))
             .where(overtaken_at.isNull() | (F.col("seq") < overtaken_at))
+            .withColumn("tick", F.struct("ts", "close"))
+        )
+        ends = accepted.groupBy(*DAY_KEY).agg(F.max("tick").alias("last_tick"))
+        openings = ends.select(*DAY_KEY, DAILY.previous("last_tick").alias("overnight"))
+        return (
+            accepted.join(openings, DAY_KEY)
+            .withColumn("previous", F.coalesce(INTRADAY.previous("tick"), "overnight"))
             .select(
-                "seq",
-                "code",
-                "ts",
-                "close",
-                F.coalesce(F.lead("ts").over(backwards), "held_ts").alias("prev_ts"),
-                F.coalesce(F.lead("close").over(backwards), "held_close").alias("prev_close"),
+                *("seq", "code", "ts", "close"),
+                F.coalesce("previous.ts", "held_ts").alias("prev_ts"),
+                F.coalesce("previous.close", "held_close").alias("prev_close"),
                 overtaken_at.isNull().alias("is_newest"),
             )
             .withColumn("price_move", relative_change(F.col("close"), F.col("prev_close")))

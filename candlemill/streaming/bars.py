@@ -51,6 +51,11 @@ class DailyBars(RunningSummary):
     def daily(self) -> Table:
         return self._table("daily_bars", DAILY_BARS, DAY_KEY)
 
+    @cached_property
+    def open_day(self) -> Table:
+        """One row: the latest date of any bar, up to which all days have been published."""
+        return self._table("open_day", "trade_date date")
+
     def summarise(self, messages: DataFrame) -> DataFrame:
         return self.merge(_with_ticks(messages).withColumn("trade_date", trade_date()))
 
@@ -65,19 +70,26 @@ class DailyBars(RunningSummary):
 
     def add(self, messages: DataFrame, batch_id: int) -> None:
         super().add(messages, batch_id)
-        self._publish(changed=self.summaries.scan(self.summaries.labelled(str(batch_id))))
-
-    def _publish(self, changed: DataFrame) -> None:
-        """Upsert each code's finished days from its first changed or unpublished one on.
-
-        During a session most batches touch only the unfinished day, and so end early.
+        changed = self.summaries.scan(self.summaries.labelled(str(batch_id))).select(*DAY_KEY)
+        day, summaries = F.col("trade_date"), self.summaries.read()
+        (was_open,) = self.open_day.read().first() or [None]
+        touched = changed if was_open else summaries.select(*DAY_KEY)
+        is_open = touched.agg(F.greatest(F.max(day), F.lit(was_open))).first()[0]
+        if was_open and is_open > was_open:
+            touched = touched.union(summaries.where(day == was_open).select(*DAY_KEY))
+        self._publish(summaries, touched, is_finished=day < F.lit(is_open))
+        if is_open != was_open:
+            self.open_day.replace(
+                self.spark.range(1, numPartitions=1).withColumn("trade_date", F.lit(is_open))
+            )
+
+    def _publish(self, summaries: DataFrame, touched: DataFrame, is_finished: Column) -> None:
+        """Upsert each code's finished days from its first `touched` one on.
+
+        During a session most batches touch only the unfinished day, and so read no history.
         """
         day = F.col("trade_date")
-        summaries = self.summaries.read()
-        is_finished = day < F.lit(summaries.agg(F.max(day)).first()[0])
-        published = self.daily.scan(self.daily.batches()).agg(F.max(day)).first()[0]
-        waiting = summaries.where(day > published) if published else summaries
-        stale = changed.select(*DAY_KEY).union(waiting.select(*DAY_KEY)).where(is_finished)
+        stale = touched.where(is_finished)
         stale_since = checkpoint(stale.groupBy("code").agg(F.min(day).alias("since")))
         if stale_since.isEmpty():
             return

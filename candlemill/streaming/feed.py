@@ -16,19 +16,20 @@ from candlemill.filesystem import FileSystem
 from candlemill.schemas import MINUTE_BARS
 from candlemill.sources.table import Table
 
-# A table that a stream writes to is rewritten as one batch when it has this many.
-MAX_BATCHES = 32
+# A stream merges this many of the newest batches of a table at a time.
+MERGED_BATCHES = 32
+DEFAULT_BATCH_BYTES = 1 << 30
 
 
-def read_feed(spark: SparkSession, landing: str, max_batch_bytes: int | None = None) -> DataFrame:
+def read_feed(
+    spark: SparkSession, landing: str, max_batch_bytes: int = DEFAULT_BATCH_BYTES
+) -> DataFrame:
     """The messages in the Parquet files that appear below `landing`, as a stream.
 
     Files are taken oldest first, so they should land whole and in the order of their messages.
     """
     reader = spark.readStream.schema(MINUTE_BARS).option("recursiveFileLookup", True)
-    if max_batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.parquet(landing)
+    return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(landing)
 
 
 class FeedJob(ABC):
@@ -74,21 +75,19 @@ def append_once(
 ) -> None:
     """Append a micro-batch's rows, unless an earlier attempt at that batch already has.
 
-    A table of many batches is consolidated, through `merge` if given. That comes first, so that
+    Small recent batches are merged, through `merge` if given. That comes first, so that
     the one batch that Spark may still replay stays recognisable.
     """
     if table.labelled(str(batch_id)):
         return
-    if len(table.batches()) >= MAX_BATCHES:
-        table.replace(merge(table.read()) if merge else table.read())
+    table.merge_recent(MERGED_BATCHES, merge)
     table.append(rows, str(batch_id))
 
 
 def keep_current(table: Table, rows: DataFrame) -> None:
-    """Upsert a micro-batch's rows, consolidating now and then so that reading stays cheap."""
+    """Upsert a micro-batch's rows, merging small recent batches so that reading stays cheap."""
     table.upsert(rows)
-    if len(table.batches()) > MAX_BATCHES:
-        table.consolidate()
+    table.merge_recent(MERGED_BATCHES)
 
 
 def replay(job: FeedJob, feed: DataFrame, landing: str, deliveries: int = 3) -> DataFrame:

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.times import trade_date
 from candlemill.market import HISTORY_START
-from candlemill.operators.lookups import lookup_join
-from candlemill.operators.revisions import first_arrivals, unseen_bars
+from candlemill.operators.lookups import lookup_join, measure_lookup
+from candlemill.operators.revisions import first_arrivals, stored_times
 from candlemill.schemas import BAR_KEY, BAR_VALUES
 from candlemill.scratch import checkpoint
 from candlemill.sources.minute_store import MinuteStore
-from candlemill.streaming.feed import FeedJob
+from candlemill.streaming.feed import MERGED_BATCHES, FeedJob
 
 _LABEL = "stream"
 
@@ -21,7 +21,8 @@ class StreamIngest(FeedJob):
     """Appends each bar of the wanted `codes` whose code and time the store does not hold yet.
 
     The first arrival wins, however late it is. The store itself tells what has been seen, so the
-    job keeps no state and a replayed batch adds nothing.
+    job keeps no state and a replayed batch adds nothing. Only a bar that is not newer than all of
+    its symbol's can be there already, so the store is read just around the days of such bars.
 
     Use this instead of the batch download, not beside it: a late bar moves its symbol's resume
     point back, and that download would then fetch stored days again.
@@ -37,18 +38,20 @@ class StreamIngest(FeedJob):
     ):
         super().__init__(spark, folder)
         self.store = store
-        self.codes = checkpoint(codes)
+        self.codes = measure_lookup(codes)
         self.history_start = history_start
 
     def select(self, feed: DataFrame) -> DataFrame:
         return feed.where(trade_date() >= F.lit(self.history_start))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        offered = lookup_join(batch, self.codes, ["code"], "semi")
-        first, last = offered.agg(F.min(trade_date()), F.max(trade_date())).first()
-        if first is not None:
-            unseen = unseen_bars(offered, self.store.read_between(first, last), first_arrivals)
-            self.store.append_minutes(unseen, _LABEL)
+        offered = checkpoint(first_arrivals(lookup_join(batch, self.codes, ["code"], "semi")))
+        placed = lookup_join(offered, self.store.watermarks(), ["code"])
+        behind = placed.where(F.col("ts") <= F.col("latest_ts"))
+        days = [day for (day,) in behind.select(trade_date()).distinct().collect()]
+        unseen = offered.join(stored_times(behind, self.store.read_around(days)), BAR_KEY, "anti")
+        self.store.append_minutes(unseen, _LABEL)
+        self.store.merge_recent(MERGED_BATCHES, _LABEL)
 
     def read(self) -> DataFrame:
         """The bars that streaming has added to the store since its last compaction."""

@@ -54,19 +54,20 @@ class RunningSummary(FeedJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        # The batch is read once, and to its end, or else Spark would not save its own state.
+        messages = checkpoint(batch.distinct())
         if self.max_lateness:
-            # Spark saves its state only if the batch is read to its end, even on a replay.
-            self.add(checkpoint(batch), batch_id)
+            self.add(messages, batch_id)
             return
-        self.add(self._unseen(batch), batch_id)
+        self.add(self._unseen(messages), batch_id)
         # Messages count as seen only now, so a replay after any earlier failure finds them again.
-        append_once(self.seen, batch.select("seq").distinct(), batch_id)
+        append_once(self.seen, messages.select("seq"), batch_id)
 
     def _unseen(self, batch: DataFrame) -> DataFrame:
         """Message numbers rise, so the batch's own range skips nearly all of the table."""
         lowest, highest = batch.agg(F.min("seq"), F.max("seq")).first()
         nearby = self.seen.read().where(F.col("seq").between(F.lit(lowest), F.lit(highest)))
-        return batch.distinct().join(nearby, "seq", "anti")
+        return batch.join(nearby, "seq", "anti")
 
     def add(self, messages: DataFrame, batch_id: int) -> None:
         """Take in a micro-batch's new messages."""

@@ -1,11 +1,14 @@
 """The streaming jobs across restarts, replays, redeliveries and late bars."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from candlemill.streaming import feed
+from candlemill.functions.times import wall_clock
+from candlemill.sources.minute_store import MinuteStore
+from candlemill.streaming import feed, ingest
 from candlemill.streaming.alerts import PriceAlerts, QualityAlerts
 from candlemill.streaming.bars import DailyBars, IndexComparison, SlidingBars
 from candlemill.streaming.ingest import StreamIngest
@@ -60,6 +63,56 @@ def test_ingest_stores_the_first_arrival_of_each_unseen_bar(spark, warehouse, fo
     assert tuples(store.read(), "close") == [(0.0,), (1.0,), (2.0,)]
 
 
+def rows_scanned(rows):
+    """How many rows the Parquet reader decodes to compute `rows`."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+def test_ten_times_the_history_adds_nothing_to_the_rows_that_a_batch_reads(
+    spark, tmp_path, monkeypatch
+):
+    newest, codes = at("2024-01-05 13:30"), frame(spark, [("0050",)], "code string")
+    late = bars_frame(spark, [bar(newest - timedelta(seconds=seconds)) for seconds in (30, 60)])
+
+    def rows_read_by_a_batch(minutes):
+        store, reads = MinuteStore(spark, f"{tmp_path}/{minutes}"), []
+        time = F.timestamp_add("MINUTE", -F.col("id"), wall_clock(newest))
+        store.load(
+            spark.range(minutes).join(late.limit(1)).withColumns({"seq": -F.col("id"), "ts": time})
+        )
+        job = StreamIngest(spark, f"{tmp_path}/job", store, codes)
+        job.process(bars_frame(spark, [bar("2024-01-08 09:01")]), 0)
+        read_around = store.read_around
+        monkeypatch.setattr(store, "read", None)
+        monkeypatch.setattr(
+            store, "read_around", lambda days: reads.append(days) or read_around(days)
+        )
+        job.process(late, 1)
+        assert job.read().count() == 2
+        return sum(rows_scanned(read_around(days)) for days in reads)
+
+    # Parquet is skipped in pages of 20,000 rows.
+    assert rows_read_by_a_batch(50_000) < 21_000 and rows_read_by_a_batch(500_000) < 21_000
+
+
+def test_ingest_merges_only_its_own_batches(spark, warehouse, folder, monkeypatch):
+    monkeypatch.setattr(ingest, "MERGED_BATCHES", 2)
+    store = warehouse.minutes
+    store.append_minutes(bars_frame(spark, [bar("2024-01-05 09:00")]))
+    job = StreamIngest(spark, folder, store, frame(spark, [("0050",)], "code string"))
+    for batch_id in range(3):
+        job.process(
+            bars_frame(spark, [bar(f"2024-01-05 09:0{n}") for n in range(batch_id + 2)]), batch_id
+        )
+
+    assert [(batch.first, batch.number) for batch in store.table.batches()] == [
+        (1, 1), (2, 4), (5, 5)
+    ]
+    assert job.read().count() == 3 and tuples(store.watermarks(), "rows_stored") == [(4,)]
+
+
 def test_days_are_published_when_finished_and_revised_by_late_bars(spark, folder, deliver):
     job = DailyBars(spark, folder)
     first = bar("2024-01-02 09:01", 10.0, seq=1)
@@ -85,22 +138,25 @@ def test_a_reject_is_counted_and_quarantined_once(spark, folder, deliver):
     rejected = bar("2024-01-02 09:59", high=1.0, seq=20)
 
     hours = deliver(job, [*good[:18], rejected, rejected], crash_after=(job, "add"))
-    assert tuples(hours) == [(at("2024-01-02 09:00"), 19, 0, 1, 20, True)]
+    assert tuples(hours) == tuples(job.hours.read()) == [
+        (at("2024-01-02 09:00"), 19, 0, 1, 20, True)
+    ]
 
     hours = deliver(job, [good[18], rejected])
     assert tuples(hours) == [(at("2024-01-02 09:00"), 20, 0, 1, 20, False)]
     assert tuples(job.quarantine.read(), "seq") == [(20,)]
 
 
-def test_consolidating_a_jobs_tables_changes_no_result(spark, folder, deliver, monkeypatch):
-    monkeypatch.setattr(feed, "MAX_BATCHES", 1)
+def test_merging_a_jobs_batches_changes_no_result(spark, folder, deliver, monkeypatch):
+    monkeypatch.setattr(feed, "MERGED_BATCHES", 2)
     job = SlidingBars(spark, folder)
     first, second = bar("2024-01-02 09:04", 10.0, seq=1), bar("2024-01-02 09:05", 20.0, seq=2)
 
+    deliver(job, [first])
     deliver(job, [first])
     deliver(job, [first, second], crash_after=(job, "add"))
     for table in (job.summaries, job.seen):
-        assert [batch.kind for batch in table.batches()] == ["full", "append"]
+        assert [(batch.first, batch.number) for batch in table.batches()] == [(1, 3), (4, 4)]
 
     assert tuples(deliver(job, [second]), "window_start", "bar_count", "vwap") == [
         (at("2024-01-02 08:50"), 1, 10.0),
