@@ -2,16 +2,20 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_STANDARD_SCHEMES = {"s3a": "s3"}
+
 
 class FileSystem:
     """The file system that holds `location`: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._gateway, self._hadoop = spark.sparkContext._gateway, spark._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -28,20 +32,35 @@ class FileSystem:
         """Bytes stored at and below `path`."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
-    def uri_path(self, path: str) -> str:
-        """The absolute, percent-encoded form of `path`, without scheme and host."""
-        return self._fs.makeQualified(self._path(path)).toUri().getRawPath()
+    def is_vacant(self, path: str) -> bool:
+        """Whether there is nothing at `path`, or only an empty folder."""
+        return not (self.exists(path) and self._fs.listStatusIterator(self._path(path)).hasNext())
+
+    def absolute(self, path: str) -> str:
+        return self._fs.makeQualified(self._path(path)).toString()
+
+    def uri(self, path: str) -> str:
+        """The absolute form of `path`, percent-encoded."""
+        parts = self._fs.makeQualified(self._path(path)).toUri()
+        scheme = _STANDARD_SCHEMES.get(parts.getScheme(), parts.getScheme())
+        return f"{scheme}://{parts.getRawAuthority() or ''}{quote(parts.getPath())}"
 
-    def touch(self, path: str) -> None:
-        self._fs.createNewFile(self._path(path))
+    def make_folder(self, path: str) -> None:
+        self._fs.mkdirs(self._path(path))
 
     def move(self, source: str, target: str) -> None:
-        """Rename `source` to `target`, never onto something that is already there."""
-        destination = self._path(target)
-        if self._fs.exists(destination):
+        """Rename `source` to a vacant `target` in one step."""
+        if not self.is_vacant(target):
             raise FileExistsError(target)
+        origin, destination = (self._fs.makeQualified(self._path(one)) for one in (source, target))
         self._fs.mkdirs(destination.getParent())
-        if not self._fs.rename(self._path(source), destination):
+        if self.exists(target):
+            # A plain rename would move `source` into the empty folder, not in its place.
+            options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+            options[0] = self._hadoop.Options.Rename.OVERWRITE
+            context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+            context.rename(origin, destination, options)
+        elif not self._fs.rename(origin, destination):
             raise OSError(f"could not move {source} to {target}")
 
     @contextmanager

@@ -1,4 +1,4 @@
-"""Reading the names and text fields of minute files."""
+"""Reading the names and text fields of per-symbol CSV files."""
 
 import re
 
@@ -21,14 +21,17 @@ _DATE_TIME = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
 _WHITE_SPACE = " \t\n\v\f\r"
 
 
-def file_name_pattern(suffix: str = MINUTE_SUFFIX) -> str:
-    """Matches a symbol's file directly in a folder; the group is the code."""
-    return f"([^/]+){re.escape(suffix)}"
+def path_from_code(suffix: str = MINUTE_SUFFIX) -> Column:
+    """The `file_name` for a `code`, in which a slash is written as in a URL."""
+    unambiguous = F.regexp_replace("code", "%(?=2[F5])", "%25")
+    escaped = F.replace(unambiguous, F.lit("/"), F.lit("%2F"))
+    return F.concat(escaped, F.lit(suffix)).alias("file_name")
 
 
 def code_from_path(file_name: Column, suffix: str = MINUTE_SUFFIX) -> Column:
     """The code that a file is named for, or null if it is another kind of file."""
-    code = F.regexp_extract(file_name, rf"^{file_name_pattern(suffix)}\z", 1)
+    escaped = F.regexp_extract(file_name, rf"^([^/]+){re.escape(suffix)}\z", 1)
+    code = F.regexp_replace(F.replace(escaped, F.lit("%2F"), F.lit("/")), "%25(?=2[F5])", "%")
     return F.nullif(code, F.lit(""))
 
 
@@ -63,7 +66,8 @@ def any_zero(fields: Column) -> Column:
     return fields.rlike(rf"(?:^|,){_ZERO}(?:,|\z)")
 
 
-def csv_line(*values: Column | str) -> Column:
-    """Join values that need no quoting; null becomes an empty field."""
-    texts = [(F.col(value) if isinstance(value, str) else value).cast("string") for value in values]
-    return F.array_join(F.array(*texts), ",", "")
+def csv_fields(*values: Column | str) -> Column:
+    """Values that need no quoting, as an array of their texts."""
+    return F.array(
+        *((F.col(one) if isinstance(one, str) else one).cast("string") for one in values)
+    )

@@ -1,8 +1,4 @@
-"""Between the lines of per-symbol CSV files and typed bars.
-
-Spark's CSV reader binds columns by position, but each minute file has its own column order. So
-files are handled as numbered lines, and every line is read by the header of its own file.
-"""
+"""Between the lines of `CODE_min.csv` files and typed bars."""
 
 from typing import NamedTuple
 
@@ -10,34 +6,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.fields import (
-    DAILY_SUFFIX,
     MINUTE_SUFFIX,
     all_numbers,
     any_zero,
-    code_from_path,
-    csv_line,
+    csv_fields,
     normalize_timestamps,
-    trim_line,
+    path_from_code,
 )
 from candlemill.functions.times import epoch_nanos, trade_date
 from candlemill.functions.validity import any_of, has_zero
 from candlemill.operators.cleaning import nan_to_null
+from candlemill.operators.csv_lines import Layout, fault_no, first_fault, with_fields
 from candlemill.operators.fetching import resume_date
 from candlemill.operators.lookups import lookup_join
-from candlemill.schemas import AVERAGES, BAR_VALUES, OHLCV
+from candlemill.schemas import BAR_VALUES, OHLCV
 from candlemill.scratch import checkpoint, materialize
 
-# Header lines of the files that are written. Files that are read may lack Amount.
+# The header of the files that are written. Files that are read may lack Amount.
 MINUTE_HEADER = "ts,Open,High,Low,Close,Volume,Amount"
-DAILY_HEADER = "ts,Open,High,Low,Close,Volume,SMA5,SMA10,SMA20,SMA60,EMA5,EMA10,EMA20,EMA60"
-
-_HEADER_NAMES = dict(zip(("ts", *BAR_VALUES), MINUTE_HEADER.split(",")))
-_FAULTS = ("missing_column", "field_count", "unreadable_time", "unreadable_number")
+MINUTE_LAYOUT = Layout(MINUTE_SUFFIX, dict(zip(("ts", *BAR_VALUES), MINUTE_HEADER.split(","))))
 
 
 class MinuteFiles(NamedTuple):
-    """What a set of minute files holds: a row per file, and the bars of the sound ones."""
+    """What a set of minute files holds: their lines, a row per file, and the sound ones' bars."""
 
+    lines: DataFrame
     states: DataFrame
     bars: DataFrame
 
@@ -46,144 +39,79 @@ class MinuteFiles(NamedTuple):
         return self.states.where(F.col("state") == "damaged")
 
 
-def _trimmed(lines: DataFrame) -> DataFrame:
-    """The lines with their trimmed `text`, which is null on a blank line."""
-    return lines.withColumn("text", F.nullif(trim_line(F.col("line_text")), F.lit("")))
-
-
-def _headers(lines: DataFrame) -> DataFrame:
-    """Per minute file: its code, and the line number, width and column positions of its header.
-
-    A header without `ts` is of no use whatever else it says. So only lines with those letters
-    keep their text, and all the others collapse to one row per file before the shuffle.
-    """
-    line_no = F.when(F.col("text").isNotNull(), F.col("line_no"))
-    candidate = F.when(F.col("text").contains("ts"), F.col("text")).alias("text")
-    first_lines = (
-        lines.groupBy("file_name", candidate)
-        .agg(F.min(line_no).alias("line_no"))
-        .groupBy("file_name")
-        .agg(
-            F.min("line_no").alias("header_no"),
-            F.split(F.min_by("text", "line_no"), ",").alias("names"),
-        )
-    )
-    positions = [
-        F.nullif(F.array_position("names", title), F.lit(0)).cast("int").alias(f"{name}_at")
-        for name, title in _HEADER_NAMES.items()
-    ]
-    return first_lines.select(
-        "file_name",
-        code_from_path(F.col("file_name")).alias("code"),
-        "header_no",
-        F.array_size("names").alias("width"),
-        *positions,
-    )
-
-
-def parse_minute_lines(lines: DataFrame, time_format: str | None = None) -> DataFrame:
-    """One row per line of a minute file; lines of other files are left out.
+def parse_minute_lines(
+    lines: DataFrame, time_format: str | None = None, leading: DataFrame | None = None
+) -> DataFrame:
+    """One row per line of a minute file, as `with_fields` describes; other files are left out.
 
-    `is_header` and `is_data` are both false on a blank line. Data lines carry the bar, `fits`
-    (they have the header's field count) and `has_zero`, which covers extra columns too.
-    `fault_no` is set where a line damages its file.
+    Data lines carry the bar and `has_zero`, which goes by the values as they are written and
+    covers extra columns too. `fault_no` is set where a line damages its file.
     """
-    lines = _trimmed(lines)
-    placed = lookup_join(lines, _headers(lines), ["file_name"]).where(F.col("code").isNotNull())
-    split = placed.withColumns(
-        {
-            "fields": F.split("text", ","),
-            "is_header": F.col("line_no").eqNullSafe(F.col("header_no")),
-            "is_data": F.col("text").isNotNull() & (F.col("line_no") > F.col("header_no")),
-        }
-    )
-
-    def field(name: str) -> Column:
-        return F.when(F.col("is_data"), F.try_element_at("fields", F.col(f"{name}_at")))
-
     time_at, width = F.col("ts_at"), F.col("width")
     numbers = F.concat(F.slice("fields", 1, time_at - 1), F.slice("fields", time_at + 1, width))
-    picked = split.withColumns(
+    as_written = with_fields(lines, MINUTE_LAYOUT, leading).withColumns(
         {
-            **{f"{name}_text": field(name) for name in _HEADER_NAMES},
+            **{name: F.col(f"{name}_text").try_cast("double") for name in BAR_VALUES},
+            "ts": normalize_timestamps(F.col("ts_text"), time_format),
             "numbers": F.array_join(numbers, ","),
-            "fits": F.col("is_data") & (F.array_size("fields") == width),
         }
     )
-    typed = picked.withColumns(
+    # Only extra columns, which are not typed, need the slower search of the text.
+    known = sum(F.col(f"{name}_at").isNotNull().cast("int") for name in MINUTE_LAYOUT.titles)
+    typed = as_written.withColumns(
         {
-            **{name: F.col(f"{name}_text").try_cast("double") for name in BAR_VALUES},
-            "ts": normalize_timestamps(F.col("ts_text"), time_format),
+            "has_zero": has_zero() | ((width > known) & any_zero(F.col("numbers"))),
             "volume": F.col("volume_text").try_cast("decimal(38,18)").try_cast("long"),
         }
     )
-    # Only extra columns, which are not typed, need the slower search of the text.
-    has_extras = width > sum(F.col(f"{name}_at").isNotNull().cast("int") for name in _HEADER_NAMES)
-    return typed.select(
-        "code",
-        "line_no",
-        "is_header",
-        "is_data",
-        "fits",
-        "ts",
-        *BAR_VALUES,
-        (has_zero() | (has_extras & any_zero(F.col("numbers")))).alias("has_zero"),
-        _fault_no().alias("fault_no"),
-    )
+    place = ("file_name", "code", "header", "line_no", "is_header", "is_data", "fits")
+    return typed.select(*place, "ts", *BAR_VALUES, "has_zero", _fault_no().alias("fault_no"))
 
 
 def _fault_no() -> Column:
-    """The index in `_FAULTS` of what is wrong with a line, or null."""
-
     def unreadable(name: str) -> Column:
         return F.col(name).isNull() & (F.col(f"{name}_text") != "")
 
     is_data = F.col("is_data")
     lacks_column = any_of(F.col(f"{name}_at").isNull() for name in ("ts", *OHLCV))
-    tests = {
-        "missing_column": F.col("is_header") & lacks_column,
-        "field_count": is_data & ~F.col("fits"),
-        "unreadable_time": unreadable("ts"),
-        "unreadable_number": is_data & (~all_numbers(F.col("numbers")) | unreadable("volume")),
-    }
-    return F.coalesce(*(F.when(tests[fault], number) for number, fault in enumerate(_FAULTS)))
+    return fault_no(
+        missing_column=F.col("is_header") & lacks_column,
+        field_count=is_data & ~F.col("fits"),
+        unreadable_time=unreadable("ts"),
+        unreadable_number=is_data & (~all_numbers(F.col("numbers")) | unreadable("volume")),
+    )
+
+
+def _last_time() -> Column:
+    return F.max_by("ts", F.when(F.col("is_data"), F.col("line_no"))).alias("last_ts")
 
 
 def file_states(parsed: DataFrame) -> DataFrame:
     """Per minute file, its `state`: `sound`, `empty`, or `damaged` by a `fault` at `line_no`."""
-    faulty_line = F.when(F.col("fault_no").isNotNull(), F.col("line_no"))
-    files = parsed.groupBy("code").agg(
-        F.count_if(F.col("is_header") | F.col("is_data")).alias("line_count"),
-        F.min(faulty_line).alias("line_no"),
-        F.min_by("fault_no", faulty_line).alias("fault_no"),
-    )
+    line_count = F.count_if(F.col("is_header") | F.col("is_data")).alias("line_count")
+    files = parsed.groupBy("code", "file_name").agg(line_count, *first_fault())
     state = (
-        F.when(F.col("fault_no").isNotNull(), "damaged")
+        F.when(F.col("fault").isNotNull(), "damaged")
         .when(F.col("line_count") > 1, "sound")
         .otherwise("empty")
     )
-    return files.select(
-        "code",
-        F.concat("code", F.lit(MINUTE_SUFFIX)).alias("file_name"),
-        state.alias("state"),
-        "line_count",
-        F.get(F.lit(list(_FAULTS)), F.col("fault_no")).alias("fault"),
-        "line_no",
-    )
+    return files.select("code", "file_name", state.alias("state"), "line_count", "fault", "line_no")
 
 
-def check_minute_files(lines: DataFrame, time_format: str | None = None) -> MinuteFiles:
+def check_minute_files(
+    lines: DataFrame, time_format: str | None = None, leading: DataFrame | None = None
+) -> MinuteFiles:
     """Parse and validate minute files. One bad line withholds all the bars of its file."""
-    parsed = materialize(parse_minute_lines(lines, time_format))
+    parsed = materialize(parse_minute_lines(lines, time_format, leading).drop("header", "fits"))
     states = checkpoint(file_states(parsed))
-    sound = states.where(F.col("state") == "sound").select("code")
-    bars = lookup_join(parsed.where("is_data"), sound, ["code"], "semi")
-    return MinuteFiles(states, bars.select("code", "line_no", "ts", *BAR_VALUES, "has_zero"))
+    damaged = states.where(F.col("state") == "damaged").select("code")
+    bars = lookup_join(parsed.where("is_data"), damaged, ["code"], "anti")
+    return MinuteFiles(lines, states, bars.select("code", "line_no", "ts", *BAR_VALUES, "has_zero"))
 
 
-def quarantine_symbols(lines: DataFrame, files: MinuteFiles) -> DataFrame:
+def quarantine_symbols(files: MinuteFiles) -> DataFrame:
     """Every line of the damaged files, unchanged."""
-    return lookup_join(lines, files.damaged.select("file_name"), ["file_name"], "semi")
+    return lookup_join(files.lines, files.damaged.select("file_name"), ["file_name"], "semi")
 
 
 def file_resume_points(parsed: DataFrame) -> DataFrame:
@@ -191,41 +119,49 @@ def file_resume_points(parsed: DataFrame) -> DataFrame:
 
     The resume point is the time on the last line, so a late or cut-off last line moves it back.
     """
-    times = parsed.groupBy("code").agg(
-        F.max_by("ts", F.when(F.col("is_data"), F.col("line_no"))).alias("last_ts"),
-        F.max(F.when(F.col("fits"), F.col("ts"))).alias("latest_ts"),
-    )
+    latest_time = F.max(F.when(F.col("fits"), F.col("ts"))).alias("latest_ts")
+    times = parsed.groupBy("code").agg(_last_time(), latest_time)
     overlaps = trade_date("latest_ts") >= F.col("start_date")
     resumed = times.withColumn("start_date", resume_date())
     return resumed.withColumn("would_refetch", overlaps.eqNullSafe(True))
 
 
-def minute_file_lines(bars: DataFrame) -> DataFrame:
-    """Bars as the lines of minute files, ordered by `ts` and `seq`."""
-    text = csv_line(epoch_nanos(), *BAR_VALUES)
-    return _file_lines(nan_to_null(bars), MINUTE_SUFFIX, MINUTE_HEADER, text, "ts", "seq")
-
-
-def daily_file_lines(daily: DataFrame) -> DataFrame:
-    """Daily bars as the lines of daily files, ordered by `trade_date`."""
-    text = csv_line("trade_date", *OHLCV, *AVERAGES)
-    return _file_lines(daily, DAILY_SUFFIX, DAILY_HEADER, text, "trade_date")
+def append_points(parsed: DataFrame) -> DataFrame:
+    """What a download must know of each file: `header, last_line_no, last_ts, set_aside`.
 
-
-def _file_lines(rows: DataFrame, suffix: str, header: str, text: Column, *order: str) -> DataFrame:
-    """A line per row and a header per code, whose `order` columns are null and so sort first."""
-    file_name = F.concat("code", F.lit(suffix)).alias("file_name")
-    headers = rows.select("code").distinct().select(file_name, F.lit(header).alias("line_text"))
-    data = rows.select(file_name, text.alias("line_text"), *order)
-    return data.unionByName(headers, allowMissingColumns=True)
+    A file is to be set aside, and has no resume point, if it is damaged or its last bar has no
+    time.
+    """
+    files = parsed.groupBy("code", "header").agg(
+        F.max("line_no").alias("last_line_no"),
+        _last_time(),
+        F.bool_or("is_data").alias("has_bars"),
+        (F.count("fault_no") > 0).alias("is_damaged"),
+    )
+    set_aside = F.col("is_damaged") | (F.col("has_bars") & F.col("last_ts").isNull())
+    usable_time = F.when(~set_aside, F.col("last_ts")).alias("last_ts")
+    return files.select("code", "header", "last_line_no", usable_time, set_aside.alias("set_aside"))
+
+
+def has_unknown_columns(header: Column) -> Column:
+    """Whether a header names a column that the feed cannot fill."""
+    return F.size(F.array_except(F.split(header, ","), F.lit(MINUTE_HEADER.split(",")))) > 0
+
+
+def bar_lines(bars: DataFrame, header: Column | None = None) -> DataFrame:
+    """Bars as lines with the columns of `header`, by default the usual ones, by `ts` and `seq`."""
+    usual = nan_to_null(bars).withColumn("fields", csv_fields(epoch_nanos(), *BAR_VALUES))
+    fields = F.col("fields")
+    if header is not None:
+        by_title = F.map_from_arrays(F.lit(MINUTE_HEADER.split(",")), fields)
+        reordered = F.transform(F.split(header, ","), lambda title: by_title[title])
+        fields = F.when(header != MINUTE_HEADER, reordered).otherwise(fields)
+    return usual.select(
+        path_from_code(), F.array_join(fields, ",", "").alias("line_text"), "ts", "seq"
+    )
 
 
-def parse_daily_lines(lines: DataFrame) -> DataFrame:
-    """The daily bars in the lines of daily files, which all have `DAILY_HEADER`."""
-    types = {"trade_date": "date", "volume": "long"}
-    fields = lines.where(F.col("line_no") > 1).withColumn("fields", F.split("line_text", ","))
-    values = [
-        F.nullif(F.get("fields", at), F.lit("")).cast(types.get(name, "double")).alias(name)
-        for at, name in enumerate(("trade_date", *OHLCV, *AVERAGES))
-    ]
-    return fields.select(code_from_path(F.col("file_name"), DAILY_SUFFIX).alias("code"), *values)
+def with_header_lines(lines: DataFrame, codes: DataFrame) -> DataFrame:
+    """Add the usual header for each of the distinct `codes`; its null time sorts it first."""
+    headers = codes.select(path_from_code(), F.lit(MINUTE_HEADER).alias("line_text"))
+    return lines.unionByName(headers, allowMissingColumns=True)

@@ -3,62 +3,71 @@
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlemill.functions.fields import DAILY_SUFFIX
+from candlemill.operators import daily_files
 from candlemill.operators.averages import with_moving_averages
 from candlemill.operators.cleaning import quality_report
 from candlemill.operators.fetching import plan_full_load, select_increment, symbols_without_data
 from candlemill.operators.lookups import lookup_join
 from candlemill.operators.minute_files import (
     MinuteFiles,
-    check_minute_files,
-    daily_file_lines,
-    minute_file_lines,
+    bar_lines,
     quarantine_symbols,
+    with_header_lines,
 )
 from candlemill.operators.rollup import days_and_rejects
 from candlemill.operators.universe import universe_codes
+from candlemill.plans.daily import daily_bars
 from candlemill.plans.ingest import with_stored_totals
 from candlemill.scratch import materialize
 from candlemill.session import run_together
+from candlemill.sources.folders import Folder
 from candlemill.sources.inputs import Inputs
-from candlemill.sources.text_files import (
-    FileExport,
-    read_minute_lines,
-    scan_minute_csv,
-    write_text_files,
-)
+from candlemill.sources.text_files import TextFiles, scan_minute_csv, write_text_files
 from candlemill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def write_minute_files(bars: DataFrame, folder: str) -> None:
-    """Write raw bars as one new `CODE_min.csv` per symbol, in order of time and arrival."""
-    write_text_files(minute_file_lines(bars), folder, order=["ts", "seq"])
+def write_minute_files(bars: DataFrame, folder: str, in_parts: bool = True) -> None:
+    """Fill a new folder with one `CODE_min.csv` per symbol, in order of time and arrival."""
+    lines = with_header_lines(bar_lines(bars), bars.select("code").distinct())
+    write_text_files(lines, folder, ["ts", "seq"], in_parts)
+
 
+def write_daily(daily: DataFrame, folder: str) -> None:
+    """Replace each symbol's `CODE_day.csv` in `folder`. Files of other symbols stay."""
+    contents = daily_files.daily_file_contents(daily).withColumnRenamed("file_name", "path")
+    chunks = contents.select("path", F.col("text").cast("binary").alias("data"))
+    whole_files = chunks.withColumns({"position": F.lit(0), "keep": F.lit(0)})
+    if failure := Folder(daily.sparkSession, folder).update(whole_files).dropna().first():
+        raise OSError(f"could not write {failure['path']}: {failure['error']}")
 
-def write_daily(daily: DataFrame, export: FileExport) -> None:
-    """Replace the export with one `CODE_day.csv` per symbol, in date order."""
-    export.replace(daily_file_lines(materialize(daily)), order=["trade_date"])
 
+def read_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily bars in the files that `write_daily` has left in `folder`."""
+    return daily_files.parse_daily_lines(TextFiles(spark, folder, DAILY_SUFFIX).lines())
 
-def convert_minute_files(folder: str, warehouse: Warehouse, time_format: str | None = None) -> int:
-    """Turn each `CODE_min.csv` in `folder` into a daily file with moving averages.
+
+def convert_minute_files(
+    folder: str, daily_folder: str, warehouse: Warehouse, time_format: str | None = None
+) -> int:
+    """Turn each `CODE_min.csv` in `folder` into a `CODE_day.csv` with moving averages.
 
     Damaged files are reported and do not hold up the others. Returns the number of minute files
-    found; if there are none, the earlier output stays in place.
+    found; if there are none, nothing is written.
     """
     files = scan_minute_csv(warehouse.spark, folder, time_format)
     found = files.states.count()
     log.info("found %d minute files in %s", found, folder)
     if found:
-        bars = files.bars.where(~F.col("has_zero")).withColumnRenamed("line_no", "seq")
-        days, rejected = days_and_rejects(bars)
+        days, rejected = days_and_rejects(files.bars.withColumnRenamed("line_no", "seq"))
         run_together(
             warehouse.spark,
-            lambda: write_daily(with_moving_averages(days), warehouse.daily_files),
+            lambda: write_daily(with_moving_averages(days), daily_folder),
             lambda: warehouse.file_quality.replace(quality_report(rejected)),
             lambda: warehouse.damaged_files.replace(files.damaged),
         )
@@ -67,19 +76,18 @@ def convert_minute_files(folder: str, warehouse: Warehouse, time_format: str | N
 
 def import_minute_files(folder: str, warehouse: Warehouse, time_format: str | None = None) -> None:
     """Load the sound minute files in `folder` into one typed table and quarantine the others."""
-    lines = read_minute_lines(warehouse.spark, folder)
-    files = check_minute_files(lines, time_format)
+    files = scan_minute_csv(warehouse.spark, folder, time_format)
     run_together(
         warehouse.spark,
         lambda: warehouse.file_bars.replace(files.bars),
-        lambda: _quarantine(lines, files, warehouse),
+        lambda: _quarantine(files, warehouse),
     )
 
 
-def _quarantine(lines: DataFrame, files: MinuteFiles, warehouse: Warehouse) -> None:
+def _quarantine(files: MinuteFiles, warehouse: Warehouse) -> None:
     """Report the damaged files and add those of their lines that the quarantine lacks."""
     quarantine = warehouse.quarantined_lines
-    unseen = quarantine_symbols(lines, files).join(quarantine.read(), lines.columns, "anti")
+    unseen = quarantine_symbols(files).join(quarantine.read(), files.lines.columns, "anti")
     run_together(
         warehouse.spark,
         lambda: quarantine.append(unseen),
@@ -88,30 +96,35 @@ def _quarantine(lines: DataFrame, files: MinuteFiles, warehouse: Warehouse) -> N
 
 
 def quarantine_and_reload(
-    lines: DataFrame, feed: DataFrame, warehouse: Warehouse, as_of: datetime
+    files: MinuteFiles, feed: DataFrame, warehouse: Warehouse, as_of: datetime
 ) -> DataFrame:
     """Take minute files into the store, fetching the damaged and empty ones anew from the feed.
 
-    Damaged files reach the quarantine before their symbols are replaced. A sound file is stored
-    only if the store lacks its symbol, and as in any download, an empty fetch discards nothing.
-    Returns each symbol's state and what is stored afterwards.
+    Damaged files reach the quarantine before their symbols are replaced, if need be by no bars at
+    all. A sound symbol is left alone if the store has as many bars as its file, and is otherwise
+    taken from the file. Returns each symbol's state and what is stored afterwards.
     """
     store = warehouse.minutes
-    files = check_minute_files(lines)
-    _quarantine(lines, files, warehouse)
+    _quarantine(files, warehouse)
 
-    unstored = lookup_join(files.bars, store.read().select("code").distinct(), ["code"], "anti")
-    store.append_minutes(unstored.withColumnRenamed("line_no", "seq"))
-    unusable = files.states.where(F.col("state") != "sound")
-    store.replace_minutes(select_increment(feed, plan_full_load(unusable, as_of)))
+    is_sound = F.col("state") == "sound"
+    unusable = files.states.where(~is_sound)
+    is_in_step = F.col("rows_stored") == F.col("line_count") - 1
+    outdated = with_stored_totals(files.states, store).where(is_sound & ~is_in_step).select("code")
+    from_files = lookup_join(files.bars, outdated, ["code"], "semi")
+    fetched = select_increment(feed, plan_full_load(unusable, as_of))
+    bars = fetched.unionByName(from_files.withColumnRenamed("line_no", "seq"), True)
+    store.replace_minutes(bars, codes=outdated.union(unusable.select("code")))
 
     quarantined = F.when(F.col("state") == "damaged", F.col("line_count")).otherwise(0)
     report = files.states.select("code", "state", quarantined.alias("lines_quarantined"))
     return with_stored_totals(report, store)
 
 
-def first_load_to_files(inputs: Inputs, folder: str, warehouse: Warehouse, as_of: datetime) -> None:
-    """Write each universe symbol's whole raw history to a new `CODE_min.csv` in `folder`.
+def first_load_to_files(
+    inputs: Inputs, folder: str, warehouse: Warehouse, as_of: datetime, in_parts: bool = True
+) -> None:
+    """Fill a new folder with each universe symbol's whole raw history, as `CODE_min.csv`.
 
     Symbols for which the feed has nothing get no file and are listed in `empty_fetches`.
     """
@@ -119,6 +132,36 @@ def first_load_to_files(inputs: Inputs, folder: str, warehouse: Warehouse, as_of
     history = select_increment(inputs.feed, plan)
     run_together(
         warehouse.spark,
-        lambda: write_minute_files(history, folder),
+        lambda: write_minute_files(history, folder, in_parts),
         lambda: warehouse.empty_fetches.replace(symbols_without_data(plan, history)),
     )
+
+
+def verify_daily_files(folder: str, warehouse: Warehouse) -> None:
+    """Migrate a data folder's minute files into the store, and check its daily files by them.
+
+    The comparison goes to `daily_file_checks`, and the files that cannot be read to
+    `damaged_files`. The folder itself is not changed.
+    """
+    spark, store = warehouse.spark, warehouse.minutes
+
+    def migrate() -> MinuteFiles:
+        files = scan_minute_csv(spark, folder)
+        store.replace_minutes(files.bars.withColumnRenamed("line_no", "seq"))
+        return files
+
+    def read_written_days() -> DataFrame:
+        files = TextFiles(spark, folder, DAILY_SUFFIX)
+        return materialize(
+            daily_files.parse_foreign_daily_lines(files.lines(), files.leading_lines())
+        )
+
+    minute_files, written = run_together(spark, migrate, read_written_days)
+    migrated = minute_files.states.where(F.col("state") == "sound").select("code")
+    fresh = daily_bars(lookup_join(store.read_flagged(), migrated, ["code"], "semi"))
+    unreadable = daily_files.unreadable_files(written).unionByName(minute_files.damaged, True)
+    run_together(
+        spark,
+        lambda: warehouse.daily_file_checks.replace(daily_files.compare_days(written, fresh)),
+        lambda: warehouse.damaged_files.replace(unreadable),
+    )

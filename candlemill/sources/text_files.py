@@ -1,164 +1,186 @@
-"""Folders of named text files, read and written as `file_name, line_no, line_text`.
-
-A file too long for one task is kept as a folder of that name holding `part-00000`, `part-00001`
-and so on, whose concatenation is the file. Reading treats both forms alike.
-"""
+"""The text outputs in a folder, read and written as `file_name, line_no, line_text`."""
 
 import re
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial
-from urllib.parse import unquote
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from candlemill.filesystem import FileSystem
-from candlemill.functions.fields import file_name_pattern
+from candlemill.functions.fields import MINUTE_SUFFIX
 from candlemill.functions.prices import or_zero
 from candlemill.functions.windows import rows_before
-from candlemill.operators.lookups import lookup_join
 from candlemill.operators.minute_files import MinuteFiles, check_minute_files
-from candlemill.schemas import TEXT_LINES
-from candlemill.scratch import checkpoint, materialize
-from candlemill.sources.table import BatchFolder, no_rows
-
-SINGLE_FILE_LINES = 1_000_000
-
-_PART = r"part-\d+"
-
+from candlemill.scratch import checkpoint
+from candlemill.sources.folders import (
+    PARTS_MARKER,
+    SPLIT_BYTES,
+    Folder,
+    Storage,
+    dealt_out,
+    part_path,
+    with_splits,
+)
+
+_PEEK_BYTES = 1 << 14
+_NOT_BLANK = re.compile(rb"\S")
+# The bits of `monotonically_increasing_id` below the number of the partition.
+_ROW_BITS = 33
+
+
+class TextFiles:
+    """The outputs directly in `folder` whose names end in `suffix`, as they are now.
+
+    Lines end at a line feed only, and an empty file is one empty line. A long file is read by
+    many tasks. Given `wanted`, only the outputs in its `file_name` column are looked at.
+    """
 
-def read_text_files(spark: SparkSession, folder: str, name_pattern: str = ".+") -> DataFrame:
-    """The lines of the files whose path within `folder` matches `name_pattern`.
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        suffix: str = "",
+        wanted: DataFrame | None = None,
+        split_bytes: int = SPLIT_BYTES,
+    ):
+        self._folder = Folder(spark, folder)
+        outputs = self._folder.outputs(suffix)
+        if wanted is not None:
+            outputs = outputs.join(wanted, "file_name", "semi")
+        schema = (
+            "file_name string, path string, start long, end long, line_count long, "
+            "leading array<struct<place: long, text: binary>>"
+        )
+        splits = dealt_out(checkpoint(with_splits(outputs, split_bytes)))
+        earlier = rows_before(Window.partitionBy("file_name").orderBy("path", "start"))
+        first_line = or_zero(F.sum("line_count").over(earlier)) + 1
+        surveyed = self._folder.map_rows(splits, _survey, schema)
+        self._splits = checkpoint(surveyed.withColumn("first_line", first_line))
+
+    def lines(self) -> DataFrame:
+        splits = dealt_out(self._splits.select("file_name", "path", "start", "end", "first_line"))
+        schema = "file_name string, line_no long, line_text binary"
+        lines = self._folder.map_batches(splits, _numbered_lines, schema)
+        return lines.withColumn("line_text", F.col("line_text").cast("string"))
+
+    def leading_lines(self) -> DataFrame:
+        """A few lines of each file, among them its first and its first that is not blank."""
+        return self._splits.select("file_name", "first_line", F.inline("leading")).select(
+            "file_name",
+            (F.col("first_line") + F.col("place")).alias("line_no"),
+            F.col("text").cast("string").alias("line_text"),
+        )
 
-    Lines end at a line feed only. An empty file is one empty line; a missing folder has no files.
-    """
-    filesystem = FileSystem(spark, folder)
-    if not filesystem.exists(folder):
-        return no_rows(spark, TEXT_LINES)
-
-    prefix = rf"^[^/]*(?://[^/]*)?{re.escape(filesystem.uri_path(folder))}/"
-    wanted = f"{prefix}(?:{name_pattern})(?:/{_PART})?$"
-    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    # The ids follow line order within a split. They are stored because splits can differ per scan.
-    lines = materialize(
-        text.select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.col("value").alias("line_text"),
+    def sizes(self) -> DataFrame:
+        """Each output's `size` in bytes, and whether it is `in_parts`."""
+        return self._splits.groupBy("file_name").agg(
+            F.sum(F.col("end") - F.col("start")).alias("size"),
+            F.bool_or(F.col("path") != F.col("file_name")).alias("in_parts"),
         )
-        .where(F.col("path").rlike(wanted))
-        .withColumn("id", F.monotonically_increasing_id())
-    )
-    offsets = checkpoint(_split_offsets(lines, prefix))
-    numbered = lookup_join(lines, offsets, ["path", "split"]).select(
-        "file_name", (F.col("id") + F.col("offset")).alias("line_no"), "line_text"
-    )
 
-    # A file without a byte is listed but yields no row.
-    paths = pa.table({"path": pa.array(text.inputFiles(), pa.string())})
-    listed = spark.createDataFrame(paths).where(F.col("path").rlike(wanted))
-    empty = listed.select(_file_name(prefix)).join(offsets, "file_name", "anti")
-    return numbered.union(checkpoint(empty).select("file_name", F.lit(1), F.lit("")))
 
+def scan_minute_csv(
+    spark: SparkSession, folder: str, time_format: str | None = None
+) -> MinuteFiles:
+    """The state and the bars of the minute files in `folder`, each read by its own header."""
+    files = TextFiles(spark, folder, MINUTE_SUFFIX)
+    return check_minute_files(files.lines(), time_format, files.leading_lines())
 
-def _file_name(prefix: str) -> Column:
-    """From the URI in `path` to the name of the file that it is, or is a part of."""
-    relative = F.regexp_replace("path", f"{prefix}|/{_PART}$", "")
-    return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("file_name")
 
+def line_chunks(lines: DataFrame, order: Sequence[str] = ("line_no",)) -> DataFrame:
+    """Each `file_name`'s `line_text` in `order` as chunks; many tasks share a long file."""
 
-def _split_offsets(lines: DataFrame, prefix: str) -> DataFrame:
-    """Per split: the file it belongs to, and what to add to an id to get the line number."""
-    splits = lines.groupBy("path", "split").agg(
-        _file_name(prefix), F.min("id").alias("first_id"), F.count("*").alias("line_count")
-    )
-    in_file = Window.partitionBy("file_name").orderBy(F.length("path"), "path", "split")
-    offset = or_zero(F.sum("line_count").over(rows_before(in_file))) - F.col("first_id") + 1
-    return splits.select("path", "split", "file_name", offset.alias("offset"))
+    def join(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            runs = pc.run_end_encode(batch["file_name"])
+            by_file = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["data"])
+            yield pa.record_batch({"path": runs.values, "data": pc.binary_join(by_file, b"")})
 
+    # Lines that tie may stand in any order, so the partition they come from can divide them too.
+    ranges = lines.repartitionByRange("file_name", *order, F.spark_partition_id())
+    data = F.concat("line_text", F.lit("\n")).cast("binary").alias("data")
+    ordered = ranges.sortWithinPartitions("file_name", *order).select("file_name", data)
+    chunks = ordered.mapInArrow(join, "path string, data binary")
+    return chunks.withColumn("position", F.monotonically_increasing_id())
 
-def read_minute_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the `CODE_min.csv` files in `folder` itself, not in its subfolders."""
-    return read_text_files(spark, folder, file_name_pattern())
 
+def write_text_files(
+    lines: DataFrame, folder: str, order: Sequence[str] = ("line_no",), in_parts: bool = True
+) -> None:
+    """Fill a missing or empty `folder` with one output per `file_name`, in a single commit.
 
-def scan_minute_csv(
-    spark: SparkSession, folder: str, time_format: str | None = None
-) -> MinuteFiles:
-    """The state and the bars of the minute files in `folder`, each read by its own header."""
-    return check_minute_files(read_minute_lines(spark, folder), time_format)
+    Parts are written side by side. A plain file is sorted and formatted by many tasks too, but
+    one task has to string its bytes together.
+    """
+    chunks = line_chunks(lines, order)
+    if in_parts:
+        part = part_path(F.col("path"), F.lit(0), F.shiftright("position", _ROW_BITS))
+        marker = F.concat("path", F.lit(f"/{PARTS_MARKER}"))
+        both = F.stack(F.lit(2), part, "data", marker, F.lit(b""))
+        chunks = chunks.select("position", both.alias("path", "data"))
+    Folder(lines.sparkSession, folder).create(chunks)
 
 
-def write_text_files(
-    lines: DataFrame,
-    folder: str,
-    order: Sequence[str] = ("line_no",),
-    single_file_lines: int = SINGLE_FILE_LINES,
-) -> None:
-    """Write each `file_name`'s `line_text` in `order`, creating `folder` if need be.
+def append_text_files(
+    lines: DataFrame, folder: str, order: Sequence[str], sizes: DataFrame
+) -> DataFrame:
+    """Add lines to the outputs in `sizes`, and write all others anew as plain files.
 
-    Files are prepared aside and moved in whole, so a failure leaves no partial file. A file that
-    is already there is an error and stays untouched.
+    Returns `file_name, error` for each output. One that fails stays as it was.
     """
-    sizes = lines.groupBy("file_name").count().where(F.col("count") > single_file_lines)
-    # Only a long file's range key varies, so only a long file is spread over several tasks.
-    # Lines that tie may stand in any order, so the partition they come from can divide them too.
-    position = [*map(F.col, order), F.spark_partition_id()]
-    spread = [F.when(F.col("count").isNotNull(), part) for part in position]
-    arranged = (
-        lookup_join(lines, sizes, ["file_name"], "left")
-        .repartitionByRange("file_name", *spread)
-        .sortWithinPartitions("file_name", *order)
+    chunks = line_chunks(lines, order).join(
+        sizes.withColumnRenamed("file_name", "path"), "path", "left"
     )
-    filesystem = FileSystem(lines.sparkSession, folder)
-    with filesystem.staging_folder(folder) as staging:
-        written = f"{staging}/files"
-        arranged.select("file_name", "line_text").write.partitionBy("file_name").text(written)
-        names = {
-            f"{written}/{entry}": unquote(entry.removeprefix("file_name="))
-            for entry in filesystem.names(written)
-            if entry.startswith("file_name=")
-        }
-        _check_names(set(names.values()), taken=set(filesystem.names(folder)))
-        targets = [f"{folder}/{name}" for name in names.values()]
-        with ThreadPoolExecutor() as pool:
-            list(pool.map(partial(_publish, filesystem), names, targets))
-
-
-def _check_names(names: set[str], taken: set[str]) -> None:
-    for name in names:
-        if {"", ".", ".."} & set(name.split("/")):
-            raise ValueError(f"file name {name!r} does not lie within the folder")
-        if name in taken:
-            raise FileExistsError(name)
-
-
-def _publish(filesystem: FileSystem, written: str, target: str) -> None:
-    """Turn the part files that Spark left in `written` into the output `target`."""
-    parts = [part for name in filesystem.names(written) if (part := re.match(_PART, name))]
-    if len(parts) == 1:
-        filesystem.move(f"{written}/{parts[0].string}", target)
-        return
-    for part in parts:
-        filesystem.move(f"{written}/{part.string}", f"{written}/{part[0]}")
-    filesystem.move(written, target)
-
-
-class FileExport(BatchFolder):
-    """A set of text files that is replaced as a whole, batch by batch like a table."""
-
-    def current_path(self) -> str | None:
-        """The folder that holds the files now."""
-        batches = self.batches()
-        return batches[-1].path if batches else None
-
-    def replace(self, lines: DataFrame, order: Sequence[str]) -> None:
-        path = self._next_path("full")
-        write_text_files(lines, path, order)
-        self._mark_complete(path)
-
-    def read(self) -> DataFrame:
-        path = self.current_path()
-        return read_text_files(self.spark, path) if path else no_rows(self.spark, TEXT_LINES)
+    new_part = part_path(F.col("path"), F.col("size"), F.lit(0))
+    targets = {
+        "path": F.when(F.col("in_parts"), new_part).otherwise(F.col("path")),
+        "keep": F.when(~F.col("in_parts"), F.col("size")).otherwise(0),
+    }
+    written = Folder(lines.sparkSession, folder).update(chunks.withColumns(targets))
+    return written.select(F.substring_index("path", "/", 1).alias("file_name"), "error")
+
+
+def _whole_lines(file: pa.NativeFile, start: int, end: int) -> bytes:
+    """The lines that begin at or after `start` and before `end`, each with a line feed."""
+    if start:
+        data = file.read_at(end - start + 1, start - 1).partition(b"\n")[2]
+    else:
+        data = file.read_at(end, 0) or b"\n"
+    pieces = [data]
+    while data and not pieces[-1].endswith(b"\n"):
+        more = file.read_at(_PEEK_BYTES, end) if end < file.size() else b"\n"
+        pieces.append(b"".join(more.partition(b"\n")[:2]))
+        end += _PEEK_BYTES
+    return b"".join(pieces)
+
+
+def _survey(storage: Storage, splits: Iterable[dict]) -> Iterator[tuple]:
+    """Each split's count of lines, its first line and its next line that is not blank.
+
+    No line number depends on the count of a file's last split, so only its beginning is read.
+    """
+    for file_name, path, size, start, end in map(dict.values, splits):
+        is_last = path == file_name and end == size
+        with storage.open(path) as file:
+            for stop in [min(start + _PEEK_BYTES, end)] * is_last + [end]:
+                data = _whole_lines(file, start, stop)
+                if solid := _NOT_BLANK.search(data, data.find(b"\n")):
+                    break
+        places = [0, data.count(b"\n", 0, solid.start())] if solid else [0] * bool(data)
+        leading = [(place, data.split(b"\n", place + 1)[place]) for place in places]
+        yield file_name, path, start, end, data.count(b"\n"), leading
+
+
+def _numbered_lines(storage: Storage, splits: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+    for file_name, path, start, end, first_line in map(dict.values, splits):
+        with storage.open(path) as file:
+            lines = pc.split_pattern([_whole_lines(file, start, end)], b"\n").values[:-1]
+        yield pa.record_batch(
+            {
+                "file_name": pa.repeat(file_name, len(lines)),
+                "line_no": np.arange(first_line, first_line + len(lines)),
+                "line_text": lines,
+            }
+        )

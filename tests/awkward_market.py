@@ -8,6 +8,7 @@ import random
 from datetime import date, datetime, time, timedelta
 from pathlib import Path
 
+from candlemill.operators.daily_files import DAILY_HEADER
 from candlemill.schemas import BAR_VALUES, PRICES
 from tests.builders import at, bar, file_lines, numbered, stock, write_inputs
 
@@ -170,6 +171,12 @@ def _minute_files() -> dict[str, str]:
         "3007_min.csv": "ts,Open\n",
         "3008_min.csv": header + "2026-02-30 09:01:00,1,1,1,1,1,1\n",
         "3009_min.csv": header + line.replace("10.5", "NaN"),
+        "_2_min.csv": "\N{BYTE ORDER MARK}" + header + line + line.replace("10.5,3", "9.5,0.5"),
+        ".3 09:30_min.csv": "\N{BYTE ORDER MARK}\n\n" + header + line,
+        "001_min.csv": "Close,ts,Volume,Low,High,Open\r\n5,2026-06-20 09:01:00,1,5,5,5\r\n\r\n",
+        "3000_min.csv": header + line + ",1,1,1,1,1,1\n",
+        "notes 09:30.txt": "not a minute file\n",
+        "4_min.csv/part-0": header + line,
         "0050_min.csv.bak": header + line,
         "0050_day.csv": header + line,
         "7777_MIN.CSV": header + line,
@@ -177,6 +184,22 @@ def _minute_files() -> dict[str, str]:
     }
 
 
+def _daily_files() -> dict[str, str]:
+    header = f"{DAILY_HEADER}\n"
+    line = "2026-06-30,10,11.00,9,10.5,6,,,,,10.5,10.51,10.5,10.49\n"
+    return {
+        "a b+%é_day.csv": header + line + line.replace("06-30", "07-01"),
+        "_2_day.csv": header + line,
+        ".3 09:30_day.csv": header + line + "\n" + line.replace(",6,", ",3.0,"),
+        "001_day.csv": "Note,Close,ts\r\nany text,5,2026-06-20\r\n",
+        "0050_day.csv": "",
+        "50_day.csv": header + line.replace("06-30", "02-30"),
+        "1101_day.csv": header + line.replace("11.00", "#VALUE!"),
+        "2000_day.csv": header + line[:20],
+        "3000_day.csv": header.replace("ts", "Date"),
+    }
+
+
 def write_awkward_market(folder: Path) -> None:
     dice = random.Random(7)
     truth = _true_bars(dice)
@@ -192,6 +215,7 @@ def write_awkward_market(folder: Path) -> None:
         minute_bars=bars,
         feed_bars=feed,
         minute_csv_lines=file_lines(_minute_files()),
+        legacy_folder_lines=file_lines(_minute_files() | _daily_files()),
         fetch_responses=_replies(dice),
         contract_catalog=_catalog(),
         categories=[

@@ -69,6 +69,11 @@ def write_files(folder: Path, files: dict[str, str]) -> str:
     return str(folder)
 
 
+def read_files(folder: Path | str) -> dict[str, str]:
+    found = sorted(path for path in Path(folder).rglob("*") if path.is_file())
+    return {str(path.relative_to(folder)): path.read_bytes().decode() for path in found}
+
+
 def failing_on(rows: DataFrame, condition: str) -> DataFrame:
     """The same rows, except that computing one that meets `condition` fails its task."""
     # The partition id stops the optimiser from evaluating the check before any task runs.

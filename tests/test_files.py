@@ -1,24 +1,24 @@
-"""Folders of text files, and the jobs on per-symbol CSV files."""
+"""The jobs on per-symbol CSV files."""
 
 import math
 from datetime import date
-from pathlib import Path
 
-import pytest
-
-from candlemill.operators.minute_files import DAILY_HEADER, MINUTE_HEADER
+from candlemill.operators.daily_files import DAILY_HEADER
+from candlemill.operators.minute_files import MINUTE_HEADER, check_minute_files
 from candlemill.plans import files
+from candlemill.plans.daily import daily_bars
+from candlemill.plans.maintenance import compact_minutes
 from candlemill.schemas import TEXT_LINES
 from candlemill.sources.inputs import Inputs
-from candlemill.sources.text_files import read_text_files, scan_minute_csv, write_text_files
+from candlemill.sources.text_files import scan_minute_csv
 from tests.builders import (
     at,
     bar,
     bars_frame,
-    failing_on,
     file_lines,
     frame,
     numbered,
+    read_files,
     stock,
     tuples,
     write_files,
@@ -45,58 +45,66 @@ MINUTE_FILES = {
 }
 
 
-def visible_files(folder):
-    found = (path for path in Path(folder).rglob("*") if path.is_file() and path.name[0] != ".")
-    return {str(path.relative_to(folder)): path.read_bytes().decode() for path in sorted(found)}
-
-
-@pytest.fixture
-def small_splits(spark):
-    settings = {
-        "spark.sql.files.maxPartitionBytes": 500,
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
-    }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
-
-
-def test_text_files_survive_a_round_trip(spark, tmp_path):
-    texts = {"a.csv": "one\r\n\n  two \rmore\n", "sub/b c+%=é.txt": "期權\n", "blank": "\n"}
-    folder = str(tmp_path / "new folder")
-    write_text_files(frame(spark, file_lines(texts)[::-1], TEXT_LINES), folder)
-
-    assert visible_files(folder) == texts
-    assert tuples(read_text_files(spark, folder)) == sorted(file_lines(texts))
-
-
-def test_a_long_file_is_written_and_read_by_several_tasks(spark, tmp_path, small_splits):
-    texts = {"long": "".join(f"line {n}\n" for n in range(1000)), "short": "x\n" * 100}
-    lines = frame(spark, file_lines(texts)[::-1], TEXT_LINES)
-    write_text_files(lines, str(tmp_path), single_file_lines=100)
-
-    parts = visible_files(tmp_path / "long")
-    assert len(parts) > 4 and "".join(parts.values()) == texts["long"]
-    assert (tmp_path / "short").read_text() == texts["short"]
-    assert tuples(read_text_files(spark, str(tmp_path))) == file_lines(texts)
-
-
-def test_a_failed_write_leaves_no_file(spark, tmp_path):
-    lines = frame(spark, file_lines({"a": "1\n2\n", "b": "3\n4\n"}), TEXT_LINES)
-    with pytest.raises(Exception, match="planned failure"):
-        write_text_files(failing_on(lines, "line_text = '4'"), str(tmp_path))
-    assert not list(tmp_path.iterdir())
-
-
-@pytest.mark.parametrize("name, error", [("kept", FileExistsError), ("../kept", ValueError)])
-def test_writing_never_overwrites_or_leaves_the_folder(spark, tmp_path, name, error):
-    folder = write_files(tmp_path / "folder", {"kept": "old\n"})
-    lines = frame(spark, [("another", 1, "new"), (name, 1, "new")], TEXT_LINES)
-    with pytest.raises(error):
-        write_text_files(lines, folder)
-    assert visible_files(tmp_path) == {"folder/kept": "old\n"}
+def checked(spark, texts):
+    return check_minute_files(frame(spark, file_lines(texts), TEXT_LINES))
+
+
+def test_a_folder_and_a_table_of_lines_give_each_file_the_same_state(spark, tmp_path):
+    odd = dict.fromkeys(["_2_min.csv", ".3_min.csv", "4 09:30_min.csv"], HEADER + LINE)
+    odd["5_min.csv"] = "\N{BYTE ORDER MARK}" + HEADER + LINE
+    strays = dict.fromkeys(["6_min.csv/part-0", "notes 09:30.txt", "_min.csv"], HEADER + LINE)
+    texts = MINUTE_FILES | odd | strays
+    states = tuples(scan_minute_csv(spark, write_files(tmp_path, texts)).states)
+
+    assert states == tuples(checked(spark, texts).states)
+    assert {
+        name: state for _, name, state, *_ in states if name not in MINUTE_FILES
+    } == dict.fromkeys(odd, "sound")
+
+
+def test_any_code_survives_a_daily_file(spark, tmp_path):
+    codes = ["1", "_X", ".TWII", "BRK/B", "a:b", "..", "%2F", "%25", "%/"]
+    daily = daily_bars(bars_frame(spark, [bar("2024-01-02", code=code) for code in codes]))
+    files.write_daily(daily, str(tmp_path))
+    assert tuples(files.read_daily(spark, str(tmp_path))) == tuples(daily)
+    assert len(list(tmp_path.iterdir())) == len(codes)
+
+
+def test_zeros_are_judged_as_written_in_files_and_in_the_store(spark, warehouse, tmp_path):
+    text = "ts,Open,High,Low,Close,Volume,Ticks\n"
+    text += "1,1,1,1,1,3,1\n2000,2,2,2,2,0.5,1\n3000,3,3,3,3,3,0\n"
+    folder = write_files(tmp_path / "data", {"7_min.csv": text})
+    files.convert_minute_files(folder, folder, warehouse)
+    files.verify_daily_files(folder, warehouse)
+    compact_minutes(warehouse)
+
+    assert tuples(files.read_daily(spark, folder), "close", "volume") == [(2.0, 3)]
+    assert tuples(daily_bars(warehouse.minutes.read_flagged()), "close", "volume") == [(2.0, 3)]
+    assert tuples(warehouse.daily_file_checks.read(), "status") == [("equal",)]
+
+
+def test_verification_names_what_differs_and_changes_no_file(warehouse, tmp_path):
+    minutes = HEADER + "".join(f"2024-01-0{day} 09:01:00,2,2,2,2,1,2\n" for day in range(1, 5))
+    days = [(1, "2.00,2,2,2,1,,,,,2.01,2,2,1.99"), (2, "2,2,2,2.01,,,,,2,2.02,2,2,2")]
+    days += [(3, "9,9,9,9,9,,,,,,,,"), (3, "2,2,2,2,1,,,,,2,2,2,2"), (5, ",,,7,,,,,,,,,")]
+    written = "".join(f"2024-01-0{day},{values}\n" for day, values in days)
+    texts = {"1_min.csv": minutes, "1_day.csv": f"{DAILY_HEADER}\n{written}"}
+    texts |= {"2_min.csv": minutes, "2_day.csv": "ts,Close\n,1\n", "3_min.csv": "time\n"}
+    files.verify_daily_files(write_files(tmp_path / "data", texts), warehouse)
+
+    assert tuples(warehouse.daily_file_checks.read()) == [
+        ("1", date(2024, 1, 1), "equal", None, 2.0, 2.0),
+        ("1", date(2024, 1, 2), "different", "Close,Volume,SMA60,EMA5", 2.01, 2.0),
+        ("1", date(2024, 1, 3), "repeated", None, 2.0, 2.0),
+        ("1", date(2024, 1, 4), "missing", None, None, 2.0),
+        ("1", date(2024, 1, 5), "extra", None, 7.0, None),
+        ("2", None, "unreadable", None, None, None),
+    ]
+    assert tuples(warehouse.damaged_files.read()) == [
+        ("2_day.csv", "unreadable_time", 2),
+        ("3_min.csv", "missing_column", 1),
+    ]
+    assert read_files(tmp_path / "data") == texts
 
 
 def test_each_minute_file_gets_a_state_and_its_first_fault(spark, tmp_path):
@@ -114,10 +122,10 @@ def test_each_minute_file_gets_a_state_and_its_first_fault(spark, tmp_path):
 
 
 def test_conversion_writes_daily_files_and_reports_and_replaces_them(warehouse, tmp_path):
-    assert files.convert_minute_files(write_files(tmp_path / "all", MINUTE_FILES), warehouse) == 8
+    folder, daily = write_files(tmp_path / "all", MINUTE_FILES), str(tmp_path / "daily")
+    assert files.convert_minute_files(folder, daily, warehouse) == 8
 
-    assert visible_files(warehouse.daily_files.current_path()) == {
-        "_SUCCESS": "",
+    assert read_files(daily) == {
         "0050_day.csv": f"{DAILY_HEADER}\n"
         "2024-01-02,10.0,11.0,9.0,10.5,3,,,,,10.5,10.5,10.5,10.5\n",
         "50_day.csv": f"{DAILY_HEADER}\n2024-01-02,4.0,4.0,4.0,4.0,2,,,,,4.0,4.0,4.0,4.0\n"
@@ -126,15 +134,15 @@ def test_conversion_writes_daily_files_and_reports_and_replaces_them(warehouse,
     assert tuples(warehouse.file_quality.read(), "code", "bad_count") == [("0050", 1)]
     assert warehouse.damaged_files.read().count() == 4
 
-    other = write_files(tmp_path / "other", {"7_min.csv": HEADER + LINE})
-    files.convert_minute_files(other, warehouse)
-    assert list(visible_files(warehouse.daily_files.current_path())) == ["7_day.csv", "_SUCCESS"]
+    other = write_files(tmp_path / "other", {"50_min.csv": HEADER + LINE})
+    files.convert_minute_files(other, daily, warehouse)
+    assert read_files(daily)["50_day.csv"] == read_files(daily)["0050_day.csv"]
 
 
 def test_a_missing_or_empty_folder_converts_nothing(warehouse, tmp_path):
     (tmp_path / "empty").mkdir()
     for name in ("missing", "empty"):
-        assert files.convert_minute_files(str(tmp_path / name), warehouse) == 0
+        assert files.convert_minute_files(f"{tmp_path}/{name}", f"{tmp_path}/out", warehouse) == 0
     assert warehouse.contents() == {}
 
 
@@ -149,11 +157,11 @@ def test_import_quarantines_damaged_files_unchanged(warehouse, tmp_path):
 
 
 def test_reloading_replaces_only_unusable_symbols_and_repeats_as_nothing(spark, warehouse):
-    lines = frame(spark, file_lines(MINUTE_FILES), TEXT_LINES)
+    found = checked(spark, MINUTE_FILES)
     feed = bars_frame(spark, [bar("2024-01-05", code=code) for code in ("0050", "1101", "2002")])
 
     def run():
-        report = files.quarantine_and_reload(lines, feed, warehouse, at("2024-01-10 15:00"))
+        report = files.quarantine_and_reload(found, feed, warehouse, at("2024-01-10 15:00"))
         return tuples(report), tuples(warehouse.quarantined_lines.read())
 
     report, quarantine = run()
@@ -166,6 +174,22 @@ def test_reloading_replaces_only_unusable_symbols_and_repeats_as_nothing(spark,
     assert run() == (report, quarantine)
 
 
+def test_reloading_a_filled_store_follows_the_files(spark, warehouse):
+    codes = ("damaged", "empty", "grown", "same", "without a file")
+    warehouse.minutes.load(
+        bars_frame(spark, [bar("2024-01-02 09:01", code=code) for code in codes])
+    )
+    texts = dict(
+        zip((f"{code}_min.csv" for code in codes), ("?", HEADER, HEADER + 2 * LINE, HEADER + LINE))
+    )
+    feed = bars_frame(spark, [bar("2024-01-05", code="empty")] * 3)
+    files.quarantine_and_reload(checked(spark, texts), feed, warehouse, at("2024-01-10 15:00"))
+
+    stored = warehouse.minutes.read()
+    assert tuples(stored.groupBy("code").count()) == list(zip(codes[1:], (3, 2, 1, 1)))
+    assert tuples(stored.where("seq <= 5"), "code") == [("same",), ("without a file",)]
+
+
 def test_the_first_load_writes_raw_files_and_reports_symbols_without(spark, warehouse, tmp_path):
     feed = [
         bar("2024-01-02 09:02", 0.0, volume=None),
@@ -179,9 +203,11 @@ def test_the_first_load_writes_raw_files_and_reports_symbols_without(spark, ware
 
     files.first_load_to_files(Inputs(spark, folder), output, warehouse, at("2024-01-10 15:00"))
 
-    assert visible_files(output) == {
-        "0050_min.csv": f"{HEADER}1704186060000000000,1.5,,1.5,1.5,1,1.5\n"
-        "1704186120000000000,0.0,0.0,0.0,0.0,,0.0\n"
+    assert read_files(output) == {
+        "0050_min.csv/_PARTS": "",
+        "0050_min.csv/part-0000000000000000-000000": f"{HEADER}"
+        "1704186060000000000,1.5,,1.5,1.5,1,1.5\n"
+        "1704186120000000000,0.0,0.0,0.0,0.0,,0.0\n",
     }
     asked_for = (date(2018, 12, 7), date(2024, 1, 10))
     assert tuples(warehouse.empty_fetches.read()) == [("1101", *asked_for)]
