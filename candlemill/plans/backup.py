@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from candlemill.filesystem import FileSystem
 from candlemill.functions.prices import or_zero
 from candlemill.operators.cleaning import timed_bars
-from candlemill.operators.fetching import due_symbols, plan_fetch, select_increment, watermarks
+from candlemill.operators.fetching import due_symbols, plan_fetch, select_increment
 from candlemill.plans.ingest import with_stored_totals
 from candlemill.schemas import BAR_KEY
 from candlemill.scratch import checkpoint
 from candlemill.session import run_together
 from candlemill.sources.minute_store import MinuteStore
+from candlemill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -98,6 +99,20 @@ def read_snapshot_table(spark: SparkSession, snapshot: str, name: str) -> DataFr
     return rows
 
 
+def restore_tables(snapshot: str, warehouse: Warehouse) -> list[str]:
+    """Bring back the snapshot's copy of each table that the warehouse lacks; returns their names.
+
+    The minute store is left to `recover_minutes`.
+    """
+    copied = {row["table_name"] for row in read_manifest(warehouse.spark, snapshot).collect()}
+    lost = [
+        name for name, table in warehouse.tables.items() if name in copied and not table.batches()
+    ]
+    for name in lost:
+        warehouse.tables[name].replace(read_snapshot_table(warehouse.spark, snapshot, name))
+    return lost
+
+
 def recover_minutes(
     snapshot: str, feed: DataFrame, codes: DataFrame, store: MinuteStore, as_of: datetime
 ) -> DataFrame:
@@ -109,7 +124,7 @@ def recover_minutes(
         raise FileExistsError(f"{store.table.path} already holds bars")
     store.load(read_snapshot_table(feed.sparkSession, snapshot, "minute_bars"))
 
-    restored = watermarks(store.read()).select(
+    restored = store.watermarks().select(
         "code", F.col("latest_ts").alias("last_ts"), F.col("rows_stored").alias("rows_restored")
     )
     plan = checkpoint(plan_fetch(codes, restored, as_of))
