@@ -1,17 +1,25 @@
-"""Reading a hand-edited two-level JSON5 map with Spark's JSON reader.
+"""Reading hand-edited JSON5 objects with Spark's JSON reader.
 
-That reader refuses trailing commas and some escapes, yet accepts trailing junk and turns numbers
-into text. So the text is first checked against the expected shape and rewritten where needed.
+That reader refuses trailing commas and some keys, numbers and escapes, yet accepts trailing junk
+and turns any value into text. So the text is first rewritten token by token, and every string gets
+a mark in front, by which it can be told afterwards from a value that only became text.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_MARK = "s"
+
 _ESCAPE = r"\\(?:x\p{XDigit}{2}|u\p{XDigit}{4}|0(?!\d)|\r\n|[^xu\d])"
 _STRING = rf"""(?:"(?:[^"\\\r\n]++|{_ESCAPE})*+"|'(?:[^'\\\r\n]++|{_ESCAPE})*+')"""
 _QUOTED = r"""(?s:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')"""
-_KEY = rf"(?:{_STRING}|[\p{{L}}$_][\p{{L}}\p{{Nd}}$_]*+)"
-_FILLER = r"(?:[\s\p{Z}\uFEFF]|//[^\r\n\u2028\u2029]*+|/\*[\s\S]*?\*/)++"
+_NAME_START = r"[\p{L}\p{Nl}$_]|\\u\p{XDigit}{4}"
+_NAME_PART = r"[\p{Mn}\p{Mc}\p{Nd}\p{Pc}\x{200C}\x{200D}]"
+_BARE_KEY = rf"((?:{_NAME_START})(?:{_NAME_START}|{_NAME_PART})*+) *+:"
+_DECIMAL = r"(?:(?:0|[1-9]\d*+)(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?"
+_SCALAR = rf"true|false|[+-]?(?:Infinity|NaN|0[xX]\p{{XDigit}}++|{_DECIMAL})"
+_FILLER = r"(?:[\s\p{Z}\x{FEFF}]|//[^\r\n\x{2028}\x{2029}]*+|/\*[\s\S]*?\*/)++"
+_TOKEN = rf"(?s){_STRING}|{_BARE_KEY}|null|{_SCALAR}|[{{\[] *+,|, *+[}}\]]|[^ ]"
 
 # Escapes that JSON lacks. Escaped backslashes go first, so every later backslash opens an escape.
 _ESCAPE_REWRITES = (
@@ -19,33 +27,48 @@ _ESCAPE_REWRITES = (
     (r"\\x", r"\\u00"),
     (r"\\v", r"\\u000b"),
     (r"\\0", r"\\u0000"),
-    (r"\\(?:\r\n|[\r\n\u2028\u2029])", ""),
+    (r"\\(?:\r\n|[\r\n\x{2028}\x{2029}])", ""),
 )
 
 _READER_OPTIONS = {
     "allowSingleQuotes": "true",
-    "allowUnquotedFieldNames": "true",
     "allowUnquotedControlChars": "true",
     "allowBackslashEscapingAnyCharacter": "true",
 }
 
 
-def _object_of(value: str) -> str:
-    """Pattern of an object whose members all match `value`, with an optional trailing comma."""
-    return rf"\{{ *+(?:{_KEY} *+: *+(?:{value}) *+(?:, *+|(?=\}})))*+\}}"
-
-
-def parse_nested_map(text: Column) -> Column:
-    """JSON5 text as a map of maps of text, or null if it is anything else.
-
-    Repeated keys are all kept, in the order written.
-    """
+def parse_value(text: Column) -> Column:
+    """JSON5 text as a value for `members` and `as_text`, or null if its syntax is broken."""
     bare = F.regexp_replace(text, f"({_QUOTED})|{_FILLER}", "$1 ")
-    json = F.regexp_replace(bare, rf"({_QUOTED})|,(?= *+\}})", "$1")
+    json = F.array_join(F.transform(F.regexp_extract_all(bare, F.lit(_TOKEN), 0), _as_json), " ")
     for escape, replacement in _ESCAPE_REWRITES:
         json = F.regexp_replace(json, escape, replacement)
-    shape = _object_of(_object_of(f"{_STRING}|null"))
-    return F.when(
-        bare.rlike(rf"^ *+{shape} *+\z"),
-        F.from_json(json, "map<string, map<string, string>>", _READER_OPTIONS),
+    # The reader reaches the unmarked string only if exactly one sound value comes before it.
+    listed = F.from_json(
+        F.concat(F.lit("["), json, F.lit(', "end"]')), "array<string>", _READER_OPTIONS
+    )
+    return F.when(F.get(listed, 1) == "end", F.get(listed, 0))
+
+
+def members(value: Column) -> Column:
+    """An object as a map that keeps repeated keys in the order written; null for other values."""
+    return F.from_json(F.when(value.startswith("{"), value), "map<string, string>")
+
+
+def as_text(value: Column) -> Column:
+    """The text of a key or of a string; null for other values."""
+    return F.when(value.startswith(_MARK), F.substr(value, F.lit(len(_MARK) + 1)))
+
+
+def _as_json(token: Column) -> Column:
+    def is_a(pattern: str) -> Column:
+        return token.rlike(rf"^(?:{pattern})\z")
+
+    return (
+        F.when(is_a(_STRING), F.regexp_replace(token, "^.", f"$0{_MARK}"))
+        .when(is_a(_BARE_KEY), F.regexp_replace(token, _BARE_KEY, f'"{_MARK}$1":'))
+        .when(is_a(_SCALAR), "0")
+        .when(is_a(r", *+[}\]]"), F.right(token, F.lit(1)))
+        .when(is_a(r"null|[{}\[\]:,]"), token)
+        .otherwise("?")
     )

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.functions.json5 import parse_nested_map
+from candlemill.functions import json5
 from candlemill.market import DERIVATIVES_LABEL, INDEX_CODE, INDEX_EXCHANGE, STOCK_EXCHANGES
+from candlemill.operators.lookups import lookup_join
 from candlemill.operators.ordering import with_position
 
 
@@ -12,37 +13,42 @@ def flatten_category_maps(files: DataFrame, label: str = DERIVATIVES_LABEL) -> D
     """One row per file, exchange and category of JSON5 maps; of a repeated key the last wins.
 
     `excluded` marks the categories with `label`. A file without entries gets a single row whose
-    `status` tells why: `missing`, `empty` or `unreadable`.
+    `status` tells why: `missing`, `empty` or `unreadable`. The shape is judged only after repeated
+    keys have been settled, so a value that is overridden needs no more than sound syntax.
     """
     parsed = files.select(
         "file_name",
         F.col("body").isNull().alias("is_missing"),
-        parse_nested_map(F.col("body")).alias("exchanges"),
-    ).withColumn("is_readable", F.col("exchanges").isNotNull())
-    exchanges = _explode_last_entries(parsed, "exchanges", ["file_name"], "exchange", "labels")
+        json5.members(json5.parse_value(F.col("body"))).alias("exchanges"),
+    ).withColumn("fits", F.col("exchanges").isNotNull())
+    exchanges = (
+        _explode_last_entries(parsed, "exchanges", ["file_name"], "exchange", "labels")
+        .withColumn("labels", json5.members(F.col("labels")))
+        .withColumn(
+            "fits", F.col("fits") & (F.col("exchange").isNull() | F.col("labels").isNotNull())
+        )
+    )
     entries = _explode_last_entries(
         exchanges, "labels", ["file_name", "exchange"], "category", "label"
     )
 
-    is_entry = F.col("category").isNotNull()
-    entries_first = Window.partitionBy("file_name").orderBy(is_entry.desc())
+    in_file = Window.partitionBy("file_name")
+    is_label = F.col("label").isNull() | json5.as_text(F.col("label")).isNotNull()
+    is_entry = F.col("is_readable") & F.col("category").isNotNull()
     status = (
         F.when(is_entry, "ok")
         .when(F.col("is_missing"), "missing")
         .when(F.col("is_readable"), "empty")
         .otherwise("unreadable")
     )
+    names = ("exchange", "category", "label")
     return (
-        entries.withColumn("is_first", F.row_number().over(entries_first) == 1)
+        entries.withColumn("is_readable", F.bool_and(F.col("fits") & is_label).over(in_file))
+        .withColumn("is_first", F.row_number().over(in_file.orderBy(is_entry.desc())) == 1)
         .where(is_entry | F.col("is_first"))
-        .select(
-            "file_name",
-            F.when(is_entry, F.col("exchange")).alias("exchange"),
-            "category",
-            "label",
-            F.col("label").eqNullSafe(label).alias("excluded"),
-            status.alias("status"),
-        )
+        .withColumns({name: F.when(is_entry, json5.as_text(F.col(name))) for name in names})
+        .withColumn("excluded", F.col("label").eqNullSafe(label))
+        .select("file_name", *names, "excluded", status.alias("status"))
     )
 
 
@@ -122,6 +128,28 @@ def symbol_names(catalog: DataFrame) -> DataFrame:
     return catalog.groupBy("code").agg(F.max_by("name", _precedence()).alias("name"))
 
 
+def catalog_conflicts(contracts: DataFrame) -> DataFrame:
+    """The entries of the codes that are listed with differing names, exchanges or categories.
+
+    Null is a value of its own. The entry that gives the code its name, if any does, `wins`.
+    """
+    varies = {
+        f"{name}_differs": F.min(F.struct(name)) != F.max(F.struct(name))
+        for name in ("name", "exchange", "category")
+    }
+    counted = contracts.groupBy("code").agg(
+        F.count("*").alias("entries"), *(test.alias(name) for name, test in varies.items())
+    )
+    winners = full_catalog(contracts).groupBy("code").agg(
+        F.max(_precedence())["seq"].alias("winner")
+    )
+    conflicts = counted.where(F.greatest(*varies)).join(winners, "code", "left")
+    return lookup_join(contracts, conflicts, ["code"]).select(
+        *("seq", "code", "exchange", "kind", "name", "category", "entries", *varies),
+        F.col("seq").eqNullSafe(F.col("winner")).alias("wins"),
+    )
+
+
 def listings(contracts: DataFrame) -> DataFrame:
     """The exchange and category of each stock, from its entry of highest precedence."""
     listing = F.max_by(F.struct("exchange", "category"), _precedence())

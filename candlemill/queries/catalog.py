@@ -62,6 +62,24 @@ FROM ({FULL_CATALOG_SQL}) GROUP BY code
 """
 
 
+def catalog_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The entries of codes listed with differing names, exchanges or categories, and which wins."""
+    return universe.catalog_conflicts(Inputs(spark, folder).contracts)
+
+
+CATALOG_CONFLICTS_SQL = f"""
+WITH conflicts AS (
+    SELECT code, count(*) AS entries, count(DISTINCT [name]) > 1 AS name_differs,
+        count(DISTINCT [exchange]) > 1 AS exchange_differs,
+        count(DISTINCT [category]) > 1 AS category_differs
+    FROM contract_catalog GROUP BY code
+    HAVING name_differs OR exchange_differs OR category_differs)
+SELECT seq, code, exchange, kind, name, category, conflicts.* EXCLUDE (code),
+    seq IN (SELECT arg_max(seq, {_PRECEDENCE}) FROM ({FULL_CATALOG_SQL}) GROUP BY code) AS wins
+FROM contract_catalog JOIN conflicts USING (code)
+"""
+
+
 def load_category_maps(spark: SparkSession, folder: str) -> DataFrame:
     """Flatten hand-edited category maps, and tell which of the files cannot be used."""
     return universe.flatten_category_maps(Inputs(spark, folder).table("category_files"))

@@ -81,12 +81,28 @@ def test_the_last_of_repeated_keys_wins(spark):
     assert flattened(spark, [body]) == [[("TSE", "a", None, False, "ok")]]
 
 
+def test_an_overridden_value_needs_only_sound_syntax(spark):
+    sound = ["1", "-.5e3", "+0xFF", "NaN", "true", "null", "'{}'", "[]", "[1, {b: [null,],},]"]
+    broken = ["01", "1 2", "word", "[,]", "[1,,]", "{b}", "[}", ""]
+    bodies = [f"{{TSE: {value}, TSE: {{a: {value}, a: 'x'}}}}" for value in sound + broken]
+    statuses = [rows[0][-1] for rows in flattened(spark, bodies)]
+    assert statuses == ["ok"] * len(sound) + ["unreadable"] * len(broken)
+
+
+def test_bare_keys_may_hold_escapes_and_combining_marks(spark):
+    accented = "e\N{COMBINING ACUTE ACCENT}"
+    body = f"{{T\\u0053E: {{{accented}: 'x', null: 'y'}}}}"
+    entries = {row[:3] for row in flattened(spark, [body])[0]}
+    assert entries == {("TSE", accented, "x"), ("TSE", "null", "y")}
+
+
 def test_files_without_entries_say_why(spark):
     # All of this broken text is made up for the test.
     unreadable = ["", " ", "// only a comment", "null", '["TSE"]', "{TSE: {a: 'x'}", "{,}"]
     unreadable += ["{TSE: {a: 'x'}} junk", "{TSE: {a: 'x',,}}", "{TSE: {a: 'x' b: 'y'}}"]
     unreadable += ["{TSE: {a: 1}}", "{TSE: {a: {}}}", "{TSE: null}", "{TSE: {01: 'x'}}"]
     unreadable += ["{TSE: {a: 'x\ny'}}", "{TSE: {a: '\\u12'}}", "{TSE: {a: 'x'}} /* open"]
+    unreadable += ["{TSE: '{}'}", "'{}'", "{}, 'end']", "{} {}", "{},", "{A: {a: 'x'}, B: 1}"]
     statuses = {None: "missing", "{}": "empty", "{TSE: {}, OTC: {},}": "empty"}
     statuses |= dict.fromkeys(unreadable, "unreadable")
     assert dict(zip(statuses, flattened(spark, list(statuses)))) == {
