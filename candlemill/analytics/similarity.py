@@ -1,18 +1,16 @@
 """Which symbols move alike.
 
-Exact answers need every symbol compared with every other, but no pair ever becomes a row. The
-symbols are cut into blocks of a fixed size, each task compares two blocks by matrix products, and
-only a few rows per symbol leave the task. Spark then merges those partial answers.
+No pair of symbols ever becomes a row. The symbols are cut into blocks of a fixed size, each task
+compares two blocks by matrix products, and only a few rows per symbol leave the task. Spark then
+merges those partial answers. Two blocks are not compared if that could not change the answer.
 """
 
 import math
-import sys
 from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,9 +23,6 @@ from candlemill.operators.returns import clipped_returns, pack_returns, return_m
 from candlemill.operators.universe import without_index
 from candlemill.scratch import checkpoint
 
-# Task code travels with the job, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 BLOCK_SYMBOLS = 1024
 MIN_SHARED_DAYS = 40
 
@@ -48,6 +43,7 @@ def correlated_peers(
         partial(_best_peers, peers=peers, min_days=min_days),
         "code string, peer_code string, shared_days bigint, correlation double",
         block_symbols,
+        min_days,
     )
     return _top_places(contenders, peers, F.round("correlation", 9).desc(), "peer_code")
 
@@ -68,6 +64,7 @@ def comovement_groups(
         partial(_local_groups, threshold=threshold, min_days=min_days),
         "code string, root string, links bigint",
         block_symbols,
+        min_days,
     )
     local_groups = checkpoint(local_groups)
     roots = connected_components(local_groups.select("code", "root")).toDF("code", "root")
@@ -111,28 +108,50 @@ def _top_places(contenders: DataFrame, places: int, *order: Column | str) -> Dat
     return placed.where(F.col("place") <= places)
 
 
-def _compare_blocks(
-    series: DataFrame, compare: BlockComparison, schema: str, block_symbols: int
-) -> DataFrame:
-    """Run `compare` on each two blocks of symbols; a block meets itself as one object twice.
+def tile_members(
+    series: DataFrame, block_symbols: int, min_days: int | None = None
+) -> tuple[DataFrame, int]:
+    """Each series once for each pair of blocks `low, high` that it is in, and the number of pairs.
 
     Blocks are cut in order of first date, which spares short histories the long ones' columns.
+    Given `min_days`, a block meets only those that begin early enough to share that many with it.
     """
     series = checkpoint(series.withColumn("first_date", F.col("dates")[0]))
-    blocks = max(1, math.ceil(series.count() / block_symbols))
-    tiles = (
-        with_position(series, "position", ["first_date", "code"])
-        .withColumn("block", floor_div(F.col("position") - 1, block_symbols))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    placed = with_position(series, "position", ["first_date", "code"])
+    placed = placed.withColumn("block", floor_div(F.col("position") - 1, block_symbols).cast("int"))
+    spans = placed.groupBy("block").agg(F.min("first_date"), F.max(F.array_max("dates")))
+    _, begins, ends = np.array(sorted(spans.collect()), np.int64).reshape(-1, 3).T
+
+    blocks = np.arange(len(begins))
+    deadlines = ends - min_days + 1 if min_days else np.full(len(blocks), np.inf)
+    reach = np.maximum(np.searchsorted(begins, deadlines, "right") - 1, blocks)
+    first_partner = np.searchsorted(np.maximum.accumulate(reach), blocks)
+    firsts, lasts = (F.lit(one.tolist()).cast("array<int>") for one in (first_partner, reach))
+    partners = F.sequence(firsts[F.col("block")], lasts[F.col("block")])
+    members = (
+        placed.withColumn("partner", F.explode(partners))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        .where(F.col("high") <= lasts[F.col("low")])
     )
+    return members, int((reach - blocks + 1).sum())
+
+
+def _compare_blocks(
+    series: DataFrame,
+    compare: BlockComparison,
+    schema: str,
+    block_symbols: int,
+    min_days: int | None = None,
+) -> DataFrame:
+    """Run `compare` on the pairs of `tile_members`; a block meets itself as one object twice."""
+    tiles, count = tile_members(series, block_symbols, min_days)
 
     def compare_tile(tile: pd.DataFrame) -> pd.DataFrame:
         sides = [side.sort_values("code") for _, side in tile.groupby("block")]
         return pd.concat(compare(sides[0], sides[-1]))
 
     # Tiles are small to move but slow to compute, so they must not be coalesced by size.
-    spread = tiles.repartition(blocks * (blocks + 1) // 2, "low", "high")
+    spread = tiles.repartition(max(count, 1), "low", "high")
     return spread.groupBy("low", "high").applyInPandas(compare_tile, schema)
 
 
@@ -159,13 +178,24 @@ def _correlations(
         correlation = (x @ y.T - sum_x * sum_y / shared) / np.sqrt(spreads)
     correlation[~usable] = np.nan
 
-    # These sums cancel when a side is constant or nearly so; such rare pairs are done directly.
-    for i, j in np.argwhere(usable & (spreads < 1e-4 * squares_x * squares_y)):
-        pair = np.stack([x[i], y[j]])[:, has_x[i] * has_y[j] > 0]
-        correlation[i, j] = np.corrcoef(pair)[0, 1] if np.ptp(pair, axis=1).all() else np.nan
+    # These sums cancel when a side is constant or nearly so; such pairs are centred first.
+    is_delicate = usable & (spreads < 1e-4 * squares_x * squares_y)
+    for i in np.flatnonzero(is_delicate.any(axis=1)):
+        correlation[i, is_delicate[i]] = _centred_correlations(
+            returns[0][i], returns[1][is_delicate[i]]
+        )
     return shared.astype(np.int64), correlation
 
 
+def _centred_correlations(own: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The correlation of one series with each of several, over the dates where neither is NaN."""
+    pairs = np.where(np.isfinite(own + others), np.broadcast_arrays(own, others), np.nan)
+    varies = (np.nanmax(pairs, axis=2) > np.nanmin(pairs, axis=2)).all(axis=0)
+    x, y = np.nan_to_num(pairs - np.nanmean(pairs, axis=2, keepdims=True))
+    scales = np.linalg.norm(x, axis=1) * np.linalg.norm(y, axis=1)
+    return (x * y).sum(axis=1) / np.where(varies, scales, np.nan)
+
+
 def _best_peers(
     left: pd.DataFrame, right: pd.DataFrame, peers: int, min_days: int
 ) -> Iterator[pd.DataFrame]:

@@ -60,7 +60,11 @@ def _pieces(bars: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def _merge_pieces(pieces: DataFrame, *keys: str) -> DataFrame:
-    """Pieces differ in seconds or era, so the low bits of `seq` make way for those two."""
+    """Pieces differ in seconds or era, so the low bits of `seq` make way for those two.
+
+    Tasks merge their pieces before the shuffle, so even a day whose bars all differ in their
+    fractions of a second never gathers in one task.
+    """
 
     def order(rank: str) -> Column:
         micros = (F.col("_seconds") * 1_000_000).cast("long")
@@ -73,8 +77,7 @@ def _merge_pieces(pieces: DataFrame, *keys: str) -> DataFrame:
 
 
 def _merge_days(pieces: DataFrame) -> DataFrame:
-    """Partitions by code, so that the per-symbol windows that follow need no shuffle."""
-    return _merge_pieces(pieces.repartition("code"), *DAY_KEY).drop("bar_count")
+    return _merge_pieces(pieces, *DAY_KEY).drop("bar_count")
 
 
 def daily_ohlcv(bars: DataFrame) -> DataFrame:
@@ -83,13 +86,13 @@ def daily_ohlcv(bars: DataFrame) -> DataFrame:
 
 
 def binned_ohlcv(bars: DataFrame, width: int) -> DataFrame:
-    """One bar per code, day and bin of `width` minutes, partitioned by code and day.
+    """One bar per code, day and bin of `width` minutes.
 
     `minute` is the bin's start within the day, and `bar_count` the number of bars in it.
     """
     minute = minute_of_day()
     pieces = _pieces(bars, "code", trade_date(), (minute - minute % width).alias("minute"))
-    return _merge_pieces(pieces.repartition(*DAY_KEY), *DAY_KEY, "minute")
+    return _merge_pieces(pieces, *DAY_KEY, "minute")
 
 
 def drop_incomplete_days(days: DataFrame) -> DataFrame:

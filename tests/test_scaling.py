@@ -13,6 +13,7 @@ from candlemill.audits import faults, feed
 from candlemill.filesystem import FileSystem
 from candlemill.operators import lookups
 from candlemill.operators.components import connected_components
+from candlemill.operators.fetching import plan_fetch, select_increment
 from candlemill.operators.ordering import overlapping_segments, with_position, with_total_before
 from candlemill.operators.revisions import minute_series
 from candlemill.operators.rollup import trading_days
@@ -20,7 +21,7 @@ from candlemill.plans.daily import daily_bars
 from candlemill.queries import daily, downloads, health, screens, series
 from candlemill.scratch import discarding_scratch, materialize, scratch_path
 from candlemill.sources.inputs import Inputs
-from tests.builders import frame, tuples
+from tests.builders import at, frame, tuples
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -106,6 +107,33 @@ def test_peers_and_groups_do_not_depend_on_blocks(spark, data_folder):
     assert_same_rows(groups, run_sql(screens.COMOVEMENT_GROUPS_SQL, data_folder))
 
 
+def test_blocks_that_cannot_share_enough_days_are_not_compared(spark):
+    lives = [
+        (f"{year}{n}", list(range(365 * year, 365 * year + 420))) for year in range(6) for n in "ab"
+    ]
+    series = frame(spark, lives, "code string, dates array<int>")
+    members, count = similarity.tile_members(series, block_symbols=2, min_days=40)
+    neighbours = [(low, high) for low in range(6) for high in (low, low + 1) if high < 6]
+    assert tuples(members.select("low", "high").distinct()) == neighbours and count == 11
+    assert similarity.tile_members(series, block_symbols=2, min_days=56)[1] == 6
+
+
+def test_bars_with_fractions_of_seconds_are_merged_before_they_meet(spark, sample_folder, capsys):
+    plan = plan_of(trading_days(Inputs(spark, sample_folder).minute_bars), capsys)
+    assert re.search(r"hashpartitioning\(code#\d+, trade_date#\d+, \d+\).*\n.*partial_", plan)
+
+
+def test_the_feed_scan_gets_a_bound_and_the_codes_that_start_before_it(
+    spark, sample_folder, capsys
+):
+    resumed = [(str(code), at("2026-06-25 13:30")) for code in range(300)]
+    stored = frame(spark, [*resumed, ("new", None)], "code string, last_ts timestamp_ntz")
+    plan = plan_fetch(stored.select("code"), stored, at("2026-06-30 15:00"))
+    select_increment(Inputs(spark, sample_folder).feed, plan).explain("formatted")
+    pushed = "Or(GreaterThanOrEqual(ts,2026-06-26T00:00),EqualTo(code,new))"
+    assert pushed in capsys.readouterr().out
+
+
 def test_components_follow_long_chains(spark):
     dice = random.Random(5)
     chains = [dice.sample(range(0, 40), 40), list(range(100, 112))]
@@ -118,7 +146,7 @@ def test_components_follow_long_chains(spark):
 def test_the_daily_build_hashes_minute_bars_and_shuffles_only_days(spark, sample_folder, capsys):
     plan = plan_of(daily_bars(Inputs(spark, sample_folder).minute_bars), capsys)
     first_stage = plan[plan.rindex("Exchange") :]
-    assert plan.count("Exchange") == 2 and "Python" not in plan
+    assert plan.count("Exchange") == 3 and "Python" not in plan
     assert "HashAggregate" in first_stage and "Sort" not in first_stage
 
 
