@@ -1,4 +1,4 @@
-"""Scoring valid bars by how unusual they are for their symbol.
+"""Scoring bars by how unusual they are for their symbol.
 
 The fixed rules only catch bars that contradict themselves. A misplaced decimal point, a flipped
 sign or a wrong volume passes them, but stands out against what the symbol normally does.
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.prices import array_median, clip, relative_change
 from candlemill.functions.times import trade_date
 from candlemill.functions.windows import DAILY
-from candlemill.operators.cleaning import nan_to_null, valid_bars
+from candlemill.operators.cleaning import nan_to_null, split_invalid_bars, valid_bars
 from candlemill.operators.lookups import lookup_join
 from candlemill.schemas import DAY_KEY
 from candlemill.scratch import checkpoint
@@ -33,6 +33,9 @@ _QUANTILE_SPAN = 4.107
 _BINS_PER_SPREAD = 4
 _OUTER_BIN = 1000.0
 
+# The score of a bar that breaks a fixed rule, which needs no model to be called wrong.
+BROKEN_RULE_SCORE = 1000.0
+
 
 def bar_traits(bars: DataFrame) -> DataFrame:
     """The valid bars' traits, which do not depend on the level of the price.
@@ -107,7 +110,7 @@ def learn_profiles(traits: DataFrame, min_bars: int = 100) -> DataFrame:
 def score_bars(traits: DataFrame, profiles: DataFrame, threshold: float = 8.0) -> DataFrame:
     """Give each bar a `score`: how many spreads its oddest trait, the `reason`, is off centre.
 
-    A code without a profile of its own is judged by the market's.
+    A code without a profile of its own is judged by the market's; `judged_by` tells which.
     """
     market = profiles.where(F.col("code").isNull()).first()
 
@@ -116,7 +119,10 @@ def score_bars(traits: DataFrame, profiles: DataFrame, threshold: float = 8.0) -
 
     def oddness(trait: str) -> Column:
         score = F.abs(F.col(trait) - learned(f"{trait}_centre")) / learned(f"{trait}_spread")
-        return F.struct(score.alias("score"), F.lit(trait).alias("reason"))
+        profile = F.when(F.col(f"{trait}_centre").isNull(), "market").otherwise("symbol")
+        return F.struct(
+            score.alias("score"), F.lit(trait).alias("reason"), profile.alias("profile")
+        )
 
     judged = lookup_join(traits, profiles, ["code"], "left")
     score = F.coalesce("oddest.score", F.lit(0.0))
@@ -127,15 +133,26 @@ def score_bars(traits: DataFrame, profiles: DataFrame, threshold: float = 8.0) -
         score.alias("score"),
         F.when(score > 0, F.col("oddest.reason")).alias("reason"),
         (score > threshold).alias("is_anomaly"),
+        F.col("oddest.profile").alias("judged_by"),
     )
 
 
+def score_broken_bars(bars: DataFrame) -> DataFrame:
+    """Like `score_bars`, for the bars that break a fixed rule; that rule is the reason."""
+    verdict = {"score": BROKEN_RULE_SCORE, "is_anomaly": True, "judged_by": "rule"}
+    broken = split_invalid_bars(bars)[1].select("seq", "code", "ts", "reason")
+    return broken.withColumns({name: F.lit(value) for name, value in verdict.items()})
+
+
 def bar_anomaly_scores(bars: DataFrame, feed: DataFrame) -> DataFrame:
-    """Learn from the stored bars, then score every valid bar of the `store` and of the `feed`."""
-    traits = {"store": bar_traits(bars), "feed": bar_traits(feed.distinct())}
+    """Learn from the stored bars, then score every bar of the `store` and message of the `feed`."""
+    sources = {"store": bars, "feed": feed.distinct()}
+    traits = {source: bar_traits(rows) for source, rows in sources.items()}
     profiles = learn_profiles(traits["store"])
     stored, served = (
-        score_bars(rows, profiles).select(F.lit(source).alias("source"), "*")
-        for source, rows in traits.items()
+        score_bars(traits[source], profiles)
+        .unionByName(score_broken_bars(rows))
+        .select(F.lit(source).alias("source"), "*")
+        for source, rows in sources.items()
     )
     return stored.union(served)

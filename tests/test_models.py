@@ -11,7 +11,7 @@ from numpy.testing import assert_allclose
 from candlemill.analytics.similarity import similar_price_patterns
 from candlemill.models import anomalies, clusters, factor, forecasts, splits, volatility
 from candlemill.operators.rollup import trading_days
-from candlemill.queries import HELD_OUT_FROM, fitted, health, screens
+from candlemill.queries import held_out_from, fitted, health, screens
 from candlemill.queries import shared_sql as sql
 from candlemill.schemas import DAY_KEY
 from candlemill.sources.inputs import Inputs
@@ -185,7 +185,7 @@ def test_direction_probabilities_match_newtons_method(spark, data_folder):
     is_example = closes.cumcount() >= 20
     x = pd.concat(features, axis=1).assign(intercept=1.0)[is_example]
     went_up = (days["close"] > closes.shift())[is_example]
-    is_training = x.index.get_level_values("trade_date") < HELD_OUT_FROM
+    is_training = x.index.get_level_values("trade_date") < held_out_from(spark)
 
     train, outcome = x.values[is_training], went_up.values[is_training]
     weights, ridge = np.zeros(4), np.diag([0.01, 0.01, 0.01, 0])
@@ -218,7 +218,7 @@ def test_volume_forecasts_beat_the_naive_ones_on_held_out_days(spark, sample_fol
             "mean_20": actual.transform(lambda own: own.shift().rolling(20).mean()),
         }
     ).dropna()
-    naive = naive[naive.index.get_level_values("trade_date") >= HELD_OUT_FROM]
+    naive = naive[naive.index.get_level_values("trade_date") >= held_out_from(spark)]
 
     scored = by(fitted.next_day_volume_model(spark, sample_folder), *DAY_KEY)
     errors = (scored.sub(scored["actual"], axis=0) ** 2).mean(skipna=False) ** 0.5
@@ -302,12 +302,21 @@ def test_planted_faults_are_flagged_for_the_right_reason_and_little_else(spark):
     scores = anomalies.bar_anomaly_scores(bars_frame(spark, stored), bars_frame(spark, served))
     scores = by(scores, "source", "seq")
     assert len(scores) == len(stored) + len(served)
+    assert scores.loc["feed"].loc[[1, 301], "judged_by"].tolist() == ["symbol", "market"]
     flagged = scores[scores["is_anomaly"]]["reason"].to_dict()
     assert flagged == {("feed", place + 1): reason for place, reason in reasons.items()}
 
 
-def test_every_valid_bar_is_scored_and_known_spikes_stand_out(spark, sample_folder):
-    scores = by(fitted.bar_anomaly_scores(spark, sample_folder), "source", "seq").loc["store"]
+def test_every_bar_is_scored_and_known_spikes_stand_out(spark, sample_folder):
+    everything = by(fitted.bar_anomaly_scores(spark, sample_folder), "source", "seq")
+    inputs = Inputs(spark, sample_folder)
+    broken = everything.query("judged_by == 'rule'")
+    assert len(everything) == inputs.minute_bars.count() + inputs.feed.distinct().count()
+    assert broken["is_anomaly"].all() and {"zero", "no_time", "high_too_low"} <= set(
+        broken["reason"]
+    )
+
+    scores = everything.drop(broken.index).loc["store"]
     valid = table(sample_folder, sql.VALID, "SELECT seq FROM valid ORDER BY seq")
     # A bad tick is far from both its neighbours. The bars beside a split are far from only one.
     ticks = table(
