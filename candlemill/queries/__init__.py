@@ -9,7 +9,18 @@ plainest way and without regard to scale. The tests hold each query to its SQL.
 
 from datetime import date, datetime
 
-# Queries run at a fixed time so that they are repeatable: after the close on this day, with its
-# month held out from the training of models. The jobs themselves take these as arguments.
-RUN_TIME = datetime(2026, 6, 30, 15)
-HELD_OUT_FROM = date(2026, 6, 1)
+from pyspark.sql import SparkSession
+
+# Unless this session setting gives another time, queries run at a fixed one and are repeatable.
+# The jobs themselves take the time as an argument.
+RUN_TIME_SETTING = "spark.candlemill.asOf"
+DEFAULT_RUN_TIME = datetime(2026, 6, 30, 15)
+
+
+def run_time(spark: SparkSession) -> datetime:
+    return datetime.fromisoformat(spark.conf.get(RUN_TIME_SETTING, DEFAULT_RUN_TIME.isoformat()))
+
+
+def held_out_from(spark: SparkSession) -> date:
+    """The month of the run is held out from the training of models."""
+    return run_time(spark).date().replace(day=1)

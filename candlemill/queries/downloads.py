@@ -11,7 +11,7 @@ from candlemill.market import DAILY_TRAFFIC_BYTES, RESUME_HOUR
 from candlemill.operators import fetching
 from candlemill.operators.universe import universe_codes
 from candlemill.plans import ingest
-from candlemill.queries import RUN_TIME
+from candlemill.queries import run_time
 from candlemill.queries import shared_sql as sql
 from candlemill.scratch import checkpoint
 from candlemill.sources.inputs import Inputs
@@ -21,14 +21,14 @@ from candlemill.sources.warehouse import Warehouse
 def _due_plan(inputs: Inputs) -> DataFrame:
     codes = universe_codes(inputs.contracts, inputs.categories)
     stored = fetching.watermarks(inputs.minute_bars)
-    return fetching.due_symbols(fetching.plan_fetch(codes, stored, RUN_TIME))
+    return fetching.due_symbols(fetching.plan_fetch(codes, stored, run_time(inputs.spark)))
 
 
 def ingest_increment(spark: SparkSession, folder: str) -> DataFrame:
     """Bring the stored bars up to date from the feed, and tell what happened to each symbol."""
     inputs = Inputs(spark, folder)
     warehouse = Warehouse.temporary(spark, inputs.minute_bars)
-    outcomes = ingest.ingest_increment(inputs, warehouse, RUN_TIME)
+    outcomes = ingest.ingest_increment(inputs, warehouse, run_time(spark), quota=None)
     report = outcomes.select("code", "status", "start_date", "rows_added")
     return ingest.with_stored_totals(report, warehouse.minutes)
 
@@ -61,7 +61,7 @@ def daily_update(spark: SparkSession, folder: str) -> DataFrame:
     """The scheduled run: download the new bars, then rebuild and return the daily table."""
     inputs = Inputs(spark, folder)
     warehouse = Warehouse.temporary(spark, inputs.minute_bars)
-    failed = ingest.daily_update(inputs, warehouse, RUN_TIME)
+    failed = ingest.daily_update(inputs, warehouse, run_time(spark), quota=None)
     if "convert" in failed:
         raise RuntimeError(f"no daily table was built; see {warehouse.run_failures.path}")
     return warehouse.daily.read()
@@ -77,7 +77,7 @@ def ingest_with_restarts(spark: SparkSession, folder: str) -> DataFrame:
     backlog = select_increment(spark, folder).count()
     quota = fetching.Quota(limit_bytes=math.ceil(backlog / 4), row_bytes=1)
     codes = checkpoint(universe_codes(inputs.contracts, inputs.categories))
-    runs = ingest.catch_up(inputs.feed, codes, store, RUN_TIME, quota)
+    runs = ingest.catch_up(inputs.feed, codes, store, run_time(spark), quota)
     return ingest.with_stored_totals(runs, store).drop("latest_ts")
 
 
@@ -105,7 +105,7 @@ def plan_fetch(spark: SparkSession, folder: str) -> DataFrame:
     stored = fetching.watermarks(inputs.minute_bars).select("code", "last_ts")
     plans = [
         fetching.plan_fetch(codes, stored, as_of).select(wall_clock(as_of).alias("as_of"), "*")
-        for as_of in (RUN_TIME.replace(hour=RESUME_HOUR), RUN_TIME)
+        for as_of in (run_time(spark).replace(hour=RESUME_HOUR), run_time(spark))
     ]
     return fetching.due_symbols(reduce(DataFrame.union, plans))
 
@@ -178,8 +178,8 @@ def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """A dry run of the download: how many symbols would end in each status."""
     inputs = Inputs(spark, folder)
     codes = universe_codes(inputs.contracts, inputs.categories)
-    outcomes = ingest.decide_download(inputs.feed, codes, inputs.minute_bars, RUN_TIME)
-    return fetching.run_summary(outcomes, RUN_TIME)
+    outcomes = ingest.decide_download(inputs.feed, codes, inputs.minute_bars, run_time(spark))
+    return fetching.run_summary(outcomes, run_time(spark))
 
 
 RUN_SUMMARY_SQL = f"""

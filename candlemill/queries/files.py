@@ -3,24 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.functions.fields import MINUTE_SUFFIX
+from candlemill.functions.fields import MINUTE_SUFFIX, path_from_code
 from candlemill.functions.times import epoch_nanos
 from candlemill.operators import minute_files
-from candlemill.plans import files
+from candlemill.operators.daily_files import DAILY_HEADER
+from candlemill.operators.lookups import lookup_join
+from candlemill.operators.minute_files import MINUTE_HEADER
+from candlemill.operators.ordering import with_position
+from candlemill.plans import file_downloads, files, folder_backup
 from candlemill.plans.daily import daily_bars
-from candlemill.queries import RUN_TIME
+from candlemill.queries import run_time
 from candlemill.queries import shared_sql as sql
 from candlemill.schemas import BAR_VALUES
-from candlemill.scratch import scratch_path
+from candlemill.scratch import materialize, scratch_path
 from candlemill.sources import text_files
+from candlemill.sources.folders import Folder
 from candlemill.sources.inputs import Inputs
 from candlemill.sources.warehouse import Warehouse
 
 _NUMBER = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
 
-_PARSED = rf"""lines AS (
-    SELECT file_name[:-9] AS code, line_no, regexp_replace(line_text, '^\s+|\s+$', '', 'g') AS text
-    FROM minute_csv_lines WHERE regexp_full_match(file_name, '[^/]+_min\.csv')),
+
+def _fields(table: str, kind: str) -> str:
+    """`lines`, `headers` and `fields` of the `min` or `day` files in a table of lines."""
+    return rf"""lines AS (
+    SELECT file_name[:-9] AS code, line_no, regexp_replace(
+        if(line_no = 1, ltrim(line_text, chr(65279)), line_text), '^\s+|\s+$', '', 'g') AS text
+    FROM {table} WHERE regexp_full_match(file_name, '[^/]+_{kind}\.csv')),
 headers AS (
     SELECT code, min(line_no) AS header_no, string_split(arg_min(text, line_no), ',') AS names
     FROM lines WHERE text <> '' GROUP BY code),
@@ -28,7 +37,12 @@ fields AS (
     SELECT code, line_no, names, string_split(text, ',') AS f, len(f) = len(names) AS fits,
         nullif(f[list_position(names, 'ts')], '') AS time_text,
         list_filter(f, lambda x, i: i <> list_position(names, 'ts') AND x <> '') AS numbers
-    FROM lines JOIN headers USING (code) WHERE text <> '' AND line_no > header_no),
+    FROM lines JOIN headers USING (code) WHERE text <> '' AND line_no > header_no)"""
+
+
+def _parsed(table: str) -> str:
+    """Up to `states` and `file_bars`: the minute files in a table of lines."""
+    return f"""{_fields(table, "min")},
 timed AS (
     SELECT *,
         CASE WHEN regexp_full_match(time_text, '{_NUMBER}')
@@ -63,31 +77,44 @@ file_bars AS (
     FROM timed ANTI JOIN damaged USING (code))"""
 
 
-def _unpacked_folder(inputs: Inputs) -> str:
-    """Turn the archived lines back into the folder of files they were taken from."""
-    folder = scratch_path(inputs.spark, "files")
-    text_files.write_text_files(inputs.file_lines, folder)
+_PARSED = _parsed("minute_csv_lines")
+
+
+def _converted(bars: str) -> str:
+    """A query for the daily table of `bars` that have their own `has_zero`."""
+    return f"""WITH days AS (
+    SELECT code, ts::DATE AS trade_date, {sql.OHLCV} FROM (SELECT *, line_no AS seq FROM {bars})
+    WHERE ts IS NOT NULL AND NOT has_zero AND NOT {sql.IS_INCONSISTENT}
+    GROUP BY ALL HAVING {sql.HAS_ALL_PRICES})
+{sql.with_averages("days")}"""
+
+
+def _unpacked_folder(lines: DataFrame) -> str:
+    """Turn archived lines back into the folder of files they were taken from."""
+    folder = scratch_path(lines.sparkSession, "files")
+    text_files.write_text_files(lines, folder, in_parts=False)
     return folder
 
 
+def _data_lines(written: text_files.TextFiles) -> DataFrame:
+    parsed = minute_files.parse_minute_lines(written.lines(), leading=written.leading_lines())
+    return parsed.where("is_data")
+
+
 def convert_minute_files(spark: SparkSession, folder: str) -> DataFrame:
     """Convert per-symbol minute files to daily files, and return the rows of those."""
-    warehouse = Warehouse.temporary(spark)
-    files.convert_minute_files(_unpacked_folder(Inputs(spark, folder)), warehouse)
-    return minute_files.parse_daily_lines(warehouse.daily_files.read())
+    data, daily = _unpacked_folder(Inputs(spark, folder).file_lines), scratch_path(spark, "daily")
+    files.convert_minute_files(data, daily, Warehouse.temporary(spark))
+    return files.read_daily(spark, daily)
 
 
-CONVERT_MINUTE_FILES_SQL = f"""
-WITH {_PARSED},
-traded AS (SELECT *, line_no AS seq FROM file_bars WHERE NOT has_zero)
-SELECT * FROM ({sql.daily_bars("traded")})
-"""
+CONVERT_MINUTE_FILES_SQL = f"WITH {_PARSED} SELECT * FROM ({_converted('file_bars')})"
 
 
 def import_minute_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load minute files of differing layouts into one typed table, and return it."""
     warehouse = Warehouse.temporary(spark)
-    files.import_minute_files(_unpacked_folder(Inputs(spark, folder)), warehouse)
+    files.import_minute_files(_unpacked_folder(Inputs(spark, folder).file_lines), warehouse)
     return warehouse.file_bars.read()
 
 
@@ -111,7 +138,8 @@ FROM (SELECT DISTINCT code FROM lines) LEFT JOIN timed USING (code) GROUP BY cod
 
 def scan_minute_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Validate a folder of minute files: each one's state, and its first fault by line number."""
-    return text_files.scan_minute_csv(spark, _unpacked_folder(Inputs(spark, folder))).states
+    data = _unpacked_folder(Inputs(spark, folder).file_lines)
+    return text_files.scan_minute_csv(spark, data).states
 
 
 SCAN_MINUTE_CSV_SQL = f"""
@@ -124,7 +152,7 @@ FROM states LEFT JOIN damaged USING (code)
 def quarantine_symbols(spark: SparkSession, folder: str) -> DataFrame:
     """The unchanged lines of the damaged minute files."""
     lines = Inputs(spark, folder).file_lines
-    return minute_files.quarantine_symbols(lines, minute_files.check_minute_files(lines))
+    return minute_files.quarantine_symbols(minute_files.check_minute_files(lines))
 
 
 QUARANTINE_SYMBOLS_SQL = f"""
@@ -136,7 +164,8 @@ SELECT * FROM minute_csv_lines WHERE file_name IN (SELECT code || '_min.csv' FRO
 def quarantine_and_reload(spark: SparkSession, folder: str) -> DataFrame:
     """Set the damaged minute files aside and fetch their symbols anew; keep the sound ones."""
     inputs, warehouse = Inputs(spark, folder), Warehouse.temporary(spark)
-    return files.quarantine_and_reload(inputs.file_lines, inputs.feed, warehouse, RUN_TIME)
+    checked = minute_files.check_minute_files(inputs.file_lines)
+    return files.quarantine_and_reload(checked, inputs.feed, warehouse, run_time(spark))
 
 
 QUARANTINE_AND_RELOAD_SQL = f"""
@@ -154,14 +183,11 @@ FROM states LEFT JOIN store USING (code) GROUP BY ALL
 
 def first_load_to_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write each universe symbol's whole history to its own minute file, and return the lines."""
-    output = scratch_path(spark, "files")
-    files.first_load_to_files(Inputs(spark, folder), output, Warehouse.temporary(spark), RUN_TIME)
-    parsed = minute_files.parse_minute_lines(text_files.read_minute_lines(spark, output))
-    return parsed.where("is_data").select(
-        F.concat("code", F.lit(MINUTE_SUFFIX)).alias("file_name"),
-        "line_no",
-        epoch_nanos().cast("long").alias("ts_ns"),
-        *BAR_VALUES,
+    output, warehouse = scratch_path(spark, "files"), Warehouse.temporary(spark)
+    files.first_load_to_files(Inputs(spark, folder), output, warehouse, run_time(spark))
+    bars = _data_lines(text_files.TextFiles(spark, output, MINUTE_SUFFIX))
+    return bars.select(
+        "file_name", "line_no", epoch_nanos().cast("long").alias("ts_ns"), *BAR_VALUES
     )
 
 
@@ -176,9 +202,144 @@ FROM bars JOIN universe USING (code) WHERE ts::DATE BETWEEN '2018-12-07' AND '20
 
 def write_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Export the stored bars' daily table as one CSV file per symbol, and return their rows."""
-    export = Warehouse.temporary(spark).daily_files
-    files.write_daily(daily_bars(Inputs(spark, folder).minute_bars), export)
-    return minute_files.parse_daily_lines(export.read())
+    output = scratch_path(spark, "daily")
+    files.write_daily(daily_bars(Inputs(spark, folder).minute_bars), output)
+    return files.read_daily(spark, output)
 
 
 WRITE_DAILY_SQL = sql.daily_bars("minute_bars")
+
+
+def download_into_minute_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply a day's download to a folder of minute files, and return the universe's lines."""
+    inputs, warehouse = Inputs(spark, folder), Warehouse.temporary(spark)
+    data = _unpacked_folder(inputs.file_lines)
+    outcomes = file_downloads.download_into_minute_files(
+        inputs, data, warehouse, run_time(spark), quota=None
+    )
+    written = text_files.TextFiles(spark, data, MINUTE_SUFFIX, outcomes.select(path_from_code()))
+    bars = materialize(lookup_join(_data_lines(written), outcomes, ["code"]))
+    is_new = (F.col("line_no") > F.col("lines_kept")).alias("is_new")
+    numbered = with_position(bars, "bar_no", ["line_no"], ["code"])
+    return numbered.select("code", "bar_no", "header", "status", is_new, "ts", *BAR_VALUES)
+
+
+_DOWNLOADED = f"""{_PARSED}, {sql.UNIVERSE}, {sql.without_nan("feed_bars")},
+last_times AS (SELECT code, arg_max_null(ts, line_no) AS last_ts FROM file_bars GROUP BY code),
+plan AS (
+    SELECT code, names, last_ts, coalesce(last_ts::DATE + 1, DATE '2018-12-07') AS start_date
+    FROM universe LEFT JOIN last_times USING (code) LEFT JOIN headers USING (code)),
+fetched AS (
+    SELECT bars.* FROM bars JOIN plan USING (code)
+    WHERE ts::DATE BETWEEN start_date AND DATE '2026-06-30'),
+outcomes AS (
+    SELECT code, last_ts,
+        CASE WHEN rows_fetched IS NULL THEN 'unchanged'
+             WHEN start_date = '2018-12-07' THEN 'loaded'
+             WHEN list_has_all({MINUTE_HEADER.split(",")}, names) THEN 'appended'
+             ELSE 'refused' END AS status,
+        if(status = 'loaded', '{MINUTE_HEADER}', array_to_string(names, ',')) AS header
+    FROM plan
+    LEFT JOIN (SELECT code, count(*) AS rows_fetched FROM fetched GROUP BY code) USING (code)),
+afterwards AS (
+    SELECT file_bars.*, false AS is_new FROM file_bars LEFT JOIN outcomes USING (code)
+    WHERE status IS NULL OR (status <> 'loaded' AND last_ts IS NOT NULL)
+    UNION ALL
+    SELECT code, 10000000000 + row_number() OVER (ORDER BY ts, seq), ts, {sql.VALUES},
+        {sql.HAS_ZERO}, true
+    FROM (SELECT * REPLACE (if(header LIKE '%Amount%', amount, NULL) AS amount)
+          FROM fetched JOIN outcomes USING (code) WHERE status <> 'refused'))"""
+
+DOWNLOAD_INTO_MINUTE_FILES_SQL = f"""
+WITH {_DOWNLOADED}
+SELECT code, row_number() OVER (PARTITION BY code ORDER BY line_no) AS bar_no, header, status,
+    is_new, ts, {sql.VALUES}
+FROM afterwards JOIN outcomes USING (code)
+"""
+
+
+def daily_run_on_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Download into a folder of minute files, convert them all, and return the daily rows."""
+    inputs, warehouse = Inputs(spark, folder), Warehouse.temporary(spark)
+    data, daily = _unpacked_folder(inputs.file_lines), scratch_path(spark, "daily")
+    if file_downloads.daily_run_on_files(
+        inputs, data, daily, warehouse, run_time(spark), quota=None
+    ):
+        raise RuntimeError(f"the daily run failed; see {warehouse.run_failures.path}")
+    return files.read_daily(spark, daily)
+
+
+DAILY_RUN_ON_FILES_SQL = f"WITH {_DOWNLOADED} SELECT * FROM ({_converted('afterwards')})"
+
+
+def verify_daily_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare the daily files that an earlier tool made with a fresh conversion."""
+    warehouse, lines = Warehouse.temporary(spark), Inputs(spark, folder).table(
+        "legacy_folder_lines"
+    )
+    files.verify_daily_files(_unpacked_folder(lines), warehouse)
+    return warehouse.daily_file_checks.read()
+
+
+_COMPARED = DAILY_HEADER.split(",")[1:]
+
+VERIFY_DAILY_FILES_SQL = f"""
+WITH fresh AS (
+    WITH {_parsed("legacy_folder_lines")}
+    SELECT code, trade_date, [{", ".join(_COMPARED)}] AS new FROM ({_converted("file_bars")})),
+{_fields("legacy_folder_lines", "day")},
+day_lines AS (
+    SELECT code, line_no, fits,
+        if(length(time_text) = 10, try_cast(time_text AS DATE), NULL) AS day,
+        list_transform({_COMPARED}, lambda title: nullif(f[list_position(names, title)], ''))
+            AS texts
+    FROM fields),
+unreadable AS (
+    SELECT code FROM headers WHERE NOT list_contains(names, 'ts')
+    UNION
+    SELECT code FROM day_lines WHERE NOT fits OR day IS NULL
+        OR len(list_filter(texts, lambda x: NOT regexp_full_match(x, '{_NUMBER}'))) > 0),
+written AS (
+    SELECT code, day AS trade_date, count(*) AS copies,
+        list_transform(arg_max(texts, line_no), lambda x: try_cast(x AS DOUBLE)) AS old
+    FROM day_lines GROUP BY code, day),
+compared AS (
+    SELECT *, list_filter({_COMPARED}, lambda title, i: old IS NOT NULL AND new IS NOT NULL AND (
+        (old[i] IS NULL) <> (new[i] IS NULL) OR round(abs(old[i] - new[i]), 6) > if(i > 5, 0.01, 0)
+    )) AS titles
+    FROM written FULL JOIN fresh USING (code, trade_date))
+SELECT code, trade_date,
+    CASE WHEN old IS NULL THEN 'missing' WHEN new IS NULL THEN 'extra'
+         WHEN copies > 1 THEN 'repeated'
+         WHEN titles <> [] THEN 'different' ELSE 'equal' END AS status,
+    nullif(array_to_string(titles, ','), '') AS differing,
+    old[4] AS file_close, new[4] AS fresh_close
+FROM compared ANTI JOIN unreadable USING (code)
+UNION ALL BY NAME
+SELECT code, 'unreadable' AS status FROM unreadable
+"""
+
+_ARCHIVED_FOLDERS = ("minute_csv_lines", "legacy_folder_lines")
+
+
+def backup_and_restore_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Back up all archived files as one folder, restore it, and checksum what came back."""
+    inputs = Inputs(spark, folder)
+    data, backups, restored = (scratch_path(spark, one) for one in ("files", "backups", "restored"))
+
+    def subfolder(table: str) -> DataFrame:
+        return inputs.table(table).withColumn(
+            "file_name", F.concat(F.lit(f"{table}/"), "file_name")
+        )
+
+    maps = subfolder("category_files").dropna(subset="body")
+    chunks = text_files.line_chunks(DataFrame.union(*map(subfolder, _ARCHIVED_FOLDERS)))
+    whole_maps = maps.select("file_name", F.col("body").cast("binary"), F.lit(0))
+    Folder(spark, data).create(chunks.union(whole_maps))
+
+    backup = folder_backup.backup_folder(spark, data, backups, run_time(spark).replace(hour=18))
+    folder_backup.restore_folder(spark, backup, restored)
+    name = F.lit(backup.removeprefix(f"{backups}/")).alias("backup_name")
+    return folder_backup.folder_checksums(spark, restored).select(
+        "path", name, "size_bytes", "checksum"
+    )

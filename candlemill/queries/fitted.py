@@ -4,20 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.models import anomalies, clusters, factor, forecasts, splits, volatility
 from candlemill.operators.rollup import trading_days
-from candlemill.queries import HELD_OUT_FROM
+from candlemill.queries import held_out_from
 from candlemill.sources.inputs import Inputs
 
 
 def next_day_volume_model(spark: SparkSession, folder: str) -> DataFrame:
     """Forecasts of each symbol's volume for the held-out days, beside two naive ones."""
     days = trading_days(Inputs(spark, folder).minute_bars)
-    return forecasts.forecast_volume(days, HELD_OUT_FROM)
+    return forecasts.forecast_volume(days, held_out_from(spark))
 
 
 def next_day_direction_model(spark: SparkSession, folder: str) -> DataFrame:
     """The fitted probability that a symbol closes higher, for each held-out day."""
     days = trading_days(Inputs(spark, folder).minute_bars)
-    return forecasts.forecast_direction(days, HELD_OUT_FROM)
+    return forecasts.forecast_direction(days, held_out_from(spark))
 
 
 def volatility_model(spark: SparkSession, folder: str) -> DataFrame:

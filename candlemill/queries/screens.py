@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.analytics import market_wide, signals, similarity
+from candlemill.analytics import market_wide, portfolio, signals, similarity
 from candlemill.operators.rollup import trading_days
 from candlemill.operators.universe import universe_codes
-from candlemill.queries import HELD_OUT_FROM
+from candlemill.queries import held_out_from
 from candlemill.queries import shared_sql as sql
 from candlemill.sources.inputs import Inputs
 
@@ -84,7 +84,7 @@ FROM (SELECT * FROM trends QUALIFY day_no = max(day_no) OVER (PARTITION BY code)
 def best_average_pair(spark: SparkSession, folder: str) -> DataFrame:
     """Per symbol, the pair of averages that signalled best, and how it did on held-out days."""
     days = trading_days(Inputs(spark, folder).minute_bars)
-    return signals.best_average_pair(days, HELD_OUT_FROM)
+    return signals.best_average_pair(days, held_out_from(spark))
 
 
 BEST_AVERAGE_PAIR_SQL = f"""
@@ -106,6 +106,37 @@ QUALIFY row_number() OVER (
 """
 
 
+def portfolio_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily return, turnover and equity of holding all symbols that are in an uptrend."""
+    return portfolio.portfolio_backtest(trading_days(Inputs(spark, folder).minute_bars))
+
+
+PORTFOLIO_BACKTEST_SQL = f"""
+WITH {_AVERAGED},
+traded AS (
+    SELECT *, dense_rank() OVER (ORDER BY trade_date) AS n
+    FROM averaged WHERE code <> '001' AND close >= 0),
+held AS (
+    SELECT code, n, close, 1 / count(*) OVER (PARTITION BY n) AS weight
+    FROM traded WHERE sma5 > sma20),
+positions AS (
+    SELECT n, held.weight, old_weight, traded.close / old_close - 1 AS change
+    FROM held
+    FULL JOIN (SELECT code, n + 1 AS n, weight AS old_weight, close AS old_close FROM held)
+        USING (code, n)
+    LEFT JOIN traded USING (code, n)),
+sessions AS (
+    SELECT trade_date, count(weight) AS holdings,
+        coalesce(sum(old_weight * greatest(-0.1, least(0.1, coalesce(change, 0)))), 0)
+            AS gross_return,
+        sum(abs(coalesce(weight, 0) - coalesce(old_weight, 0))) AS turnover,
+        gross_return - 0.001 * turnover AS net_return
+    FROM (SELECT DISTINCT trade_date, n FROM traded) LEFT JOIN positions USING (n)
+    GROUP BY trade_date)
+SELECT *, product(1 + net_return) OVER (ORDER BY trade_date) AS equity FROM sessions
+"""
+
+
 def market_breadth(spark: SparkSession, folder: str) -> DataFrame:
     """Advancing and declining stocks per day, with the running advance-decline line."""
     return market_wide.market_breadth(trading_days(Inputs(spark, folder).minute_bars))

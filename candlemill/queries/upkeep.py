@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.plans import backup, maintenance
-from candlemill.queries import RUN_TIME
+from candlemill.queries import run_time
 from candlemill.queries import shared_sql as sql
 from candlemill.scratch import scratch_path
 from candlemill.sources.inputs import Inputs
@@ -77,6 +77,6 @@ WHERE ts::DATE <= last_ts::DATE
 def snapshot_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Take the evening's compressed snapshot of all stored data, and return its manifest."""
     tables = {name: Inputs(spark, folder).table(name) for name in STORED_TABLES}
-    taken_at = RUN_TIME.replace(hour=18)
+    taken_at = run_time(spark).replace(hour=18)
     snapshot = backup.snapshot_tables(tables, scratch_path(spark, "backups"), taken_at)
     return backup.read_manifest(spark, snapshot).drop("columns")

@@ -10,13 +10,18 @@ from candlemill import schemas
 from candlemill.filesystem import FileSystem
 from candlemill.operators.universe import flatten_category_maps
 from candlemill.sources.table import no_rows
+from candlemill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# If this session setting names a warehouse, its minute store stands in for `minute_bars`.
+WAREHOUSE_SETTING = "spark.candlemill.warehouse"
+
 TABLE_SCHEMAS = {
     "minute_bars": schemas.MINUTE_BARS,
     "feed_bars": schemas.MINUTE_BARS,
     "minute_csv_lines": schemas.TEXT_LINES,
+    "legacy_folder_lines": schemas.TEXT_LINES,
     "fetch_responses": schemas.REPLIES,
     "contract_catalog": schemas.CONTRACTS,
     "categories": schemas.CATEGORIES,
@@ -40,6 +45,8 @@ class Inputs:
     @property
     def minute_bars(self) -> DataFrame:
         """The raw history: an append-only log in which `seq` is the unique order of arrival."""
+        if root := self.spark.conf.get(WAREHOUSE_SETTING, None):
+            return Warehouse(self.spark, root).minutes.read()
         return self.table("minute_bars")
 
     @property
