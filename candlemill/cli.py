@@ -5,21 +5,32 @@ import inspect
 import logging
 from collections.abc import Sequence
 from datetime import datetime
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import SparkSession
 
+from candlemill.market import DAILY_TRAFFIC_BYTES, EXCHANGE_ZONE
 from candlemill.operators.fetching import Quota, run_summary
 from candlemill.operators.universe import universe_codes
-from candlemill.plans import backup, daily, files, ingest, maintenance
+from candlemill.plans import (
+    backup,
+    daily,
+    file_downloads,
+    files,
+    folder_backup,
+    ingest,
+    maintenance,
+)
+from candlemill.queries import RUN_TIME_SETTING
 from candlemill.queries.registry import QUERIES
 from candlemill.scratch import discarding_scratch
-from candlemill.session import start_session
-from candlemill.sources.inputs import Inputs
-from candlemill.sources.text_files import read_minute_lines
+from candlemill.session import start_session, with_settings
+from candlemill.sources.inputs import WAREHOUSE_SETTING, Inputs
+from candlemill.sources.text_files import scan_minute_csv
 from candlemill.sources.warehouse import Warehouse
 from candlemill.streaming.alerts import PriceAlerts, QualityAlerts
 from candlemill.streaming.bars import DailyBars, IndexComparison, SlidingBars
-from candlemill.streaming.feed import FeedJob, read_feed
+from candlemill.streaming.feed import DEFAULT_BATCH_BYTES, FeedJob, read_feed
 from candlemill.streaming.ingest import StreamIngest
 from candlemill.streaming.quotes import ActivitySpells, QuoteBoard
 
@@ -35,14 +46,48 @@ LIVE_TABLES = {
 
 
 def _daily(
-    inputs: Inputs, warehouse: Warehouse, as_of: datetime, quota: Quota | None, same_day: bool
+    inputs: Inputs,
+    warehouse: Warehouse,
+    as_of: datetime,
+    quota: Quota | None,
+    same_day: bool,
+    export_to: str | None,
 ) -> None:
     """The scheduled run: download the new bars, then rebuild the daily table."""
     failed = ingest.daily_update(inputs, warehouse, as_of, quota, same_day=same_day)
+    if export_to:
+        _export_daily(warehouse, export_to)
+    _exit_if_any(failed, warehouse)
+
+
+def _daily_files(
+    inputs: Inputs,
+    folder: str,
+    daily_folder: str,
+    warehouse: Warehouse,
+    as_of: datetime,
+    quota: Quota | None,
+) -> None:
+    """The scheduled run on CSV files: download into CODE_min.csv, then rebuild CODE_day.csv."""
+    failed = file_downloads.daily_run_on_files(
+        inputs, folder, daily_folder, warehouse, as_of, quota
+    )
+    _exit_if_any(failed, warehouse)
+
+
+def _exit_if_any(failed: list[str], warehouse: Warehouse) -> None:
     if failed:
         raise SystemExit(f"failed stages: {', '.join(failed)}; see {warehouse.run_failures.path}")
 
 
+def _download_files(
+    inputs: Inputs, folder: str, warehouse: Warehouse, as_of: datetime, quota: Quota | None
+) -> None:
+    """Bring a folder of CODE_min.csv files up to date from the feed."""
+    outcomes = file_downloads.download_into_minute_files(inputs, folder, warehouse, as_of, quota)
+    run_summary(outcomes, as_of).show()
+
+
 def _download(
     inputs: Inputs, warehouse: Warehouse, as_of: datetime, quota: Quota | None, same_day: bool
 ) -> None:
@@ -53,7 +98,7 @@ def _download(
 
 def _build_daily(warehouse: Warehouse) -> None:
     """Rebuild the daily table and the quality report from the minute store."""
-    daily.build_daily(warehouse.minutes.read(), warehouse)
+    daily.build_daily(warehouse.minutes.read_flagged(), warehouse)
 
 
 def _load_history(inputs: Inputs, warehouse: Warehouse) -> None:
@@ -65,26 +110,32 @@ def _load_history(inputs: Inputs, warehouse: Warehouse) -> None:
 
 def _load_files(folder: str, inputs: Inputs, warehouse: Warehouse, as_of: datetime) -> None:
     """Start the minute store from CODE_min.csv files, fetching damaged ones anew."""
-    lines = read_minute_lines(warehouse.spark, folder)
-    report = files.quarantine_and_reload(lines, inputs.feed, warehouse, as_of)
+    found = scan_minute_csv(warehouse.spark, folder)
+    report = files.quarantine_and_reload(found, inputs.feed, warehouse, as_of)
     report.groupBy("state").count().show()
 
 
-def _convert_files(folder: str, warehouse: Warehouse, time_format: str | None) -> None:
+def _convert_files(
+    folder: str, daily_folder: str, warehouse: Warehouse, time_format: str | None
+) -> None:
     """Turn a folder of CODE_min.csv files straight into CODE_day.csv files."""
-    if files.convert_minute_files(folder, warehouse, time_format):
-        print(warehouse.daily_files.current_path())
+    files.convert_minute_files(folder, daily_folder, warehouse, time_format)
+
+
+def _verify_files(folder: str, warehouse: Warehouse) -> None:
+    """Migrate a folder's minute files into the store, and check its daily files by them."""
+    files.verify_daily_files(folder, warehouse)
+    warehouse.daily_file_checks.read().groupBy("status").count().show()
 
 
-def _export_daily(warehouse: Warehouse) -> None:
+def _export_daily(warehouse: Warehouse, daily_folder: str) -> None:
     """Write the daily table as one CODE_day.csv per symbol."""
-    files.write_daily(warehouse.daily.read(), warehouse.daily_files)
-    print(warehouse.daily_files.current_path())
+    files.write_daily(warehouse.daily.read(), daily_folder)
 
 
-def _export_minutes(warehouse: Warehouse, folder: str) -> None:
-    """Write the minute store as one CODE_min.csv per symbol."""
-    files.write_minute_files(warehouse.minutes.read(), folder)
+def _export_minutes(warehouse: Warehouse, folder: str, plain: bool) -> None:
+    """Write the minute store to a new folder, as one CODE_min.csv per symbol."""
+    files.write_minute_files(warehouse.minutes.read(), folder, in_parts=not plain)
 
 
 def _backfill(inputs: Inputs, warehouse: Warehouse) -> None:
@@ -103,36 +154,56 @@ def _backup(warehouse: Warehouse, folder: str, as_of: datetime) -> None:
 
 
 def _restore(snapshot: str, inputs: Inputs, warehouse: Warehouse, as_of: datetime) -> None:
-    """Fill an empty minute store from a snapshot and fetch the days since."""
-    codes = universe_codes(inputs.contracts, inputs.categories)
+    """Fill an empty warehouse from a snapshot and fetch the days since."""
+    has_map = "categories" in backup.restore_tables(snapshot, warehouse)
+    categories = warehouse.categories.read() if has_map else inputs.categories
+    codes = universe_codes(inputs.contracts, categories)
     backup.recover_minutes(snapshot, inputs.feed, codes, warehouse.minutes, as_of).show()
 
 
-def _follow(landing: str, inputs: Inputs, warehouse: Warehouse, every: str | None) -> None:
+def _backup_folder(source: str, folder: str, as_of: datetime) -> None:
+    """Copy every file below any folder into a compressed, timestamped backup."""
+    print(folder_backup.backup_folder(SparkSession.active(), source, folder, as_of))
+
+
+def _restore_folder(snapshot: str, folder: str) -> None:
+    """Check a backup of a folder, and restore all its files into a new one."""
+    folder_backup.restore_folder(SparkSession.active(), snapshot, folder)
+
+
+def _follow(
+    landing: str, inputs: Inputs, warehouse: Warehouse, every: str | None, batch_bytes: int
+) -> None:
     """Append the unseen bars of a landing folder to the minute store, as a stream."""
     codes = universe_codes(inputs.contracts, inputs.categories)
-    folder = f"{warehouse.root}/live/ingest"
-    _run_stream(StreamIngest(warehouse.spark, folder, warehouse.minutes, codes), landing, every)
+    job = StreamIngest(warehouse.spark, f"{warehouse.root}/live/ingest", warehouse.minutes, codes)
+    _run_stream(job, landing, every, batch_bytes)
 
 
-def _live(table: str, landing: str, warehouse: Warehouse, every: str | None) -> None:
+def _live(
+    table: str, landing: str, warehouse: Warehouse, every: str | None, batch_bytes: int
+) -> None:
     """Keep one of the live tables current from a landing folder."""
     job = LIVE_TABLES[table](warehouse.spark, f"{warehouse.root}/live/{table}")
-    _run_stream(job, landing, every)
+    _run_stream(job, landing, every, batch_bytes)
     job.read().show()
 
 
-def _run_stream(job: FeedJob, landing: str, every: str | None) -> None:
-    feed = read_feed(job.spark, landing)
+def _run_stream(job: FeedJob, landing: str, every: str | None, batch_bytes: int) -> None:
+    feed = read_feed(job.spark, landing, batch_bytes)
     if every:
         job.start(feed, processingTime=every).awaitTermination()
     else:
         job.catch_up(feed)
 
 
-def _query(name: str, inputs: Inputs, output: str | None) -> None:
-    """Run a named query on the input tables."""
-    result = QUERIES[name](inputs.spark, inputs.folder)
+def _query(
+    name: str, inputs: Inputs, as_of: datetime, output: str | None, bars_from: str | None
+) -> None:
+    """Run a named query on the input tables, or on the bars that a warehouse has collected."""
+    settings = {RUN_TIME_SETTING: as_of.isoformat(), WAREHOUSE_SETTING: bars_from}
+    with with_settings(inputs.spark, settings):
+        result = QUERIES[name](inputs.spark, inputs.folder)
     if output:
         result.write.parquet(output)
     else:
@@ -151,6 +222,9 @@ COMMANDS = {
     "build-daily": _build_daily,
     "load-history": _load_history,
     "load-files": _load_files,
+    "daily-files": _daily_files,
+    "download-files": _download_files,
+    "verify-files": _verify_files,
     "convert-files": _convert_files,
     "export-daily": _export_daily,
     "export-minutes": _export_minutes,
@@ -158,6 +232,8 @@ COMMANDS = {
     "compact": _compact,
     "backup": _backup,
     "restore": _restore,
+    "backup-folder": _backup_folder,
+    "restore-folder": _restore_folder,
     "follow": _follow,
     "live": _live,
     "query": _query,
@@ -169,17 +245,32 @@ ARGUMENTS = {
     "inputs": {"help": "folder of the input tables"},
     "warehouse": {"help": "folder that the jobs write to"},
     "folder": {"help": "folder of the files to read or write"},
-    "snapshot": {"help": "path of one snapshot"},
+    "daily_folder": {"help": "folder in which the CODE_day.csv files are replaced"},
+    "source": {"help": "folder to back up"},
+    "snapshot": {"help": "path of one snapshot or backup"},
     "landing": {"help": "folder in which the feed's Parquet files appear"},
     "table": {"choices": LIVE_TABLES},
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of those that `queries` lists"},
     "--as-of": {"type": datetime.fromisoformat, "help": "exchange time of the run; default: now"},
-    "--quota": {"type": int, "help": "bytes of traffic after which the remaining symbols wait"},
+    "--quota": {
+        "default": str(DAILY_TRAFFIC_BYTES),
+        "help": "bytes of traffic a day after which symbols wait, or 'none'; default: %(default)s",
+    },
+    "--used": {"type": int, "default": 0, "help": "bytes of the day's traffic spent elsewhere"},
+    "--export-to": {"help": "folder in which to replace the CODE_day.csv files as well"},
+    "--plain": {"action": "store_true", "help": "write single files, not folders of parts"},
+    "--warehouse": {"help": "analyse this warehouse's minute store, not the table minute_bars"},
+    "--batch-bytes": {
+        "type": int,
+        "default": DEFAULT_BATCH_BYTES,
+        "help": "bytes of landed files in one micro-batch; default: %(default)s",
+    },
     "--same-day": {"action": "store_true", "help": "resume after the last bar, not the next day"},
     "--time-format": {"help": "Spark datetime pattern of times that are written out"},
     "--every": {"help": "keep running at an interval such as '1 minute'; default: catch up once"},
     "--output": {"help": "new Parquet folder for the result; default: show its first rows"},
 }
+_OPTION_NAMES = {"bars_from": "--warehouse"}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -188,22 +279,32 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, run in COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        for parameter in inspect.signature(run).parameters:
-            argument = parameter if parameter in ARGUMENTS else f"--{parameter.replace('_', '-')}"
-            command.add_argument(argument, **ARGUMENTS[argument])
+        parameters = list(inspect.signature(run).parameters)
+        for parameter in parameters + ["used"] * ("quota" in parameters):
+            if parameter in ARGUMENTS:
+                command.add_argument(parameter, **ARGUMENTS[parameter])
+            else:
+                option = _OPTION_NAMES.get(parameter, f"--{parameter.replace('_', '-')}")
+                command.add_argument(option, dest=parameter, **ARGUMENTS[option])
     return parser
 
 
-def _resolve(spark: SparkSession, name: str, value: object) -> object:
-    """The object that a command expects for one of its arguments."""
+def exchange_now() -> datetime:
+    """The time on the exchange's clock, whatever the zone of this machine."""
+    return datetime.now(ZoneInfo(EXCHANGE_ZONE)).replace(tzinfo=None)
+
+
+def _resolve(spark: SparkSession, name: str, arguments: dict) -> object:
+    """The object that a command expects for one of its parameters."""
+    value = arguments[name]
     if name == "inputs":
         return Inputs(spark, value)
     if name == "warehouse":
         return Warehouse(spark, value)
     if name == "as_of":
-        return value or datetime.now()
-    if name == "quota" and value is not None:
-        return Quota(limit_bytes=value)
+        return value or exchange_now()
+    if name == "quota":
+        return None if value == "none" else Quota(int(value), used_bytes=arguments["used"])
     return value
 
 
@@ -217,4 +318,4 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     spark = start_session(master)
     with discarding_scratch(spark):
-        run(**{name: _resolve(spark, name, value) for name, value in arguments.items()})
+        run(*(_resolve(spark, name, arguments) for name in inspect.signature(run).parameters))

@@ -2,6 +2,9 @@
 
 from datetime import date
 
+# The zone of the exchange's wall clock, which all times are in.
+EXCHANGE_ZONE = "Asia/Taipei"
+
 # Exchanges whose stocks are collected, in rising precedence for a code listed on both.
 STOCK_EXCHANGES = ("TSE", "OTC")
 

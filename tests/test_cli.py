@@ -1,10 +1,12 @@
 """The command line, driven as an operator would."""
 
+import time
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import pytest
 
-from candlemill.cli import main
+from candlemill.cli import exchange_now, main
 from candlemill.queries.registry import QUERIES
 from candlemill.sources.warehouse import Warehouse
 from tests.builders import bar, bars_frame, numbered, stock, tuples, write_inputs
@@ -41,9 +43,9 @@ def test_from_history_to_daily_files_and_a_restore(spark, run, inputs, warehouse
     assert "deferred" in run("download", inputs, warehouse.root, "--quota", 0, *AS_OF)
     assert "missing_day" in run("backfill", inputs, warehouse.root)
     run("compact", warehouse.root)
-    run("daily", inputs, warehouse.root, *AS_OF)
+    run("daily", inputs, warehouse.root, "--export-to", tmp_path / "daily", *AS_OF)
 
-    exported = Path(run("export-daily", warehouse.root), "0050_day.csv").read_text().splitlines()
+    exported = (tmp_path / "daily" / "0050_day.csv").read_text().splitlines()
     assert [line.split(",")[4:6] for line in exported[1:]] == [[f"{n}.0", "1"] for n in (2, 3, 4)]
 
     restored = Warehouse(spark, str(tmp_path / "restored"))
@@ -55,13 +57,61 @@ def test_minute_files_can_be_exported_converted_and_loaded(spark, run, inputs, w
     files, other = tmp_path / "files", Warehouse(spark, str(tmp_path / "other"))
     run("load-history", inputs, warehouse.root)
     run("export-minutes", warehouse.root, files)
-    assert Path(run("convert-files", files, other.root), "0050_day.csv").is_file()
+    run("convert-files", files, files, other.root)
+    assert "equal" in run("verify-files", files, tmp_path / "migrated")
 
     run("load-files", files, inputs, other.root, *AS_OF)
     run("build-daily", other.root)
     assert tuples(other.daily.read(), "close", "volume") == [(3.0, 2)]
 
 
+def test_the_daily_run_on_files_and_a_backup_of_their_folder(run, inputs, warehouse, tmp_path):
+    data = tmp_path / "data"
+    spent = ("--used", 524_288_000)
+    assert "deferred" in run("download-files", inputs, data, warehouse.root, *spent, *AS_OF)
+    run("daily-files", inputs, data, data, warehouse.root, "--quota", "none", *AS_OF)
+    run("restore-folder", run("backup-folder", data, tmp_path / "backups"), tmp_path / "restored")
+    assert len((tmp_path / "restored" / "0050_day.csv").read_text().splitlines()) == 3
+
+
+def test_a_backup_holds_the_category_map_and_restores_every_table(
+    spark, run, inputs, warehouse, tmp_path
+):
+    Path(inputs, "categories.json5").write_text("{TSE: {'01': 'Cement'}}")
+    run("daily", inputs, warehouse.root, *AS_OF)
+    restored = Warehouse(spark, str(tmp_path / "restored"))
+    run(
+        "restore",
+        run("backup", warehouse.root, tmp_path / "backups"),
+        inputs,
+        restored.root,
+        *AS_OF,
+    )
+
+    assert tuples(restored.categories.read()) == [("TSE", "01", "Cement")]
+    assert restored.contents().keys() == warehouse.contents().keys()
+    assert closes(restored.daily.read()) == [2.0, 4.0]
+
+
+def test_analyses_see_freshly_downloaded_bars_at_the_given_time(
+    spark, run, inputs, warehouse, tmp_path
+):
+    run("download", inputs, warehouse.root, *AS_OF)
+    options = ("--warehouse", warehouse.root, "--as-of", "2024-01-04T15:00")
+    run("query", "daily_ohlcv", inputs, *options, "--output", tmp_path / "result")
+    assert closes(spark.read.parquet(str(tmp_path / "result"))) == [2.0, 4.0]
+    assert "current" in run("query", "run_summary", inputs, *options)
+
+
+def test_now_is_exchange_time_on_a_machine_in_another_zone(monkeypatch):
+    with monkeypatch.context() as elsewhere:
+        elsewhere.setenv("TZ", "UTC")
+        time.tzset()
+        ahead = exchange_now() - datetime.now(timezone.utc).replace(tzinfo=None)
+    time.tzset()
+    assert abs(ahead - timedelta(hours=8)) < timedelta(minutes=1)
+
+
 def test_streams_catch_up_on_a_landing_folder(spark, run, inputs, warehouse, tmp_path):
     landing = str(tmp_path / "landing")
     bars_frame(spark, [bar("2024-01-05 09:01", 5.25)]).write.parquet(landing)
