@@ -1,6 +1,7 @@
 """Each operator with production settings, as a function of `(spark, folder)`.
 
-`folder` holds the tables of a corpus, as `candlemill.llm.tables.SCHEMAS` describes.
+`folder` holds the tables of a corpus, as `candlemill.llm.tables.SCHEMAS` describes. Where SQL can
+state a result, a constant beside the query does so in DuckDB's dialect, without regard to scale.
 """
 
 import os
@@ -61,6 +62,24 @@ def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
     return components.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
+EMBEDDING_GROUPS_SQL = """
+WITH RECURSIVE usable AS (
+    SELECT vec_id, embedding::DOUBLE[] AS v FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+        AND len(list_filter(embedding, lambda x: x <> 0)) > 0),
+links AS (
+    SELECT a.vec_id, b.vec_id AS other FROM usable AS a, usable AS b
+    WHERE a.vec_id <> b.vec_id AND list_cosine_similarity(a.v, b.v) >= 0.9),
+reached AS (
+    SELECT vec_id, vec_id AS other FROM embeddings
+    UNION
+    SELECT reached.vec_id, links.other FROM reached JOIN links ON reached.other = links.vec_id)
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reached.vec_id) AS n_links,
+    min(other) AS component_id, vec_id = min(other) AS kept
+FROM reached GROUP BY vec_id
+"""
+
+
 def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's importance weight against those labelled good, and whether it is drawn.
 
@@ -105,6 +124,24 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return find_contamination(docs, read_table(spark, folder, "benchmark"))
 
 
+BENCHMARK_LEAKS_SQL = r"""
+WITH texts AS (
+    SELECT true AS is_item, item_id AS id, text FROM benchmark
+    UNION ALL
+    SELECT false, doc_id, text FROM documents),
+shingles AS (
+    SELECT DISTINCT is_item, id, unnest(list_transform(
+        range(greatest(len(w) - 4, least(len(w), 1))), lambda i: w[i + 1 : i + 5])) AS shingle
+    FROM (SELECT *, regexp_extract_all(lower(text), '[\pL\pN]+') AS w FROM texts)),
+items AS (
+    SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS item_size
+    FROM shingles WHERE is_item)
+SELECT id AS doc_id, item_id, count(*) AS shared, item_size, shared / item_size AS containment
+FROM shingles JOIN items USING (shingle) WHERE NOT is_item
+GROUP BY id, item_id, item_size HAVING containment >= 0.8
+"""
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of every document is packed, with a checksum in place of its ids."""
     return training_pieces(read_table(spark, folder, "documents")).drop("token_ids")
