@@ -3,62 +3,26 @@
 Follows Sun, Song and Liao, "DOM Based Content Extraction via Text Density" (2011). Content has many
 characters per tag and few of them in links. The article is the element whose children's densities
 have the greatest sum, and the least density on its path to the body is the threshold that any
-further content must reach.
-
-Reader comments and notices are as dense as articles, so whatever declares itself to be such, by
-its tag, role, class or id or by the shape of a thread, is removed before densities are measured.
+further content must reach. What is plainly no content is removed first; see `html_furniture`.
 """
 
 import math
-import re
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from candlemill.llm.batches import objects, text_slices
-from candlemill.llm.html_tree import HEADINGS, INLINE, Element, parse_html
+from candlemill.llm.html_furniture import remove_furniture
+from candlemill.llm.html_tree import HEADINGS, INLINE, Element, extents, headed_texts, parse_html
 from candlemill.llm.tables import readable
 
-_UNREAD = frozenset(
-    """audio button canvas iframe noscript object script select style svg template textarea title
-    video""".split()
-)
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-# Words in a role, class or id that mark what surrounds an article.
-_FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert adverts advertisement advertising alert alertdialog aside banner
-    breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie
-    cookies copyright dialog disclaimer discussion disqus foot footer gdpr header masthead menu
-    menubar modal nav navbar navigation newsletter notice pager pagination popup promo recommended
-    related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe
-    toolbar topbar""".split()
-)
-_NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Names such as `has-sidebar` and `tag-cookies` say nothing about what the element itself is.
-_DESCRIPTIVE_NAME = re.compile(r"\S*\b(?:has|no|with|tag|category)[-_]\S*")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _PARAGRAPHS = HEADINGS | {"p", "pre", "li", "dt", "dd", "caption", "figcaption"}
 # Blocks that group the paragraphs of a text but are not a whole text themselves.
 _GROUPS = frozenset("blockquote dl figure ol table tbody tfoot thead tr ul".split())
-
-
-@dataclass
-class _Measure:
-    """What lies in and below one element."""
-
-    chars: int = 0
-    link_chars: int = 0
-    tags: int = 0
-    link_tags: int = 0
-    has_headline: bool = False
-    density: float = 0.0
-    density_sum: float = 0.0
-
-
-_Measures = dict[Element, _Measure]
+# Density counts this many times over under a headline, so that a short article beats a long notice.
+_HEADLINE_WEIGHT = 5
 
 
 def main_text(html_column: str) -> Column:
@@ -82,16 +46,9 @@ def extract_main_text(html: str) -> str:
     depth of nesting are tolerated. Of equally dense elements, the outermost and first wins.
     """
     body = parse_html(html)
-    _remove_furniture(body)
-    measures = _measure(body)
-    if not measures[body].chars:
-        return ""
-    _add_densities(measures, body)
-    core = _densest_text(body, measures)
-    threshold = min(measures[element].density for element in core.path())
-    parts = list(_content(body, core, threshold, measures))
-    parts = _headline_before(parts[0], measures) + parts
-    blocks = (block for part in parts for block in _blocks(part, threshold, measures))
+    remove_furniture(body)
+    page = _Page(body)
+    blocks = (block for part in page.content() for block in page.blocks(part))
     return "\n".join(filter(None, (" ".join(block.split()) for block in blocks)))
 
 
@@ -106,189 +63,100 @@ def composite_density(
     return chars / tags * math.log(chars / link_chars * tags / max(link_tags, 1), base)
 
 
-def _measure(body: Element) -> _Measures:
-    measures = {element: _Measure() for element in body.subtree()}
-    for element, own in reversed(measures.items()):
-        if element.tag in _UNREAD:
-            continue
-        own.has_headline = element.tag in ("h1", "main")
-        for child in element.children:
-            if isinstance(child, str):
-                own.chars += len(child.strip())
-                continue
-            below = measures[child]
-            own.chars += below.chars
-            own.link_chars += below.link_chars
-            own.tags += below.tags + 1
-            own.link_tags += below.link_tags + _is_link(child)
-            own.has_headline |= below.has_headline
-        if _is_link(element):
-            own.link_chars = own.chars
-    return measures
+class _Page:
+    """The densities of a page's elements, its densest text `core`, and the path's `threshold`."""
 
+    def __init__(self, body: Element):
+        self.body, self.sizes = body, extents(body)
+        self.density: dict[Element, float] = {}
+        self.density_sum: dict[Element, float] = {}
+        link_share = self.sizes[body].link_chars / max(self.sizes[body].chars, 1)
 
-def _add_densities(measures: _Measures, body: Element) -> None:
-    share = measures[body].link_chars / measures[body].chars
-    for element, own in reversed(measures.items()):
-        own.density = composite_density(own.chars, own.link_chars, own.tags, own.link_tags, share)
-        for child in element.children:
+        def contribution(child: Element | str) -> float:
             if isinstance(child, str):
-                own.density_sum += composite_density(len(child.strip()), 0, 0, 0, share)
-            elif child.tag in _GROUPS:
-                own.density_sum += measures[child].density_sum
+                return composite_density(len(child.strip()), 0, 0, 0, link_share)
+            return (self.density_sum if child.tag in _GROUPS else self.density)[child]
+
+        for element, own in reversed(self.sizes.items()):
+            counts = own.chars, own.link_chars, own.tags, own.link_tags
+            self.density[element] = composite_density(*counts, link_share)
+            self.density_sum[element] = sum(map(contribution, element.children))
+        self.core = self._densest_text()
+        self.threshold = min(self.density[element] for element in self.core.path())
+
+    def content(self) -> list[Element]:
+        """The core with its headline and the other parts of an interrupted text, in page order."""
+        above_core, parts, pending = set(self.core.path()[1:]), [], [self.body]
+        while pending:
+            element = pending.pop()
+            if element is self.core or self._is_twin(element):
+                parts.append(element)
+            elif self.density[element] < self.threshold:
+                continue
+            elif element not in above_core and self._continues_core(element):
+                parts.append(element)
             else:
-                own.density_sum += measures[child].density
-
-
-def _is_link(element: Element) -> bool:
-    return element.tag == "a" and "href" in element.attributes
-
-
-def _remove_furniture(body: Element) -> None:
-    """Empty the elements that say they are no content, unless one wraps most of the page."""
-    measures = _measure(body)
-    pending = [(body, False)]
-    while pending:
-        element, in_article = pending.pop()
-        own = measures[element]
-        wraps_page = own.has_headline and 2 * own.chars > measures[body].chars
-        if element.tag in _UNREAD or _is_hidden(element):
-            element.children = []
-        elif (marks := _furniture_marks(element)) == {"header"} and _heads_text(
-            element, in_article
-        ):
-            element.children = list(_headings(element))
-        elif marks and not wraps_page:
-            element.children = []
-        elif measures[body].has_headline and not in_article and _is_thread(element, measures):
-            element.children = []
-        in_article |= element.tag == "article"
-        for child in element.elements():
-            child.parent = element
-            pending.append((child, in_article))
-
-
-def _headings(root: Element) -> Iterator[Element]:
-    pending = [root]
-    while pending:
-        element = pending.pop()
-        if element.tag in HEADINGS:
-            yield element
-        else:
-            pending += reversed(element.elements())
-
-
-def _heads_text(header: Element, in_article: bool) -> bool:
-    """Whether a header belongs to the text, not to the site."""
-    siblings = header.parent.elements()
-    return in_article or header.parent.tag == "main" or (
-        header.parent.tag != "body" and any(one.tag == "p" for one in siblings)
-    )
-
-
-def _is_thread(element: Element, measures: _Measures) -> bool:
-    """Whether nearly all the text lies in several entries, each a short byline and then a block."""
-
-    def is_entry(entry: Element) -> bool:
-        parts = [part for part in entry.elements() if measures[part].chars]
-        has_byline = len(parts) > 1 and parts[0].tag in INLINE and measures[parts[0]].chars < 60
-        return has_byline and parts[-1].tag in ("p", "div") and entry.tag not in INLINE
-
-    own = measures[element]
-    if own.has_headline or own.tags < 6:
-        return False
-    sizes = [measures[child].chars for child in element.elements() if is_entry(child)]
-    return len(sizes) > 1 and sum(sizes) >= 0.8 * own.chars
-
-
-def _is_hidden(element: Element) -> bool:
-    style = element.attributes.get("style")
-    return "hidden" in element.attributes or bool(style and _HIDING_STYLE.search(style))
-
-
-def _furniture_marks(element: Element) -> set[str]:
-    marks = {element.tag} & _FURNITURE_TAGS
-    if element.attributes and element.tag not in HEADINGS and element.parent.tag != "code":
-        names = " ".join(element.attributes.get(name) or "" for name in ("role", "class", "id"))
-        words = _NAME_WORDS.findall(_DESCRIPTIVE_NAME.sub("", names))
-        marks |= _FURNITURE_WORDS.intersection(map(str.lower, words))
-    return marks
+                pending += reversed(element.elements())
+        return self._headline_before(parts[0]) + parts
+
+    def blocks(self, root: Element) -> Iterator[str]:
+        """The text of each block below `root`, without the lists of links that lie among them."""
+        block, pending = [], [root]
+        while pending:
+            node = pending.pop()
+            if isinstance(node, str):
+                block.append(node)
+            elif node is not None and node.tag in INLINE:
+                pending += reversed(node.children)
+            else:
+                yield "".join(block)
+                block = []
+                if node is not None and not self._is_link_list(node):
+                    # None marks where the block ends.
+                    pending += [None, *reversed(node.children)]
+
+    def _densest_text(self) -> Element:
+        """The container with the greatest density sum, fitted to the page's `article` markup."""
+        headed = {below for text in headed_texts(self.sizes) for below in text.subtree()}
+
+        def weight(element: Element) -> float:
+            return self.density_sum[element] * (_HEADLINE_WEIGHT if element in headed else 1)
+
+        core = max(filter(_is_container, self.sizes), key=weight)
+        if around := [element for element in core.path() if element.tag == "article"]:
+            return around[0]
+        within = (element for element in core.subtree() if element.tag == "article")
+        large = (one for one in within if 4 * self.sizes[one].chars >= self.sizes[core].chars)
+        return max(large, key=weight, default=core)
+
+    def _is_twin(self, element: Element) -> bool:
+        """Whether the markup says that an element is another section beside the core."""
+        tag, name = self.core.tag, self.core.attributes.get("class")
+        is_alike = (element.tag, element.attributes.get("class")) == (tag, name)
+        return is_alike and element.parent is self.core.parent and (tag == "section" or bool(name))
+
+    def _continues_core(self, element: Element) -> bool:
+        """Whether an element begins with a paragraph and is at least half as dense as the core."""
+        tags = [child.tag for child in element.elements()]
+        is_dense = all(2 * of[element] >= of[self.core] for of in (self.density, self.density_sum))
+        return self.core.tag != "article" and len(tags) > 1 and tags[0] in ("p", "h1") and is_dense
+
+    def _headline_before(self, first: Element) -> list[Element]:
+        """The nearest `h1` before a text that has none, unless it is a link like a site's name."""
+        if not self.sizes[first].has_headline:
+            for element in first.path()[:-1]:
+                siblings = element.parent.elements()
+                for earlier in reversed(siblings[: siblings.index(element)]):
+                    if self.sizes[earlier].headline_chars:
+                        return [one for one in earlier.subtree() if one.tag == "h1"][-1:]
+        return []
+
+    def _is_link_list(self, element: Element) -> bool:
+        own = self.sizes[element]
+        is_running_text = element.tag in _PARAGRAPHS or element.tag in ("td", "th", "tr")
+        is_sparse = self.density[element] < self.threshold and 2 * own.link_chars > own.chars
+        return is_sparse and not is_running_text
 
 
 def _is_container(element: Element) -> bool:
     return not (element.tag in INLINE or element.tag in _PARAGRAPHS or element.tag in _GROUPS)
-
-
-def _densest_text(body: Element, measures: _Measures) -> Element:
-    """The container with the greatest density sum, fitted to the page's `article` markup."""
-    core = max(filter(_is_container, measures), key=lambda one: measures[one].density_sum)
-    around = [element for element in core.path() if element.tag == "article"]
-    if around:
-        return around[0]
-    within = [
-        element
-        for element in core.subtree()
-        if element.tag == "article" and 4 * measures[element].chars >= measures[core].chars
-    ]
-    return max(within, key=lambda one: measures[one].density_sum, default=core)
-
-
-def _content(
-    body: Element, core: Element, threshold: float, measures: _Measures
-) -> Iterator[Element]:
-    """The core and the other parts of an interrupted text, in page order."""
-    best = measures[core]
-    likeness = core.tag, core.attributes.get("class")
-
-    def continues_core(element: Element) -> bool:
-        is_twin = (element.tag, element.attributes.get("class")) == likeness != ("div", None)
-        return element.parent is core.parent and is_twin
-
-    def rivals_core(element: Element) -> bool:
-        own = measures[element]
-        is_dense = 2 * own.density >= best.density and 2 * own.density_sum >= best.density_sum
-        return core.tag != "article" and _is_container(element) and own.tags > 1 and is_dense
-
-    above_core = set(core.path()[1:])
-    pending = [body]
-    while pending:
-        element = pending.pop()
-        reaches = measures[element].density >= threshold
-        if element is core or continues_core(element) and (reaches or element.tag != "td"):
-            yield element
-        elif reaches and element not in above_core and rivals_core(element):
-            yield element
-        elif reaches:
-            pending += reversed(element.elements())
-
-
-def _headline_before(first: Element, measures: _Measures) -> list[Element]:
-    """The nearest `h1` before a text that has none, unless it is a link, as a site's name is."""
-    if not measures[first].has_headline:
-        for element in first.path()[:-1]:
-            siblings = element.parent.elements()
-            for earlier in reversed(siblings[: siblings.index(element)]):
-                if found := [one for one in earlier.subtree() if one.tag == "h1"]:
-                    return [] if measures[found[-1]].link_chars else found[-1:]
-    return []
-
-
-def _blocks(root: Element, threshold: float, measures: _Measures) -> Iterator[str]:
-    """The text of each block below `root`, without the lists of links that lie among them."""
-    block, pending = [], [root]
-    while pending:
-        node = pending.pop()
-        if isinstance(node, str):
-            block.append(node)
-        elif node is not None and node.tag in INLINE:
-            pending += reversed(node.children)
-        else:
-            yield "".join(block)
-            block = []
-            if node is not None and not _is_link_list(node, threshold, measures[node]):
-                pending += [None, *reversed(node.children)]
-
-
-def _is_link_list(element: Element, threshold: float, own: _Measure) -> bool:
-    is_running_text = element.tag in _PARAGRAPHS or element.tag in ("td", "th", "tr")
-    return not is_running_text and own.density < threshold and 2 * own.link_chars > own.chars

@@ -12,6 +12,13 @@ INLINE = frozenset(
     mark nobr picture q rp rt ruby s samp script select small span strike strong style sub sup svg
     time tt u var wbr""".split()
 )
+_UNREAD = frozenset(
+    """audio button canvas iframe noscript object script select style svg template textarea title
+    video""".split()
+)
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# A headline heads a text if this many characters outside links go with it.
+_SHORTEST_TEXT = 40
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # The open blocks that a start tag ends although their end tag is missing. Any block ends a `p`.
 _ENDED_BY = {
@@ -32,6 +39,10 @@ class Element:
     parent: "Element | None" = field(repr=False)
     children: "list[Element | str]" = field(default_factory=list, repr=False)
 
+    @property
+    def is_link(self) -> bool:
+        return self.tag == "a" and "href" in self.attributes
+
     def elements(self) -> "list[Element]":
         """The children that are not text."""
         return [child for child in self.children if not isinstance(child, str)]
@@ -51,14 +62,69 @@ class Element:
         return elements
 
 
+@dataclass
+class Extent:
+    """What lies in and below one element."""
+
+    chars: int = 0
+    link_chars: int = 0
+    headline_chars: int = 0
+    tags: int = 0
+    link_tags: int = 0
+    has_headline: bool = False
+
+
+Extents = dict[Element, Extent]
+
+
+def extents(body: Element) -> Extents:
+    """The extent of every element, parents before their children."""
+    sizes = {element: Extent() for element in body.subtree()}
+    for element, own in reversed(sizes.items()):
+        own.has_headline = element.tag in ("h1", "main")
+        for child in element.children:
+            if isinstance(child, str):
+                own.chars += len(child.strip())
+                continue
+            below = sizes[child]
+            own.chars += below.chars
+            own.link_chars += below.link_chars
+            own.headline_chars += below.headline_chars
+            own.tags += below.tags + 1
+            own.link_tags += below.link_tags + child.is_link
+            own.has_headline |= below.has_headline
+        if element.is_link:
+            own.link_chars, own.headline_chars = own.chars, 0
+        elif element.tag == "h1":
+            own.headline_chars = own.chars - own.link_chars
+    return sizes
+
+
+def headed_texts(sizes: Extents) -> set[Element]:
+    """The smallest elements below the body that hold both a headline and some text."""
+
+    def is_headed(element: Element) -> bool:
+        own = sizes[element]
+        return 0 < own.headline_chars <= own.chars - own.link_chars - _SHORTEST_TEXT
+
+    headed = set(filter(is_headed, sizes))
+    return {one for one in headed if one.parent} - {one.parent for one in headed}
+
+
 def parse_html(html: str) -> Element:
-    """The body of a page, with character references decoded. Any text parses, however broken."""
+    """What a reader sees of a page, with references decoded. Any text parses, however broken."""
     builder = _TreeBuilder()
     builder.feed(_ABSURD_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
     builder.close()
     return builder.body
 
 
+def _is_hidden(element: Element) -> bool:
+    if element.tag in _UNREAD or "hidden" in element.attributes:
+        return True
+    return bool(_HIDING_STYLE.search(element.attributes.get("style") or ""))
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -75,7 +141,8 @@ class _TreeBuilder(HTMLParser):
             while self._open_blocks[-1] in _ENDED_BY.get(tag, ("p",)):
                 self._close(self._open_blocks[-1])
         element = Element(tag, dict(attrs), self._current)
-        self._current.children.append(element)
+        if not _is_hidden(element):
+            self._current.children.append(element)
         if tag not in _VOID:
             self._current = element
             self._open[tag] += 1

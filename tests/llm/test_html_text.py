@@ -49,6 +49,12 @@ LAYOUTS = {
     "line breaks only": f"<div>{LINKS}</div><div>{'<br><br>'.join(BLOCKS)}</div>",
     "a list and a quotation": f"<div>{LINKS}</div><div>{HEADLINE}<ul><li>{BLOCKS[1]}<li>{BLOCKS[2]}"
     f"<li>{BLOCKS[3]}</ul><blockquote>{BLOCKS[4]}</blockquote></div>",
+    "a site header in a frame": f"<div><header><h1>Site</h1></header><div><h2>{BLOCKS[0]}</h2>"
+    f"{paragraphs(BLOCKS[1:])}</div><footer>© Site</footer></div>",
+    "a site header and a post header": f"<div><header><h1>Site</h1></header><div><header>{HEADLINE}"
+    f"<i>By me</i></header>{paragraphs(BLOCKS[1:])}</div></div>",
+    "a frame named for its sidebar": f'<div class="content-sidebar-wrap"><div><h2>{BLOCKS[0]}</h2>'
+    f'{paragraphs(BLOCKS[1:])}</div><div class="sidebar">{prose(6, 50)}</div></div>',
     "tags left open": f"<nav>{LINKS}</nav><div>{HEADLINE}<p><b>" + "<p>".join(BLOCKS[1:]),
 }
 
@@ -59,6 +65,13 @@ def test_the_same_article_comes_out_of_every_layout(layout):
     assert extract_main_text(head + LAYOUTS[layout]).split("\n") == BLOCKS
 
 
+def test_a_short_article_beats_longer_unmarked_notices_and_comments():
+    notices = "".join(f"<div>{prose(n, 30)}</div>" for n in range(2))
+    remarks = "".join(f"<p><b>reader</b> {prose(n, 60)}</p>" for n in range(9))
+    page = f"<div>{LINKS}</div>{notices}<div>{HEADLINE}<p>{BLOCKS[4]}</div><div>{remarks}</div>"
+    assert extract_main_text(page).split("\n") == [BLOCKS[0], BLOCKS[4]]
+
+
 def test_references_are_decoded_and_white_space_collapsed():
     html = '<p> R&amp;D&nbsp;&#8364;&#x35;\n\t<i>in</i>line &lt;b&gt; <!--x--><a href>link</a></p>'
     assert extract_main_text(html) == "R&D €5 inline <b> link"
