@@ -65,6 +65,11 @@ def stored_times(offered: DataFrame, stored: DataFrame) -> DataFrame:
     return on_days(stored.select(*BAR_KEY), symbol_days(offered)).distinct()
 
 
+def unseen_bars(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The last arrival of each `offered` code and time that is not `stored`."""
+    return last_arrivals(offered).join(stored_times(offered, stored), BAR_KEY, "anti")
+
+
 def missed_bars(feed: DataFrame, stored: DataFrame) -> DataFrame:
     """Feed bars that are not stored although their day is behind the code's resume point.
 
