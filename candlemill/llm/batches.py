@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.llm.tables import freeing_shuffles
+
 SLICE_BYTES = 2 << 20
 
 Batches = Iterable[pa.RecordBatch]
@@ -29,6 +31,8 @@ def by_text_size(batches: Batches, slice_bytes: int = SLICE_BYTES) -> Iterator[p
     for batch in batches:
         for rows in text_slices(batch["text"], slice_bytes):
             yield batch[rows]
+    # The worker lives on, and NumPy cannot use the memory that Arrow holds in reserve.
+    pa.default_memory_pool().release_unused()
 
 
 def each_group(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
@@ -91,7 +95,8 @@ def sum_vectors(
         yield pa.record_batch({"cell": cells, "value": total[cells]})
 
     partial = rows.mapInArrow(task_sum, "cell long, value double")
-    cells = partial.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
+    with freeing_shuffles(rows.sparkSession):
+        cells = partial.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
     total = np.zeros(size)
     total[cells["cell"].to_numpy()] = cells["value"].to_numpy()
     return total

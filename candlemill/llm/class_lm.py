@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from candlemill.llm.batches import Batches, by_text_size, each_group, run_starts, sum_vectors, tally
 from candlemill.llm.exchange import class_bigrams, context_gains, exchange_classes
-from candlemill.llm.tables import readable, stage
+from candlemill.llm.tables import freeing_shuffles, readable, stage
 from candlemill.llm.tokens import split_on_spaces
 
 BLOCK_BYTES = 8 << 20
@@ -151,7 +151,8 @@ def _encode(texts: DataFrame, block_bytes: int) -> DataFrame:
 def _lexicon(blocks: DataFrame, n_classes: int, core_words: int, min_count: int) -> DataFrame:
     counts = blocks.select(F.inline(F.arrays_zip("words", "counts"))).groupBy("words").sum("counts")
     frequent = counts.toDF("word", "count").orderBy(F.desc("count"), "word").limit(core_words)
-    core = pa.array([row.word for row in frequent.collect()], pa.string())
+    with freeing_shuffles(blocks.sparkSession):
+        core = pa.array([row.word for row in frequent.collect()], pa.string())
     size = _FIXED_CLASSES + len(core)
 
     def core_places(words: pa.Array) -> np.ndarray:
@@ -190,8 +191,10 @@ def _pair_counts(stream: np.ndarray, size: int) -> np.ndarray:
 
 def _contexts(block: _Block, classes: np.ndarray, n_classes: int) -> pa.RecordBatch:
     """For each word of a block, the classes before and after it, as packed `_NEIGHBOUR`s."""
-    words = block.stream(np.arange(len(classes)), at_ends=-1)
-    around, width = block.stream(classes.astype(np.int32)), 2 * n_classes
+    width = 2 * n_classes
+    key_type = np.promote_types(np.min_scalar_type(-len(classes) * width), np.int32)
+    words = block.stream(np.arange(len(classes), dtype=key_type), at_ends=-1)
+    around = block.stream(classes.astype(key_type))
     with_before, with_after = words[1:] * width + around[:-1], words[:-1] * width + around[1:]
     keys, counts = tally(np.concatenate([with_before, with_after + n_classes]))
     owners, cells = np.divmod(keys[keys >= 0], width)

@@ -1,5 +1,7 @@
 """The tables of a corpus, bounded samples of them, and intermediate tables."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,11 +41,18 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFra
     return texts.select(readable(), "label")
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """A block in which each action frees its shuffle files when it ends.
+
+    A job of several steps then needs the local disk of its largest one, not of all together.
+    """
+    return with_settings(spark, {_SHUFFLE_CLEANUP: True})
+
+
 def stage(rows: DataFrame) -> DataFrame:
-    """Write `rows` to shared storage, and free the shuffle files that it took to compute them.
+    """Write `rows` to shared storage, where they outlive any executor, and read them from there.
 
-    A job of several stages then needs the local disk of its largest one, not of all together.
     Adaptive execution can split the hot keys of any join between two staged tables.
     """
-    with with_settings(rows.sparkSession, {_SHUFFLE_CLEANUP: True}):
+    with freeing_shuffles(rows.sparkSession):
         return materialize(rows)
