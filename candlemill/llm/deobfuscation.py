@@ -27,6 +27,8 @@ LEETSPEAK = {
 }
 # What may be put between the letters of a word: the last are the soft hyphen and invisible spaces.
 SEPARATORS = " .,-_*/|~\u00ad\u200b\u200c\u200d"
+# An asterisk masks a vowel only within a word.
+_NEVER_LAST_LETTERS = " \n.,*"
 
 # The costs of the channel, as negative natural logarithms of probabilities.
 SUBSTITUTION_COST = 2.5
@@ -47,13 +49,14 @@ _GRAMS = 2 * _LONGER * _SYMBOLS
 _SHORTER_CONTEXT_WEIGHT = 0.1
 _SLICE_BYTES = 4 << 20
 
-_SUSPECT = re.compile(rf"(\w)\1|[{re.escape(''.join(LEETSPEAK))}]|[{re.escape(SEPARATORS)}]\w")
 _LETTER = re.compile(r"[^\W\d_]")
+# A run of letters that can only be themselves, or else a single character.
+_STEP = re.compile(r"(?s)((?:([^\W\d_])(?<!\2.)){1,64})|.")
 _DOUBLED = re.compile(r"(\w)\1")
 _SPELLED_OUT = re.compile(rf"(?:[\w@$!][{re.escape(SEPARATORS)}]+){{2}}[\w@$!]")
 
-# What a character may have been meant as, that reading's symbol if it is not empty, and its cost.
-Arc = tuple[str, int | None, float]
+# What some characters may have been meant as, the symbols of that reading, and its cost.
+Arc = tuple[str, bytes, float]
 
 
 @dataclass(frozen=True)
@@ -68,19 +71,18 @@ class CharacterModel:
         best = {_EDGE: (0.0, None)}
         for arcs in lattice(span):
             reached = {}
-            for text, symbol, channel_cost in arcs:
+            for text, symbols, channel_cost in arcs:
                 for state, (total, path) in best.items():
                     total += channel_cost
-                    if symbol:
+                    for symbol in symbols:
                         total += costs[state * _SYMBOLS + symbol]
-                        state = state % _LONGER * _SYMBOLS + symbol
-                        state = state if state < _LONGER else _LONGER + state % _LONGER
-                    elif text and state != _EDGE:
-                        total, state = total + costs[state * _SYMBOLS], _EDGE
+                        state = state % _LONGER * _SYMBOLS + symbol if symbol else _EDGE
+                        if state >= _LONGER:
+                            state = _LONGER + state % _LONGER
                     if state not in reached or total < reached[state][0]:
                         reached[state] = total, (path, text)
             best = reached
-        ending = min(best, key=lambda state: best[state][0] + (state and costs[state * _SYMBOLS]))
+        ending = min(best, key=lambda state: best[state][0] + costs[state * _SYMBOLS + _EDGE])
         path, pieces = best[ending][1], []
         while path:
             path, text = path
@@ -92,15 +94,16 @@ class CharacterModel:
         decode = lru_cache(1 << 16)(self.decode)
 
         def restore_span(span: str) -> str:
-            body = span.rstrip(" \n.,")
+            body = span.rstrip(_NEVER_LAST_LETTERS)
             return decode(body) + span[len(body) :] if _LETTER.search(body) else span
 
         def restore(texts: pa.Array) -> Iterator[pa.Array]:
             for rows in text_slices(texts, _SLICE_BYTES):
                 # The added line feed keeps the end of one text from affecting the next.
                 spans = _spans(pc.binary_join_element_wise(pc.utf8_lower(texts[rows]), "", "\n"))
-                words = [restore_span(s) if _SUSPECT.search(s) else s for s in objects(spans.words)]
-                pieces = pa.array(words, pa.string()).take(spans.ids)
+                words, in_doubt = spans.words.cast(pa.string()), _has_other_readings(spans.words)
+                readings = pa.array(map(restore_span, objects(words.filter(in_doubt))), pa.string())
+                pieces = pc.replace_with_mask(words, in_doubt, readings).take(spans.ids)
                 joined = pc.binary_join(pa.LargeListArray.from_arrays(spans.bounds, pieces), "")
                 yield pc.utf8_slice_codeunits(joined, 0, -1)
 
@@ -157,37 +160,54 @@ def character_model(counts: np.ndarray) -> CharacterModel:
         seen = counts.sum(axis=tuple(range(forgotten)))
         own = (seen + probabilities) / (seen.sum(axis=-1, keepdims=True) + 1)
         probabilities = own + _SHORTER_CONTEXT_WEIGHT * (probabilities - own)
+    # Edges in a row count as one.
+    probabilities.flat[0] = 1
     return CharacterModel(-np.log(probabilities).astype(np.float32).ravel())
 
 
 def lattice(span: str) -> Iterator[Sequence[Arc]]:
-    """For each character, what it may have been meant as and at what cost; the literal first."""
+    """For each step through a span, what it may have been meant as; the literal first."""
     is_spelled_out = bool(_SPELLED_OUT.search(span))
     doubling_cost = DOUBLING_COST / (len(_DOUBLED.findall(span)) or 1)
-    for place, char in enumerate(span):
+    for step in _STEP.finditer(span):
+        if step[1]:
+            yield ((step[1], _symbols(step[1]), 0.0),)
+            continue
+        place, char = step.start(), step[0]
         arcs = _readings(char, place == 0, is_spelled_out)
         if place and char == span[place - 1]:
             is_stretched = char * 3 in span[max(place - 2, 0) : place + 2]
-            arcs = *arcs, ("", None, STRETCHING_COST if is_stretched else doubling_cost)
+            arcs = *arcs, ("", b"", STRETCHING_COST if is_stretched else doubling_cost)
         yield arcs
 
 
 def _readings(char: str, is_first: bool, is_spelled_out: bool) -> Sequence[Arc]:
     if char.isalpha():
-        return ((char, _symbol(char), 0.0),)
-    letters = [(letter, _symbol(letter), SUBSTITUTION_COST) for letter in LEETSPEAK.get(char, "")]
+        return ((char, _symbols(char), 0.0),)
+    letters = [(letter, _symbols(letter), SUBSTITUTION_COST) for letter in LEETSPEAK.get(char, "")]
     if char in SEPARATORS:
         costs = USUAL_SEPARATOR_COST, UNUSUAL_SEPARATOR_COST
         keeping, dropping = reversed(costs) if is_spelled_out else costs
-        return (char, _EDGE, keeping), *letters, ("", None, dropping)
+        return (char, bytes([_EDGE]), keeping), *letters, ("", b"", dropping)
     intrudes = char.isdigit() or char in "@$" or (is_first and char == "!")
-    return (char, _EDGE, INTRUDER_COST * intrudes), *letters
+    return (char, bytes([_EDGE]), INTRUDER_COST * intrudes), *letters
 
 
-def _symbol(char: str) -> int:
-    if "a" <= char <= "z":
-        return ord(char) - 0x60
-    return 27 + ord(char) % 5
+def _symbols(letters: str) -> bytes:
+    return bytes([point % 32 if point < 0x80 else 27 + point % 5 for point in map(ord, letters)])
+
+
+def _has_other_readings(spans: pa.Array) -> np.ndarray:
+    """Whether each span has leetspeak, a doubled character or a separator before a word."""
+    points = code_points(TextBytes(spans).data.tobytes().decode())
+    is_leet, is_separator = (np.isin(points, [*map(ord, one)]) for one in (LEETSPEAK, SEPARATORS))
+    following = np.roll(points, -1)
+    precedes_word = np.strings.isalnum(following.view("<U1"))
+    in_doubt = is_leet | (precedes_word & (is_separator | (points == following)))
+    lengths = pc.utf8_length(spans).to_numpy()
+    # Every span ends in white space, which is never in doubt.
+    in_doubt[np.cumsum(lengths) - 1] = False
+    return np.logical_or.reduceat(in_doubt, np.cumsum(lengths) - lengths)
 
 
 def _spans(texts: pa.Array) -> Tokens:
