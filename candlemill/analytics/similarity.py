@@ -241,6 +241,48 @@ def _nearest_both_ways(
         yield _nearest_patterns(right, left, length, matches)
 
 
+class NearestPatterns:
+    """For each `wanted` pattern, the `best` few of the patterns that it has been offered.
+
+    Two patterns are at least as far apart as their norms. Patterns are taken in chunks of similar
+    norm, and a wanted one skips the chunks that by this bound cannot beat what it has already.
+    """
+
+    def __init__(self, wanted: np.ndarray, matches: int):
+        self.wanted, self.norms = wanted, np.linalg.norm(wanted, axis=1)
+        self.squared_distances = np.full((len(wanted), matches), np.inf)
+        self.best = np.zeros((len(wanted), matches), np.int64)
+        self.comparisons = 0
+
+    def offer(self, patterns: np.ndarray, starts: np.ndarray, owners: np.ndarray) -> None:
+        """Offer `patterns[starts]`, each to all wanted patterns but number `owners[start]`."""
+        norms = np.sqrt(np.einsum("ij,ij->i", patterns, patterns))
+        by_norm = starts[np.argsort(norms[starts], kind="stable")]
+        chunks = np.array_split(by_norm, math.ceil(len(starts) / _PATTERNS_AT_ONCE))
+        # Striding through the chunks gives patterns of every norm a good bound early.
+        for chunk in (chunk for first in range(8) for chunk in chunks[first::8]):
+            gaps = self.norms - self.norms.clip(norms[chunk[0]], norms[chunk[-1]])
+            rows = np.flatnonzero(gaps**2 <= self.squared_distances.max(axis=1))
+            self.comparisons += len(rows) * len(chunk)
+            squares = (-2 * self.wanted[rows]) @ patterns[chunk].T
+            squares += norms[chunk] ** 2
+            improves = squares.min(axis=1) + self.norms[rows] ** 2 < self._worst(rows)
+            rows, squares = rows[improves], squares[improves]
+            squares += np.where(owners[chunk] == rows[:, None], np.inf, self.norms[rows, None] ** 2)
+            self._keep_nearest(rows, chunk, squares)
+
+    def _worst(self, rows: np.ndarray) -> np.ndarray:
+        return self.squared_distances[rows].max(axis=1)
+
+    def _keep_nearest(self, rows: np.ndarray, chunk: np.ndarray, squares: np.ndarray) -> None:
+        matches = self.best.shape[1]
+        squares = np.hstack([self.squared_distances[rows], squares])
+        options = np.hstack([self.best[rows], np.tile(chunk, (len(rows), 1))])
+        kept = np.argpartition(squares, matches - 1, axis=1)[:, :matches]
+        self.squared_distances[rows] = np.take_along_axis(squares, kept, axis=1)
+        self.best[rows] = np.take_along_axis(options, kept, axis=1)
+
+
 def _nearest_patterns(
     askers: pd.DataFrame, owners: pd.DataFrame, length: int, matches: int
 ) -> pd.DataFrame:
@@ -251,23 +293,11 @@ def _nearest_patterns(
     patterns = np.lib.stride_tricks.sliding_window_view(history, length)
     starts = np.flatnonzero(owner[: len(patterns)] == owner[length - 1 :])
 
-    # A score is the squared distance less the asker's own squared norm, so it ranks alike.
-    best_score = np.full((len(askers), matches), np.inf)
-    best_start = np.zeros(best_score.shape, dtype=np.int64)
-    for chunk in np.array_split(starts, math.ceil(len(starts) / _PATTERNS_AT_ONCE)):
-        score = (-2 * wanted) @ patterns[chunk].T
-        score += (patterns[chunk] ** 2).sum(axis=1)
-        if askers is owners:
-            score[owner[chunk], np.arange(len(chunk))] = np.inf
-        rows = np.flatnonzero(score.min(axis=1) < best_score.max(axis=1))
-        scores = np.hstack([best_score[rows], score[rows]])
-        options = np.hstack([best_start[rows], np.tile(chunk, (len(rows), 1))])
-        kept = np.argpartition(scores, matches - 1, axis=1)[:, :matches]
-        best_score[rows] = np.take_along_axis(scores, kept, axis=1)
-        best_start[rows] = np.take_along_axis(options, kept, axis=1)
-
-    rows, places = np.nonzero(np.isfinite(best_score))
-    found = best_start[rows, places]
+    search = NearestPatterns(wanted, matches)
+    search.offer(patterns, starts, owner if askers is owners else np.full(len(owner), -1))
+
+    rows, places = np.nonzero(np.isfinite(search.squared_distances))
+    found = search.best[rows, places]
     return pd.DataFrame(
         {
             "code": askers["code"].to_numpy()[rows],

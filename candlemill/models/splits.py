@@ -34,7 +34,8 @@ def with_share_ratios(days: DataFrame) -> DataFrame:
 
     The open must jump from the previous close, and both that day's close and the median close of
     the days around it must have shifted by about as much, which a bad tick does not cause. After
-    a long hole in the history a jump proves nothing.
+    a long hole in the history a jump proves nothing, and a code's first three and last two days
+    lack the days that would confirm one. `is_judged` is false on such days.
     """
 
     def shift(name: str, rows: int) -> Column:
@@ -52,7 +53,7 @@ def with_share_ratios(days: DataFrame) -> DataFrame:
             "close_shift": F.ln(F.col("close") / previous),
             "price_shift": shift("close", _PRICE_DAYS),
             "volume_shift": shift("volume", _VOLUME_DAYS),
-            "is_judgeable": is_surrounded & is_continuous,
+            "is_judged": is_surrounded & is_continuous,
         }
     )
 
@@ -63,8 +64,9 @@ def with_share_ratios(days: DataFrame) -> DataFrame:
 
     lasts = matches_jump(F.col("close_shift")) & matches_jump(F.col("price_shift"))
     is_suggestive = (size > math.log(SUGGESTIVE_JUMP)) & matches_jump(-F.col("volume_shift"))
-    is_event = F.col("is_judgeable") & lasts & ((size > math.log(CONCLUSIVE_JUMP)) | is_suggestive)
-    return evidence.select(*days.columns, F.when(is_event, _ratio_of(jump)).alias("share_ratio"))
+    is_event = F.col("is_judged") & lasts & ((size > math.log(CONCLUSIVE_JUMP)) | is_suggestive)
+    share_ratio = F.when(is_event, _ratio_of(jump)).alias("share_ratio")
+    return evidence.select(*days.columns, "is_judged", share_ratio)
 
 
 def _median(name: str, first: int, last: int) -> Column:
@@ -99,6 +101,7 @@ def split_adjusted_history(days: DataFrame) -> DataFrame:
         .withColumn("adjustment", adjustment)
         .select(
             *DAY_KEY,
+            "is_judged",
             "share_ratio",
             "adjustment",
             *((F.col(name) / F.col("adjustment")).alias(name) for name in PRICES),

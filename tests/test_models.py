@@ -8,7 +8,7 @@ import pytest
 from numpy.lib.stride_tricks import sliding_window_view
 from numpy.testing import assert_allclose
 
-from candlemill.analytics.similarity import similar_price_patterns
+from candlemill.analytics.similarity import NearestPatterns, similar_price_patterns
 from candlemill.models import anomalies, clusters, factor, forecasts, splits, volatility
 from candlemill.operators.rollup import trading_days
 from candlemill.queries import held_out_from, fitted, health, screens
@@ -102,6 +102,18 @@ def test_similar_patterns_are_the_nearest_ones(spark, data_folder, in_blocks):
         assert_allclose(matches["distance"], distances[named], atol=1e-12)
 
 
+def test_calm_symbols_are_not_compared_with_wild_patterns():
+    sizes = np.repeat([0.001, 0.05], 10)[:, None]
+    returns = np.random.default_rng(9).normal(size=(20, 1000)) * sizes
+    patterns = sliding_window_view(returns, 20, axis=1).reshape(-1, 20)
+    search = NearestPatterns(returns[:, -20:], matches=5)
+    search.offer(patterns, np.arange(len(patterns)), owners=np.full(len(patterns), -1))
+
+    distances = np.linalg.norm(returns[:, None, -20:] - patterns, axis=2)
+    assert np.array_equal(np.sort(search.best), np.sort(distances.argsort()[:, :5]))
+    assert search.comparisons < 0.65 * distances.size
+
+
 def test_outlier_clipping_matches_a_plain_loop(spark, data_folder):
     moves = table(
         data_folder,
@@ -355,6 +367,7 @@ def test_splits_are_undone_but_bad_ticks_and_plain_falls_are_not(spark):
         ("twice", 80, 0.625),
     ]
     for code, count in shares.items():
+        assert history.loc[code, "is_judged"].tolist() == [False] * 3 + [True] * 115 + [False] * 2
         today = pd.Series(worth / count[-1])
         assert_allclose(history.loc[code, "close"], today)
         assert_allclose(history.loc[code, "volume"], 100 * count[-1])
