@@ -84,7 +84,7 @@ def pack_documents(
     n_pools = total_bytes // pool_bytes + 1
     n_tasks = max(n_pools // POOLS_PER_TASK, docs.sparkSession.sparkContext.defaultParallelism)
     pool = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_pools))
-    pools = texts.withColumn("pool", pool).repartition(n_tasks, "pool")
+    pools = texts.withColumn("pool", pool.cast("int")).repartitionById(n_tasks, "pool")
     return pools.sortWithinPartitions("pool", "doc_id", "text").mapInArrow(pack, PIECES)
 
 
