@@ -220,6 +220,7 @@ def download_into_minute_files(spark: SparkSession, folder: str) -> DataFrame:
     written = text_files.TextFiles(spark, data, MINUTE_SUFFIX, outcomes.select(path_from_code()))
     bars = materialize(lookup_join(_data_lines(written), outcomes, ["code"]))
     is_new = (F.col("line_no") > F.col("lines_kept")).alias("is_new")
+    bars = bars.replace(["current", "no_data"], "unchanged", "status")
     numbered = with_position(bars, "bar_no", ["line_no"], ["code"])
     return numbered.select("code", "bar_no", "header", "status", is_new, "ts", *BAR_VALUES)
 

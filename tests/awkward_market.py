@@ -112,6 +112,7 @@ def _catalog() -> list[dict]:
             stock("1101", "OTC", "99", name="𠮷"),
             stock("2000", "OTC", "01", name=""),
             stock("3001", "ALT"),
+            stock("3010"),
             *(stock(code) for code in ("１２３", "1101 ", "1101\n", "")),
         ]
     )
@@ -175,6 +176,7 @@ def _minute_files() -> dict[str, str]:
         ".3 09:30_min.csv": "\N{BYTE ORDER MARK}\n\n" + header + line,
         "001_min.csv": "Close,ts,Volume,Low,High,Open\r\n5,2026-06-20 09:01:00,1,5,5,5\r\n\r\n",
         "3000_min.csv": header + line + ",1,1,1,1,1,1\n",
+        "3010_min.csv": header + line,
         "notes 09:30.txt": "not a minute file\n",
         "4_min.csv/part-0": header + line,
         "0050_min.csv.bak": header + line,
