@@ -139,9 +139,9 @@ def score_bars(traits: DataFrame, profiles: DataFrame, threshold: float = 8.0) -
 
 def score_broken_bars(bars: DataFrame) -> DataFrame:
     """Like `score_bars`, for the bars that break a fixed rule; that rule is the reason."""
-    verdict = {"score": BROKEN_RULE_SCORE, "is_anomaly": True, "judged_by": "rule"}
+    fixed = {"score": BROKEN_RULE_SCORE, "is_anomaly": True, "judged_by": "rule"}
     broken = split_invalid_bars(bars)[1].select("seq", "code", "ts", "reason")
-    return broken.withColumns({name: F.lit(value) for name, value in verdict.items()})
+    return broken.withColumns({name: F.lit(value) for name, value in fixed.items()})
 
 
 def bar_anomaly_scores(bars: DataFrame, feed: DataFrame) -> DataFrame:

@@ -26,8 +26,8 @@ def drop_zero_rows(bars: DataFrame, columns: Sequence[str] = BAR_VALUES) -> Data
 
     A bar from a file brings its own `has_zero`, found on all its fields as they were written.
     """
-    own_verdict = F.col("has_zero") if "has_zero" in bars.columns else F.lit(None)
-    return bars.where(~F.coalesce(own_verdict, has_zero(columns))).drop("has_zero")
+    own_flag = F.col("has_zero") if "has_zero" in bars.columns else F.lit(None)
+    return bars.where(~F.coalesce(own_flag, has_zero(columns))).drop("has_zero")
 
 
 def flag_invalid_bars(bars: DataFrame) -> DataFrame:

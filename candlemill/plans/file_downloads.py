@@ -103,10 +103,8 @@ def daily_run_on_files(
 def _write(fetched: DataFrame, outcomes: DataFrame, files: TextFiles, folder: str) -> DataFrame:
     is_load, is_append = F.col("status") == "loaded", F.col("status") == "appended"
     own_header = F.when(is_append, F.col("header")).alias("header")
-    bars = lookup_join(
-        fetched, outcomes.where(is_load | is_append).select("code", own_header), ["code"]
-    )
-    lines = minute_files.bar_lines(bars, F.col("header"))
+    layouts = outcomes.where(is_load | is_append).select("code", own_header)
+    lines = minute_files.bar_lines(lookup_join(fetched, layouts, ["code"]), F.col("header"))
     lines = minute_files.with_header_lines(lines, outcomes.where(is_load))
     continued = files.sizes().join(outcomes.where(is_append), "file_name", "semi")
     return append_text_files(lines, folder, ["ts", "seq"], continued)

@@ -33,8 +33,8 @@ class MinuteStore:
         self.table = table(f"{MINUTE_BARS}, {_OWN_COLUMNS}", base=base)
         # Compaction writes two more columns into the same table.
         self._with_counts = table(f"{COMPACTED_BARS}, {_OWN_COLUMNS}")
-        self._survey: DataFrame | None = None
-        self._surveyed: list[Batch] = []
+        self._summary: DataFrame | None = None
+        self._summarised: list[Batch] = []
 
     def exists(self) -> bool:
         return self.table.base is not None or bool(self.table.batches())
@@ -58,7 +58,7 @@ class MinuteStore:
 
     def watermarks(self) -> DataFrame:
         """Per code: the time `last_ts` of its last arrival, its `latest_ts` and `rows_stored`."""
-        return self._current_survey().select("code", "last_ts", "latest_ts", "rows_stored")
+        return self._current_summary().select("code", "last_ts", "latest_ts", "rows_stored")
 
     def load(self, history: DataFrame) -> None:
         """Make a copy of `history`, with the `seq` it has, the whole content of the store."""
@@ -82,40 +82,40 @@ class MinuteStore:
 
     def backfill_minutes(self, bars: DataFrame) -> None:
         """Add bars as if they had arrived before all stored ones, so no resume point moves."""
-        lowest = self._current_survey().agg(F.least(F.min("lowest_seq"), F.lit(0))).first()[0]
+        lowest = self._current_summary().agg(F.least(F.min("lowest_seq"), F.lit(0))).first()[0]
         seq = lowest - 1 - F.monotonically_increasing_id()
         self.table.append(_in_time_order(bars).withColumn("seq", seq))
 
     def merge_recent(self, count: int, label: str) -> None:
         """Merge small batches as `Table.merge_recent` does, which changes no watermark."""
-        self._current_survey()
+        self._current_summary()
         self.table.merge_recent(count, _in_time_order, label)
-        self._surveyed = self.table.batches()
+        self._summarised = self.table.batches()
 
     def _as_newest(self, bars: DataFrame) -> DataFrame:
-        highest = self._current_survey().agg(F.greatest(F.max("highest_seq"), F.lit(0))).first()[0]
+        highest = self._current_summary().agg(F.greatest(F.max("highest_seq"), F.lit(0))).first()[0]
         return _in_time_order(bars).withColumn("seq", highest + 1 + F.monotonically_increasing_id())
 
-    def _current_survey(self) -> DataFrame:
+    def _current_summary(self) -> DataFrame:
         """One row per code. The store is scanned once, and after that only its new batches."""
         batches = self.table.batches()
-        known, new = batches[: len(self._surveyed)], batches[len(self._surveyed) :]
-        if self._survey is None or known != self._surveyed or (new and new[0].kind == "full"):
-            parts = _one_survey_each(self.read())
+        known, new = batches[: len(self._summarised)], batches[len(self._summarised) :]
+        if self._summary is None or known != self._summarised or (new and new[0].kind == "full"):
+            parts = _one_summary_each(self.read())
         elif new:
-            parts = self._survey
+            parts = self._summary
             for batch in new:
                 written = self.table.scan([batch])
                 if batch.kind == "upsert":
                     parts = parts.join(written.select("code").distinct(), "code", "anti")
-                parts = parts.unionByName(_one_survey_each(_bars(written)))
+                parts = parts.unionByName(_one_summary_each(_bars(written)))
         else:
-            return self._survey
-        self._survey, self._surveyed = checkpoint(_merge_surveys(parts)), batches
-        return self._survey
+            return self._summary
+        self._summary, self._summarised = checkpoint(_merge_summaries(parts)), batches
+        return self._summary
 
 
-def _one_survey_each(bars: DataFrame) -> DataFrame:
+def _one_summary_each(bars: DataFrame) -> DataFrame:
     return bars.select(
         "code",
         F.when(F.col("ts").isNotNull(), F.col("seq")).alias("last_seq"),
@@ -125,8 +125,8 @@ def _one_survey_each(bars: DataFrame) -> DataFrame:
     )
 
 
-def _merge_surveys(surveys: DataFrame) -> DataFrame:
-    return surveys.groupBy("code").agg(
+def _merge_summaries(summaries: DataFrame) -> DataFrame:
+    return summaries.groupBy("code").agg(
         F.max_by("last_ts", "last_seq").alias("last_ts"),
         *(F.max(name).alias(name) for name in ("last_seq", "latest_ts", "highest_seq")),
         F.min("lowest_seq").alias("lowest_seq"),

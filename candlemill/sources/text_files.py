@@ -56,8 +56,8 @@ class TextFiles:
         splits = dealt_out(checkpoint(with_splits(outputs, split_bytes)))
         earlier = rows_before(Window.partitionBy("file_name").orderBy("path", "start"))
         first_line = or_zero(F.sum("line_count").over(earlier)) + 1
-        surveyed = self._folder.map_rows(splits, _survey, schema)
-        self._splits = checkpoint(surveyed.withColumn("first_line", first_line))
+        inspected = self._folder.map_rows(splits, _inspect, schema)
+        self._splits = checkpoint(inspected.withColumn("first_line", first_line))
 
     def lines(self) -> DataFrame:
         splits = dealt_out(self._splits.select("file_name", "path", "start", "end", "first_line"))
@@ -156,7 +156,7 @@ def _whole_lines(file: pa.NativeFile, start: int, end: int) -> bytes:
     return b"".join(pieces)
 
 
-def _survey(storage: Storage, splits: Iterable[dict]) -> Iterator[tuple]:
+def _inspect(storage: Storage, splits: Iterable[dict]) -> Iterator[tuple]:
     """Each split's count of lines, its first line and its next line that is not blank.
 
     No line number depends on the count of a file's last split, so only its beginning is read.
