@@ -1,8 +1,8 @@
 """Connected components of links between integer ids, for graphs of many small dense groups.
 
 Each task first contracts the links that it holds to stars, so a dense group never travels as
-pairs. Rounds of merging and pointer jumping then join the stars, as in Kiveris et al., "Connected
-Components in MapReduce and Beyond" (2014). No round has more links than the one before.
+pairs. Passes of merging and pointer jumping then join the stars, as in Kiveris et al., "Connected
+Components in MapReduce and Beyond" (2014). No pass has more links than the one before.
 """
 
 from collections.abc import Iterator

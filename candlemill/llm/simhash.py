@@ -114,9 +114,8 @@ def close_fingerprints(
     members = reduce(DataFrame.unionByName, joinable).select("bucket", "node", "fingerprint")
     pairs = members.join(members.toDF("bucket", "other", "other_print"), "bucket")
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other_print")))
-    return pairs.where((F.col("node") > F.col("other")) & (distance <= max_distance))[
-        "node", "other"
-    ]
+    is_link = (F.col("node") > F.col("other")) & (distance <= max_distance)
+    return pairs.where(is_link).select("node", "other")
 
 
 def _split_buckets(entries: DataFrame, masks: list[int], max_distance: int) -> DataFrame:
