@@ -79,11 +79,14 @@ def find_repeated_lines(
     return stage(_exact_repeats(lines, distinct).unionByName(_near_repeats(tiles, max_edits)))
 
 
-def remove_lines(docs: DataFrame, repeats: DataFrame, report: str | None = None) -> DataFrame:
+def remove_lines(
+    docs: DataFrame, repeats: DataFrame, report: str | None = None, drop_emptied: bool = False
+) -> DataFrame:
     """`docs` with all their columns, and without the lines that `find_repeated_lines` found.
 
-    A text that loses nothing is unchanged, even a null one, and a text that loses every line is
-    empty. If `report` names a column, it lists the lines removed, with their sources.
+    A text that loses nothing is unchanged, even a null one. A text that loses every line is empty;
+    with `drop_emptied`, a row goes if the removal leaves it only blank lines. If `report` names a
+    column, it lists the lines removed, with their sources.
     """
     listed = repeats.groupBy("doc_id").agg(
         F.sort_array(F.collect_set(F.struct(*repeats.drop("doc_id").columns))).alias("repeats")
@@ -102,7 +105,11 @@ def remove_lines(docs: DataFrame, repeats: DataFrame, report: str | None = None)
     row = F.col("row").withField("text", text)
     if report:
         row = row.withField(report, F.transform("repeats", lambda one: one.dropFields("digest")))
-    return rows.select(row.alias("row")).select("row.*")
+    # Filters cannot pass a generator. If one did, it would split a text anew for each of its lines.
+    built = rows.select(F.size("repeats").alias("n_removed"), F.explode(F.array(row)).alias("row"))
+    if drop_emptied:
+        built = built.where((F.col("n_removed") == 0) | F.col("row.text").rlike(r"\S"))
+    return built.select("row.*")
 
 
 def probe_plan(length: int, max_edits: int, min_length: int) -> list[tuple[int, int, int]]:

@@ -104,6 +104,14 @@ def test_removal_keeps_first_lines_blank_lines_odd_rows_and_other_columns(spark)
     assert tuple(second)[2:-1] == CLASHING_COLUMNS
 
 
+def test_a_filter_on_the_result_does_not_split_texts_again(spark, capsys):
+    docs = documents(spark, [(1, "a\nb\n" * 50_000)])
+    result = remove_lines(docs, find_repeated_lines(docs), drop_emptied=True).where("text <> ''")
+    result.explain("formatted")
+    assert capsys.readouterr().out.count("split(") == 1
+    assert rows_of(result, "text") == [("a\nb\n",)]
+
+
 def test_an_empty_table_stays_empty(spark):
     docs = documents(spark, [])
     result = remove_lines(docs, find_repeated_lines(docs))
