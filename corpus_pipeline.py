@@ -30,12 +30,8 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A document goes if that leaves it only blank lines. Texts that were null or blank before stay,
     and so do rows with a null id. Repeated rows lose the same lines.
     """
-    report = "removed_" + max(docs.columns, key=len).encode().hex()
-    shortened = remove_lines(docs, find_repeated_lines(docs), report)
-    has_content = (F.size(report) == 0) | F.col("text").rlike(r"\S")
-    return shortened.where(has_content).drop(report).withColumn(
-        "n_chars", F.length("text").cast("long")
-    )
+    shortened = remove_lines(docs, find_repeated_lines(docs), drop_emptied=True)
+    return shortened.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
