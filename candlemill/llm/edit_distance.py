@@ -38,13 +38,13 @@ def bounded_edit_distance(first: str, second: str, limit: int) -> int | None:
 
 
 def _without_common_ends(first: str, second: str) -> tuple[str, str]:
-    head = _common_prefix(first, second)
+    head = common_prefix(first, second)
     first, second = first[head:], second[head:]
-    tail = _common_prefix(first[::-1], second[::-1])
+    tail = common_prefix(first[::-1], second[::-1])
     return first[: len(first) - tail], second[: len(second) - tail]
 
 
-def _common_prefix(first: str, second: str) -> int:
+def common_prefix(first: str, second: str) -> int:
     low, high = 0, min(len(first), len(second))
     while low < high:
         middle = (low + high + 1) // 2

@@ -1,53 +1,25 @@
 """Removing the lines of a corpus that repeat an earlier line, exactly or within a few edits.
 
-The edit join follows Li, Deng, Wang and Feng, "Pass-Join" (2011). A line is indexed under k + 1
-disjoint segments, of which k edits must leave one intact. Each line probes that index with the few
-substrings that could be the intact segment of a line of about its length, and the lines that meet
-are verified whole with a banded bit-parallel edit distance.
-
-The join shuffles only hashes and positions. Text is fetched for the lines that met another.
+Exact copies are merged by digest. The distinct lines then go through a segment-partition edit join:
+`segment_index` finds the candidates, and `line_matching` verifies them whole with a banded
+bit-parallel edit distance. The join shuffles only hashes and positions. Text is fetched for the
+lines that met another.
 """
 
-from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from collections.abc import Iterator
 from hashlib import md5
-from itertools import groupby
-from operator import attrgetter
-from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.llm.batches import Batches, by_text_size, objects
-from candlemill.llm.buckets import drop_lone_entries
-from candlemill.llm.edit_distance import bounded_edit_distance
+from candlemill.llm.line_matching import earliest_matches
+from candlemill.llm.segment_index import key_maker, meetings, thin_out
 from candlemill.llm.tables import readable, stage
-from candlemill.llm.tokens import TextBytes, code_points, substring_hasher
 
 PART_LINES = 2048
-# Beyond this length, a line takes the room of several in a part of a crowded bucket.
-_USUAL_LENGTH = 2000
-_REPEATS = (
-    "doc_id long, line_no int, digest binary, source_doc_id long, source_line_no int, edits int"
-)
-
-
-class _Candidate(NamedTuple):
-    """A line in a tile. Two are compared if their sides add up to zero."""
-
-    tile: int
-    side: int
-    doc_id: int
-    line_no: int
-    digest: bytes
-    line: str
-
-    @property
-    def position(self) -> tuple[int, int]:
-        return self.doc_id, self.line_no
 
 
 def find_repeated_lines(
@@ -75,8 +47,11 @@ def find_repeated_lines(
         F.any_value("length").alias("length"),
         F.any_value("keys").alias("keys"),
     )
-    tiles = _tiles(texts, _meetings(distinct, max_edits, part_lines))
-    return stage(_exact_repeats(lines, distinct).unionByName(_near_repeats(tiles, max_edits)))
+    met = meetings(distinct.select("first.*", "length", "keys"), max_edits, part_lines)
+    members = _with_text(met, texts).where(F.length("line") >= min_length)
+    members = thin_out(members, max_edits, part_lines)
+    near = earliest_matches(members.withColumn("digest", _digest(F.col("line"))), max_edits)
+    return stage(_exact_repeats(lines, distinct).unionByName(near))
 
 
 def remove_lines(
@@ -112,68 +87,27 @@ def remove_lines(
     return built.select("row.*")
 
 
-def probe_plan(length: int, max_edits: int, min_length: int) -> list[tuple[int, int, int]]:
-    """`(start, end, index)` of the substrings that a line looks up; its own segments come first.
-
-    There is an index for each segment width and segment number. The first half of the segments is
-    laid from the line's start and the rest from its end, so lines of similar lengths share their
-    indexes. Some intact segment i has at most i edits before it and k - i after it, which bounds
-    its shift from the nearer end. Only the longer line of a pair needs to find the other.
-    """
-    own, shifted = [], []
-    for indexed_length in range(length, max(length - max_edits, min_length) - 1, -1):
-        width = _segment_width(indexed_length, max_edits + 1)
-        for number in range(max_edits + 1):
-            after = max_edits - number
-            home = number * width if number <= after else length - (after + 1) * width
-            reach = min(number, after)
-            for start in range(max(home - reach, 0), min(home + reach, length - width) + 1):
-                probes = own if (indexed_length, start) == (length, home) else shifted
-                probes.append((start, start + width, width * (max_edits + 1) + number))
-    return list(dict.fromkeys(own + shifted))
-
-
-def _segment_width(length: int, segments: int) -> int:
-    """An even share of the length, cut to its four leading bits so that few widths occur."""
-    width = length // segments
-    spare_bits = max(width.bit_length() - 4, 0)
-    return width >> spare_bits << spare_bits
-
-
 def _digest(line: Column) -> Column:
     return F.unhex(F.md5(line))
 
 
 def _hashed_lines(texts: DataFrame, max_edits: int, min_length: int) -> DataFrame:
-    """For each line that is not blank: its digest, and the hashes of its `probe_plan`."""
+    """For each line that is not blank: its digest, its length and its keys in the index."""
 
     def hash_lines(batches: Batches) -> Iterator[pa.RecordBatch]:
-        hash_substrings = substring_hasher()
-
-        @lru_cache(1 << 14)
-        def plan(length: int) -> np.ndarray:
-            return np.array(probe_plan(length, max_edits, min_length), np.int64).reshape(-1, 3)
-
+        make_keys = key_maker(max_edits, min_length)
         for batch in by_text_size(batches, 1 << 20):
             split = pc.split_pattern(batch["text"], "\n")
             kept = pc.indices_nonzero(pc.match_substring_regex(split.values, r"[^ \t-\r]"))
             if not len(kept):
                 continue
             lines, owners = split.values.take(kept), pc.list_parent_indices(split).take(kept)
-            lengths = pc.utf8_length(lines).to_numpy()
-            plans = list(map(plan, lengths.tolist()))
-            counts = np.fromiter(map(len, plans), np.int32)
-            starts, ends, indexes = np.concatenate(plans).T
-            shifts = np.repeat(np.cumsum(lengths) - lengths, counts)
-            text = TextBytes(lines).data.tobytes().decode()
-            keys = hash_substrings(text, starts + shifts, ends + shifts) + (indexes << 32)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(owners),
                     "line_no": pc.subtract(kept.cast(pa.int32()), split.offsets.take(owners)),
                     "digest": [md5(line).digest() for line in objects(lines.cast(pa.binary()))],
-                    "length": lengths,
-                    "keys": pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)), keys),
+                    **make_keys(lines),
                 }
             )
 
@@ -192,93 +126,10 @@ def _exact_repeats(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     )
 
 
-def _meetings(distinct: DataFrame, max_edits: int, part_lines: int) -> DataFrame:
-    """`doc_id, line_no, group, parts` wherever a line meets others at an entry of the index.
-
-    Close lines meet at several entries. Entries with the same members get the same `group`, so
-    that they are verified once. A crowded group is to be split into several `parts`.
-    """
-    keys = F.posexplode(F.array_distinct("keys")).alias("probe", "bucket")
-    entries = distinct.select("first.*", "length", keys)
-    indexed_length = F.when(F.col("probe") <= max_edits, F.col("length")).alias("indexed_length")
-    entries = entries.select("bucket", "doc_id", "line_no", indexed_length)
-    entries = drop_lone_entries(entries, "doc_id")
-    buckets = entries.groupBy("bucket").agg(
-        F.count("*").alias("size"),
-        F.max("indexed_length").alias("length"),
-        F.bit_xor(F.xxhash64("doc_id", "line_no")).alias("members"),
-    )
-    per_part = F.floor(part_lines * _USUAL_LENGTH / F.greatest("length", F.lit(_USUAL_LENGTH)))
-    groups = (
-        buckets.where((F.col("size") > 1) & F.col("length").isNotNull())
-        .withColumn("parts", F.ceil(F.col("size") / F.greatest(per_part, F.lit(1))))
-        .select("bucket", F.xxhash64("members", "parts").alias("group"), "parts")
-    )
-    return entries.join(stage(groups), "bucket").select("doc_id", "line_no", "group", "parts")
-
-
-def _tiles(texts: DataFrame, meetings: DataFrame) -> DataFrame:
-    """The lines of each group with their text, in one tile for each pair of its parts."""
-    wanted = F.collect_set(F.struct("line_no", "group", "parts")).alias("wanted")
-    asked = texts.join(meetings.groupBy("doc_id").agg(wanted), "doc_id")
-    with_text = F.transform(
-        "wanted", lambda one: one.withField("line", F.get("lines", one.line_no))
-    )
-    members = (
-        asked.withColumn("lines", F.split("text", "\n"))
-        .select("doc_id", F.inline(with_text))
-        .dropna(subset="line")
-        .withColumn("part", F.pmod(F.xxhash64("doc_id", "line_no"), "parts"))
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    )
-    return members.select(
-        F.xxhash64("group", F.least("part", "facing"), F.greatest("part", "facing")).alias("tile"),
-        F.signum(F.col("part") - F.col("facing")).cast("int").alias("side"),
-        *("doc_id", "line_no", _digest(F.col("line")).alias("digest"), "line"),
-    )
-
-
-def _near_repeats(tiles: DataFrame, max_edits: int) -> DataFrame:
-    def verify(batches: Batches) -> Iterator[pa.RecordBatch]:
-        columns = ([objects(column).tolist() for column in batch.columns] for batch in batches)
-        candidates = (_Candidate(*row) for some in columns for row in zip(*some))
-        matches = []
-        for _, tile in groupby(candidates, attrgetter("tile")):
-            matches += _earliest_matches(list(dict.fromkeys(tile)), max_edits)
-            if len(matches) >= 10_000:
-                yield _repeats_batch(matches)
-                matches = []
-        if matches:
-            yield _repeats_batch(matches)
-
-    ordered = tiles.repartition("tile").sortWithinPartitions("tile", "doc_id", "line_no")
-    earliest = F.min(F.struct("source_doc_id", "source_line_no", "edits")).alias("source")
-    found = ordered.mapInArrow(verify, _REPEATS).groupBy("doc_id", "line_no", "digest")
-    return found.agg(earliest).select("doc_id", "line_no", "digest", "source.*")
-
-
-def _earliest_matches(tile: Sequence[_Candidate], max_edits: int) -> Iterator[tuple]:
-    """For each line of an ordered tile, the first earlier line that is close to it.
-
-    An edit changes a line's length and character counts by at most 2 in all, which rules out most
-    pairs without looking at their text.
-    """
-    counts = np.empty((len(tile), 64), np.int32)
-    for row, one in zip(counts, tile):
-        row[:-1], row[-1] = np.bincount(code_points(one.line) % 63, minlength=63), len(one.line)
-    sides = np.array([one.side for one in tile])
-    for place, later in enumerate(tile[1:], 1):
-        is_near = np.abs(counts[:place] - counts[place]).sum(axis=1) <= 2 * max_edits
-        for found in np.flatnonzero(is_near & (sides[:place] == -later.side)):
-            earlier = tile[found]
-            if earlier.position == later.position:
-                break
-            if edits := bounded_edit_distance(earlier.line, later.line, max_edits):
-                yield *later.position, later.digest, *earlier.position, edits
-                break
-
-
-def _repeats_batch(rows: list[tuple]) -> pa.RecordBatch:
-    types = pa.int64(), pa.int32(), pa.binary(), pa.int64(), pa.int32(), pa.int32()
-    names = [column.split()[0] for column in _REPEATS.split(", ")]
-    return pa.record_batch([pa.array(*column) for column in zip(zip(*rows), types)], names)
+def _with_text(met: DataFrame, texts: DataFrame) -> DataFrame:
+    """The distinct rows of `met`, each with the `line` at its `doc_id` and `line_no`."""
+    wanted = F.collect_set(F.struct(*met.drop("doc_id").columns)).alias("wanted")
+    asked = texts.join(met.groupBy("doc_id").agg(wanted), "doc_id")
+    found = F.transform("wanted", lambda one: one.withField("line", F.get("lines", one.line_no)))
+    split = asked.withColumn("lines", F.split("text", "\n"))
+    return split.select("doc_id", F.inline(found))

@@ -4,8 +4,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from candlemill.llm import line_matching
 from candlemill.llm.edit_distance import bounded_edit_distance
-from candlemill.llm.line_dedup import find_repeated_lines, probe_plan, remove_lines
+from candlemill.llm.line_dedup import find_repeated_lines, remove_lines
+from candlemill.llm.segment_index import probe_plan
 from tests.llm.corpus import CLASHING_COLUMNS, documents, odd_rows, ordered, prose, rows_of
 
 COLUMNS = "doc_id", "line_no", "source_doc_id", "source_line_no", "edits"
@@ -27,7 +29,7 @@ def edited(text, n_edits, rng, alphabet="abé𝒳 "):
     return text
 
 
-def brute_force(rows, max_edits, min_length):
+def brute_force(rows, max_edits, min_length, distance=levenshtein):
     numbered = ((i, n, line) for i, text in rows for n, line in enumerate(text.split("\n")))
     firsts, repeats = {}, []
     for doc_id, line_no, line in sorted(one for one in numbered if one[2].strip()):
@@ -38,7 +40,7 @@ def brute_force(rows, max_edits, min_length):
             if min(len(line), len(other)) >= min_length and abs(
                 len(line) - len(other)
             ) <= max_edits:
-                if (edits := levenshtein(line, other)) <= max_edits:
+                if (edits := distance(line, other)) <= max_edits:
                     repeats.append((doc_id, line_no, *source, edits))
                     break
         firsts[line] = doc_id, line_no
@@ -78,6 +80,22 @@ def test_repeats_match_brute_force_even_in_split_buckets(spark, part_lines):
     assert rows_of(found, *COLUMNS) == expected
 
 
+@pytest.mark.parametrize("field_length", [4, 16], ids=["mostly close", "mostly far apart"])
+def test_lines_from_one_template_do_not_all_meet(spark, monkeypatch, field_length):
+    rng = random.Random(2)
+    fields = ["".join(rng.choices("0123456789", k=field_length)) for _ in range(1200)]
+    fields += [edited(field, 3, rng) for field in fields[:50]] + [""]
+    rows = list(enumerate(f"Your order has the number {field} with us." for field in fields))
+    tiled, sent = line_matching.tiled, []
+    monkeypatch.setattr(line_matching, "tiled", lambda *how: sent.append(tiled(*how)) or sent[-1])
+
+    found = find_repeated_lines(documents(spark, rows), part_lines=30)
+    expected = brute_force(rows, 3, 24, lambda a, b: bounded_edit_distance(a, b, 3) or 4)
+    assert len(expected) >= 50 and rows_of(found, *COLUMNS) == expected
+    # With every part against every other, each line would be sent to 80 tiles.
+    assert sum(tiles.count() for tiles in sent) < 15 * len(rows)
+
+
 def test_a_change_anywhere_in_a_very_long_line_is_measured(spark):
     line = prose(1, 20_000)
     near, far = "X" + line[:60_000] + line[60_001:] + "Y", line[:-4] + "WXYZ"
