@@ -68,7 +68,8 @@ def remove_lines(
     )
     rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
     rows = rows.join(listed, "doc_id", "left")
-    rows = rows.withColumn("lines", F.split(F.make_valid_utf8("row.text"), "\n"))
+    touched = F.when(F.col("repeats").isNotNull(), F.make_valid_utf8("row.text"))
+    rows = rows.withColumn("lines", F.split(touched, "\n"))
 
     def is_here(repeat: Column) -> Column:
         return _digest(F.get("lines", repeat.line_no)) == repeat.digest

@@ -25,24 +25,32 @@ _USUAL_LENGTH = 2000
 
 
 def probe_plan(length: int, max_edits: int, min_length: int) -> list[tuple[int, int, int]]:
-    """`(start, end, index)` of the substrings that a line looks up; its own segments come first.
+    """`(start, end, index)` of the substrings that a line looks up; its own entries come first.
 
     There is an index for each segment width and segment number. The first half of the segments is
     laid from the line's start and the rest from its end, so lines of similar lengths share their
-    indexes. Some intact segment i has at most i edits before it and k - i after it, which bounds
-    its shift from the nearer end. Only the longer line of a pair needs to find the other.
+    indexes. Only the longer line of a pair needs to find the other.
+
+    Some intact segment i has at most i edits before it and k - i after it, which bounds its shift
+    from the nearer end by some r. Each line stands for that segment by its r + 1 substrings that
+    are r shorter, so that between them two lines cover all 2r + 1 shifts.
     """
-    own, shifted = [], []
+    probes = []
     for indexed_length in range(length, max(length - max_edits, min_length) - 1, -1):
         width = _segment_width(indexed_length, max_edits + 1)
         for number in range(max_edits + 1):
             after = max_edits - number
             home = number * width if number <= after else length - (after + 1) * width
             reach = min(number, after)
-            for start in range(max(home - reach, 0), min(home + reach, length - width) + 1):
-                probes = own if (indexed_length, start) == (length, home) else shifted
-                probes.append((start, start + width, width * (max_edits + 1) + number))
-    return list(dict.fromkeys(own + shifted))
+            for start in range(home, home + reach + 1):
+                end = start + max(width - reach, 0)
+                probes.append((start, end, width * (max_edits + 1) + number))
+    return list(dict.fromkeys(probes))
+
+
+def own_entries(max_edits: int) -> int:
+    """How many of the first substrings of a `probe_plan` the line is itself indexed under."""
+    return sum(min(number, max_edits - number) + 1 for number in range(max_edits + 1))
 
 
 def key_maker(max_edits: int, min_length: int) -> Callable[[pa.Array], dict[str, pa.Array]]:
@@ -73,8 +81,8 @@ def meetings(lines: DataFrame, max_edits: int, part_lines: int) -> DataFrame:
     Puts `group`, its `size` and the `part_size` that a task can take in place of the length and
     keys. Close lines meet at several entries; those with the same members get the same `group`.
     """
-    keys = F.posexplode(F.array_distinct("keys")).alias("probe", "bucket")
-    indexed_length = F.when(F.col("probe") <= max_edits, F.col("length"))
+    keys = F.posexplode("keys").alias("probe", "bucket")
+    indexed_length = F.when(F.col("probe") < own_entries(max_edits), F.col("length"))
     entries = lines.select("*", keys).withColumn("length", indexed_length).drop("keys", "probe")
     entries = drop_lone_entries(entries, "doc_id")
     buckets = entries.groupBy("bucket").agg(

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from candlemill.llm import line_matching
 from candlemill.llm.edit_distance import bounded_edit_distance
 from candlemill.llm.line_dedup import find_repeated_lines, remove_lines
-from candlemill.llm.segment_index import probe_plan
+from candlemill.llm.segment_index import own_entries, probe_plan
 from tests.llm.corpus import CLASHING_COLUMNS, documents, odd_rows, ordered, prose, rows_of
 
 COLUMNS = "doc_id", "line_no", "source_doc_id", "source_line_no", "edits"
@@ -64,7 +64,7 @@ def test_the_longer_line_always_probes_a_segment_of_the_shorter(max_edits):
             [(text[a:b], number) for a, b, number in probe_plan(len(text), max_edits, least)]
             for text in (shorter, longer)
         )
-        assert set(index[: max_edits + 1]) & set(probes)
+        assert set(index[: own_entries(max_edits)]) & set(probes)
         assert bounded_edit_distance(shorter, longer, max_edits) is not None
 
 
