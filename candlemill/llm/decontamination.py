@@ -107,7 +107,7 @@ def find_contamination(
     No text is shuffled. The items are sent to the tasks in measured shards of up to
     `shard_bytes`, and the documents are read once for each shard.
 
-    A text with too few words for a shingle is one shingle, so so short an item matches only a
+    A text with too few words for a shingle is one shingle, so an item that short matches only a
     document of just these words. Texts without words match nothing. Null ids are carried along,
     repeated items count once, and repeated documents each get their rows.
     """
@@ -159,14 +159,11 @@ def _search(
     items = Shingles(shard["text"].combine_chunks(), shingle_words)
     sizes = np.array([len(items.exact(item)) for item in range(len(shard))], np.int64)
     lower_bounds = (1 << np.frexp(sizes)[1].astype(np.int64)) // 2
-    partitions = [
-        SizePartition(
-            items, np.flatnonzero(lower_bounds == size), size, hashes_needed(
-                size, threshold, miss_rate
-            )
-        )
-        for size in sorted(set(lower_bounds.tolist()) - {0})
-    ]
+    partitions = []
+    for size in sorted(set(lower_bounds.tolist()) - {0}):
+        n_hashes = hashes_needed(size, threshold, miss_rate)
+        members = np.flatnonzero(lower_bounds == size)
+        partitions.append(SizePartition(items, members, size, n_hashes))
 
     def verified(docs: Shingles) -> Iterator[tuple[int, int, int, int]]:
         for partition in partitions:

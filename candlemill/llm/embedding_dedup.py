@@ -168,9 +168,8 @@ def _compare_all(distinct: DataFrame, threshold: float, tile_values: int) -> Dat
     def compare(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for visitors, hosts, step in zip(batch["visitors"], batch["members"], batch["step"]):
-                yield _compare(
-                    visitors.values, hosts.values, not step.as_py(), principal, threshold
-                )
+                is_same_tile = step.as_py() == 0
+                yield _compare(visitors.values, hosts.values, is_same_tile, principal, threshold)
 
     def one_pass(first: int) -> DataFrame:
         last = F.least("partners", F.lit(first + PARTNERS_PER_PASS)) - 1
