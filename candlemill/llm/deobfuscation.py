@@ -47,7 +47,7 @@ _SYMBOLS, _EDGE, _CONTEXT = 32, 0, 3
 _LONGER = _SYMBOLS**_CONTEXT
 _GRAMS = 2 * _LONGER * _SYMBOLS
 _SHORTER_CONTEXT_WEIGHT = 0.1
-_SLICE_BYTES = 4 << 20
+_COUNTED_BYTES, _RESTORED_BYTES = 4 << 20, 1 << 20
 
 _LETTER = re.compile(r"[^\W\d_]")
 # A run of letters that can only be themselves, or else a single character.
@@ -98,7 +98,7 @@ class CharacterModel:
             return decode(body) + span[len(body) :] if _LETTER.search(body) else span
 
         def restore(texts: pa.Array) -> Iterator[pa.Array]:
-            for rows in text_slices(texts, _SLICE_BYTES):
+            for rows in text_slices(texts, _RESTORED_BYTES):
                 # The added line feed keeps the end of one text from affecting the next.
                 spans = _spans(pc.binary_join_element_wise(pc.utf8_lower(texts[rows]), "", "\n"))
                 words, in_doubt = spans.words.cast(pa.string()), _has_other_readings(spans.words)
@@ -129,7 +129,7 @@ def train_character_model(docs: DataFrame) -> CharacterModel:
     """Count the n-grams of all purely alphabetic words in `docs`, and interpolate the orders."""
 
     def counts(batches: Batches) -> Iterator[np.ndarray]:
-        for batch in by_text_size(batches, _SLICE_BYTES):
+        for batch in by_text_size(batches, _COUNTED_BYTES):
             yield gram_counts(batch["text"])
 
     return character_model(sum_vectors(docs.select(readable()), counts, _GRAMS))
