@@ -47,7 +47,7 @@ _SYMBOLS, _EDGE, _CONTEXT = 32, 0, 3
 _LONGER = _SYMBOLS**_CONTEXT
 _GRAMS = 2 * _LONGER * _SYMBOLS
 _SHORTER_CONTEXT_WEIGHT = 0.1
-_COUNTED_BYTES, _RESTORED_BYTES = 4 << 20, 1 << 20
+_RESTORED_BYTES = 1 << 20
 
 _LETTER = re.compile(r"[^\W\d_]")
 # A run of letters that can only be themselves, or else a single character.
@@ -129,7 +129,7 @@ def train_character_model(docs: DataFrame) -> CharacterModel:
     """Count the n-grams of all purely alphabetic words in `docs`, and interpolate the orders."""
 
     def counts(batches: Batches) -> Iterator[np.ndarray]:
-        for batch in by_text_size(batches, _COUNTED_BYTES):
+        for batch in by_text_size(batches):
             yield gram_counts(batch["text"])
 
     return character_model(sum_vectors(docs.select(readable()), counts, _GRAMS))

@@ -29,6 +29,8 @@ MIN_GAIN = 3.0
 _COPIES, _KEPT_SHARE = 8, 0.5
 _MAX_SWEEPS = 15
 _LEAST_WEIGHT = 1e-9
+# Each word has several terms, so these slices are smaller than usual.
+_SLICE_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -170,7 +172,7 @@ def _telling_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> D
     """`term, clean` for the terms whose texts are toxic most surprisingly often, in that order."""
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in by_text_size(batches):
+        for batch in by_text_size(batches, _SLICE_BYTES):
             terms, owners, held = _terms_held(batch["text"])
             is_toxic = batch["is_toxic"].to_numpy(zero_copy_only=False)[owners]
             toxic, clean = (
@@ -191,7 +193,7 @@ def _holders(examples: DataFrame, terms: pa.Array) -> list[np.ndarray]:
     """For each term, the numbers of the examples that hold it, numbered alike in every run."""
 
     def list_terms(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in by_text_size(batches):
+        for batch in by_text_size(batches, _SLICE_BYTES):
             _, owners, held = _terms_held(batch["text"], terms)
             bounds = np.searchsorted(owners, np.arange(len(batch) + 1))
             lists = pa.ListArray.from_arrays(bounds, held.astype(np.int32))
