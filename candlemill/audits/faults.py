@@ -10,8 +10,9 @@ from candlemill.functions.windows import DAILY, INTRADAY, SEGMENTED
 from candlemill.market import DAILY_PRICE_LIMIT
 from candlemill.operators.cleaning import nan_to_null, timed_bars, valid_bars
 from candlemill.operators.ordering import SEGMENT_ROWS, overlapping_segments
+from candlemill.operators.partitioning import reduce_within_days
 from candlemill.operators.revisions import minute_series
-from candlemill.schemas import BAR_KEY, OHLCV
+from candlemill.schemas import BAR_KEY, DAY_KEY, OHLCV
 
 
 def cleaning_funnel(bars: DataFrame) -> DataFrame:
@@ -45,17 +46,17 @@ def repeated_bar_impact(bars: DataFrame) -> DataFrame:
     differs = any_of(
         (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1) for name in OHLCV
     )
-    times = (
-        valid_bars(bars)
-        .groupBy(*BAR_KEY)
-        .agg(
+
+    def per_time(dated: DataFrame) -> DataFrame:
+        return dated.groupBy(*DAY_KEY, "ts").agg(
             F.count("*").alias("copies"),
             differs.alias("is_conflicting"),
             F.sum("volume").alias("volume_all"),
             F.max_by("volume", "seq").alias("volume_once"),
         )
-    )
-    days = times.groupBy("code", trade_date()).agg(
+
+    times = reduce_within_days(valid_bars(bars), per_time)
+    days = times.groupBy(*DAY_KEY).agg(
         F.count_if(F.col("copies") > 1).alias("repeated_times"),
         F.count_if("is_conflicting").alias("conflicting_times"),
         F.sum(F.col("copies") - 1).alias("extra_rows"),

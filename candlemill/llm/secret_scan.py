@@ -106,12 +106,15 @@ def bootstrap_samples(docs: DataFrame, max_docs: int = 500) -> DataFrame:
 def find_secrets(
     docs: DataFrame, model: RandomnessModel, min_log_ratio: float = 8.0, min_per_char: float = 0.3
 ) -> DataFrame:
-    """`doc_id` and `spans`, a list of `start, kind, end, log_ratio`, for every row of `docs`.
+    """For every row of `docs`, `doc_id` and `spans` of `start, kind, end, log_ratio, value_start`.
 
-    Positions count code points from 0, and `end` is exclusive. Each rule matches leftmost and
-    without overlap. A token of 16 or more characters is of kind `random` if its log-likelihood
-    ratio reaches `min_log_ratio` in all and `min_per_char` for each character, unless a fixed rule
-    covers it already. Spans are ordered by start, then by rule.
+    Positions count code points from 0, and `end` is exclusive. A span is a rule's whole match, so
+    that of an assignment starts at the name. The secret itself, which `log_ratio` judges, runs from
+    `value_start` to `end`.
+
+    Each rule matches leftmost and without overlap. A token of 16 or more characters is of kind
+    `random` if its log-likelihood ratio reaches `min_log_ratio` in all and `min_per_char` for each
+    character, unless a fixed rule covers it already. Spans are ordered by start, then by rule.
 
     A null or empty text has no spans. Rows with a null or repeated id are scanned like any other.
     Only the matches are shuffled, to add up their positions in time linear in their number.
@@ -128,18 +131,20 @@ def find_secrets(
     )
     is_fixed = (F.col("rank") < len(FIXED_RULES)) & (F.col("length") >= F.col("min_length"))
     in_text = Window.partitionBy("doc_id", "row", "rank").orderBy("place")
-    by_start = Window.partitionBy("doc_id", "row").orderBy("start", "rank")
+    by_value = Window.partitionBy("doc_id", "row").orderBy("value_start", "rank")
     placed = (
         found.withColumn("end", F.sum("advance").over(in_text))
-        .withColumn("start", F.col("end") - F.col("length"))
-        .withColumn("covered", F.max(F.when(is_fixed, F.col("end")).otherwise(0)).over(by_start))
+        .withColumn("start", F.col("end") - F.col("match_length"))
+        .withColumn("value_start", F.col("end") - F.col("length"))
+        .withColumn("covered", F.max(F.when(is_fixed, F.col("end")).otherwise(0)).over(by_value))
     )
     is_random = (
         (F.col("kind") == MODEL_RULE.kind)
         & (F.col("end") > F.col("covered"))
         & (F.col("log_ratio") >= F.greatest(F.lit(min_log_ratio), F.col("length") * min_per_char))
     )
-    span = F.when(is_fixed | is_random, F.struct("start", "rank", "kind", "end", "log_ratio"))
+    fields = F.struct("start", "rank", "kind", "end", "log_ratio", "value_start")
+    span = F.when(is_fixed | is_random, fields)
     spans = F.transform(F.sort_array(F.collect_list(span)), lambda one: one.dropFields("rank"))
     return placed.groupBy("doc_id", "row").agg(spans.alias("spans")).drop("row")
 
@@ -147,20 +152,21 @@ def find_secrets(
 def _matches(text: Column, rank: int) -> Column:
     """One rule's matches, each with the distance from the end of the previous one to its own."""
     rule = _RULES[rank]
-    values = F.regexp_extract_all(text, F.lit(rule.pattern), 1)
+    wholes = F.regexp_extract_all(text, F.lit(rule.pattern), 0)
     stretches = F.regexp_extract_all(text, F.lit(rf"(?s)\G.*?{rule.pattern}"), 0)
 
-    def match(value: Column, stretch: Column) -> Column:
+    def match(whole: Column, stretch: Column) -> Column:
         return F.struct(
             F.lit(rank).alias("rank"),
             F.lit(rule.kind).alias("kind"),
             F.lit(rule.min_length).alias("min_length"),
-            value.alias("value"),
+            F.regexp_extract(whole, rule.pattern, 1).alias("value"),
+            F.length(whole).alias("match_length"),
             F.length(stretch).alias("advance"),
         )
 
     return F.when(
-        text.rlike(rule.pattern), F.zip_with(values, stretches, match)
+        text.rlike(rule.pattern), F.zip_with(wholes, stretches, match)
     ).otherwise(F.array())
 
 

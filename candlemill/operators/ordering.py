@@ -9,6 +9,7 @@ from candlemill.functions.prices import or_zero
 from candlemill.functions.times import floor_div, trade_date
 from candlemill.functions.windows import rows_before
 from candlemill.operators.lookups import lookup_join
+from candlemill.operators.partitioning import task_count
 from candlemill.scratch import checkpoint, materialize
 
 SEGMENT_ROWS = 100_000
@@ -51,7 +52,8 @@ def overlapping_segments(
 
     Adds `segment` and `is_context`. Each segment also gets copies, marked as context, of at least
     `before` earlier and `after` later rows. A window that reaches no further can thus be
-    partitioned by code and segment, and gives the other rows what the whole series would.
+    partitioned by code and segment, and gives the other rows what the whole series would. The
+    segments come in tasks of bounded size, and such a window needs no further shuffle.
     """
     series = materialize(series).withColumn("trade_date", trade_date())
     by_code = Window.partitionBy("code")
@@ -75,4 +77,5 @@ def overlapping_segments(
         placed.withColumn("segment", F.explode(wanted_by))
         .withColumn("is_context", F.col("segment") != or_zero("_own"))
         .drop("trade_date", "_own", "_lowest", "_highest")
+        .repartitionByRange(task_count(series.sparkSession, series.count()), "code", "segment")
     )

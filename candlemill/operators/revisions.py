@@ -1,7 +1,7 @@
 """Bars that come more than once: picking the version that counts, and comparing two sources.
 
-Every function reduces to one row per code and time with a map-side aggregation before it joins,
-so a minute that was stored a million times costs the shuffle one row per input split.
+Every function reduces to one row per code and time before it joins. A minute that was stored a
+million times is reduced on the map side, and costs the shuffle one row per input split.
 """
 
 from collections.abc import Sequence
@@ -13,13 +13,18 @@ from candlemill.functions.times import trade_date
 from candlemill.operators.cleaning import nan_to_null, timed_bars, valid_bars
 from candlemill.operators.fetching import watermarks
 from candlemill.operators.lookups import lookup_join
+from candlemill.operators.partitioning import reduce_within_days
 from candlemill.schemas import BAR_KEY, BAR_VALUES, DAY_KEY
 
 
 def last_arrivals(bars: DataFrame, columns: Sequence[str] = BAR_VALUES) -> DataFrame:
     """Per code and time, the row with the highest `seq`: a correction wins."""
     values = [F.max_by(name, "seq").alias(name) for name in columns]
-    return timed_bars(bars).groupBy(*BAR_KEY).agg(F.max("seq").alias("seq"), *values)
+
+    def last(dated: DataFrame) -> DataFrame:
+        return dated.groupBy(*DAY_KEY, "ts").agg(F.max("seq").alias("seq"), *values)
+
+    return reduce_within_days(timed_bars(bars), last).drop("trade_date")
 
 
 def first_arrivals(bars: DataFrame) -> DataFrame:

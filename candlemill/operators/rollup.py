@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.prices import total
 from candlemill.functions.times import minute_of_day, trade_date
 from candlemill.operators.cleaning import flag_invalid_bars, valid_bars
+from candlemill.operators.partitioning import reduce_within_days
 from candlemill.schemas import DAY_KEY, PRICES
 from candlemill.scratch import materialize
 
@@ -91,8 +92,12 @@ def binned_ohlcv(bars: DataFrame, width: int) -> DataFrame:
     `minute` is the bin's start within the day, and `bar_count` the number of bars in it.
     """
     minute = minute_of_day()
-    pieces = _pieces(bars, "code", trade_date(), (minute - minute % width).alias("minute"))
-    return _merge_pieces(pieces, *DAY_KEY, "minute")
+
+    def bins(dated: DataFrame) -> DataFrame:
+        pieces = _pieces(dated, *DAY_KEY, (minute - minute % width).alias("minute"))
+        return _merge_pieces(pieces, *DAY_KEY, "minute")
+
+    return reduce_within_days(bars, bins)
 
 
 def drop_incomplete_days(days: DataFrame) -> DataFrame:

@@ -15,8 +15,9 @@ from candlemill.filesystem import FileSystem
 from candlemill.functions.prices import or_zero
 from candlemill.operators.cleaning import timed_bars
 from candlemill.operators.fetching import due_symbols, plan_fetch, select_increment
+from candlemill.operators.partitioning import reduce_within_days
 from candlemill.plans.ingest import with_stored_totals
-from candlemill.schemas import BAR_KEY
+from candlemill.schemas import BAR_KEY, DAY_KEY
 from candlemill.scratch import checkpoint
 from candlemill.session import run_together
 from candlemill.sources.minute_store import MinuteStore
@@ -145,8 +146,19 @@ def recovery_drill(
     Adds `bars_lost` to the report: the times that neither the snapshot nor the feed brought back.
     """
     report = recover_minutes(snapshot, feed, original.select("code").distinct(), store, as_of)
-    had, has = (timed_bars(bars).select(*BAR_KEY).distinct() for bars in (original, store.read()))
-    lost = had.join(has, BAR_KEY, "anti").groupBy("code").count()
+    lost = _lost_times(original, store.read()).groupBy("code").count()
     return report.join(lost, "code", "left").select(
         "code", "rows_restored", "rows_refetched", or_zero("count").alias("bars_lost"), "latest_ts"
     )
+
+
+def _lost_times(original: DataFrame, recovered: DataFrame) -> DataFrame:
+    """The distinct codes and times of the `original` bars that the `recovered` ones lack."""
+    had = original.select(*BAR_KEY, F.lit(False).alias("is_back"))
+    has = recovered.select(*BAR_KEY, F.lit(True).alias("is_back"))
+
+    def lost(dated: DataFrame) -> DataFrame:
+        times = dated.groupBy(*DAY_KEY, "ts").agg(F.bool_or("is_back").alias("is_back"))
+        return times.where(~F.col("is_back"))
+
+    return reduce_within_days(timed_bars(had.union(has)), lost).select(*BAR_KEY)

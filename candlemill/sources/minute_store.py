@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.times import trade_date
+from candlemill.operators.partitioning import task_count
 from candlemill.schemas import COMPACTED_BARS, MINUTE_BARS
 from candlemill.scratch import checkpoint
 from candlemill.sources.table import Batch, Table
@@ -144,11 +145,12 @@ def _as_stored(bars: DataFrame) -> DataFrame:
 
 
 def _in_time_order(bars: DataFrame) -> DataFrame:
-    """Sort across all executors, so that rising ids number the bars in order.
+    """Sort in ranges of bounded size, so that rising ids number the bars in order.
 
     Rows that tie are copies. So a retried task hands out the same ids, and a flood of copies can
     be split over tasks by the partition that they come from.
     """
     order = ["ts", "code", "seq"]
-    ranges = bars.repartitionByRange(*order, F.spark_partition_id())
+    tasks = task_count(bars.sparkSession, bars.count())
+    ranges = bars.repartitionByRange(tasks, *order, F.spark_partition_id())
     return _as_stored(ranges.sortWithinPartitions(*order))

@@ -26,7 +26,7 @@ IDENTIFIERS = """
 def fixed_spans(text):
     """`(start, kind, end)` by the fixed rules, straight from their definition."""
     found = [
-        (match.start(1), rank, kind, match.end(1))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, pattern, least) in enumerate(_PLAIN_RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -67,6 +67,16 @@ def test_fixed_rules_match_brute_force(spark, model):
     ) == expected
 
 
+def test_an_assignment_spans_its_name_and_tells_where_its_value_starts(spark, model):
+    text = "𝒳 db_Password' : 'hunter2' token=short apikey=AKIA" + "Q7" * 8
+    spans = find_secrets(documents(spark, [(1, text)]), model).first().spans
+    assert [(one.kind, one.start, one.value_start, one.end) for one in spans] == [
+        ("assign", 5, 18, 25),
+        ("assign", 39, 46, 66),
+        ("access", 46, 46, 66),
+    ]
+
+
 def test_the_models_tell_unseen_keys_from_unseen_identifiers(spark, model):
     rng = random.Random(7)
     alphabets = [
@@ -87,7 +97,7 @@ def test_the_models_tell_unseen_keys_from_unseen_identifiers(spark, model):
 def test_a_key_that_a_fixed_rule_covers_is_not_reported_again(spark, model):
     key = "9f86d081884c7d659a2feaa0c55ad015"
     assert spans_of(spark, model, [(1, f'token = "{key}"'), (2, f"Zq_{key}")]) == [
-        (1, [(9, "assign", 41), (9, "hex", 41)]),
+        (1, [(0, "assign", 41), (9, "hex", 41)]),
         (2, [(0, "random", 35), (3, "hex", 35)]),
     ]
 
