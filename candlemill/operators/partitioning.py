@@ -6,6 +6,7 @@ each row of its input split, and then for its share of a fixed number of shuffle
 
 import math
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +14,11 @@ from pyspark.sql import functions as F
 from candlemill.functions.prices import total
 from candlemill.functions.times import trade_date
 from candlemill.schemas import DAY_KEY
+from candlemill.session import with_settings
 
 TASK_ROWS = 250_000
 _LEAST_TASK_ROWS = 10_000
+_TASKS_PER_SPLIT = 4
 
 
 def task_count(spark: SparkSession, row_count: int) -> int:
@@ -24,6 +27,18 @@ def task_count(spark: SparkSession, row_count: int) -> int:
     return max(math.ceil(row_count / TASK_ROWS), busy_cores, 1)
 
 
+def reading_in_small_splits(bars: DataFrame) -> AbstractContextManager:
+    """A block whose actions read the files of `bars` in splits of a few times `TASK_ROWS`.
+
+    A task that deals rows to hundreds of others first sorts them all in memory, and a split of
+    Spark's usual size holds many millions of bars.
+    """
+    spark = bars.sparkSession
+    needed = math.ceil(bars.count() / (_TASKS_PER_SPLIT * TASK_ROWS))
+    splits = max(needed, spark.sparkContext.defaultParallelism)
+    return with_settings(spark, {"spark.sql.files.minPartitionNum": splits})
+
+
 def reduce_within_days(bars: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Add `trade_date` and apply `reduce`, which groups by code, date and possibly more.
 

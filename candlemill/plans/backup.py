@@ -15,7 +15,7 @@ from candlemill.filesystem import FileSystem
 from candlemill.functions.prices import or_zero
 from candlemill.operators.cleaning import timed_bars
 from candlemill.operators.fetching import due_symbols, plan_fetch, select_increment
-from candlemill.operators.partitioning import reduce_within_days
+from candlemill.operators.partitioning import reading_in_small_splits, reduce_within_days
 from candlemill.plans.ingest import with_stored_totals
 from candlemill.schemas import BAR_KEY, DAY_KEY
 from candlemill.scratch import checkpoint
@@ -123,7 +123,9 @@ def recover_minutes(
     """
     if store.exists():
         raise FileExistsError(f"{store.table.path} already holds bars")
-    store.load(read_snapshot_table(feed.sparkSession, snapshot, "minute_bars"))
+    saved = read_snapshot_table(feed.sparkSession, snapshot, "minute_bars")
+    with reading_in_small_splits(saved):
+        store.load(saved)
 
     restored = store.watermarks().select(
         "code", F.col("latest_ts").alias("last_ts"), F.col("rows_stored").alias("rows_restored")
@@ -146,7 +148,8 @@ def recovery_drill(
     Adds `bars_lost` to the report: the times that neither the snapshot nor the feed brought back.
     """
     report = recover_minutes(snapshot, feed, original.select("code").distinct(), store, as_of)
-    lost = _lost_times(original, store.read()).groupBy("code").count()
+    with reading_in_small_splits(original):
+        lost = checkpoint(_lost_times(original, store.read()).groupBy("code").count())
     return report.join(lost, "code", "left").select(
         "code", "rows_restored", "rows_refetched", or_zero("count").alias("bars_lost"), "latest_ts"
     )

@@ -94,6 +94,30 @@ def test_a_store_is_restored_and_compared_in_small_tasks(spark, tmp_path, wareho
     assert largest_share(backup._lost_times(original, feed)) < 0.1
 
 
+def test_a_restore_reads_its_bars_in_small_splits(spark, tmp_path, warehouse, monkeypatch):
+    saved = {"minute_bars": bars_frame(spark, history() * 6).repartition(60)}
+    snapshot = backup.snapshot_tables(saved, str(tmp_path), at("2024-01-10 18:00"))
+    original = backup.read_snapshot_table(spark, snapshot, "minute_bars")
+    store, shares = warehouse.minutes, []
+
+    def watched(step):
+        def run(bars, *others):
+            shares.append(largest_share(bars))
+            return step(bars, *others)
+
+        return run
+
+    monkeypatch.setattr(store, "load", watched(store.load))
+    monkeypatch.setattr(backup, "_lost_times", watched(backup._lost_times))
+    feed = bars_frame(spark, [])
+
+    report = backup.recovery_drill(snapshot, feed, original, store, at("2024-01-11 15:00"))
+
+    assert tuples(report, "rows_restored", "bars_lost") == [(300, 0)] * 40
+    assert len(shares) == 2 and max(shares) < 0.06
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
 def test_repeated_bars_are_found_in_small_tasks(spark, folder):
     days = health.repeated_bar_impact(spark, folder)
     assert largest_share(days) < 0.1
