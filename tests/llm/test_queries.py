@@ -57,6 +57,25 @@ def test_secret_digests(spark, sample_folder, texts):
     assert found == sorted(map(expected, texts)) and any(row.spans for row in found)
 
 
+def test_secret_counts_and_digests_worked_by_hand(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = [
+        (None, (0, 0, 0), ""),
+        (f"token=short AKIA{'Q' * 15} {'a' * 23} ſecret=abcdef", (0, 0, 0), ""),
+        ("𝒳 PassWD' : 'a.b.c.'", (1, 0, 0), "assign:2:19"),
+        (f'token = "{"a" * 24}"', (1, 0, 1), "assign:0:33,hex:9:33"),
+        (f"{'0' * 24}\napikey:AKIA{'Q' * 16}", (1, 1, 1), "hex:0:24,assign:25:52,access:32:52"),
+    ]
+    rows = [{"doc_id": doc_id, "text": text} for doc_id, (text, _, _) in enumerate(cases)]
+    pq.write_table(pa.Table.from_pylist(rows), tmp_path / "documents.parquet")
+
+    found = sorted(queries.secret_spans(spark, str(tmp_path)).collect())
+
+    assert [(row.n_assign, row.n_access, row.n_hex, row.base_sha256) for row in found] == [
+        (*counts, hashlib.sha256(listed.encode()).hexdigest()) for _, counts, listed in cases
+    ]
+
+
 def test_no_line_is_left_twice_and_none_is_lost(spark, sample_folder, texts):
     rows = queries.deduplicated_lines(spark, sample_folder).collect()
     left = Counter(line for row in rows for line in (row.text or "").split("\n") if line.strip())
