@@ -12,6 +12,7 @@ from candlemill.market import AVERAGE_LENGTHS, FIRST_SESSION_MINUTE, INDEX_CODE,
 from candlemill.operators.averages import memory_rows, span_decay, with_moving_averages
 from candlemill.operators.cleaning import valid_bars
 from candlemill.operators.ordering import SEGMENT_ROWS, overlapping_segments
+from candlemill.operators.partitioning import in_bounded_tasks
 from candlemill.operators.revisions import minute_series
 from candlemill.operators.rollup import binned_ohlcv
 from candlemill.operators.universe import without_index
@@ -49,6 +50,7 @@ def running_vwap(bars: DataFrame) -> DataFrame:
     )
 
 
+@in_bounded_tasks
 def realized_volatility(bars: DataFrame, width: int = 5) -> DataFrame:
     """Each day's volatility from the log returns between its bins of `width` minutes."""
     bins = binned_ohlcv(valid_bars(bars).where(F.col("close") > 0), width)

@@ -11,11 +11,13 @@ from candlemill.functions.windows import DAILY, Series
 from candlemill.operators.averages import sma
 from candlemill.operators.calendar import session_calendar
 from candlemill.operators.cleaning import valid_bars
+from candlemill.operators.partitioning import in_bounded_tasks
 from candlemill.operators.rollup import binned_ohlcv, ohlcv
 from candlemill.schemas import OHLCV, PRICES
 from candlemill.scratch import materialize
 
 
+@in_bounded_tasks
 def intraday_bars(bars: DataFrame, widths: Sequence[int] = (5, 15, 30, 60)) -> DataFrame:
     """Bars of each of the `widths` in minutes, in bins counted from midnight.
 

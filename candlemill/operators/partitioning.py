@@ -7,6 +7,7 @@ each row of its input split, and then for its share of a fixed number of shuffle
 import math
 from collections.abc import Callable
 from contextlib import AbstractContextManager
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +15,15 @@ from pyspark.sql import functions as F
 from candlemill.functions.prices import total
 from candlemill.functions.times import trade_date
 from candlemill.schemas import DAY_KEY
+from candlemill.scratch import materialize
 from candlemill.session import with_settings
 
 TASK_ROWS = 250_000
 _LEAST_TASK_ROWS = 10_000
 _TASKS_PER_SPLIT = 4
+_SHUFFLE_TASKS_SETTING = "spark.sql.shuffle.partitions"
+# Rows stream into a shuffle of up to this many tasks. For more, they are first sorted in memory.
+_STREAMED_TASKS_SETTING = "spark.shuffle.sort.bypassMergeThreshold"
 
 
 def task_count(spark: SparkSession, row_count: int) -> int:
@@ -39,6 +44,27 @@ def reading_in_small_splits(bars: DataFrame) -> AbstractContextManager:
     return with_settings(spark, {"spark.sql.files.minPartitionNum": splits})
 
 
+def in_bounded_tasks(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a job on `bars`, so that the tasks that read and join them stay small as well.
+
+    While the bars can stream into their shuffle, the job runs as it is. With more, it reads small
+    splits, and its other shuffles get their number of tasks from the bars too. Spark applies both
+    settings only when an action runs, so the result is then computed at once, onto shared storage.
+    """
+
+    @wraps(job)
+    def bounded(bars: DataFrame, *args: object, **kwargs: object) -> DataFrame:
+        spark = bars.sparkSession
+        tasks = task_count(spark, bars.count())
+        if tasks <= int(spark.conf.get(_STREAMED_TASKS_SETTING, "200")):
+            return job(bars, *args, **kwargs)
+        shuffles = {_SHUFFLE_TASKS_SETTING: max(tasks, int(spark.conf.get(_SHUFFLE_TASKS_SETTING)))}
+        with reading_in_small_splits(bars), with_settings(spark, shuffles):
+            return materialize(job(bars, *args, **kwargs))
+
+    return bounded
+
+
 def reduce_within_days(bars: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Add `trade_date` and apply `reduce`, which groups by code, date and possibly more.
 

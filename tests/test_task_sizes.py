@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from candlemill.operators import partitioning
+from candlemill.operators import partitioning, rollup
 from candlemill.operators.revisions import last_arrivals
 from candlemill.plans import backup
 from candlemill.queries import health, series
@@ -47,6 +47,32 @@ def largest_share(rows, part=F.spark_partition_id):
     return max(sizes) / sum(sizes)
 
 
+@pytest.fixture
+def large_folder(spark, tmp_path, monkeypatch):
+    """Sixty files, with bars for more tasks than Spark streams a shuffle to."""
+    monkeypatch.setattr(partitioning, "TASK_ROWS", 9)
+    bars_frame(spark, history()).repartition(60).write.parquet(f"{tmp_path}/minute_bars.parquet")
+    return str(tmp_path)
+
+
+@pytest.fixture
+def same_bars(tmp_path_factory):
+    """The bars of `large_folder`, laid out for SQL."""
+    return write_inputs(tmp_path_factory.mktemp("plain"), minute_bars=numbered(history()))
+
+
+def watch_shares(monkeypatch, module, name):
+    """A list that gains, for each call of a step, the largest share of its input in one task."""
+    step, shares = getattr(module, name), []
+
+    def run(rows, *args, **kwargs):
+        shares.append(largest_share(rows))
+        return step(rows, *args, **kwargs)
+
+    monkeypatch.setattr(module, name, run)
+    return shares
+
+
 def test_only_a_crowded_day_is_reduced_before_its_shuffle(spark, capsys):
     def plan(rows):
         counts = partitioning.reduce_within_days(
@@ -67,6 +93,18 @@ def test_intraday_bars_are_rolled_up_in_small_tasks(spark, folder):
     assert_same_rows(bins, run_sql(series.INTRADAY_BARS_SQL, folder))
 
 
+def test_many_bars_are_binned_from_small_splits(spark, large_folder, same_bars, monkeypatch):
+    shares = watch_shares(monkeypatch, rollup, "reduce_within_days")
+    settings = spark.conf.getAll
+
+    bins = series.intraday_bars(spark, large_folder)
+
+    assert len(shares) == 1 and max(shares) < 0.06
+    assert not any(large_folder in path for path in bins.inputFiles())
+    assert spark.conf.getAll == settings
+    assert_same_rows(bins, run_sql(series.INTRADAY_BARS_SQL, same_bars))
+
+
 def test_last_arrivals_are_picked_in_small_tasks(spark):
     last = last_arrivals(bars_frame(spark, history() + flood()))
     closes = {(row["code"], row["ts"]): row["close"] for row in history() + flood()}
