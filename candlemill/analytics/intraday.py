@@ -23,6 +23,7 @@ SLOT_MINUTES = 30
 SLOTS = range(1, (LAST_SESSION_MINUTE - FIRST_SESSION_MINUTE) // SLOT_MINUTES + 2)
 
 
+@in_bounded_tasks
 def minute_moving_averages(
     bars: DataFrame, lengths: Sequence[int] = AVERAGE_LENGTHS, segment_rows: int = SEGMENT_ROWS
 ) -> DataFrame:
@@ -38,6 +39,7 @@ def minute_moving_averages(
     return averaged.where(~F.col("is_context")).drop("segment", "is_context")
 
 
+@in_bounded_tasks
 def running_vwap(bars: DataFrame) -> DataFrame:
     """For each minute, the day's volume and average price so far, and the share of its total."""
     series = minute_series(bars, ["volume", "amount"]).withColumn("trade_date", trade_date())
@@ -84,6 +86,7 @@ def slot_volumes(bars: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+@in_bounded_tasks
 def intraday_volume_profile(bars: DataFrame) -> DataFrame:
     """How each code's volume is spread over the half hours of a typical session."""
     series = minute_series(bars, ["volume"]).withColumn("trade_date", trade_date())
@@ -101,6 +104,7 @@ def intraday_volume_profile(bars: DataFrame) -> DataFrame:
     return profiles.select("code", F.inline("slots")).withColumn("cum_share", cum_share)
 
 
+@in_bounded_tasks
 def index_level_asof(bars: DataFrame) -> DataFrame:
     """Each stock's minute close with the market index as last known on the same day.
 

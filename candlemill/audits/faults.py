@@ -10,7 +10,7 @@ from candlemill.functions.windows import DAILY, INTRADAY, SEGMENTED
 from candlemill.market import DAILY_PRICE_LIMIT
 from candlemill.operators.cleaning import nan_to_null, timed_bars, valid_bars
 from candlemill.operators.ordering import SEGMENT_ROWS, overlapping_segments
-from candlemill.operators.partitioning import reduce_within_days
+from candlemill.operators.partitioning import in_bounded_tasks, reduce_within_days
 from candlemill.operators.revisions import minute_series
 from candlemill.schemas import BAR_KEY, DAY_KEY, OHLCV
 
@@ -66,6 +66,7 @@ def repeated_bar_impact(bars: DataFrame) -> DataFrame:
     return days.where(F.col("repeated_times") > 0)
 
 
+@in_bounded_tasks
 def frozen_price_runs(bars: DataFrame, min_bars: int = 5) -> DataFrame:
     """Stretches of one day in which a code repeats the very same bar, as a stuck feed does."""
     series = minute_series(bars).withColumn("trade_date", trade_date())
@@ -81,6 +82,7 @@ def frozen_price_runs(bars: DataFrame, min_bars: int = 5) -> DataFrame:
     return long_runs.select("code", "start_ts", "end_ts", "bar_count", "close", "volume")
 
 
+@in_bounded_tasks
 def price_spikes(
     bars: DataFrame,
     limit: float = 0.2,

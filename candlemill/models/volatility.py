@@ -11,6 +11,7 @@ from candlemill.functions.prices import relative_change
 from candlemill.functions.times import trade_date
 from candlemill.functions.windows import INTRADAY
 from candlemill.operators.lookups import lookup_join
+from candlemill.operators.partitioning import in_bounded_tasks
 from candlemill.operators.returns import clipped_returns, pack_returns
 from candlemill.operators.revisions import minute_series
 from candlemill.scratch import checkpoint, materialize
@@ -63,6 +64,7 @@ def _fit_garch(returns: np.ndarray) -> tuple[float, float, float, float]:
     return best_alpha, best_beta, loss[best], np.sqrt(variance[-1, best])
 
 
+@in_bounded_tasks
 def clipped_return_stats(bars: DataFrame, deviations: float = 4.0, passes: int = 10) -> DataFrame:
     """Each code's mean and spread of bar-to-bar returns once its outliers are discarded.
 

@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from candlemill.operators import partitioning, rollup
+from candlemill.operators import ordering, partitioning, revisions, rollup
 from candlemill.operators.revisions import last_arrivals
 from candlemill.plans import backup
 from candlemill.queries import health, series
@@ -118,6 +118,16 @@ def test_minute_averages_run_in_small_tasks(spark, folder):
     assert_same_rows(averages, run_sql(series.MINUTE_MOVING_AVERAGES_SQL, folder))
 
 
+def test_many_bars_are_averaged_from_small_splits(spark, large_folder, same_bars, monkeypatch):
+    bar_shares = watch_shares(monkeypatch, revisions, "reduce_within_days")
+    close_shares = watch_shares(monkeypatch, ordering, "lookup_join")
+
+    averages = series.minute_moving_averages(spark, large_folder)
+
+    assert max(bar_shares) < 0.06 and max(close_shares) < 0.06
+    assert_same_rows(averages, run_sql(series.MINUTE_MOVING_AVERAGES_SQL, same_bars))
+
+
 def test_a_store_is_restored_and_compared_in_small_tasks(spark, tmp_path, warehouse):
     original = bars_frame(spark, [*history(), *flood(), bar(None, code="1000")])
     saved = {"minute_bars": original.where(F.day("ts") <= 8)}
