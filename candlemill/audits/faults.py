@@ -41,6 +41,7 @@ def cleaning_funnel(bars: DataFrame) -> DataFrame:
     )
 
 
+@in_bounded_tasks
 def repeated_bar_impact(bars: DataFrame) -> DataFrame:
     """The days on which a time has several valid bars, and how much volume the repeats add."""
     differs = any_of(

@@ -6,6 +6,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from candlemill.audits import faults
 from candlemill.operators import ordering, partitioning, revisions, rollup
 from candlemill.operators.revisions import last_arrivals
 from candlemill.plans import backup
@@ -170,3 +171,14 @@ def test_repeated_bars_are_found_in_small_tasks(spark, folder):
     days = health.repeated_bar_impact(spark, folder)
     assert largest_share(days) < 0.1
     assert_same_rows(days, run_sql(health.REPEATED_BAR_IMPACT_SQL, folder))
+
+
+def test_many_bars_are_checked_for_repeats_from_small_splits(
+    spark, large_folder, same_bars, monkeypatch
+):
+    shares = watch_shares(monkeypatch, faults, "reduce_within_days")
+
+    days = health.repeated_bar_impact(spark, large_folder)
+
+    assert len(shares) == 1 and max(shares) < 0.06
+    assert_same_rows(days, run_sql(health.REPEATED_BAR_IMPACT_SQL, same_bars))
