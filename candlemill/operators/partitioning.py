compact_minute_store: sort bounded tasks instead of hashing every bar

Symptom: Compacting a large minute store spilled several times its size to disk, and task memory grew with the store.
Evidence: Grouping removed only 2 % of the rows, so three stages each held nearly all their bars in hash tables: 134, 185 and 151 MB a task on 4.3 million bars, up to 1040 MB on 43 million.
Fix: Whole days are dealt once to tasks of about 250,000 bars and compacted in one sorted pass, which also carries the zero flag and gives the order for writing. A day flooded with copies is still grouped where it lies.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 603 -> 449 s, shuffle 5.11 -> 1.49 GB, spill 1.47 -> 0.00 GB, read 2.61 -> 2.71 GB, longest task 19 -> 6 s, peak JVM execution memory of a task 940 -> 75 MB; at 6 GB of input CPU 2545 -> 1871 s, shuffle 30.39 -> 8.94 GB, spill 12.63 -> 0.00 GB, read 15.54 -> 16.04 GB, longest task 19 -> 7 s, peak JVM execution memory of a task 1040 -> 201 MB; with hot keys, at 1 GB of input CPU 580 -> 453 s, shuffle 5.19 -> 1.49 GB, spill 1.48 -> 0.00 GB, read 2.60 -> 2.70 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 1007 -> 75 MB.

@@ -8,6 +8,7 @@ import math
 from collections.abc import Callable
 from contextlib import AbstractContextManager
 from functools import wraps
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ _SHUFFLE_TASKS_SETTING = "spark.sql.shuffle.partitions"
 # Rows stream into a shuffle of up to this many tasks. For more, they are first sorted in memory.
 _STREAMED_TASKS_SETTING = "spark.shuffle.sort.bypassMergeThreshold"
 
+Reduction = Callable[[DataFrame], DataFrame]
+
 
 def task_count(spark: SparkSession, row_count: int) -> int:
     """Enough tasks for `TASK_ROWS` rows each, or smaller ones if that would leave cores idle."""
@@ -32,14 +35,17 @@ def task_count(spark: SparkSession, row_count: int) -> int:
     return max(math.ceil(row_count / TASK_ROWS), busy_cores, 1)
 
 
-def reading_in_small_splits(bars: DataFrame) -> AbstractContextManager:
+def reading_in_small_splits(
+    bars: DataFrame, row_count: int | None = None
+) -> AbstractContextManager:
     """A block whose actions read the files of `bars` in splits of a few times `TASK_ROWS`.
 
     A task that deals rows to hundreds of others first sorts them all in memory, and a split of
-    Spark's usual size holds many millions of bars.
+    Spark's usual size holds many millions of bars. They are counted unless `row_count` is given.
     """
     spark = bars.sparkSession
-    needed = math.ceil(bars.count() / (_TASKS_PER_SPLIT * TASK_ROWS))
+    row_count = bars.count() if row_count is None else row_count
+    needed = math.ceil(row_count / (_TASKS_PER_SPLIT * TASK_ROWS))
     splits = max(needed, spark.sparkContext.defaultParallelism)
     return with_settings(spark, {"spark.sql.files.minPartitionNum": splits})
 
@@ -65,14 +71,24 @@ def in_bounded_tasks(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return bounded
 
 
-def reduce_within_days(bars: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Add `trade_date` and apply `reduce`, which groups by code, date and possibly more.
+class DealtDays(NamedTuple):
+    """Bars with their `trade_date`: the days that lie `whole` in a task, and any `crowded` ones."""
 
-    The bars are counted, and whole days are dealt to tasks of about `TASK_ROWS` before anything is
-    grouped. A day that alone has more, as when a bar was stored a million times, is reduced where
-    it lies instead, so it never gathers in one task. There are fewer such days than tasks.
+    whole: DataFrame
+    crowded: DataFrame | None
+    row_count: int
 
-    The result is partitioned by code and date, so grouping it within days needs no further shuffle.
+    def reduce(self, whole: Reduction, crowded: Reduction) -> DataFrame:
+        """Reduce each kind of day in its own way. Only whole days are safe to put in a window."""
+        reduced = whole(self.whole)
+        return reduced if self.crowded is None else reduced.unionByName(crowded(self.crowded))
+
+
+def deal_days(bars: DataFrame) -> DealtDays:
+    """Count the bars, and deal each code's days whole to tasks of about `TASK_ROWS`.
+
+    A day that alone has more, as when a bar was stored a million times, is left where it lies
+    instead, so it never gathers in one task. There are fewer such days than tasks.
     """
     dated = bars.withColumn("trade_date", trade_date())
     day = F.xxhash64(*DAY_KEY)
@@ -82,7 +98,19 @@ def reduce_within_days(bars: DataFrame, reduce: Callable[[DataFrame], DataFrame]
     tasks = task_count(bars.sparkSession, row_count)
 
     is_crowded = day.isin(crowded_days)
-    reduced = reduce(dated.where(~is_crowded).repartition(tasks, *DAY_KEY))
-    if not crowded_days:
+    whole = dated.where(~is_crowded).repartition(tasks, *DAY_KEY)
+    return DealtDays(whole, dated.where(is_crowded) if crowded_days else None, row_count)
+
+
+def reduce_within_days(bars: DataFrame, reduce: Reduction) -> DataFrame:
+    """Add `trade_date` and apply `reduce`, which groups by code, date and possibly more.
+
+    The days are dealt to tasks before anything is grouped, as `deal_days` describes.
+
+    The result is partitioned by code and date, so grouping it within days needs no further shuffle.
+    """
+    days = deal_days(bars)
+    reduced = days.reduce(reduce, reduce)
+    if days.crowded is None:
         return reduced
-    return reduced.unionByName(reduce(dated.where(is_crowded))).repartition(tasks, *DAY_KEY)
+    return reduced.repartition(task_count(bars.sparkSession, days.row_count), *DAY_KEY)

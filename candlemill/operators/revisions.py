@@ -6,14 +6,14 @@ million times is reduced on the map side, and costs the shuffle one row per inpu
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.times import trade_date
 from candlemill.operators.cleaning import nan_to_null, timed_bars, valid_bars
 from candlemill.operators.fetching import watermarks
 from candlemill.operators.lookups import lookup_join
-from candlemill.operators.partitioning import reduce_within_days
+from candlemill.operators.partitioning import DealtDays, deal_days, reduce_within_days
 from candlemill.schemas import BAR_KEY, BAR_VALUES, DAY_KEY
 
 
@@ -38,20 +38,48 @@ def minute_series(bars: DataFrame, required: Sequence[str] = ("close",)) -> Data
     return last_arrivals(valid_bars(bars).dropna(subset=list(required)))
 
 
-def compact_bars(bars: DataFrame) -> DataFrame:
-    """The last arrivals, with how many `copies` and differing `versions` of each were stored."""
-    comparable = nan_to_null(timed_bars(bars).withColumn("raw", F.struct(*BAR_VALUES)))
-    versions = comparable.groupBy(*BAR_KEY, *(F.col(n).alias(f"_{n}") for n in BAR_VALUES)).agg(
-        F.max("seq").alias("seq"),
-        *(F.max_by(f"raw.{name}", "seq").alias(name) for name in BAR_VALUES),
-        F.count("*").alias("copies"),
-    )
-    return versions.groupBy(*BAR_KEY).agg(
-        F.max("seq").alias("seq"),
-        *(F.max_by(name, "seq").alias(name) for name in BAR_VALUES),
-        F.sum("copies").alias("copies"),
-        F.count("*").alias("versions"),
-    )
+def compact_bars(bars: DataFrame | DealtDays) -> DataFrame:
+    """The last arrivals, with how many `copies` and differing `versions` of each were stored.
+
+    A bar keeps its `has_zero`, if it has one. Bars that come dealt must all have a time.
+
+    Most bars are stored once, so grouping would hold nearly all of them in hash tables. Whole days
+    are therefore sorted and passed through once, and only the crowded days are grouped.
+    """
+    days = bars if isinstance(bars, DealtDays) else deal_days(timed_bars(bars))
+    kept = [*BAR_VALUES, "has_zero"] if "has_zero" in days.whole.columns else BAR_VALUES
+
+    def comparable(dated: DataFrame) -> DataFrame:
+        return nan_to_null(dated.withColumn("raw", F.struct(*kept)))
+
+    def by_sorting(dated: DataFrame) -> DataFrame:
+        copies = Window.partitionBy("ts", *DAY_KEY).orderBy(*BAR_VALUES)
+        so_far = copies.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        running = comparable(dated).select(
+            *BAR_KEY,
+            F.max("seq").over(so_far).alias("seq"),
+            *(F.max_by(f"raw.{name}", "seq").over(so_far).alias(name) for name in kept),
+            F.count("*").over(so_far).alias("copies"),
+            F.dense_rank().over(copies).cast("long").alias("versions"),
+            F.lead("ts").over(copies).isNull().alias("is_last"),
+        )
+        return running.where("is_last").drop("is_last")
+
+    def by_grouping(dated: DataFrame) -> DataFrame:
+        values = [F.col(name).alias(f"_{name}") for name in BAR_VALUES]
+        versions = comparable(dated).groupBy(*BAR_KEY, *values).agg(
+            F.max("seq").alias("seq"),
+            *(F.max_by(f"raw.{name}", "seq").alias(name) for name in kept),
+            F.count("*").alias("copies"),
+        )
+        return versions.groupBy(*BAR_KEY).agg(
+            F.max("seq").alias("seq"),
+            *(F.max_by(name, "seq").alias(name) for name in kept),
+            F.sum("copies").alias("copies"),
+            F.count("*").alias("versions"),
+        )
+
+    return days.reduce(whole=by_sorting, crowded=by_grouping)
 
 
 def symbol_days(bars: DataFrame) -> DataFrame:

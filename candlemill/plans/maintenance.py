@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.times import trade_date
-from candlemill.operators.cleaning import nan_to_null, split_invalid_bars
+from candlemill.operators.cleaning import nan_to_null, split_invalid_bars, timed_bars
+from candlemill.operators.partitioning import deal_days, reading_in_small_splits
 from candlemill.operators.revisions import compact_bars, last_arrivals, merged_days, missed_bars
 from candlemill.scratch import materialize
 from candlemill.session import run_together
@@ -32,7 +33,9 @@ def compact_minutes(warehouse: Warehouse) -> None:
     bars = warehouse.minutes.read()
     untimed = bars.where(F.col("ts").isNull())
     warehouse.untimed_bars.append(untimed.subtract(warehouse.untimed_bars.read()))
-    warehouse.minutes.load_compacted(compact_bars(bars))
+    days = deal_days(timed_bars(warehouse.minutes.read_flagged()))
+    with reading_in_small_splits(bars, days.row_count):
+        warehouse.minutes.load_compacted(compact_bars(days))
 
 
 def start_merged_bars(bars: DataFrame, merged: Table) -> None:

@@ -66,10 +66,8 @@ class MinuteStore:
         self.table.replace(_in_time_order(history))
 
     def load_compacted(self, compacted: DataFrame) -> None:
-        """Like `load`, for a choice of the stored bars with their `copies` and `versions`."""
-        flags = self.read_flagged().select("seq", "has_zero").dropna()
-        flagged = _as_stored(compacted.join(flags, "seq", "left"))
-        self._with_counts.replace(flagged.sortWithinPartitions("trade_date"))
+        """Like `load`, for a choice from `read_flagged` with its `copies` and `versions`."""
+        self._with_counts.replace(_as_stored(compacted).sortWithinPartitions("ts"))
 
     def append_minutes(self, bars: DataFrame, label: str | None = None) -> None:
         """Add bars after all stored ones, in order of `ts` and then of their own `seq`."""

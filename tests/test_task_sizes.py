@@ -1,5 +1,6 @@
 """More bars make more tasks, not larger ones. Tasks are made tiny, and the bars are made up."""
 
+import math
 import re
 from datetime import timedelta
 
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 from candlemill.audits import faults
 from candlemill.operators import ordering, partitioning, revisions, rollup
 from candlemill.operators.revisions import last_arrivals
-from candlemill.plans import backup
-from candlemill.queries import health, series
-from tests.builders import at, bar, bars_frame, numbered, tuples, write_inputs
+from candlemill.plans import backup, maintenance
+from candlemill.queries import health, series, upkeep
+from candlemill.schemas import COMPACTED_BARS
+from tests.builders import at, bar, bars_frame, frame, numbered, tuples, write_inputs
 from tests.compare import assert_same_rows, run_sql
 
 TASK_ROWS = 100
@@ -113,6 +115,50 @@ def test_last_arrivals_are_picked_in_small_tasks(spark):
     assert tuples(last, "code", "ts", "close") == sorted((*key, x) for key, x in closes.items())
 
 
+def test_a_store_is_compacted_in_small_tasks(spark, folder):
+    compacted = upkeep.compact_minute_store(spark, folder)
+    assert largest_share(compacted, F.input_file_name) < 0.1
+    assert_same_rows(compacted, run_sql(upkeep.COMPACT_MINUTE_STORE_SQL, folder))
+
+
+def test_compaction_shuffles_and_sorts_once_and_keeps_the_last_flag(
+    spark, warehouse, monkeypatch, capsys
+):
+    store, written = warehouse.minutes, []
+    flag = F.when(F.col("seq") % 3 > 0, F.col("seq") % 3 == 1)
+    store.load(bars_frame(spark, history()).withColumn("has_zero", flag))
+    monkeypatch.setattr(store._with_counts, "replace", written.append)
+
+    maintenance.compact_minutes(warehouse)
+
+    (compacted,) = written
+    compacted.explain()
+    steps = re.findall("Exchange|Sort|Aggregate|Join", capsys.readouterr().out)
+    assert steps == ["Sort", "Exchange"]
+    assert compacted.where(flag.eqNullSafe(F.col("has_zero"))).count() == 1600
+
+
+@pytest.mark.parametrize("repeats", [1, 2, TASK_ROWS + 1], ids=["once", "twice", "crowded"])
+def test_odd_bars_are_compacted_alike_however_crowded_their_day(spark, repeats):
+    rows = numbered(
+        [
+            bar("2024-01-02 09:01", open=None, close=0.0),
+            bar("2024-01-02 09:01", open=None, close=1.0),
+            bar("2024-01-02 09:01", open=math.nan, close=-0.0),
+            bar("2024-01-02 09:01", code=None),
+            bar("2024-01-02 09:01", None, code=None, volume=None),
+            bar("2024-01-02 09:01:00.000001", code=""),
+            bar(None),
+        ]
+    )
+    expected = [
+        {**rows[seq - 1], "copies": copies * repeats, "versions": versions}
+        for seq, copies, versions in [(3, 3, 2), (5, 2, 2), (6, 1, 1)]
+    ]
+    compacted = revisions.compact_bars(bars_frame(spark, rows * repeats))
+    assert_same_rows(compacted, frame(spark, expected, COMPACTED_BARS))
+
+
 def test_minute_averages_run_in_small_tasks(spark, folder):
     averages = series.minute_moving_averages(spark, folder)
     assert largest_share(averages) < 0.1
