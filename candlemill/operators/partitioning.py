@@ -84,15 +84,18 @@ class DealtDays(NamedTuple):
         return reduced if self.crowded is None else reduced.unionByName(crowded(self.crowded))
 
 
-def deal_days(bars: DataFrame) -> DealtDays:
+def deal_days(bars: DataFrame, counts: DataFrame | None = None) -> DealtDays:
     """Count the bars, and deal each code's days whole to tasks of about `TASK_ROWS`.
 
     A day that alone has more, as when a bar was stored a million times, is left where it lies
     instead, so it never gathers in one task. There are fewer such days than tasks.
+
+    Given `counts`, whose `count` adds up to the bars of each code and date, those are read instead.
     """
     dated = bars.withColumn("trade_date", trade_date())
     day = F.xxhash64(*DAY_KEY)
-    sizes = dated.groupBy(day.alias("day")).count()
+    counts = dated.withColumn("count", F.lit(1)) if counts is None else counts
+    sizes = counts.groupBy(day.alias("day")).agg(F.sum("count").alias("count"))
     too_large = F.collect_list(F.when(F.col("count") > TASK_ROWS, F.col("day")))
     row_count, crowded_days = sizes.agg(total("count"), too_large).first()
     tasks = task_count(bars.sparkSession, row_count)
@@ -102,14 +105,16 @@ def deal_days(bars: DataFrame) -> DealtDays:
     return DealtDays(whole, dated.where(is_crowded) if crowded_days else None, row_count)
 
 
-def reduce_within_days(bars: DataFrame, reduce: Reduction) -> DataFrame:
+def reduce_within_days(
+    bars: DataFrame, reduce: Reduction, counts: DataFrame | None = None
+) -> DataFrame:
     """Add `trade_date` and apply `reduce`, which groups by code, date and possibly more.
 
     The days are dealt to tasks before anything is grouped, as `deal_days` describes.
 
     The result is partitioned by code and date, so grouping it within days needs no further shuffle.
     """
-    days = deal_days(bars)
+    days = deal_days(bars, counts)
     reduced = days.reduce(reduce, reduce)
     if days.crowded is None:
         return reduced

@@ -8,17 +8,18 @@ from collections.abc import Mapping
 from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.filesystem import FileSystem
-from candlemill.functions.prices import or_zero
+from candlemill.functions.prices import or_zero, total
+from candlemill.functions.times import trade_date
 from candlemill.operators.cleaning import timed_bars
 from candlemill.operators.fetching import due_symbols, plan_fetch, select_increment
 from candlemill.operators.partitioning import reading_in_small_splits, reduce_within_days
 from candlemill.plans.ingest import with_stored_totals
 from candlemill.schemas import BAR_KEY, DAY_KEY
-from candlemill.scratch import checkpoint
+from candlemill.scratch import checkpoint, materialize
 from candlemill.session import run_together
 from candlemill.sources.minute_store import MinuteStore
 from candlemill.sources.warehouse import Warehouse
@@ -86,9 +87,13 @@ def read_manifest(spark: SparkSession, snapshot: str) -> DataFrame:
     return spark.read.schema(MANIFEST).parquet(path)
 
 
+def _manifest_entry(spark: SparkSession, snapshot: str, name: str) -> Row | None:
+    return read_manifest(spark, snapshot).where(F.col("table_name") == name).first()
+
+
 def read_snapshot_table(spark: SparkSession, snapshot: str, name: str) -> DataFrame:
     """A table's copy, once its size, rows and nulls have been checked against the manifest."""
-    listed = read_manifest(spark, snapshot).where(F.col("table_name") == name).first()
+    listed = _manifest_entry(spark, snapshot, name)
     path = f"{snapshot}/tables/{name}"
     filesystem = FileSystem(spark, path)
     if listed is None or not filesystem.exists(path):
@@ -124,14 +129,16 @@ def recover_minutes(
     if store.exists():
         raise FileExistsError(f"{store.table.path} already holds bars")
     saved = read_snapshot_table(feed.sparkSession, snapshot, "minute_bars")
-    with reading_in_small_splits(saved):
-        store.load(saved)
+    row_count = _manifest_entry(feed.sparkSession, snapshot, "minute_bars")["row_count"]
+    with reading_in_small_splits(saved, row_count):
+        store.load(saved, row_count)
 
     restored = store.watermarks().select(
         "code", F.col("latest_ts").alias("last_ts"), F.col("rows_stored").alias("rows_restored")
     )
     plan = checkpoint(plan_fetch(codes, restored, as_of))
-    store.append_minutes(select_increment(feed, due_symbols(plan)))
+    # Appending reads its bars three times, to count, sample and sort them.
+    store.append_minutes(materialize(select_increment(feed, due_symbols(plan))))
 
     before = plan.select("code", or_zero("rows_restored").alias("rows_restored"))
     refetched = F.col("rows_stored") - F.col("rows_restored")
@@ -147,16 +154,26 @@ def recovery_drill(
 
     Adds `bars_lost` to the report: the times that neither the snapshot nor the feed brought back.
     """
-    report = recover_minutes(snapshot, feed, original.select("code").distinct(), store, as_of)
-    with reading_in_small_splits(original):
-        lost = checkpoint(_lost_times(original, store.read()).groupBy("code").count())
+    # One scan of the original gives its codes, its size and the sizes of its days.
+    days = checkpoint(original.groupBy("code", trade_date()).count())
+    report = recover_minutes(snapshot, feed, days.select("code").distinct(), store, as_of)
+    recovered = store.read()
+    one_each = recovered.select("code", trade_date(), F.lit(1).alias("count"))
+    counts = days.union(one_each).dropna(subset="trade_date")
+    with reading_in_small_splits(original, days.agg(total("count")).first()[0]):
+        lost = checkpoint(_lost_times(original, recovered, counts).groupBy("code").count())
     return report.join(lost, "code", "left").select(
         "code", "rows_restored", "rows_refetched", or_zero("count").alias("bars_lost"), "latest_ts"
     )
 
 
-def _lost_times(original: DataFrame, recovered: DataFrame) -> DataFrame:
-    """The distinct codes and times of the `original` bars that the `recovered` ones lack."""
+def _lost_times(
+    original: DataFrame, recovered: DataFrame, counts: DataFrame | None = None
+) -> DataFrame:
+    """The distinct codes and times of the `original` bars that the `recovered` ones lack.
+
+    `counts` are those of the timed bars on both sides, as `deal_days` takes them.
+    """
     had = original.select(*BAR_KEY, F.lit(False).alias("is_back"))
     has = recovered.select(*BAR_KEY, F.lit(True).alias("is_back"))
 
@@ -164,4 +181,4 @@ def _lost_times(original: DataFrame, recovered: DataFrame) -> DataFrame:
         times = dated.groupBy(*DAY_KEY, "ts").agg(F.bool_or("is_back").alias("is_back"))
         return times.where(~F.col("is_back"))
 
-    return reduce_within_days(timed_bars(had.union(has)), lost).select(*BAR_KEY)
+    return reduce_within_days(timed_bars(had.union(has)), lost, counts).select(*BAR_KEY)

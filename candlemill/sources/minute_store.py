@@ -61,9 +61,12 @@ class MinuteStore:
         """Per code: the time `last_ts` of its last arrival, its `latest_ts` and `rows_stored`."""
         return self._current_summary().select("code", "last_ts", "latest_ts", "rows_stored")
 
-    def load(self, history: DataFrame) -> None:
-        """Make a copy of `history`, with the `seq` it has, the whole content of the store."""
-        self.table.replace(_in_time_order(history))
+    def load(self, history: DataFrame, row_count: int | None = None) -> None:
+        """Make a copy of `history`, with the `seq` it has, the whole content of the store.
+
+        Its `row_count`, if known, spares the scan that finds out how many tasks it takes.
+        """
+        self.table.replace(_in_time_order(history, row_count))
 
     def load_compacted(self, compacted: DataFrame) -> None:
         """Like `load`, for a choice from `read_flagged` with its `copies` and `versions`."""
@@ -142,13 +145,13 @@ def _as_stored(bars: DataFrame) -> DataFrame:
     return bars.withColumns({"trade_date": trade_date(), "has_zero": has_zero})
 
 
-def _in_time_order(bars: DataFrame) -> DataFrame:
+def _in_time_order(bars: DataFrame, row_count: int | None = None) -> DataFrame:
     """Sort in ranges of bounded size, so that rising ids number the bars in order.
 
     Rows that tie are copies. So a retried task hands out the same ids, and a flood of copies can
     be split over tasks by the partition that they come from.
     """
     order = ["ts", "code", "seq"]
-    tasks = task_count(bars.sparkSession, bars.count())
+    tasks = task_count(bars.sparkSession, bars.count() if row_count is None else row_count)
     ranges = bars.repartitionByRange(tasks, *order, F.spark_partition_id())
     return _as_stored(ranges.sortWithinPartitions(*order))

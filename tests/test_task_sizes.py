@@ -189,6 +189,27 @@ def test_a_store_is_restored_and_compared_in_small_tasks(spark, tmp_path, wareho
     assert largest_share(backup._lost_times(original, feed)) < 0.1
 
 
+@pytest.mark.parametrize("flooded", ["original", "saved"])
+def test_a_flood_on_either_side_of_a_restore_stays_spread(
+    spark, tmp_path, warehouse, monkeypatch, flooded
+):
+    bars = dict.fromkeys(("original", "saved"), bars_frame(spark, [bar("2024-01-02 09:01")]))
+    bars[flooded], dealt = bars_frame(spark, flood()), []
+    saved = {"minute_bars": bars["saved"]}
+    snapshot = backup.snapshot_tables(saved, str(tmp_path), at("2024-01-08 18:00"))
+
+    def watched(*arguments, deal=partitioning.deal_days):
+        dealt.append(deal(*arguments))
+        return dealt[-1]
+
+    monkeypatch.setattr(partitioning, "deal_days", watched)
+    feed = bars_frame(spark, [])
+    backup.recovery_drill(snapshot, feed, bars["original"], warehouse.minutes, at("2024-01-09"))
+
+    (days,) = dealt
+    assert (days.whole.count(), days.crowded.count(), days.row_count) == (1, 1000, 1001)
+
+
 def test_a_restore_reads_its_bars_in_small_splits(spark, tmp_path, warehouse, monkeypatch):
     saved = {"minute_bars": bars_frame(spark, history() * 6).repartition(60)}
     snapshot = backup.snapshot_tables(saved, str(tmp_path), at("2024-01-10 18:00"))

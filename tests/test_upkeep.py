@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from candlemill.operators.fetching import watermarks
 from candlemill.operators.revisions import compact_bars
@@ -160,3 +161,50 @@ def test_recovery_refetches_the_days_since_and_counts_what_stays_lost(spark, war
     ]
     with pytest.raises(FileExistsError):
         backup.recovery_drill(*arguments)
+
+
+def test_recovery_reads_its_sources_no_more_often_than_it_must(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    reads = {name: spark.sparkContext.accumulator(0) for name in ("copy", "feed", "original")}
+
+    def counting(name, rows):
+        counter = reads[name]
+        seen = F.udf(lambda seq: counter.add(1) or True, "boolean").asNondeterministic()
+        return rows.where(seen("seq"))
+
+    def read_copy(*arguments, read=backup.read_snapshot_table):
+        return counting("copy", read(*arguments))
+
+    original = bars_frame(spark, [bar("2024-01-05 09:01")])
+    feed = counting("feed", bars_frame(spark, [bar("2024-01-06 09:01")]))
+    snapshot = backup.snapshot_tables({"minute_bars": original}, str(tmp_path), TAKEN_AT)
+    monkeypatch.setattr(backup, "read_snapshot_table", read_copy)
+
+    report = backup.recovery_drill(
+        snapshot, feed, counting("original", original), warehouse.minutes, TAKEN_AT
+    )
+
+    assert tuples(report) == [("0050", 1, 1, 0, at("2024-01-06 09:01"))]
+    assert {name: n.value for name, n in reads.items()} == {"copy": 1, "feed": 1, "original": 2}
+
+
+def test_recovery_reports_codes_without_times_and_bars_without_a_code(spark, warehouse, tmp_path):
+    rows = [bar("2024-01-05 09:01", seq=1), bar(None, code="7"), bar("2024-01-05 09:01", code=None)]
+    original = bars_frame(spark, rows * 2)
+    feed = bars_frame(spark, [bar("2024-01-06 09:01", code=code) for code in ("7", None)])
+    snapshot = backup.snapshot_tables(
+        {"minute_bars": original.dropna(subset="ts")}, str(tmp_path), TAKEN_AT
+    )
+
+    assert tuples(backup.recovery_drill(snapshot, feed, original, warehouse.minutes, TAKEN_AT)) == [
+        (None, 0, 0, 0, None),
+        ("0050", 2, 0, 0, at("2024-01-05 09:01")),
+        ("7", 0, 1, 0, at("2024-01-06 09:01")),
+    ]
+
+
+def test_recovery_of_no_bars_reports_nothing(spark, bars, warehouse, tmp_path):
+    original = bars_frame(spark, [])
+    snapshot = backup.snapshot_tables({"minute_bars": original}, str(tmp_path), TAKEN_AT)
+    assert backup.recovery_drill(snapshot, bars, original, warehouse.minutes, TAKEN_AT).isEmpty()
