stream_sliding_bars: shuffle new messages once, before windowing

Symptom: Keeping sliding bars current shuffled almost nine times the size of the feed.
Evidence: Of 158 MB shuffled for an 18 MB feed, 87 MB lay between deduplication and the summary: 22 MB to join whole batches to the seen numbers, and 65 MB of window rows that hardly merged because a window's bars were scattered over tasks.
Fix: A new message now crosses one shuffle on that way. Only numbers up to the last one seen are joined, and whole days are dealt to bounded tasks that expand, sort and sum their windows in place. Crowded days stay spread, and saved summaries keep their format.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 360 -> 381 s, shuffle 1.71 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.54 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 1195 -> 1152 s, shuffle 11.10 -> 6.61 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 3.32 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 772 -> 403 MB; with hot keys, at 1 GB of input CPU 317 -> 383 s, shuffle 1.58 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.53 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -1,5 +1,6 @@
 """Bars that are kept current from the feed and revised when a late minute comes."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -11,15 +12,19 @@ from candlemill.market import INDEX_CODE
 from candlemill.operators.averages import with_moving_averages
 from candlemill.operators.cleaning import valid_bars
 from candlemill.operators.lookups import lookup_join
+from candlemill.operators.partitioning import deal_days
 from candlemill.operators.rollup import drop_incomplete_days
 from candlemill.operators.universe import without_index
 from candlemill.schemas import DAILY_BARS, DAY_KEY
 from candlemill.scratch import checkpoint
+from candlemill.session import with_settings
 from candlemill.sources.table import Table
 from candlemill.streaming.feed import keep_current
 from candlemill.streaming.summaries import RunningSummary
 
 _TICK = "struct<ts: timestamp_ntz, seq: bigint, price: double>"
+# Rows that are sorted by their groups are then aggregated in passing, without any hash table.
+_SORTED_AGGREGATION = {"spark.sql.execution.replaceHashWithSortAgg": True}
 
 
 def _with_ticks(bars: DataFrame) -> DataFrame:
@@ -116,17 +121,34 @@ class SlidingBars(RunningSummary):
     )
 
     def summarise(self, messages: DataFrame) -> DataFrame:
+        """Each message is shuffled once, before it is repeated for each of its windows.
+
+        A window across midnight may get a row from either day, as it may from several batches.
+        """
+
+        def within_days(dated: DataFrame) -> DataFrame:
+            windows = self._in_windows(dated).sortWithinPartitions(*DAY_KEY, "window_start")
+            return self.merge(windows, DAY_KEY).drop("trade_date")
+
+        counts = self._in_windows(messages).select("code", trade_date(), F.lit(1).alias("count"))
+        days = deal_days(messages, counts)
+        return days.reduce(within_days, crowded=lambda dated: self.merge(self._in_windows(dated)))
+
+    def _in_windows(self, messages: DataFrame) -> DataFrame:
+        """A summary per message and window. Spark's sliding window would lose the partitioning."""
+        length, step = (F.expr(f"INTERVAL {span}") for span in (self.length, self.step))
+        earliest_start = F.col("ts") - length + F.expr("INTERVAL 1 MICROSECOND")
         is_priced = F.col("volume").isNotNull() & F.col("amount").isNotNull()
         columns = {
-            "window_start": _window_start(self.length, self.step),
+            "window_start": F.explode(F.sequence("latest_start", earliest_start, -step)),
             "bar_count": F.lit(1),
             "priced_amount": F.when(is_priced, F.col("amount")),
             "priced_volume": F.when(is_priced, F.col("volume")),
         }
-        return self.merge(messages.withColumns(columns))
+        return messages.withColumn("latest_start", _window_start(self.step)).withColumns(columns)
 
-    def merge(self, summaries: DataFrame) -> DataFrame:
-        return summaries.groupBy("code", "window_start").agg(
+    def merge(self, summaries: DataFrame, keys: Sequence[str] = ("code",)) -> DataFrame:
+        return summaries.groupBy(*keys, "window_start").agg(
             F.sum("bar_count").alias("bar_count"),
             F.max("high").alias("high"),
             F.min("low").alias("low"),
@@ -135,6 +157,10 @@ class SlidingBars(RunningSummary):
             F.sum("priced_volume").alias("priced_volume"),
         )
 
+    def add(self, messages: DataFrame, batch_id: int) -> None:
+        with with_settings(messages.sparkSession, _SORTED_AGGREGATION):
+            super().add(messages, batch_id)
+
     def read(self) -> DataFrame:
         vwap = F.col("priced_amount") / F.col("priced_volume")
         return self.merged().withColumn("vwap", vwap).drop("priced_amount", "priced_volume")

@@ -64,10 +64,18 @@ class RunningSummary(FeedJob):
         append_once(self.seen, messages.select("seq"), batch_id)
 
     def _unseen(self, batch: DataFrame) -> DataFrame:
-        """Message numbers rise, so the batch's own range skips nearly all of the table."""
+        """Message numbers rise, so the batch's own range skips nearly all of the table.
+
+        Likewise, most of a batch lies beyond the last number seen and needs no join.
+        """
         lowest, highest = batch.agg(F.min("seq"), F.max("seq")).first()
         nearby = self.seen.read().where(F.col("seq").between(F.lit(lowest), F.lit(highest)))
-        return batch.join(nearby, "seq", "anti")
+        (last_seen,) = nearby.agg(F.max("seq")).first()
+        if last_seen is None:
+            return batch
+        may_be_seen = (F.col("seq") <= last_seen).eqNullSafe(True)
+        stragglers = batch.where(may_be_seen).join(nearby, "seq", "anti")
+        return batch.where(~may_be_seen).unionByName(stragglers)
 
     def add(self, messages: DataFrame, batch_id: int) -> None:
         """Take in a micro-batch's new messages."""

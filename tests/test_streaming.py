@@ -1,5 +1,7 @@
 """The streaming jobs across restarts, replays, redeliveries and late bars."""
 
+import math
+import re
 from datetime import date, timedelta
 
 import pytest
@@ -7,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from candlemill.functions.times import wall_clock
+from candlemill.operators import partitioning
 from candlemill.sources.minute_store import MinuteStore
 from candlemill.streaming import feed, ingest
 from candlemill.streaming.alerts import PriceAlerts, QualityAlerts
@@ -166,6 +169,61 @@ def test_merging_a_jobs_batches_changes_no_result(spark, folder, deliver, monkey
     ]
 
 
+def test_sliding_bars_shuffle_a_message_before_repeating_it(spark, folder, monkeypatch, capsys):
+    job = SlidingBars(spark, folder)
+    monkeypatch.setattr(job.summaries, "append", lambda rows, label: rows.explain())
+    settings = spark.conf.getAll
+
+    job.process(bars_frame(spark, [bar("2024-01-02 09:01"), bar("2024-01-02 09:06")]), 0)
+
+    steps = re.findall(r"\w+Aggregate|Sort|Generate|Expand|Exchange", capsys.readouterr().out)
+    assert steps == ["SortAggregate", "Sort", "Generate", "Exchange"]
+    assert spark.conf.getAll == settings
+
+
+def test_a_batch_is_joined_to_the_seen_numbers_only_where_they_overlap(
+    spark, folder, monkeypatch, capsys
+):
+    job, added = SlidingBars(spark, folder), []
+    monkeypatch.setattr(job, "add", lambda messages, batch_id: added.append(messages))
+
+    def offer(*numbers):
+        rows = [bar("2024-01-02 09:01", seq=seq) for seq in numbers]
+        job.process(bars_frame(spark, rows), len(added))
+        added[-1].explain()
+        return [seq for (seq,) in tuples(added[-1], "seq")], capsys.readouterr().out
+
+    offer(-2, 0)
+    assert offer(None, -1, 0, 1)[0] == [None, -1, 1]
+    numbers, plan = offer(2, 4, 4)
+    assert numbers == [2, 4] and "Join" not in plan
+    numbers, plan = offer(3, 4, 5)
+    assert numbers == [3, 5] and plan.index("Union") < plan.index("Join")
+
+
+@pytest.mark.parametrize("task_rows", [100, 1], ids=["usual", "crowded"])
+def test_sliding_bars_count_odd_messages_once(spark, folder, monkeypatch, task_rows):
+    monkeypatch.setattr(partitioning, "TASK_ROWS", task_rows)
+    rows = [
+        bar("2024-01-02 23:59", seq=1),
+        bar("2024-01-02 23:59", seq=1, open=None),
+        bar("2024-01-03 00:00", 20.0, seq=2, amount=math.nan),
+        bar("2024-01-03 00:00", None, code=None, seq=3, volume=None),
+        bar(None, seq=4),
+    ]
+    job = SlidingBars(spark, folder)
+    for batch_id, batch in enumerate([rows * 2, [], rows]):
+        job.process(job.select(bars_frame(spark, batch)), batch_id)
+
+    starts = [at("2024-01-02 23:45") + timedelta(minutes=5 * step) for step in range(4)]
+    assert tuples(job.read()) == [
+        *((None, start, 1, None, None, 0, None) for start in starts[1:]),
+        ("0050", starts[0], 2, 10.0, 10.0, 2, 10.0),
+        *(("0050", start, 3, 20.0, 10.0, 3, 10.0) for start in starts[1:3]),
+        ("0050", starts[3], 1, 20.0, 20.0, 1, None),
+    ]
+
+
 def test_a_watermark_drops_redeliveries_and_bars_beyond_it(spark, folder, deliver):
     job = ActivitySpells(spark, folder, max_lateness="2 days")
     newest = bar("2024-01-09 09:01", seq=1)
